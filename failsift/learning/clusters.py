@@ -10,7 +10,7 @@ from failsift.analytics.wording import signature_totals
 from failsift.functions.text import word_set
 from failsift.sources.workspace import materialize
 
-_FEATURES = 1 << 12
+_FEATURES = 1 << 11
 
 
 def error_clusters(executions: DataFrame, themes: int = 20, seed: int = 0) -> DataFrame:
@@ -28,6 +28,8 @@ def error_clusters(executions: DataFrame, themes: int = 20, seed: int = 0) -> Da
         HashingTF(inputCol="words", outputCol="present", numFeatures=_FEATURES, binary=True),
         Normalizer(inputCol="present", outputCol="features"),
     ]).transform(signatures)
-    model = KMeans(k=themes, seed=seed, maxIter=10, tol=1e-2).fit(points.where(has_words))
+    # The block solver fails when there are fewer distinct points than themes.
+    k_means = KMeans(k=themes, seed=seed, maxIter=10, tol=1e-2, solver="row")
+    model = k_means.fit(points.where(has_words))
     cluster_id = F.when(has_words, F.col("prediction")).alias("cluster_id")
     return model.transform(points).select("signature", "events", cluster_id)

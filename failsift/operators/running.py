@@ -23,7 +23,6 @@ def with_preceding(
     *,
     sums: Mapping[str, Column] | None = None,
     lasts: Mapping[str, Column] | None = None,
-    small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """Add columns that sum up the rows strictly before each row in its group.
 
@@ -32,7 +31,7 @@ def with_preceding(
     unique within a group. ``rows`` is read more than once, so materialize it if it is costly.
     """
     sums, lasts = sums or {}, lasts or {}
-    if not _has_hot_group(rows, keys, small_group_rows):
+    if not _has_hot_group(rows, keys):
         return rows.withColumns(_preceding(Window.partitionBy(*keys).orderBy(*order), sums, lasts))
 
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
@@ -83,7 +82,7 @@ def _preceding(
     }
 
 
-def _has_hot_group(rows: DataFrame, keys: Sequence[str], small_group_rows: int) -> bool:
+def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is neither small nor within one task's fair share of the rows."""
     largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > max(small_group_rows, total / shuffle_partitions(rows))
+    return total is not None and largest > max(SMALL_GROUP_ROWS, total / shuffle_partitions(rows))

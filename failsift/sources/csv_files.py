@@ -61,7 +61,8 @@ def read_csv_pieces(
 
     # Spark lists files of zero bytes but gives no row for them.
     empty = _listed(spark, path).join(files.select(name), "file_name", "left_anti")
-    small = files.where(~is_large).select(name, F.col("content").cast("string"))
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    small = texts.where(~is_large).select(name, F.col("value").alias("content"))
     pieces = as_single_piece(small.unionByName(empty.withColumn("content", F.lit(""))))
     if files.where(is_large).isEmpty():
         return pieces
