@@ -22,10 +22,8 @@ DELIVERY_COLUMNS = ("row_id", "received_at")
 
 def status_value_audit(executions: DataFrame) -> DataFrame:
     """Every status value in the log. A ``near_miss`` is a misspelt failure that reports ignore."""
-    tidied = F.upper(strip_space(F.col("execution_result")))
-    treatment = (
-        F.when(is_failing(), "counted").when(tidied.isin(*FAILING), "near_miss").otherwise("ignored")
-    )
+    is_near = F.upper(strip_space(F.col("execution_result"))).isin(*FAILING)
+    treatment = F.when(is_failing(), "counted").when(is_near, "near_miss").otherwise("ignored")
     return (
         executions.groupBy("execution_result")
         .agg(

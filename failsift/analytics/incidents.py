@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from failsift.analytics.builds import BUILD, trace_origins
 from failsift.functions.text import stem
 from failsift.functions.times import hour_start
-from failsift.operators.counts import count_events, first_example
+from failsift.operators.counts import ERROR, count_events, first_example, sums
 from failsift.operators.events import error_events
 from failsift.operators.joins import lookup
 from failsift.sources.workspace import materialize
 
 INCIDENT = ("cause_kind", "suspect", "wording")
 
+_SIGHTING = (*ERROR, "build_id", "agent", "hour")
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -43,15 +45,50 @@ def incident_events(
     executions: DataFrame, builds: DataFrame, evidence: Evidence = Evidence()
 ) -> DataFrame:
     """Every event with the ``cause_kind``, ``suspect`` and ``wording`` that name its incident."""
-    executions = executions.withColumn("hour", hour_start(F.col("finished_at")))
-    jobs = builds.select("build_id", "ci_job").distinct()
-    events = error_events(executions).select(
-        *("row_id", "signature", "message_pos", "message_raw", "test_suite", "build_id"),
-        *("agent", "finished_at", "hour", stem("signature").alias("wording")),
+    executions = _with_hour(executions)
+    events = error_events(executions).select("row_id", *_SIGHTING, F.lit(1).alias("events"))
+    return _blame(events, executions, builds, evidence).select("row_id", *ERROR, *INCIDENT)
+
+
+def root_cause_incidents(
+    executions: DataFrame, builds: DataFrame, evidence: Evidence = Evidence()
+) -> DataFrame:
+    """One row per incident with its extent and an example. Every event is in exactly one."""
+    executions = _with_hour(executions)
+    sightings = count_events(
+        error_events(executions),
+        _SIGHTING,
+        F.min("finished_at").alias("first_seen"),
+        F.max("finished_at").alias("last_seen"),
+        first_example().alias("example"),
+    )
+    return (
+        _blame(sightings, executions, builds, evidence)
+        .groupBy(*INCIDENT)
+        .agg(
+            *sums("events"),
+            F.count_distinct("test_suite").alias("suites"),
+            F.count_distinct("build_id").alias("builds"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.min("example")["message_raw"].alias("example_message"),
+        )
     )
-    events = materialize(lookup(events, jobs, BUILD, "left"))
 
-    blamed = lookup(events, _outages(events, executions, evidence), ["wording", "hour"], "left")
+
+def _with_hour(executions: DataFrame) -> DataFrame:
+    return executions.withColumn("hour", hour_start(F.col("finished_at")))
+
+
+def _blame(
+    sightings: DataFrame, executions: DataFrame, builds: DataFrame, evidence: Evidence
+) -> DataFrame:
+    """Add the ``INCIDENT`` columns to rows that each stand for a number of ``events``."""
+    jobs = builds.select("build_id", "ci_job").distinct()
+    blamed = materialize(
+        lookup(sightings.withColumn("wording", stem("signature")), jobs, BUILD, "left")
+    )
+    blamed = lookup(blamed, _outages(blamed, executions, evidence), ["wording", "hour"], "left")
     machines = _machines(blamed.where(F.col("outage").isNull()), executions, evidence)
     blamed = lookup(blamed, machines, ["wording", "agent"], "left")
     unexplained = blamed.where(F.col("outage").isNull() & F.col("machine").isNull())
@@ -60,33 +97,16 @@ def incident_events(
 
     kinds = ("outage", "machine", "code_change")
     kind = F.coalesce(*(F.when(F.col(k).isNotNull(), k) for k in kinds), F.lit("intermittent"))
-    return blamed.select(
-        *events.drop("hour").columns, kind.alias("cause_kind"), F.coalesce(*kinds).alias("suspect")
-    )
-
-
-def root_cause_incidents(
-    executions: DataFrame, builds: DataFrame, evidence: Evidence = Evidence()
-) -> DataFrame:
-    """One row per incident with its extent and an example. Every event is in exactly one."""
-    return count_events(
-        incident_events(executions, builds, evidence),
-        INCIDENT,
-        F.count_distinct("test_suite").alias("suites"),
-        F.count_distinct("build_id").alias("builds"),
-        F.min("finished_at").alias("first_seen"),
-        F.max("finished_at").alias("last_seen"),
-        first_example()["message_raw"].alias("example_message"),
-    )
+    return blamed.withColumns({"cause_kind": kind, "suspect": F.coalesce(*kinds)})
 
 
 def _in_excess(
     events: DataFrame, executions: DataFrame, place: str, witness: str, evidence: Evidence
 ) -> DataFrame:
-    """The wordings and places that go together far more often than the place's workload explains."""
+    """Wordings and places that go together far more often than the place's workload explains."""
     witnesses = F.count_distinct(witness).alias("witnesses")
-    cells = count_events(events, ["wording", place], witnesses)
-    totals = events.groupBy("wording").agg(F.count("*").alias("total"))
+    cells = events.groupBy("wording", place).agg(*sums("events"), witnesses)
+    totals = events.groupBy("wording").agg(F.sum("events").alias("total"))
     workload = executions.groupBy(place).agg(F.count("*").alias("workload"))
     expected = F.col("total") * (F.col("workload") / executions.agg(F.count("*")).scalar())
     frequent = lookup(cells.where(F.col("events") >= evidence.events), totals, ["wording"])

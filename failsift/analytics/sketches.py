@@ -3,6 +3,8 @@
 Each task builds a sketch per group, and only sketches are shuffled.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from failsift.functions.status import is_verdict
 from failsift.operators.counts import count_events
 from failsift.operators.events import error_events
 
-# A frequent-items sketch of this size overcounts by at most 0.35% of its group, in any order.
+# A frequent-items sketch of this size overcounts by at most this share, in any order.
 _TRACKED_SIGNATURES = 768
+_OVERCOUNT = 0.0035
 # 2**14 registers give a standard error of 0.8%, and small counts are nearly exact.
 _REGISTER_BITS = 14
 # Quantiles are off by at most one part in this many of their group's rows.
@@ -28,22 +31,20 @@ def approx_top_errors(executions: DataFrame, min_share: float = 0.05) -> DataFra
     if min_share < 0.01:
         raise ValueError("the sketch is too small for shares below 1%")
     cutoff = min_share - 0.005
-    frequent = F.call_function(
-        "approx_top_k", F.col("signature"), F.lit(int(3.5 / cutoff)), F.lit(_TRACKED_SIGNATURES)
-    )
+    at_most = F.lit(math.ceil(1 / (cutoff - _OVERCOUNT)))
+    top = F.call_function("approx_top_k", F.col("signature"), at_most, F.lit(_TRACKED_SIGNATURES))
+    estimates = F.inline("top").alias("signature", "estimated_events")
     return (
         error_events(executions)
         .groupBy("test_suite")
-        .agg(frequent.alias("frequent"), F.count("*").alias("suite_events"))
-        .select(
-            "test_suite", F.inline("frequent").alias("signature", "estimated_events"), "suite_events"
-        )
+        .agg(top.alias("top"), F.count("*").alias("suite_events"))
+        .select("test_suite", estimates, "suite_events")
         .where(F.col("estimated_events") >= F.col("suite_events") * cutoff)
     )
 
 
 def weekly_sketches(executions: DataFrame) -> DataFrame:
-    """Per suite and week: its events, and mergeable sketches of its signatures and failing tests."""
+    """Per suite and week: its events, and mergeable sketches of their signatures and tests."""
 
     def sketch(name: str) -> Column:
         # Hashed first, because the sketch would skip empty text.

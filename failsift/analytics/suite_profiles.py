@@ -115,7 +115,7 @@ def _candidates(entries: DataFrame, shortcut: Shortcut) -> DataFrame:
     return (
         lookup(filed, champions, ["key"])
         .where(F.col("test_suite") != F.col("similar_suite"))
-        .select("test_suite", "similar_suite", F.expr("width <= similar_width").alias("is_narrower"))
+        .selectExpr("test_suite", "similar_suite", "width <= similar_width AS is_narrower")
         .distinct()
     )
 

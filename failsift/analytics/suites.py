@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from failsift.functions.status import FAILED, PASSED, UNSTABLE, has_status, is_failing
+from failsift.functions.status import FAILED, PASSED, UNSTABLE, has_status
 from failsift.operators.counts import (
     COUNTS,
     DEFAULT_TOP_N,
@@ -28,7 +28,7 @@ from failsift.operators.events import (
 )
 from failsift.operators.joins import lookup
 from failsift.operators.report import leftovers
-from failsift.operators.running import with_preceding
+from failsift.operators.running import latest, total, with_preceding
 from failsift.sources.workspace import materialize
 
 
@@ -144,8 +144,9 @@ def error_pareto(executions: DataFrame, share: Fraction = Fraction(4, 5)) -> Dat
         tallied.withColumn("rarity", -events),
         SUITE,
         ["rarity", "signature"],
-        sums={"error_rank": F.lit(1), "explained": F.when(is_error, events)},
-        lasts={"suite_events": F.when(~is_error, events)},
+        error_rank=total(F.lit(1)),
+        explained=total(F.when(is_error, events)),
+        suite_events=latest(F.when(~is_error, events)),
     )
     explained, suite_events = F.col("explained"), F.col("suite_events")
     is_needed = explained * share.denominator < suite_events * share.numerator

@@ -12,7 +12,7 @@ from failsift.functions.times import seconds_between
 from failsift.operators.counts import DEFAULT_TOP_N, ERROR, SUITE, TEST, sums, top_errors
 from failsift.operators.events import error_events
 from failsift.operators.joins import lookup
-from failsift.operators.running import with_preceding
+from failsift.operators.running import latest, total, with_preceding
 from failsift.sources.workspace import materialize
 
 VERDICT_ORDER = ("finished_at", "row_id")
@@ -35,7 +35,7 @@ def flaky_tests(executions: DataFrame) -> DataFrame:
         verdicts(executions).select(*TEST_IN_BUILD, *VERDICT_ORDER, "is_failing"),
         TEST,
         VERDICT_ORDER,
-        lasts={"was_failing": failing},
+        was_failing=latest(failing),
     )
     is_mixed = F.col("build_id").isNotNull() & F.col("failing").between(1, F.col("verdicts") - 1)
     return (
@@ -62,7 +62,7 @@ def breakages(executions: DataFrame) -> DataFrame:
         verdicts(executions).select(*TEST, *VERDICT_ORDER, "is_failing"),
         TEST,
         VERDICT_ORDER,
-        sums={"earlier_passes": (~failing).cast("int")},
+        earlier_passes=total((~failing).cast("int")),
     )
     return (
         history.groupBy(*TEST, "earlier_passes")
@@ -93,7 +93,7 @@ def time_to_repair(executions: DataFrame) -> DataFrame:
         F.try_divide(F.sum(seconds * count).cast("double"), repaired).alias("mean_seconds"),
         F.max(seconds).cast("double").alias("max_seconds"),
     )
-    ranked = with_preceding(histogram.dropna(), SUITE, ["seconds"], sums={"faster": count})
+    ranked = with_preceding(histogram.dropna(), SUITE, ["seconds"], faster=total(count))
     faster = F.col("faster")
     medians = (
         lookup(ranked, summary.select("test_suite", "repaired"), SUITE)

@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data", help="the folder that holds the tables")
-    query.add_argument("--output", help="the folder for the result; without it, some rows are shown")
+    query.add_argument("--output", help="the folder for the result; else some rows are shown")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)

@@ -5,7 +5,7 @@ from short ones nor notice that a file stops inside a quoted field. Exports need
 
 Records end at LF or CRLF, and commas separate fields. A field that starts with a double quote
 may hold commas, line breaks and doubled quotes. Other quotes and all backslashes are literal.
-The patterns are possessive, so they run in linear time and constant stack on text of any size.
+Repeated groups are possessive, so the patterns take linear time and constant stack on any text.
 """
 
 from pyspark.sql import Column
@@ -19,13 +19,15 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _QUOTED = f'"{_INSIDE_QUOTES}"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+# A quote opens a field if it stands at the field's start, and is an ordinary character elsewhere.
+_FROM_QUOTE = rf'(?<![^,\n]){_QUOTED}|(?<=[^,\n])"'
+_RECORD = rf'(?:[^"\r\n]+|{_FROM_QUOTE}|\r(?!\n))*+'
+_LINE_END = r"(?:\r?\n|\z)"
 _BLANK_LINES = r"(?:[ \t]*+\r?\n)*+"
 _BLANK_END = r"[ \t]*+\z"
-_NEXT_RECORD = rf"\G{_BLANK_LINES}(?!{_BLANK_END})({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_QUOTES_CLOSED = rf'\A(?:[^"]++|(?<![^,\n]){_QUOTED}|(?<=[^,\n])")*+\z'
+_NEXT_RECORD = rf"\G{_BLANK_LINES}(?!{_BLANK_END})({_RECORD}){_LINE_END}"
 
 
 def strip_byte_order_mark(text: Column) -> Column:
@@ -40,7 +42,12 @@ def is_blank_lines(text: Column) -> Column:
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts at a record boundary stops in the middle of a quoted field."""
-    return ~text.rlike(_QUOTES_CLOSED)
+    return ~text.rlike(rf'\A(?:[^"]+|{_FROM_QUOTE})*+\z')
+
+
+def rest_of_record(text: Column) -> Column:
+    """Of text that starts inside a quoted field: all up to the next record, if one begins."""
+    return F.regexp_extract(text, rf'(?s)\A(?:{_INSIDE_QUOTES}"{_RECORD}{_LINE_END}|.*)', 0)
 
 
 def first_record(text: Column) -> Column:
@@ -55,7 +62,7 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of one record, still quoted so that only the needed ones cost an ``unquote``."""
-    pattern = F.lit(rf"\G((?:{_QUOTED})?+[^,]*+),")
+    pattern = F.lit(rf"\G((?:{_QUOTED})?+[^,]*),")
     around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), pattern, 1)
     return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 

@@ -88,7 +88,7 @@ def publish_report(
 
 
 def read_csv_executions(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:
-    """The executions in the CSV files at ``path``. Raises ``InputError`` if any file is unusable."""
+    """The executions in the CSV files at ``path``. Raises ``InputError`` if one is unusable."""
     exports = read_csv_exports(spark, path, layout)
     validation = materialize(validate_exports(exports))
     if validation.isEmpty():
@@ -107,8 +107,8 @@ def log_problems(validation: DataFrame) -> None:
 
 def describe_files(validation: DataFrame) -> str:
     """A line for a log that names some validated files with their outcomes; empty for none."""
-    missing = F.array_join(F.array_remove(F.array("missing_required", "missing_messages"), ""), ", ")
-    detail = F.concat_ws(", lacks ", "outcome", F.nullif(missing, F.lit("")))
+    missing = F.array_remove(F.array("missing_required", "missing_messages"), "")
+    detail = F.concat_ws(", lacks ", "outcome", F.nullif(F.array_join(missing, ", "), F.lit("")))
     lines = validation.orderBy("file_name").select(F.format_string("%s (%s)", "file_name", detail))
     named = [line for (line,) in lines.take(_FILES_NAMED_IN_LOG + 1)]
     more = " and more" if len(named) > _FILES_NAMED_IN_LOG else ""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from failsift.functions.text import word_set
 from failsift.operators.events import count_messages, is_reportable, with_signatures
+from failsift.operators.joins import lookup
 
 _FEATURES = 1 << 14
 _SMOOTHING = 0.1
@@ -57,18 +58,20 @@ def train_cause_model(failures: DataFrame) -> PipelineModel | None:
 
 def predict_causes(model: PipelineModel | None, failures: DataFrame) -> DataFrame:
     """Add ``predicted_cause`` and ``confidence`` to any rows that have ``signatures``."""
-    if model is None:
-        scored, cause, confidence = failures, F.lit(None), F.lit(None)
-    else:
+    # Far fewer combinations of signatures occur than failures, so each is scored only once.
+    scored = failures.select("signatures").distinct()
+    cause = confidence = F.lit(None)
+    if model is not None:
         indexer, *scorers = model.stages
-        scored = PipelineModel(scorers).transform(failures.withColumn("_terms", _terms()))
+        scored = PipelineModel(scorers).transform(scored.withColumn("_terms", _terms()))
         cause = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select(
-        *failures.columns,
+    predictions = scored.select(
+        "signatures",
         cause.cast("string").alias("predicted_cause"),
         confidence.cast("double").alias("confidence"),
     )
+    return lookup(failures, predictions, ["signatures"])
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

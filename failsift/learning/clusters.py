@@ -19,7 +19,8 @@ def error_clusters(executions: DataFrame, themes: int = 20, seed: int = 0) -> Da
     This is k-means on unit-length word vectors. Each signature counts once, however often it
     occurs, and hashing the words keeps the centres small whatever the vocabulary.
     """
-    signatures = materialize(signature_totals(executions).withColumn("words", word_set("signature")))
+    words = word_set("signature")
+    signatures = materialize(signature_totals(executions).withColumn("words", words))
     has_words = F.size("words") > 0
     if signatures.where(has_words).isEmpty():
         return signatures.select("signature", "events", F.lit(None).cast("int").alias("cluster_id"))

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from failsift.analytics.verdicts import verdicts
 from failsift.functions.status import FAILED, UNSTABLE, has_status
+from failsift.operators import running
 from failsift.operators.counts import TEST
 from failsift.operators.joins import lookup
-from failsift.operators.running import with_preceding
 from failsift.sources.workspace import materialize
 
 _FEATURES = ["last_three", "retry_after", "test_odds", "agent_odds"]
@@ -47,11 +47,7 @@ def next_failure_risk(executions: DataFrame, test_days: int = 14) -> DataFrame:
     cutoff = known.agg(F.max("finished_at") - F.make_dt_interval(F.lit(test_days))).scalar()
     known = known.withColumn("is_training", F.col("finished_at") <= cutoff)
     examples = materialize(_with_features(known, _histories(executions)))
-    train = materialize(
-        examples.where("is_training")
-        .groupBy(*_FEATURES, F.col("is_failing").cast("double").alias("label"))
-        .count()
-    )
+    train = _count_outcomes(examples.where("is_training"), *_FEATURES)
     (share,) = train.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()
     base_rate = F.lit(0.5 if share is None else share)
 
@@ -71,9 +67,7 @@ def next_failure_risk(executions: DataFrame, test_days: int = 14) -> DataFrame:
 def risk_quality(risks: DataFrame) -> RiskQuality:
     """Measure the result of ``next_failure_risk`` against what really happened."""
     label, count = F.col("label"), F.col("count")
-    outcomes = materialize(
-        risks.groupBy("risk", "base_rate", F.col("is_failing").cast("double").alias("label")).count()
-    )
+    outcomes = _count_outcomes(risks, "risk", "base_rate")
 
     def squared_error(name: str) -> Column:
         return F.sum((F.col(name) - label) ** 2 * count)
@@ -87,32 +81,35 @@ def risk_quality(risks: DataFrame) -> RiskQuality:
     return RiskQuality(total, evaluator.evaluate(outcomes) if has_both else None, error_ratio)
 
 
+def _count_outcomes(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows per ``keys`` and 0/1 ``label``, sorted so that sums over them repeat exactly."""
+    label = F.col("is_failing").cast("double").alias("label")
+    return materialize(rows.groupBy(*keys, label).count().orderBy(*keys, "label"))
+
+
 def _histories(executions: DataFrame) -> DataFrame:
     """What was known about a test just before each moment at which it finished.
 
     Verdicts of the same moment, such as re-sent ones, are merged first so that none sees another.
     """
-    state = F.when(has_status(FAILED), 2).when(has_status(UNSTABLE), 1).otherwise(0)
-    history = materialize(
+    grade = F.when(has_status(FAILED), 2).when(has_status(UNSTABLE), 1).otherwise(0)
+    moments = materialize(
         verdicts(executions)
         .groupBy(*_MOMENT)
         .agg(
             F.count("*").alias("verdicts"),
             F.count_if("is_failing").alias("failing"),
-            F.max(state).alias("state"),
+            F.max(grade).cast("string").alias("worst"),
         )
     )
-    history = with_preceding(
-        history,
+    return running.with_preceding(
+        moments,
         TEST,
         ["finished_at"],
-        sums={"earlier_verdicts": F.col("verdicts"), "earlier_failing": F.col("failing")},
-        lasts={"state_1": F.col("state")},
+        earlier_verdicts=running.total(F.col("verdicts")),
+        earlier_failing=running.total(F.col("failing")),
+        last_three=running.trail(F.col("worst"), 3),
     )
-    for back in (2, 3):
-        before = {f"state_{back}": F.col(f"state_{back - 1}")}
-        history = with_preceding(history, TEST, ["finished_at"], lasts=before)
-    return history
 
 
 def _with_features(known: DataFrame, histories: DataFrame) -> DataFrame:
@@ -127,8 +124,8 @@ def _with_features(known: DataFrame, histories: DataFrame) -> DataFrame:
         *TEST,
         "is_failing",
         "is_training",
-        F.concat_ws(",", "state_1", "state_2", "state_3").alias("last_three"),
-        F.concat_ws(",", attempt, "state_1").alias("retry_after"),
+        "last_three",
+        F.concat_ws(",", attempt, F.right("last_three", F.lit(1))).alias("retry_after"),
         _log_odds(F.col("earlier_failing"), F.col("earlier_verdicts"), 4).alias("test_odds"),
         F.coalesce("agent_odds", _log_odds(F.lit(0), F.lit(0), 1)).alias("agent_odds"),
     )

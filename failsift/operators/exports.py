@@ -4,8 +4,8 @@ An *exports* frame has ``file_name``, ``content`` and the settings ``suite_colum
 ``status_column`` and ``message_columns``, where null means the default of ``Layout``.
 
 A large export travels as several *pieces*. Each piece is a small CSV text that repeats the
-header, with ``records_before`` giving its place in the file and ``cut_off`` telling whether the
-file as a whole ends inside quotes. Pieces are validated and read independently of each other.
+header. ``is_first`` and ``records_before`` give its place in the file, and ``cut_off`` tells
+whether the file as a whole ends inside quotes. Pieces are read independently of each other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,12 @@ RECORDS_PER_PIECE = 2000
 
 def as_single_piece(exports: DataFrame) -> DataFrame:
     """Mark each export as the only piece of its file."""
-    return exports.withColumns({"records_before": F.lit(0).cast("bigint"), "cut_off": F.lit(False)})
+    content = F.col("content")
+    return exports.withColumn("content", csv_text.strip_byte_order_mark(content)).withColumns({
+        "is_first": F.lit(True),
+        "records_before": F.lit(0).cast("bigint"),
+        "cut_off": csv_text.ends_inside_quotes(content),
+    })
 
 
 def cut_into_pieces(
@@ -40,23 +45,20 @@ def cut_into_pieces(
     if "records_before" in exports.columns:
         return exports
     is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > whole_bytes
-    text = csv_text.strip_byte_order_mark(F.col("content"))
 
     def piece(before: Column) -> Column:
         records = F.concat(F.slice("records", 1, 1), F.slice("records", before + 2, piece_records))
         return F.struct(
+            (before == 0).alias("is_first"),
             before.cast("bigint").alias("records_before"),
             F.array_join(records, "\r\n").alias("content"),
         )
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("records") - 2, F.lit(0)), F.lit(piece_records))
     pieces = (
-        exports.where(is_large)
-        .withColumns({
-            "records": csv_text.split_records(text),
-            "cut_off": csv_text.ends_inside_quotes(text),
-        })
-        .drop("content")
+        as_single_piece(exports.where(is_large))
+        .withColumn("records", csv_text.split_records(F.col("content")))
+        .drop("is_first", "records_before", "content")
         .select("*", F.inline(F.transform(starts, piece)))
         .drop("records")
         .repartition("file_name", "records_before")
@@ -73,7 +75,7 @@ def validate_exports(exports: DataFrame, *carry: str) -> DataFrame:
     The columns in ``carry`` are kept beside the file's name.
     """
     pieces = exports if "records_before" in exports.columns else as_single_piece(exports)
-    return _inspect(pieces.where(F.col("records_before") == 0)).select(
+    return _inspect(pieces.where("is_first")).select(
         "file_name",
         *carry,
         "outcome",
@@ -168,7 +170,7 @@ def _inspect(pieces: DataFrame) -> DataFrame:
     listed = F.split(F.coalesce("message_columns", F.lit(default.messages)), ",")
     fault = (
         F.when(content.isNull(), "not_found")
-        .when(F.col("cut_off") | csv_text.ends_inside_quotes(content), "unreadable")
+        .when(F.col("cut_off"), "unreadable")
         .when(csv_text.is_blank_lines(content), "empty")
     )
     verdict = (
@@ -182,8 +184,7 @@ def _inspect(pieces: DataFrame) -> DataFrame:
         return F.array_contains("header", name)
 
     return (
-        pieces.withColumn("content", csv_text.strip_byte_order_mark(content))
-        .withColumn("header", csv_text.first_record(content))
+        pieces.withColumn("header", csv_text.first_record(content))
         .withColumns({
             "fault": fault,
             "header": F.transform(csv_text.split_fields(F.col("header")), csv_text.unquote),
@@ -212,7 +213,7 @@ def _records(exports: DataFrame) -> DataFrame:
     fields = F.explode(F.array(csv_text.split_fields(F.col("record_text"))))
     return (
         _inspect(cut_into_pieces(exports))
-        .withColumns({"positions": positions, "header_fields": F.size("header")})
+        .withColumns({"positions": positions, "header_fields": F.zeroifnull(F.size("header"))})
         .select("*", F.posexplode(records).alias("place", "record_text"))
         .where(F.col("place") > 0)
         .select(

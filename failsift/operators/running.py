@@ -5,7 +5,8 @@ of the log. Such input is range-partitioned into slices instead. The window runs
 slice, and what a group has gathered in earlier slices is carried over afterwards.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,74 +16,102 @@ from failsift.sources.workspace import materialize
 
 SMALL_GROUP_ROWS = 50_000
 
+# Slices are hashed to tasks, so they must be small enough for a few to share one.
+_SLICES_PER_TASK = 4
+
+
+@dataclass(frozen=True)
+class Running:
+    """A summary of consecutive rows that can be put together from the summaries of its parts.
+
+    ``own`` summarises one row, ``before`` folds the summaries that precede a row in a window, and
+    ``join`` puts an earlier and a later summary together.
+    """
+
+    own: Column
+    before: Callable[[Column, WindowSpec], Column]
+    join: Callable[[Column, Column], Column]
+
+
+def total(value: Column) -> Running:
+    """The sum of ``value``, starting from 0."""
+    return Running(
+        value,
+        lambda part, ordered: F.zeroifnull(F.sum(part).over(_all_before(ordered))),
+        lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later),
+    )
+
+
+def latest(value: Column) -> Running:
+    """The last ``value`` that is not null."""
+    return Running(
+        value,
+        lambda part, ordered: F.last(part, ignorenulls=True).over(_all_before(ordered)),
+        lambda earlier, later: F.coalesce(later, earlier),
+    )
+
+
+def trail(letter: Column, length: int) -> Running:
+    """The last ``length`` values of a one-character column as text, oldest first."""
+
+    def cut(*parts: Column) -> Column:
+        return F.right(F.concat_ws("", *parts), F.lit(length))
+
+    return Running(
+        letter,
+        lambda part, ordered: cut(F.collect_list(part).over(ordered.rowsBetween(-length, -1))),
+        cut,
+    )
+
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    sums: Mapping[str, Column] | None = None,
-    lasts: Mapping[str, Column] | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add columns that sum up the rows strictly before each row in its group.
+    """Add ``columns`` that summarise the rows strictly before each row in its group.
 
-    ``sums`` maps new column names to values that are added up, starting from 0. ``lasts`` maps
-    them to values of which the latest non-null one is taken. ``order`` is ascending and must be
-    unique within a group. ``rows`` is read more than once, so materialize it if it is costly.
+    ``order`` is ascending and must be unique within a group. ``rows`` is read more than once, so
+    materialize it if it is costly.
     """
-    sums, lasts = sums or {}, lasts or {}
+
+    def within(ordered: WindowSpec) -> dict[str, Column]:
+        return {name: column.before(column.own, ordered) for name, column in columns.items()}
+
     if not _has_hot_group(rows, keys):
-        return rows.withColumns(_preceding(Window.partitionBy(*keys).orderBy(*order), sums, lasts))
+        return rows.withColumns(within(Window.partitionBy(*keys).orderBy(*order)))
 
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     # Range bounds come from a sample, so the slices must be fixed before they are read twice.
     sliced = materialize(
-        rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+        rows.repartitionByRange(_SLICES_PER_TASK * shuffle_partitions(rows), *keys, *order)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumns({
-            **_preceding(in_slice, sums, lasts),
-            "_is_last": F.lead("_slice").over(in_slice).isNull(),
-        })
-    )
-    gathered = sliced.where("_is_last").select(
-        "_slice",
-        *keys,
-        *((F.col(name) + F.coalesce(value, F.lit(0))).alias(name) for name, value in sums.items()),
-        *(F.coalesce(value, name).alias(name) for name, value in lasts.items()),
+        .withColumns({**within(in_slice), "_is_last": F.lead("_slice").over(in_slice).isNull()})
+    ).withColumn("_group", F.struct(*keys))
+
+    across = Window.partitionBy("_group").orderBy("_slice")
+    earlier_slices = (
+        column.before(column.join(F.col(name), column.own), across).alias(name)
+        for name, column in columns.items()
     )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = _preceding(
-        across, {name: F.col(name) for name in sums}, {name: F.col(name) for name in lasts}
+    carried = (
+        sliced.where("_is_last")
+        .withColumns({"_carried": F.struct(*earlier_slices), "_part": F.row_number().over(across)})
+        .where(F.col("_part") > 1)
+        .select("_slice", "_group", "_carried")
     )
-    carried = gathered.select(
-        "_slice",
-        F.struct(*keys).alias("_group"),
-        F.struct(*(value.alias(name) for name, value in earlier.items())).alias("_carried"),
-        F.lag("_slice").over(across).alias("_previous_slice"),
-    ).where(F.col("_previous_slice").isNotNull())
-    # Only the first group of a slice can continue an earlier one: at most one row per partition.
-    return (
-        sliced.withColumn("_group", F.struct(*keys))
-        .join(F.broadcast(carried), ["_slice", "_group"], "left")
-        .withColumns({
-            **{name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in sums},
-            **{name: F.coalesce(name, f"_carried.{name}") for name in lasts},
-        })
-        .select(*rows.columns, *sums, *lasts)
+    completed = (
+        column.join(F.col("_carried")[name], F.col(name)).alias(name)
+        for name, column in columns.items()
     )
+    # Only the first group of a slice can continue an earlier one: at most one row per slice.
+    joined = sliced.join(F.broadcast(carried), ["_slice", "_group"], "left")
+    return joined.select(*rows.columns, *completed)
 
 
-def _preceding(
-    ordered: WindowSpec, sums: Mapping[str, Column], lasts: Mapping[str, Column]
-) -> dict[str, Column]:
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return {
-        **{name: F.coalesce(F.sum(value).over(before), F.lit(0)) for name, value in sums.items()},
-        **{name: F.last(value, ignorenulls=True).over(before) for name, value in lasts.items()},
-    }
+def _all_before(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is neither small nor within one task's fair share of the rows."""
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > max(SMALL_GROUP_ROWS, total / shuffle_partitions(rows))
+    largest, count = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    return count is not None and largest > max(SMALL_GROUP_ROWS, count / shuffle_partitions(rows))

@@ -33,7 +33,7 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def similar_between(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every row of ``left`` with each row of ``right`` whose ``similarity`` reaches the threshold."""
+    """Each ``left`` row with every ``right`` row whose ``similarity`` reaches the threshold."""
     is_left = F.col("is_left")
     numbered = _number(
         left.withColumn("is_left", F.lit(True)).unionByName(
@@ -186,8 +186,8 @@ def _verify(pairs: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFr
         sets = ordered.select("set_id", "size", "words").toDF(name, f"size_{name}", f"words_{name}")
         pairs = lookup(pairs, sets, [name])
     overlap = F.size(F.array_intersect("words_a", "words_b"))
-    similarity = overlap / (F.col("size_a") + F.col("size_b") - overlap)
-    return pairs.where(_reaches(overlap, threshold)).select("a", "b", similarity.alias("similarity"))
+    similarity = (overlap / (F.col("size_a") + F.col("size_b") - overlap)).alias("similarity")
+    return pairs.where(_reaches(overlap, threshold)).select("a", "b", similarity)
 
 
 def _describe(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:

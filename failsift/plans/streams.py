@@ -10,10 +10,11 @@ from failsift.sources.workspace import new_folder, new_run_id
 from failsift.streaming.backfill import backfill
 from failsift.streaming.broken_tests import BrokenTests
 from failsift.streaming.builds import BuildFeedback
+from failsift.streaming.bursts import ErrorBursts
 from failsift.streaming.first_seen import DistinctTotals, ExportIngest, NewErrorAlerts
 from failsift.streaming.job import StreamJob
 from failsift.streaming.report import LiveReport
-from failsift.streaming.windows import ErrorBursts, FailureRateAlerts, HourlyErrors
+from failsift.streaming.windows import FailureRateAlerts, HourlyErrors
 
 _ARRIVAL = {"test_executions": "received_at", "export_files": "uploaded_at", "builds": "started_at"}
 

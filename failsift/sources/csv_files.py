@@ -1,28 +1,28 @@
 """Reading CSV files of any size and any mix of headers as exports.
 
-Small files are read whole and never shuffled. Line breaks inside quotes would normally tie a
-large file to a single task, because a block cannot tell whether it starts inside a field. Here
-every block is scanned in parallel under both assumptions, and a summary of one row per block
-then settles which of them holds.
+Small files are read whole, one row each, and are never shuffled. Large ones are cut into pieces.
 """
 
 import posixpath
 import re
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failsift.functions import csv_text
-from failsift.operators.exports import RECORDS_PER_PIECE, SETTINGS, as_single_piece
+from failsift.functions.times import as_wall_clock
+from failsift.operators.exports import SETTINGS, as_single_piece
 from failsift.operators.joins import lookup
 from failsift.operators.layout import InputError, Layout
+from failsift.sources.csv_splitting import LINES_PER_CHUNK, pieces_from_lines
 from failsift.sources.files import Files
-from failsift.sources.workspace import materialize
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-_UNPACKED_EXPORT = r"\Afile_name=([^/]*)/part-[^/]*\z"
+# Compressed files count as large, since their size says little about their text.
+_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
+# Where Spark writes an export, with its stand-in for an empty name.
+_UNPACKED_EXPORT = r"\Afile_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/part-[^/]*\z"
 
 
 def read_csv_exports(
@@ -33,38 +33,75 @@ def read_csv_exports(
     ``layout`` names the columns to use. ``settings`` overrides it per ``file_name``; a file that
     is announced there but absent gets null content.
     """
-    exports = read_csv_pieces(spark, path)
+    files = _list_files(spark, path)
+    exports = _read_pieces(files, path, WHOLE_FILE_BYTES, LINES_PER_CHUNK)
+    no_text = F.lit(None).cast("string")
     if settings is None:
-        exports = exports.withColumns(dict.fromkeys(SETTINGS, F.lit(None).cast("string")))
+        exports = exports.withColumns(dict.fromkeys(SETTINGS, no_text))
     else:
         settings = settings.select("file_name", *SETTINGS)
-        absent = settings.join(_listed(spark, path), "file_name", "left_anti")
-        exports = lookup(exports, settings, ["file_name"], "left").unionByName(
-            as_single_piece(absent), allowMissingColumns=True
-        )
-    defaults = (layout.suite, layout.status, ",".join(layout.message_names))
-    return exports.fillna(dict(zip(SETTINGS, defaults)))
+        absent = settings.join(_names(files, path), "file_name", "left_anti")
+        absent = as_single_piece(absent.withColumn("content", no_text))
+        exports = lookup(exports, settings, ["file_name"], "left").unionByName(absent)
+    return exports.fillna(_settings_of(layout))
 
 
 def read_csv_pieces(
     spark: SparkSession,
     path: str,
     whole_bytes: int = WHOLE_FILE_BYTES,
-    piece_records: int = RECORDS_PER_PIECE,
+    chunk_lines: int = LINES_PER_CHUNK,
 ) -> DataFrame:
     """The text of all files at ``path`` as pieces, each file named by its path below ``path``."""
+    return _read_pieces(_list_files(spark, path), path, whole_bytes, chunk_lines)
+
+
+def watch_csv_exports(spark: SparkSession, folder: str, layout: Layout = Layout()) -> DataFrame:
+    """The uncompressed CSV files that arrive in ``folder`` as a stream of exports, a row each."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True)
+    return files.select(
+        _file_name(spark, folder, F.col("_metadata.file_path")).alias("file_name"),
+        as_wall_clock(F.col("modificationTime")).alias("uploaded_at"),
+        *(F.lit(value).alias(name) for name, value in _settings_of(layout).items()),
+        F.col("content").cast("string"),
+    )
+
+
+def unpack_exports(exports: DataFrame, folder: str) -> None:
+    """Write each export's content to a file of its own, where ``read_csv_exports`` finds it."""
+    contents = exports.where(F.col("content").isNotNull()).select("file_name", "content")
+    tasks = exports.sparkSession.sparkContext.defaultParallelism
+    contents.repartition(tasks, "file_name").write.partitionBy("file_name").text(folder)
+
+
+def _settings_of(layout: Layout) -> dict[str, str]:
+    return dict(zip(SETTINGS, (layout.suite, layout.status, ",".join(layout.message_names))))
+
+
+def _list_files(spark: SparkSession, path: str) -> DataFrame:
     if not Files(spark).glob(path):
         raise InputError(f"there is no input at {path}")
-    name = _file_name(spark, path, F.col("_metadata.file_path")).alias("file_name")
-    is_large = F.col("_metadata.file_size") > whole_bytes
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+
+
+def _names(files: DataFrame, path: str) -> DataFrame:
+    """All listed files, including those of zero bytes, for which a scan gives no row."""
+    spark = files.sparkSession
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    return listing.select(_file_name(spark, path, F.col("uri")).alias("file_name"))
+
 
-    # Spark lists files of zero bytes but gives no row for them.
-    empty = _listed(spark, path).join(files.select(name), "file_name", "left_anti")
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    small = texts.where(~is_large).select(name, F.col("value").alias("content"))
+def _read_pieces(files: DataFrame, path: str, whole_bytes: int, chunk_lines: int) -> DataFrame:
+    spark = files.sparkSession
+    name = _file_name(spark, path, F.col("_metadata.file_path")).alias("file_name")
+    is_large = (F.col("_metadata.file_size") > whole_bytes) | (
+        F.col("_metadata.file_name").rlike(_COMPRESSED)
+    )
+    small = files.where(~is_large).select(name, F.col("content").cast("string"))
+    empty = _names(files, path).join(files.select(name), "file_name", "left_anti")
     pieces = as_single_piece(small.unionByName(empty.withColumn("content", F.lit(""))))
-    if files.where(is_large).isEmpty():
+    if files.where(is_large).count() == 0:
         return pieces
 
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
@@ -74,20 +111,7 @@ def read_csv_pieces(
         F.monotonically_increasing_id().alias("line_no"),
         F.concat("value", F.lit("\n")).alias("line"),
     )
-    return pieces.unionByName(_pieces_from_lines(lines, piece_records))
-
-
-def unpack_exports(exports: DataFrame, folder: str) -> None:
-    """Write each export's content to a file of its own, where ``read_csv_exports`` finds it."""
-    contents = exports.where(F.col("content").isNotNull()).select("file_name", "content")
-    tasks = exports.sparkSession.sparkContext.defaultParallelism
-    contents.repartition(tasks, "file_name").write.partitionBy("file_name").text(folder)
-
-
-def _listed(spark: SparkSession, path: str) -> DataFrame:
-    uris = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    return listing.select(_file_name(spark, path, F.col("uri")).alias("file_name"))
+    return pieces.unionByName(pieces_from_lines(lines, chunk_lines))
 
 
 def _file_name(spark: SparkSession, path: str, uri: Column) -> Column:
@@ -103,109 +127,3 @@ def _file_name(spark: SparkSession, path: str, uri: Column) -> Column:
 
 def _percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _pieces_from_lines(lines: DataFrame, piece_records: int) -> DataFrame:
-    """Regroup the lines of large files into pieces of whole records."""
-    scanned = materialize(_scan_blocks(lines))
-    blocks = materialize(_settle_blocks(scanned))
-    state = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    numbered = (
-        lookup(scanned, blocks.where(~F.col("cut_off")), ["file_name", "block"])
-        .where(state["open"] | state["closes_record"])
-        .withColumn("record_no", F.col("earlier_records") + state["earlier_records"])
-    )
-
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    text = F.array_join(in_order["line"], "")
-    place = F.col("record_no") - 1
-    headers = numbered.where(place < 0).groupBy("file_name").agg(text.alias("header"))
-    bodies = (
-        numbered.where(place >= 0)
-        .groupBy("file_name", (place - place % piece_records).alias("records_before"))
-        .agg(text.alias("body"))
-    )
-    files = blocks.where(F.col("block") == 0).join(headers, "file_name", "left")
-    bare = files.where(F.col("cut_off") | (F.col("file_records") <= 1))
-    return (
-        lookup(bodies, files, ["file_name"])
-        .unionByName(bare, allowMissingColumns=True)
-        .select(
-            "file_name",
-            F.concat_ws("", "header", "body").alias("content"),
-            F.coalesce("records_before", F.lit(0)).alias("records_before"),
-            "cut_off",
-        )
-    )
-
-
-def _scan_blocks(lines: DataFrame) -> DataFrame:
-    """Follow each block's lines twice: ``if_outside`` and ``if_inside`` quotes at its start."""
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    line = F.col("line")
-
-    def state(is_open: Column) -> Column:
-        closes_record = ~is_open & ~F.col("is_blank")
-        earlier = F.count_if(closes_record).over(in_block) - closes_record.cast("int")
-        return F.struct(
-            is_open.alias("open"),
-            closes_record.alias("closes_record"),
-            earlier.alias("earlier_records"),
-        )
-
-    return (
-        lines.withColumns({
-            "is_blank": csv_text.is_blank_lines(line),
-            "opens": csv_text.ends_inside_quotes(line),
-            "stays_open": csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)),
-        })
-        .transform(_chain_quotes, in_block)
-        .select(
-            *lines.columns,
-            state(F.col("opens")).alias("if_outside"),
-            state(F.col("stays_open")).alias("if_inside"),
-            F.lead("line_no").over(in_block).isNull().alias("ends_block"),
-        )
-    )
-
-
-def _settle_blocks(scanned: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside quotes, and how many records end before it."""
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    state = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    records = state["earlier_records"] + state["closes_record"].cast("int")
-    return (
-        scanned.where("ends_block")
-        .withColumns({"opens": F.col("if_outside.open"), "stays_open": F.col("if_inside.open")})
-        .transform(_chain_quotes, in_file)
-        .withColumn("starts_inside", F.lag("opens", default=False).over(in_file))
-        .select(
-            "file_name",
-            "block",
-            "starts_inside",
-            (F.sum(records).over(in_file) - records).alias("earlier_records"),
-            F.sum(records).over(whole_file).alias("file_records"),
-            F.last("opens").over(whole_file).alias("cut_off"),
-        )
-    )
-
-
-def _chain_quotes(spans: DataFrame, ordered: WindowSpec) -> DataFrame:
-    """Extend two facts about each span of text to all the text up to and including it.
-
-    ``opens`` says that the span ends inside quotes if it starts outside, and ``stays_open`` that
-    it does so if it starts inside. Where they agree, the span decides the state by itself. Every
-    later span either keeps or flips it, so the parity of the flips gives the rest.
-    """
-    own_flip = F.col("opens").cast("int")
-    decides = F.col("opens") == F.col("stays_open")
-    forgotten = F.last(F.when(decides, F.col("flips") - own_flip), ignorenulls=True).over(ordered)
-    return (
-        spans.withColumn("flips", F.sum(own_flip).over(ordered))
-        .withColumn("forgotten", forgotten)
-        .withColumns({
-            "opens": (F.col("flips") - F.coalesce("forgotten", F.lit(0))) % 2 == 1,
-            "stays_open": (F.col("flips") - F.coalesce("forgotten", F.lit(-1))) % 2 == 1,
-        })
-    )

@@ -80,7 +80,7 @@ def read_report_records(spark: SparkSession, path: str) -> DataFrame:
         read_csv_pieces(spark, path)
         .withColumn("header", csv_text.first_record(content))
         .select("*", F.posexplode(csv_text.split_records(content)).alias("place", "record_text"))
-        .where((place > 0) | (F.col("records_before") == 0))
+        .where((place > 0) | F.col("is_first"))
         .withColumn("record_no", F.col("records_before") + place)
         .select("file_name", "header", "record_no", "record_text")
     )

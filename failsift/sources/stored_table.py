@@ -108,6 +108,12 @@ class StoredTable:
         changes.write.parquet(folder)
         self._files.create(f"{folder}/{_MARKER}")
 
+    def replace(self, batch: str | int, old: DataFrame, new: DataFrame) -> None:
+        """Store ``new``, and remove the keys of ``old`` that it no longer has."""
+        gone = old.select(*self.keys).join(new, self.keys, "left_anti")
+        rows = new.unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
+        self.apply(batch, rows, F.col("_gone"))
+
     def combine(self, batch: str | int, rows: DataFrame, *aggregates: Column) -> None:
         """Fold ``rows`` into the stored rows with the same keys, with an aggregate per column."""
         both = self.read_matching(rows).unionByName(rows.select(*self.columns))

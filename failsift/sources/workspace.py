@@ -12,6 +12,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Some rows hold long texts, and a reader decodes up to a whole row group at a time.
+_ROW_GROUP_BYTES = 32 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without one."""
@@ -35,7 +38,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return a frame that reads it. Fails if ``path`` exists."""
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

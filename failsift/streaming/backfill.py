@@ -10,6 +10,8 @@ from failsift.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3
 
+_MIN_FILE_ROWS = 16_384
+
 
 class Replay:
     """A table as a file ``stream``, delivered in ``batches`` equal spans of its ``arrival`` time.
@@ -23,10 +25,13 @@ class Replay:
         self._folder = new_folder(spark, "replay")
 
         time = epoch_seconds(F.col(arrival)).cast("double")
-        first, last = rows.agg(F.min(time), F.max(time) + 1).first()
+        first, last, count = rows.agg(F.min(time), F.max(time) + 1, F.count("*")).first()
         span = F.width_bucket(time, F.lit(first or 0), F.lit(last or 1), batches) - 1
         waiting = rows.withColumn("delivery", F.coalesce(span, F.lit(0)))
-        waiting.write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
+        # A table in time order would otherwise give each delivery too few files for the cores.
+        per_file = max(count // (batches * spark.sparkContext.defaultParallelism), _MIN_FILE_ROWS)
+        writer = waiting.write.partitionBy("delivery").option("maxRecordsPerFile", per_file)
+        writer.parquet(f"{self._folder}/waiting")
 
         inbox = f"{self._folder}/inbox"
         self._files.make_folder(inbox)

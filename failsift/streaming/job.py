@@ -61,17 +61,12 @@ def into_table(
     stream: DataFrame, table: StoredTable, delete_if: Column | None = None
 ) -> DataStreamWriter:
     """Apply the new or changed rows of each micro-batch to ``table``."""
-    return each_batch(stream, lambda rows, batch: apply_once(table, batch, rows, delete_if))
 
+    def handle(rows: DataFrame, batch: int) -> None:
+        if table.has(batch):
+            # A repeated batch must still be computed, or the state behind it would not advance.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.apply(batch, rows, delete_if)
 
-def apply_once(
-    table: StoredTable, batch: int, rows: DataFrame, delete_if: Column | None = None
-) -> None:
-    """Apply a micro-batch to ``table``, computing it even if the table has it already.
-
-    Skipping a repeated batch altogether would leave the state store behind it uncommitted.
-    """
-    if table.has(batch):
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.apply(batch, rows, delete_if)
+    return each_batch(stream, handle)

@@ -7,18 +7,16 @@ and trails far enough that it never drops a row that is on time.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from failsift.functions.status import is_failing
 from failsift.functions.times import as_instant, as_wall_clock
-from failsift.operators.counts import ERROR, count_events, status_split, sums
+from failsift.operators.counts import ERROR, count_events, status_split
 from failsift.operators.events import error_events
-from failsift.operators.joins import lookup
 from failsift.sources.tables import SCHEMAS
-from failsift.sources.workspace import materialize
-from failsift.streaming.job import StreamJob, apply_once, each_batch, into_table
+from failsift.streaming.job import StreamJob, into_table
 
 ALLOWED_DELAY = "24 hours"
 
@@ -106,77 +104,3 @@ class FailureRateAlerts(StreamJob):
 
     def read(self) -> DataFrame:
         return self.alerts.read()
-
-
-class ErrorBursts(StreamJob):
-    """Likely outages: runs of one error, with no pause longer than ``gap``, that hit many suites.
-
-    Session windows would send all events of a common error through one task. Instead the stream
-    counts events per suite in fixed slots as long as the gap. No pause within a slot can end a
-    burst, so bursts are chains of whole slots, and the calendar bounds the slots of an error.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        gap: str = "30 minutes",
-        min_events: int = 5,
-        min_suites: int = 3,
-    ):
-        super().__init__(spark, folder)
-        self.gap = gap
-        self.min_events = min_events
-        self.min_suites = min_suites
-        slots = """
-            signature string, slot timestamp, test_suite string, events bigint,
-            first timestamp_ntz, last timestamp_ntz"""
-        bursts = """
-            signature string, burst_start timestamp_ntz, burst_end timestamp_ntz, events bigint,
-            suites bigint"""
-        self.slots = self.table("slots", slots, ["slot", *ERROR])
-        self.bursts = self.table("bursts", bursts, ["signature", "burst_start"])
-
-    def sinks(self, results: DataFrame) -> Mapping[str, DataStreamWriter]:
-        slots = count_events(
-            with_event_time(error_events(results.where(is_on_time())), results),
-            [F.window("event_time", self.gap), *ERROR],
-            F.min("finished_at").alias("first"),
-            F.max("finished_at").alias("last"),
-        )
-        return {"bursts": each_batch(slots.withColumn("slot", F.col("window.start")), self._update)}
-
-    def read(self) -> DataFrame:
-        return self.bursts.read()
-
-    def _update(self, changed: DataFrame, batch: int) -> None:
-        apply_once(self.slots, batch, changed)
-        touched = self.slots.read_batch(batch).select("signature").distinct()
-        bursts = self._chain(materialize(self.slots.read_matching(touched, ["signature"])))
-        large = (F.col("events") >= self.min_events) & (F.col("suites") >= self.min_suites)
-        # A late event can move a burst's start or join two bursts, which retires the old rows.
-        stored = self.bursts.read_matching(touched, ["signature"])
-        stored = stored.select(*self.bursts.keys, F.col("events").alias("stored_events"))
-        compared = bursts.where(large).join(stored, self.bursts.keys, "full")
-        changes = compared.where(~F.col("events").eqNullSafe(F.col("stored_events")))
-        self.bursts.apply(batch, changes, F.col("events").isNull())
-
-    def _chain(self, slots: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("signature").orderBy("slot")
-        reach = F.lag("last").over(in_order) + F.expr(f"interval {self.gap}")
-        continues = (F.col("first") <= reach).eqNullSafe(True)
-        starts = (
-            slots.groupBy("signature", "slot")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .withColumn("start", F.when(~continues, F.col("first")))
-            .select("signature", "slot", F.max("start").over(in_order).alias("burst_start"))
-        )
-        return (
-            lookup(slots, starts, ["signature", "slot"])
-            .groupBy("signature", "burst_start")
-            .agg(
-                F.max("last").alias("burst_end"),
-                *sums("events"),
-                F.count_distinct("test_suite").alias("suites"),
-            )
-        )

@@ -112,7 +112,7 @@ def read_export(upload):
 
 
 def events(executions):
-    """(suite, signature, status, (position, order, message)) for (order, suite, status, messages)."""
+    """Each event as (suite, signature, status, example), where the lowest example is shown."""
     for order, suite, status, messages in executions:
         if suite is not None and status in ("FAILED", "UNSTABLE"):
             signatures = [signature(message) for message in messages]

@@ -55,7 +55,7 @@ def test_files_read_the_same_however_they_are_split(spark, tmp_path, configure,
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
     exports = {f"{i}.csv": plain.read_export({"content": text}) for i, text in enumerate(contents)}
 
-    pieces = read_csv_pieces(spark, str(tmp_path), whole_bytes, piece_records=7)
+    pieces = read_csv_pieces(spark, str(tmp_path), whole_bytes, chunk_lines=3)
     configure({"spark.sql.files.maxPartitionBytes": "128m"})
     pieces = pieces.withColumns(dict.fromkeys(SETTINGS, F.lit(None).cast("string")))
     outcomes = validate_exports(pieces).select("file_name", "outcome")

@@ -51,8 +51,8 @@ def test_failures_get_their_latest_label_and_its_split(spark, data_dir):
 
 def test_cause_model_beats_guessing_and_can_be_loaded(spark, sample_dir, tmp_path):
     predictions = estimates.failure_cause_classifier(spark, sample_dir, str(tmp_path))
-    held_out = rows_of(predictions.where("data_split = 'test'"), "labelled_cause", "predicted_cause")
-    accuracy = statistics.mean(label == predicted for label, predicted in held_out)
+    held_out = predictions.where("data_split = 'test'").collect()
+    accuracy = statistics.mean(row.labelled_cause == row.predicted_cause for row in held_out)
     (run,) = tmp_path.iterdir()
     quality = json.loads((run / "quality.json").read_text())
     assert quality["accuracy"] == pytest.approx(accuracy)

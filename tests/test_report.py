@@ -97,7 +97,7 @@ def test_layout_copes_with_awkward_names_and_types(spark, caplog):
 
 
 def test_without_an_order_column_rows_rank_by_position(spark):
-    layout = Layout("test_suite", "execution_result", ["failure_message_1", "failure_message_2"] * 2)
+    layout = Layout("test_suite", "execution_result", "failure_message_1,failure_message_2," * 2)
     executions = bind_layout(frame(spark, ROWS, SCHEMA).drop("row_id"), layout)
     assert_same_rows(failure_report(executions, 2), REPORTS[2])
 

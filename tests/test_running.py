@@ -19,9 +19,10 @@ def test_running_values_carry_across_slices(spark, monkeypatch, small_group_rows
         (dice.choice(keys), place, dice.choice([None, 1, 5]), place if place % 700 < 3 else None)
         for place in range(2000)
     ]
-    totals, marks, expected = defaultdict(int), {}, []
+    totals, marks, digits, expected = defaultdict(int), {}, defaultdict(str), []
     for key, place, amount, mark in rows:
-        expected.append((key, place, amount, mark, totals[key], marks.get(key)))
+        expected.append((key, place, amount, mark, totals[key], marks.get(key), digits[key][-100:]))
+        digits[key] += str(place % 10)
         totals[key] += amount or 0
         marks[key] = marks.get(key) if mark is None else mark
 
@@ -30,8 +31,9 @@ def test_running_values_carry_across_slices(spark, monkeypatch, small_group_rows
         frame(spark, rows, "key string, place int, amount int, mark int"),
         ["key"],
         ["place"],
-        sums={"total": F.col("amount")},
-        lasts={"last_mark": F.col("mark")},
+        total=running.total(F.col("amount")),
+        last_mark=running.latest(F.col("mark")),
+        digits=running.trail((F.col("place") % 10).cast("string"), 100),
     )
     assert_same_rows(result, expected)
     assert ("_slice" in physical_plan(result)) == (small_group_rows == 10)

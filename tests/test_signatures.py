@@ -45,13 +45,13 @@ EXAMPLES = {
     "backslashes": [(r"a\\b\\\c\\\\d", r"a\b\\c\\d")],
     "white space": [(" \tx \n y  ", "x y"), ("x\xa0\u2003y\x1fz", "x y z"), ("\u2003", "")],
 }
-PARTS = ["project", "e2e_", "ab", "X", "é", "1", "22", "deadbeef", ".", "-", ":", "=", "_", "'", '"']
-PARTS += [" ", "\n", "\x1c", "\\", "1.2.3", "123e4567-e89b-42d3-a456-426614174000"]
+PARTS = ["project", "e2e_", "ab", "X", "é", "1", "22", "deadbeef", ".", "-", ":", "=", "_"]
+PARTS += ["'", '"', " ", "\n", "\x1c", "\\", "1.2.3", "123e4567-e89b-42d3-a456-426614174000"]
 
 
 def evaluate(spark, function, texts):
-    values = frame(spark, [(text,) for text in texts], "text string").select(function(F.col("text")))
-    return [value for (value,) in values.collect()]
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    return [value for (value,) in rows.select(function(F.col("text"))).collect()]
 
 
 @pytest.mark.parametrize("rule", EXAMPLES)

@@ -6,14 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from failsift.plans.streams import stream_export_ingest
+from failsift.sources.csv_files import watch_csv_exports
 from failsift.sources.files import Files
 from failsift.sources.tables import SCHEMAS, read_table
 from failsift.streaming.backfill import Replay
 from failsift.streaming.broken_tests import BrokenTests
 from failsift.streaming.builds import BuildFeedback
+from failsift.streaming.bursts import ErrorBursts
 from failsift.streaming.first_seen import DistinctTotals, ExportIngest, NewErrorAlerts
 from failsift.streaming.report import LiveReport
-from failsift.streaming.windows import ErrorBursts, FailureRateAlerts, HourlyErrors
+from failsift.streaming.windows import FailureRateAlerts, HourlyErrors
 from tests.support.frames import assert_same_rows, at, execution, frame, rows_of, sql_rows
 
 LOG = ("test_executions", "received_at")
@@ -163,3 +165,16 @@ def test_failures_wait_for_their_build(spark, feed, folder, tmp_path):
     assert rows_of(job.read()) == [(1, "web", 1, 1, 0, at(minutes=30))]
     job.catch_up(builds.add(notice), feed.add(execution("Crash", test_suite=None)))
     assert rows_of(job.read()) == [(1, "web", 2, 1, 1, at())]
+
+
+def test_a_watched_folder_of_csv_files(spark, folder, tmp_path):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    text = "TEST_SUITE,EXECUTION RESULT,FAILURE MESSAGE 1\napi,FAILED,Crash 1\n"
+    job = ExportIngest(spark, folder)
+    for files in ({"a.csv": text, "bad.csv": "x,y"}, {"again.csv": text, "b.csv": text * 2}):
+        for name, content in files.items():
+            (drop / name).write_text(content)
+        job.catch_up(watch_csv_exports(spark, str(drop)))
+    assert rows_of(job.read()) == [("api", "crash <num>", 3, 3, 0, 2)]
+    assert rows_of(job.quarantine.read(), "file_name") == [("bad.csv",)]
