@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from failsift.functions.signatures import masking_steps
 from failsift.functions.status import FAILING, is_failing
 from failsift.functions.text import strip_space
+from failsift.functions.times import is_on_time, seconds_between
 from failsift.operators.events import (
     count_messages,
     distinct_signatures,
@@ -59,6 +60,23 @@ def resent_execution_audit(executions: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delay_audit(executions: DataFrame) -> DataFrame:
+    """Per agent, how promptly results arrive, and how many the hourly counts would set aside.
+
+    Results that finish after they arrive, ``ahead``, show a clock that runs fast.
+    """
+    finished, received = F.col("finished_at"), F.col("received_at")
+    delay = seconds_between(finished, received).cast("double")
+    return executions.groupBy("agent").agg(
+        F.count("*").alias("executions"),
+        F.count_if(finished.isNull()).alias("undated"),
+        F.count_if(finished.isNotNull() & ~is_on_time()).alias("late"),
+        F.count_if(finished > received).alias("ahead"),
+        F.min(delay).alias("min_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
 def message_signatures(executions: DataFrame) -> DataFrame:
     """Every row's ``signature_1..M``, whatever its status. A blank message gives empty text."""
     return with_signatures(executions).select(

@@ -1,4 +1,4 @@
-"""Errors across all suites: the worst ones, the ones that go together, and their addresses."""
+"""Errors across all suites: the worst ones, the ones that go together, and where they point."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from failsift.operators.joins import lookup
 from failsift.operators.partitions import fill_cores
 from failsift.sources.workspace import materialize
 
+# The location in a JavaScript or JVM stack frame, such as (pages/cart.js:41).
+_FRAME = r"\(([^\s():]+\.[A-Za-z]+):([0-9]{1,9})(?::[0-9]+)?\)"
+
 
 def cross_suite_top_errors(executions: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent errors overall, with the suites, tests, builds and time they affect.
@@ -99,3 +102,32 @@ def failing_addresses(executions: DataFrame) -> DataFrame:
             most_frequent("signature", "mentions").alias("top_signature"),
         )
     )
+
+
+def stack_frame_hotspots(executions: DataFrame) -> DataFrame:
+    """The source files that stack traces pass through, by the failure messages that name them.
+
+    ``innermost`` counts the messages in which the file comes first, where the error was raised.
+    ``top_line`` is the line that most messages give at their first mention of the file.
+    """
+    files, lines = (F.regexp_extract_all("message_raw", F.lit(_FRAME), part) for part in (1, 2))
+    mentions = (
+        failure_messages(executions)
+        .withColumns({"files": files, "lines": lines})
+        .select("*", F.posexplode_outer("files").alias("depth", "source_file"))
+        .where(F.array_position("files", F.col("source_file")) == F.col("depth") + 1)
+        .withColumn("line", F.get("lines", "depth").cast("int"))
+    )
+    facets = ("line", "test_suite")
+    of_line = F.col("line").isNotNull()
+    return (
+        mentions.groupingSets([["source_file", facet] for facet in facets], "source_file", *facets)
+        .agg(F.count("*").alias("messages"), F.count_if(F.col("depth") == 0).alias("innermost"))
+        .groupBy("source_file")
+        .agg(
+            F.sum(F.when(of_line, F.col("messages"))).alias("messages"),
+            F.sum(F.when(of_line, F.col("innermost"))).alias("innermost"),
+            F.count("test_suite").alias("suites"),
+            most_frequent("line", "messages").alias("top_line"),
+        )
+    )

@@ -6,9 +6,9 @@ that fits:
 ``outage``
     The wording is far more frequent than usual for an hour or more, in several CI jobs at once.
 ``machine``
-    It is far more frequent on one agent than that agent's share of the work, in several builds.
+    It is far more frequent on one agent than that agent's share of the work, in many builds.
 ``code_change``
-    It passes from parent build to child build in the same suite. The suspect is the first build.
+    It passes from parent build to child build in the same test. The suspect is the first build.
 ``intermittent``
     None of these: the usual background of flaky errors.
 """
@@ -21,24 +21,28 @@ from pyspark.sql import functions as F
 from failsift.analytics.builds import BUILD, trace_origins
 from failsift.functions.text import stem
 from failsift.functions.times import hour_start
-from failsift.operators.counts import ERROR, count_events, first_example, sums
+from failsift.operators.counts import ERROR, TEST, count_events, first_example, sums
 from failsift.operators.events import error_events
 from failsift.operators.joins import lookup
 from failsift.sources.workspace import materialize
 
 INCIDENT = ("cause_kind", "suspect", "wording")
 
-_SIGHTING = (*ERROR, "build_id", "agent", "hour")
+_SIGHTING = (*ERROR, "test_name", "build_id", "agent", "hour")
 
 
 @dataclass(frozen=True)
 class Evidence:
-    """What it takes to blame an hour or a machine."""
+    """What it takes to blame an hour or a machine.
+
+    Either needs ``events`` events and ``excess`` times the number that its workload explains. An
+    hour needs them from ``ci_jobs`` CI jobs, and a machine from ``builds`` builds.
+    """
 
     excess: float = 4.0
     events: int = 8
     ci_jobs: int = 2
-    builds: int = 3
+    builds: int = 10
 
 
 def incident_events(
@@ -93,7 +97,7 @@ def _blame(
     blamed = lookup(blamed, machines, ["wording", "agent"], "left")
     unexplained = blamed.where(F.col("outage").isNull() & F.col("machine").isNull())
     changes = _code_changes(unexplained, builds)
-    blamed = lookup(blamed, changes, ["wording", "test_suite", "build_id"], "left")
+    blamed = lookup(blamed, changes, ["wording", *TEST, "build_id"], "left")
 
     kinds = ("outage", "machine", "code_change")
     kind = F.coalesce(*(F.when(F.col(k).isNotNull(), k) for k in kinds), F.lit("intermittent"))
@@ -135,7 +139,7 @@ def _machines(events: DataFrame, executions: DataFrame, evidence: Evidence) -> D
 
 
 def _code_changes(events: DataFrame, builds: DataFrame) -> DataFrame:
-    error = ["wording", "test_suite"]
+    error = ["wording", *TEST]
     sightings = materialize(events.select("build_id", *error).dropna().distinct())
     heirs = trace_origins(sightings, builds, error)
     return heirs.select(

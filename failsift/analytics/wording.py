@@ -79,27 +79,19 @@ def error_families(executions: DataFrame, threshold: Fraction = NEAR_DUPLICATE)
 
     A family is named after its lowest signature. A signature without words stays alone.
     """
-    words = F.col("words")
-    wording = F.when(F.size(words) > 0, F.array_join(words, " ")).otherwise(F.col("signature"))
-    signatures = materialize(
-        signature_totals(executions)
-        .withColumn("words", word_set("signature"))
-        .withColumn("wording", wording)
-    )
-    wordings = materialize(
-        similarity_groups(
-            signatures.groupBy("wording")
-            .agg(F.min("signature").alias("lowest"), F.count("*").alias("size"), *sums("events"))
-            .withColumn("words", word_set("lowest")),
-            threshold,
-        ).drop("words")
-    )
-    families = wordings.groupBy("group_id").agg(
-        F.min("lowest").alias("family"),
-        F.sum("size").alias("family_size"),
+    wording = F.array_join(word_set("signature"), " ")
+    signatures = materialize(signature_totals(executions).withColumn("wording", wording))
+    wordings = signatures.select("wording").where(F.col("wording") != "").distinct()
+    groups = similarity_groups(wordings.withColumn("words", tokens("wording")), threshold)
+    members = materialize(lookup(signatures, groups, ["wording"], "left").drop("wording", "words"))
+    families = members.groupBy("group_id").agg(
+        F.min("signature").alias("family"),
+        F.count("*").alias("family_size"),
         F.sum("events").alias("family_events"),
     )
-    members = lookup(signatures, wordings.select("wording", "group_id"), ["wording"])
-    return lookup(members, families, ["group_id"]).select(
-        "signature", "family", "family_size", "family_events"
+    return lookup(members, families, ["group_id"], "left").select(
+        "signature",
+        F.coalesce("family", "signature").alias("family"),
+        F.coalesce("family_size", F.lit(1)).alias("family_size"),
+        F.coalesce("family_events", "events").alias("family_events"),
     )

@@ -1,8 +1,9 @@
 """Sorting signatures into themes by their words, for an overview of the long tail."""
 
-from pyspark.ml import PipelineModel
+import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +11,17 @@ from failsift.analytics.wording import signature_totals
 from failsift.functions.text import word_set
 from failsift.sources.workspace import materialize
 
-_FEATURES = 1 << 11
+# Rarer words than these barely move a theme's centre, but make outliers that attract k-means.
+_VOCABULARY = 512
+_CLUSTERS_PER_THEME = 3
 
 
 def error_clusters(executions: DataFrame, themes: int = 20, seed: int = 0) -> DataFrame:
     """Give each signature a ``cluster_id`` below ``themes``, or null if it has no words.
 
-    This is k-means on unit-length word vectors. Each signature counts once, however often it
-    occurs, and hashing the words keeps the centres small whatever the vocabulary.
+    Each signature is one unit-length word vector, however often it occurs. K-means cannot recover
+    from an unlucky start, so it is asked for several times as many clusters as there are themes,
+    and the closest of those are then merged.
     """
     words = word_set("signature")
     signatures = materialize(signature_totals(executions).withColumn("words", words))
@@ -25,12 +29,31 @@ def error_clusters(executions: DataFrame, themes: int = 20, seed: int = 0) -> Da
     if signatures.where(has_words).isEmpty():
         return signatures.select("signature", "events", F.lit(None).cast("int").alias("cluster_id"))
 
-    points = PipelineModel([
-        HashingTF(inputCol="words", outputCol="present", numFeatures=_FEATURES, binary=True),
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="present", vocabSize=_VOCABULARY),
         Normalizer(inputCol="present", outputCol="features"),
-    ]).transform(signatures)
-    # The block solver fails when there are fewer distinct points than themes.
-    k_means = KMeans(k=themes, seed=seed, maxIter=10, tol=1e-2, solver="row")
-    model = k_means.fit(points.where(has_words))
-    cluster_id = F.when(has_words, F.col("prediction")).alias("cluster_id")
-    return model.transform(points).select("signature", "events", cluster_id)
+        # The block solver fails when there are fewer distinct points than clusters.
+        KMeans(k=themes * _CLUSTERS_PER_THEME, seed=seed, maxIter=3, solver="row"),
+    ]
+    model = Pipeline(stages=stages).fit(signatures.where(has_words))
+    k_means = model.stages[-1]
+    theme_of = _merge(k_means.clusterCenters(), k_means.summary.clusterSizes, themes)
+    cluster_id = F.when(has_words, F.get(F.lit(theme_of), "prediction")).alias("cluster_id")
+    return model.transform(signatures).select("signature", "events", cluster_id)
+
+
+def _merge(centres: list[np.ndarray], sizes: list[int], themes: int) -> list[int]:
+    """Each cluster's theme, from always joining the two that add the least scatter (Ward)."""
+    means = np.array(centres)
+    weights = np.maximum(sizes[: len(means)], 1).astype(float)
+    theme_of = np.arange(len(means))
+    while len(means) > themes:
+        distances = np.square(means[:, None] - means).sum(axis=2)
+        costs = distances * np.outer(weights, weights) / np.add.outer(weights, weights)
+        np.fill_diagonal(costs, np.inf)
+        kept, gone = pair = sorted(np.unravel_index(costs.argmin(), costs.shape))
+        means[kept] = np.average(means[pair], axis=0, weights=weights[pair])
+        weights[kept] += weights[gone]
+        means, weights = np.delete(means, gone, axis=0), np.delete(weights, gone)
+        theme_of = np.where(theme_of == gone, kept, theme_of - (theme_of > gone))
+    return theme_of.tolist()

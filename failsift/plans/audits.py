@@ -29,3 +29,8 @@ def status_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_execution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executions that were logged more than once, and the events that the copies add."""
     return audits.resent_execution_audit(read_log(spark, data_dir))
+
+
+def arrival_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which machines send their results late, undated or from a clock that runs fast."""
+    return audits.arrival_delay_audit(read_log(spark, data_dir))

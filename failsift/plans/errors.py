@@ -21,6 +21,11 @@ def failing_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.failing_addresses(read_log(spark, data_dir))
 
 
+def stack_frame_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source files and lines that the stack traces of failures pass through."""
+    return errors.stack_frame_hotspots(read_log(spark, data_dir))
+
+
 def frequent_error_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs and triples of errors that keep appearing in the same run of a suite."""
     return error_sets.frequent_error_sets(read_log(spark, data_dir))

@@ -64,7 +64,7 @@ def watch_csv_exports(spark: SparkSession, folder: str, layout: Layout = Layout(
         _file_name(spark, folder, F.col("_metadata.file_path")).alias("file_name"),
         as_wall_clock(F.col("modificationTime")).alias("uploaded_at"),
         *(F.lit(value).alias(name) for name, value in _settings_of(layout).items()),
-        F.col("content").cast("string"),
+        _as_text("content"),
     )
 
 
@@ -75,6 +75,11 @@ def unpack_exports(exports: DataFrame, folder: str) -> None:
     contents.repartition(tasks, "file_name").write.partitionBy("file_name").text(folder)
 
 
+def _as_text(name: str) -> Column:
+    """Bytes as UTF-8 text, with U+FFFD for any that are not valid."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def _settings_of(layout: Layout) -> dict[str, str]:
     return dict(zip(SETTINGS, (layout.suite, layout.status, ",".join(layout.message_names))))
 
@@ -98,7 +103,7 @@ def _read_pieces(files: DataFrame, path: str, whole_bytes: int, chunk_lines: int
     is_large = (F.col("_metadata.file_size") > whole_bytes) | (
         F.col("_metadata.file_name").rlike(_COMPRESSED)
     )
-    small = files.where(~is_large).select(name, F.col("content").cast("string"))
+    small = files.where(~is_large).select(name, _as_text("content"))
     empty = _names(files, path).join(files.select(name), "file_name", "left_anti")
     pieces = as_single_piece(small.unionByName(empty.withColumn("content", F.lit(""))))
     if files.where(is_large).count() == 0:
@@ -109,7 +114,7 @@ def _read_pieces(files: DataFrame, path: str, whole_bytes: int, chunk_lines: int
         name,
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.concat("value", F.lit("\n")).alias("line"),
+        F.concat(_as_text("value"), F.lit("\n")).alias("line"),
     )
     return pieces.unionByName(pieces_from_lines(lines, chunk_lines))
 

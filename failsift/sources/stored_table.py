@@ -52,6 +52,7 @@ class StoredTable:
         self._file_schema = f"{schema}, _commit bigint, _deleted boolean"
         self._compact_after = compact_after
         self._files = Files(spark)
+        self._known_commits: list[_Commit] = []
 
     @property
     def columns(self) -> list[str]:
@@ -119,8 +120,21 @@ class StoredTable:
         both = self.read_matching(rows).unionByName(rows.select(*self.columns))
         self.apply(batch, both.groupBy(*self.keys).agg(*aggregates))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders whose Parquet files are no longer read. Their marker files must stay."""
+        commits = self._commits()
+        return [commit.folder for commit in commits[: len(commits) - len(_since_full(commits))]]
+
     def _commits(self) -> list[_Commit]:
-        markers = self._files.glob(f"{self.path}/*/{_MARKER}")
+        """All commits. Past ones never change, so after the first call only new ones are sought."""
+        commits = self._known_commits or self._find("*")
+        while commits and (newer := self._find(f"{commits[-1].number + 1:09d}-*")):
+            commits = commits + newer
+        self._known_commits = commits
+        return commits
+
+    def _find(self, pattern: str) -> list[_Commit]:
+        markers = self._files.glob(f"{self.path}/{pattern}/{_MARKER}")
         folders = (_FOLDER.fullmatch(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
         return [_Commit(name[0], int(name[1]), name[2] == "full", name[3]) for name in folders]
 

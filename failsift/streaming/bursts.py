@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from failsift.functions.times import is_on_time
 from failsift.operators.counts import ERROR, count_events, sums
 from failsift.operators.events import error_events
 from failsift.operators.joins import lookup
 from failsift.sources.workspace import materialize
-from failsift.streaming.job import StreamJob, each_batch
-from failsift.streaming.windows import is_on_time
+from failsift.streaming.job import StreamJob, each_batch, earliest
 
 _BURST = ("signature", "burst_start", "burst_end")
 _SCHEMA = "signature string, burst_start timestamp_ntz, burst_end timestamp_ntz, events bigint"
@@ -54,9 +54,10 @@ class ErrorBursts(StreamJob):
         extent = (F.min("finished_at").alias("first"), F.max("finished_at").alias("last"))
         slots = materialize(count_events(events.select("*", slot), ["span", *ERROR], *extent))
 
-        earliest = slots.groupBy("signature").agg(F.min("first").alias("earliest"))
-        in_reach = F.col("burst_end") + F.expr(f"interval {self.gap}") >= F.col("earliest")
-        reopened = materialize(lookup(self.parts.read(), earliest, ["signature"], "semi", in_reach))
+        reach = earliest(slots, F.col("first")) - F.expr(f"interval {self.gap}")
+        recent = self.parts.read().where(F.col("burst_end") >= reach)
+        touched = slots.select("signature").distinct()
+        reopened = materialize(lookup(recent, touched, ["signature"], "left_semi"))
         start, end = F.col("burst_start"), F.col("burst_end")
         spans = reopened.withColumns({"span": start, "first": start, "last": end})
         merged = materialize(self._chain(slots.unionByName(spans.select(*slots.columns))))

@@ -18,7 +18,7 @@ from failsift.operators.events import error_events
 from failsift.operators.exports import SETTINGS, scan_exports, validate_exports
 from failsift.sources.tables import SCHEMAS
 from failsift.sources.workspace import materialize
-from failsift.streaming.job import StreamJob, each_batch, into_table
+from failsift.streaming.job import StreamJob, each_batch, earliest, into_table
 
 ARRIVAL_ORDER = ("received_at", "row_id")
 
@@ -78,8 +78,10 @@ class DistinctTotals(StreamJob):
         return self.totals.read()
 
     def _update(self, results: DataFrame, batch: int) -> None:
-        fresh = first_arrivals(results, self.cleaned.read(), ["fingerprint"], ARRIVAL_ORDER)
-        self.cleaned.apply(batch, fresh)
+        # Copies share their finish time, so the scan can skip all that finished before this batch.
+        time = F.col("finished_at")
+        seen = self.cleaned.read().where(time.isNull() | (time >= earliest(results, time)))
+        self.cleaned.apply(batch, first_arrivals(results, seen, ["fingerprint"], ARRIVAL_ORDER))
         added = (
             self.cleaned.read_batch(batch)
             .where(F.col("test_suite").isNotNull())

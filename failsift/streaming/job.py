@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from failsift.sources.stored_table import StoredTable
@@ -70,3 +71,9 @@ def into_table(
             table.apply(batch, rows, delete_if)
 
     return each_batch(stream, handle)
+
+
+def earliest(rows: DataFrame, time: Column) -> Column:
+    """The least ``time`` in a batch as a literal, by which a scan can skip whole files."""
+    (text,) = rows.agg(F.min(time).cast("string")).first()
+    return F.lit(text).cast("timestamp_ntz")

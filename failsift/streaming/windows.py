@@ -7,25 +7,17 @@ and trails far enough that it never drops a row that is on time.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from failsift.functions.status import is_failing
-from failsift.functions.times import as_instant, as_wall_clock
+from failsift.functions.times import ALLOWED_DELAY, as_instant, as_wall_clock, is_on_time
 from failsift.operators.counts import ERROR, count_events, status_split
 from failsift.operators.events import error_events
 from failsift.sources.tables import SCHEMAS
 from failsift.streaming.job import StreamJob, into_table
 
-ALLOWED_DELAY = "24 hours"
-
-
-def is_on_time() -> Column:
-    """Whether a result has a finish time and arrived within ``ALLOWED_DELAY`` of it."""
-    deadline = F.col("finished_at") + F.expr(f"interval {ALLOWED_DELAY}")
-    return (F.col("received_at") <= deadline).eqNullSafe(True)
-
 
 def with_event_time(rows: DataFrame, results: DataFrame) -> DataFrame:
     """Add ``event_time`` to rows that derive from the stream ``results``, with a safe watermark.

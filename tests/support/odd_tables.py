@@ -18,6 +18,7 @@ MESSAGES = [
     "Refused by 192.0.2.{n} and 192.0.2.1, not x192.0.2.3",
     "Refused by ١٩٢.٠.٢.{n}",
     'Open project "app {n}" as e2e_run_{n}\r\nat C:\\\\logs\\',
+    "Crash\n at f ({word}.js:{n}:7)\n at g (app/Main.java:1{n})\n at h (grid.js:9)",
     "No link. Bad path.",
     "Bad path. No link.",
     "the page shows no {word} for this user at all today",

@@ -22,6 +22,7 @@ def test_upserts_and_deletions_across_compactions(spark, tmp_path):
         assert rows_of(table.read()) == sorted(row for row in expected.items() if None not in row)
         assert rows_of(table.read_batch(batch)) == sorted(row for row in changes if None not in row)
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 1
+    assert len(table.superseded_folders()) == 6
 
 
 def test_a_batch_counts_once_even_after_reopening(spark, tmp_path):
