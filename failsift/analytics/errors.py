@@ -39,8 +39,9 @@ def cross_suite_top_errors(executions: DataFrame, n: int = 100) -> DataFrame:
         .limit(n)
         .withColumn("error_rank", F.row_number().over(Window.orderBy(*order)))
     )
+    # The list has at most n rows, so it is always safe to broadcast.
     reach = (
-        lookup(events, top, ["signature"], "left_semi")
+        events.join(F.broadcast(top.select("signature")), "signature", "left_semi")
         .groupBy("signature")
         .agg(
             F.count_distinct("test_suite").alias("suites"),

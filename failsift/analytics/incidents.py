@@ -23,7 +23,7 @@ from failsift.functions.text import stem
 from failsift.functions.times import hour_start
 from failsift.operators.counts import ERROR, TEST, count_events, first_example, sums
 from failsift.operators.events import error_events
-from failsift.operators.joins import lookup
+from failsift.operators.joins import lookup, salted_lookup
 from failsift.sources.workspace import materialize
 
 INCIDENT = ("cause_kind", "suspect", "wording")
@@ -50,8 +50,12 @@ def incident_events(
 ) -> DataFrame:
     """Every event with the ``cause_kind``, ``suspect`` and ``wording`` that name its incident."""
     executions = _with_hour(executions)
-    events = error_events(executions).select("row_id", *_SIGHTING, F.lit(1).alias("events"))
-    return _blame(events, executions, builds, evidence).select("row_id", *ERROR, *INCIDENT)
+    sighting = F.struct(*_SIGHTING).alias("sighting")
+    events = materialize(error_events(executions).select("row_id", *_SIGHTING))
+    blamed = _blame(count_events(events, _SIGHTING), executions, builds, evidence)
+    incidents = materialize(blamed.select(sighting, *INCIDENT))
+    keyed = events.select("row_id", *ERROR, sighting)
+    return salted_lookup(keyed, incidents, ["sighting"]).drop("sighting")
 
 
 def root_cause_incidents(

@@ -13,7 +13,7 @@ from failsift.functions.signatures import signature
 from failsift.functions.text import is_filled, word_set
 from failsift.operators.counts import DEFAULT_TOP_N, ERROR, count_events, sums, top_errors
 from failsift.operators.events import error_events
-from failsift.operators.joins import lookup
+from failsift.operators.joins import lookup, salted_lookup
 from failsift.operators.similarity import similar_between
 from failsift.sources.workspace import materialize
 
@@ -29,7 +29,7 @@ def known_issue_impact(executions: DataFrame, issues: DataFrame) -> DataFrame:
     phases = ("events_before", "events_open", "events_after")
     events = error_events(executions.where(time.isNotNull()))
     impact = (
-        lookup(events, _signed(issues), ["signature"], condition=_in_scope())
+        salted_lookup(events, _signed(issues), ["signature"], condition=_in_scope())
         .groupBy("issue_id", "test_suite")
         .agg(*(F.count_if(phase == name).alias(name) for name in phases), F.max(time).alias("last"))
         .groupBy("issue_id")
@@ -49,11 +49,11 @@ def untracked_top_errors(
     general = periods.where(is_general).drop("issue_suite")
     limited = periods.where(~is_general).withColumnRenamed("issue_suite", "test_suite")
 
-    events = error_events(executions).select(*ERROR, time, F.lit(False).alias("is_covered"))
+    events = error_events(executions).withColumn("is_covered", F.lit(False))
     for scope, keys in ((general, ["signature"]), (limited, ERROR)):
         is_covered = F.col("is_covered") | F.col("opened_at").isNotNull()
-        matched = lookup(events, scope, keys, "left", during)
-        events = matched.select(*ERROR, time, is_covered.alias("is_covered"))
+        matched = salted_lookup(events, scope, keys, "left", during)
+        events = matched.select("row_id", *ERROR, time, is_covered.alias("is_covered"))
     counts = events.groupBy(*ERROR).agg(
         F.count_if(~F.col("is_covered")).alias("untracked_events"),
         F.count_if("is_covered").alias("covered_events"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from failsift.operators.counts import ERROR, SUITE, count_events
 from failsift.operators.events import error_events
-from failsift.operators.joins import lookup, tiled_join
+from failsift.operators.joins import lookup, salted_lookup, tiled_join
 from failsift.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -50,11 +50,13 @@ def similar_suites(
 ) -> DataFrame:
     """A close ``similar_suite`` with its exact ``similarity``, for suites with ``min_events``."""
     entries = _profiles(executions, min_events)
-    sample = entries.select("test_suite").distinct().orderBy(F.xxhash64("test_suite"))
-    sampled = materialize(lookup(entries, sample.limit(sample_size), SUITE, "left_semi"))
-    best = materialize(_closest(_exact_scores(sampled, entries))).select(
-        "test_suite", F.col("similarity").alias("best")
-    )
+    shuffled = entries.select("test_suite").distinct().orderBy(F.xxhash64("test_suite"))
+    sample = [suite for (suite,) in shuffled.take(sample_size)]
+    exact = materialize(_search(entries.where(F.col("test_suite").isin(sample)), entries))
+    if len(sample) < sample_size:
+        return exact
+
+    best = exact.select("test_suite", F.col("similarity").alias("best"))
     for shortcut in shortcuts:
         found = materialize(_closest(_scores(_candidates(entries, shortcut), entries)))
         is_good = F.col("similarity") >= F.col("best") - TOLERANCE
@@ -63,7 +65,7 @@ def similar_suites(
         log.info("%s found a good partner for %d of %d sampled suites", shortcut, good, total)
         if good >= REQUIRED_SHARE * total:
             return found
-    return _closest(_exact_scores(entries, entries))
+    return _search(entries, entries)
 
 
 def _profiles(executions: DataFrame, min_events: int) -> DataFrame:
@@ -79,7 +81,7 @@ def _profiles(executions: DataFrame, min_events: int) -> DataFrame:
         .where(F.col("total") >= min_events)
     )
     weight = (F.col("events") / F.col("length")).alias("weight")
-    entries = lookup(counts, suites, SUITE).select(*ERROR, "width", weight)
+    entries = salted_lookup(counts, suites, SUITE, identity=ERROR).select(*ERROR, "width", weight)
     shared = entries.groupBy("signature").count().where(F.col("count") > 1)
     return materialize(lookup(entries, shared, ["signature"], "left_semi"))
 
@@ -133,10 +135,11 @@ def _scores(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     return _dot_products(lookup(pairs, wide, ["wide", "signature"]))
 
 
-def _exact_scores(probes: DataFrame, entries: DataFrame) -> DataFrame:
+def _search(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The truly closest suite for each of the profiles in ``probes``."""
     others = entries.select(*ERROR, "weight").toDF("similar_suite", "signature", "other_weight")
     terms = tiled_join(probes.select(*ERROR, "weight"), others, ["signature"])
-    return _dot_products(terms.where(F.col("test_suite") != F.col("similar_suite")))
+    return _closest(_dot_products(terms.where(F.col("test_suite") != F.col("similar_suite"))))
 
 
 def _dot_products(terms: DataFrame) -> DataFrame:

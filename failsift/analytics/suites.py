@@ -26,7 +26,7 @@ from failsift.operators.events import (
     is_reportable,
     with_signatures,
 )
-from failsift.operators.joins import lookup
+from failsift.operators.joins import salted_lookup
 from failsift.operators.report import leftovers
 from failsift.operators.running import latest, total, with_preceding
 from failsift.sources.workspace import materialize
@@ -90,7 +90,7 @@ def other_errors_reconciliation(executions: DataFrame, n: int = DEFAULT_TOP_N) -
     }
     other_tests = F.col("other_failed_tests") + F.col("other_unstable_tests")
     return (
-        lookup(mixes, reported, SUITE, "left")
+        salted_lookup(mixes, reported, SUITE, "left", identity=["errors"])
         .groupBy("test_suite")
         .agg(
             F.sum(rows).alias("failing_rows"),
@@ -165,7 +165,9 @@ def owner_rollup(executions: DataFrame, owners: DataFrame) -> DataFrame:
 
     Suites without a known team or division count as ``unowned``.
     """
-    owned = lookup(tally(executions), owners, SUITE, "left").fillna("unowned", ["division", "team"])
+    failures = with_signatures(executions.where(is_reportable()))
+    failures = salted_lookup(failures, owners, SUITE, "left")
+    owned = tally(failures.fillna("unowned", ["division", "team"]), ["division", "team", *SUITE])
     levels = [["division", "team", "signature"], ["division", "signature"], ["signature"]]
     is_total = F.col("signature").isNull()
     level = (
@@ -200,8 +202,8 @@ def triage_sample(
     order of the rows. Each task keeps only its lowest few, so a hot error is never gathered.
     """
     events = materialize(error_events(executions).select(*ERROR, "row_id", "message_raw"))
-    top = top_errors(count_events(events, ERROR), n).drop("error_rank")
+    top = materialize(top_errors(count_events(events, ERROR), n).drop("error_rank"))
     lot = F.xxhash64(F.lit(seed), "signature", "row_id")
     draw = F.row_number().over(Window.partitionBy(*ERROR).orderBy(lot, "row_id"))
-    drawn = lookup(events, top, ERROR).withColumn("draw", draw)
+    drawn = salted_lookup(events, top, ERROR).withColumn("draw", draw)
     return drawn.where(F.col("draw") <= size).drop("draw")

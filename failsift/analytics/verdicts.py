@@ -11,7 +11,7 @@ from failsift.functions.status import PASSED, has_status, is_failing, is_verdict
 from failsift.functions.times import seconds_between
 from failsift.operators.counts import DEFAULT_TOP_N, ERROR, SUITE, TEST, sums, top_errors
 from failsift.operators.events import error_events
-from failsift.operators.joins import lookup
+from failsift.operators.joins import lookup, salted_lookup
 from failsift.operators.running import latest, total, with_preceding
 from failsift.sources.workspace import materialize
 
@@ -96,7 +96,7 @@ def time_to_repair(executions: DataFrame) -> DataFrame:
     ranked = with_preceding(histogram.dropna(), SUITE, ["seconds"], faster=total(count))
     faster = F.col("faster")
     medians = (
-        lookup(ranked, summary.select("test_suite", "repaired"), SUITE)
+        salted_lookup(ranked, summary, SUITE, identity=["seconds"])
         .where(F.col("repaired").between(2 * faster, 2 * (faster + count)))
         .groupBy("test_suite")
         .agg(F.avg(seconds).cast("double").alias("median_seconds"))

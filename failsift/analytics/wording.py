@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from failsift.functions.text import stem, tokens, word_set
 from failsift.operators.counts import ERROR, count_events, most_frequent, sums
 from failsift.operators.events import error_events
-from failsift.operators.joins import lookup
+from failsift.operators.joins import salted_lookup
 from failsift.operators.similarity import similar_pairs, similarity_groups
 from failsift.sources.workspace import materialize
 
@@ -54,7 +54,8 @@ def reordered_signatures(executions: DataFrame) -> DataFrame:
         )
         .where(F.col("members") > 1)
     )
-    return lookup(counts, groups, group).select(*ERROR, "lead_signature", "events", "group_events")
+    members = salted_lookup(counts, groups, group, identity=ERROR)
+    return members.select(*ERROR, "lead_signature", "events", "group_events")
 
 
 def near_duplicate_errors(executions: DataFrame, threshold: Fraction = NEAR_DUPLICATE) -> DataFrame:
@@ -83,13 +84,16 @@ def error_families(executions: DataFrame, threshold: Fraction = NEAR_DUPLICATE)
     signatures = materialize(signature_totals(executions).withColumn("wording", wording))
     wordings = signatures.select("wording").where(F.col("wording") != "").distinct()
     groups = similarity_groups(wordings.withColumn("words", tokens("wording")), threshold)
-    members = materialize(lookup(signatures, groups, ["wording"], "left").drop("wording", "words"))
+    groups = materialize(groups.drop("words"))
+    members = materialize(
+        salted_lookup(signatures, groups, ["wording"], "left", identity=["signature"])
+    )
     families = members.groupBy("group_id").agg(
         F.min("signature").alias("family"),
         F.count("*").alias("family_size"),
         F.sum("events").alias("family_events"),
     )
-    return lookup(members, families, ["group_id"], "left").select(
+    return salted_lookup(members, families, ["group_id"], "left", identity=["signature"]).select(
         "signature",
         F.coalesce("family", "signature").alias("family"),
         F.coalesce("family_size", F.lit(1)).alias("family_size"),

@@ -84,7 +84,8 @@ def unescape_backslashes(text: Column) -> Column:
 
 def collapse_whitespace(text: Column) -> Column:
     """Turn each run of white space into one space and trim both ends."""
-    return F.trim(F.regexp_replace(text, f"(?U){SPACE}+", " "))
+    # A lone space is already what it should be, and not matching it saves a replacement per word.
+    return F.trim(F.regexp_replace(text, f"(?U){SPACE}(?:{SPACE}+|(?<! ))", " "))
 
 
 def masking_steps(extra_masks: Sequence[Mask] = ()) -> list[tuple[str, Callable[[Column], Column]]]:

@@ -11,7 +11,7 @@ NOT_SPACE = r"[^\s\x1c-\x1f]"
 DIGIT_RUN = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 
 # Captures a run of letters. A run that holds a digit is consumed and captures nothing.
-_WORD = r"(?>(\p{L}+))(?!\p{Nd})|[\p{L}\p{Nd}]+"
+_WORD = r"((?>\p{L}+))(?!\p{Nd})|[\p{L}\p{Nd}]+"
 
 
 def is_filled(text: Column) -> Column:

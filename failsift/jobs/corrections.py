@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from failsift.operators.counts import DEFAULT_TOP_N, SUITE
 from failsift.operators.events import is_reportable
-from failsift.operators.joins import lookup
+from failsift.operators.joins import salted_lookup
 from failsift.operators.report import failure_report, report_schema
 from failsift.sources.stored_table import StoredTable
 from failsift.sources.workspace import materialize
@@ -84,7 +84,7 @@ class StoredReport:
             .dropna()
             .distinct()
         )
-        kept = lookup(log.where(is_reportable()), touched, SUITE, "left_semi")
+        kept = salted_lookup(log.where(is_reportable()), touched, SUITE, "left_semi")
         corrected = kept.join(winners, "row_id", "left_anti").unionByName(replacements)
         rows = touched.join(failure_report(corrected, self.n), "test_suite", "left")
         has_no_events = F.col("other_events").isNull()

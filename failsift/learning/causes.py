@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from failsift.functions.text import word_set
 from failsift.operators.events import count_messages, is_reportable, with_signatures
-from failsift.operators.joins import lookup
+from failsift.operators.joins import salted_lookup
 
 _FEATURES = 1 << 14
 _SMOOTHING = 0.1
@@ -71,7 +71,7 @@ def predict_causes(model: PipelineModel | None, failures: DataFrame) -> DataFram
         cause.cast("string").alias("predicted_cause"),
         confidence.cast("double").alias("confidence"),
     )
-    return lookup(failures, predictions, ["signatures"])
+    return salted_lookup(failures, predictions, ["signatures"])
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

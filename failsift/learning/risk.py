@@ -18,7 +18,7 @@ from failsift.analytics.verdicts import verdicts
 from failsift.functions.status import FAILED, UNSTABLE, has_status
 from failsift.operators import running
 from failsift.operators.counts import TEST
-from failsift.operators.joins import lookup
+from failsift.operators.joins import salted_lookup
 from failsift.sources.workspace import materialize
 
 _FEATURES = ["last_three", "retry_after", "test_odds", "agent_odds"]
@@ -119,7 +119,8 @@ def _with_features(known: DataFrame, histories: DataFrame) -> DataFrame:
         .agg(_log_odds(F.count_if("is_failing"), F.count("*"), 40).alias("agent_odds"))
     )
     attempt = F.least(F.greatest("attempt", F.lit(1)), F.lit(3))
-    return lookup(lookup(known, histories, _MOMENT), agents, ["agent"], "left").select(
+    with_agents = salted_lookup(known, materialize(agents), ["agent"], "left")
+    return salted_lookup(with_agents, histories, _MOMENT).select(
         "row_id",
         *TEST,
         "is_failing",

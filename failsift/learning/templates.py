@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from failsift.analytics.wording import signature_totals
 from failsift.functions.text import tokens
-from failsift.operators.joins import lookup
+from failsift.operators.joins import salted_lookup
 from failsift.sources.workspace import materialize
 
 WILDCARD = "<*>"
@@ -32,7 +32,8 @@ def error_templates(executions: DataFrame) -> DataFrame:
         .groupBy("skeleton")
         .agg(F.array_join(in_order, " ").alias("template"))
     )
-    return lookup(skeletons, templates, ["skeleton"]).select("signature", "events", "template")
+    templated = salted_lookup(skeletons, templates, ["skeleton"], identity=["id"])
+    return templated.select("signature", "events", "template")
 
 
 def _slots(signatures: DataFrame, key: str) -> DataFrame:
@@ -46,13 +47,13 @@ def _skeletons(signatures: DataFrame) -> DataFrame:
     """A digest of each signature's length and of the more frequent half of its tokens."""
     slot = ["length", "place", "token"]
     slots = _slots(signatures, "id")
-    rarity = slots.groupBy(*slot).agg((-F.count("*")).alias("rarity"))
+    rarity = materialize(slots.groupBy(*slot).agg((-F.count("*")).alias("rarity")))
     by_frequency = F.sort_array(
         F.collect_list(F.struct("rarity", F.struct("place", "token", "length").alias("slot")))
     )
     fixed = F.sort_array(F.slice(by_frequency["slot"], 1, F.ceil(F.col("length") / 2).cast("int")))
     return (
-        lookup(slots, rarity, slot)
+        salted_lookup(slots, rarity, slot, identity=["id"])
         .groupBy("id", "length")
         .agg(F.unhex(F.sha2(F.to_json(fixed), 256)).alias("skeleton"))
         .drop("length")

@@ -44,7 +44,13 @@ def is_reportable() -> Column:
 
 
 def with_signatures(executions: DataFrame, extra_masks: Sequence[Mask] = ()) -> DataFrame:
-    """Add ``signatures``: one per message, null where the message is blank."""
+    """Add ``signatures``: one per message, null where the message is blank.
+
+    Masking is most of the cost of most jobs. A frame that already has the column keeps it, so a
+    log that is stored with its signatures is masked once for all of them.
+    """
+    if "signatures" in executions.columns and not extra_masks:
+        return executions
     signed = signatures(messages_of(executions), extra_masks)
     return fill_cores(executions).withColumn("signatures", signed)
 

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from failsift.operators.partitions import shuffle_partitions
+from failsift.operators.partitions import is_broadcast_sized, shuffle_partitions
 
 TILE_ROWS = 1024
+SALT_ROWS = 20_000
+
+_SAMPLE_ONE_IN = 64
+_MAX_SALTED_KEYS = 10_000
 
 
 def lookup(
@@ -24,7 +28,7 @@ def lookup(
     by its keys, as it does next to an aggregation by them. Joining on a hash of the keys as well
     gives the join a shuffle of its own, so the split is always allowed.
     """
-    route = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    route = _hash(keys)
     partner = {key: f"_table_{key}" for key in ("_route", *keys)}
     on = [F.col(key) == F.col(other) for key, other in partner.items()]
     routed = table.withColumn("_route", route).withColumnsRenamed(partner)
@@ -35,6 +39,44 @@ def lookup(
     )
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    *,
+    identity: Sequence[str] = ("row_id",),
+    salt_rows: int = SALT_ROWS,
+) -> DataFrame:
+    """``lookup`` for joins in which a hot key is to be expected and ``rows`` are cheap to sample.
+
+    Rows that are much alike compress so well that Spark sees their skew late or never. So, unless
+    ``table`` can be broadcast, the hottest keys are found in a sample that ``identity`` fixes.
+    Their rows are dealt out in lots of ``salt_rows``, and only their table entries are copied.
+    """
+    if is_broadcast_sized(table):
+        return lookup(rows, table, keys, how, condition)
+    lot = F.xxhash64(*identity)
+    hot = (
+        rows.where(lot % _SAMPLE_ONE_IN == 0)
+        .groupBy(_hash(keys).alias("_hot"))
+        .agg(F.ceil(F.count("*") * _SAMPLE_ONE_IN / salt_rows).alias("_lots"))
+        .where(F.col("_lots") > 1)
+        .orderBy(F.desc("_lots"), "_hot")
+        .limit(_MAX_SALTED_KEYS)
+    )
+    salts = F.least(F.coalesce("_lots", F.lit(1)), F.lit(8 * shuffle_partitions(rows)))
+
+    def salt(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), _hash(keys) == F.col("_hot"), "left")
+        return marked.select(*side.columns, value.alias("_salt"))
+
+    copies = salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = salt(rows, F.pmod(lot, salts))
+    return lookup(dealt, copies, [*keys, "_salt"], how, condition).drop("_salt")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -71,3 +113,8 @@ def tiled_join(
     right_tiles = deal(right, "_right_tile", "_left_tile").hint("merge")
     joined = deal(left, "_left_tile", "_right_tile").join(right_tiles, on)
     return joined.drop("_left_tile", "_right_tile")
+
+
+def _hash(keys: Sequence[str]) -> Column:
+    """A hash that is the same for equal keys of different numeric types."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))

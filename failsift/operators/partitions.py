@@ -1,4 +1,4 @@
-"""How many tasks to use."""
+"""How large a frame is, and how many tasks to use for it."""
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size. It runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_broadcast_sized(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the frame in a join of its own accord."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
 def fill_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over the cores before costly work on each row. Large ones stay put.
 
@@ -20,6 +31,6 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimated_bytes(rows)
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows

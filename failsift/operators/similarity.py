@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from failsift.operators.graph import connected_components
-from failsift.operators.joins import lookup, tiled_join
+from failsift.operators.joins import lookup, salted_lookup, tiled_join
 from failsift.sources.workspace import materialize
 
 # Larger sets would have too many pairs of leading words, and use single words as keys.
@@ -68,7 +68,7 @@ def similarity_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     pivot = F.min_by("set_id", F.xxhash64("set_id")).alias("b")
     pivots = keys.where("is_indexed").groupBy("key").agg(pivot)
-    members = lookup(keys, pivots, ["key"]).withColumn("a", F.col("set_id"))
+    members = salted_lookup(keys.withColumn("a", F.col("set_id")), pivots, ["key"], identity=["a"])
     is_pivot = F.col("a") == F.col("b")
     spokes = members.where(~is_pivot).select("a", "b").distinct()
     spokes = materialize(_verify(spokes, ordered, threshold))
@@ -103,8 +103,8 @@ def _order_words(numbered: DataFrame, can_be_shared: Column, *carry: str) -> Dat
         .where("can_be_shared")
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"]
-    per_set = lookup(words, frequencies, ["word"]).groupBy("set_id", *carry, "size")
-    return materialize(per_set.agg(rarest_first.alias("words")))
+    ranked = salted_lookup(words, frequencies, ["word"], identity=["set_id"])
+    return materialize(ranked.groupBy("set_id", *carry, "size").agg(rarest_first.alias("words")))
 
 
 def _at_least(share: Fraction, size: Column) -> Column:

@@ -14,6 +14,7 @@ from failsift.functions.times import as_wall_clock
 from failsift.operators.exports import SETTINGS, as_single_piece
 from failsift.operators.joins import lookup
 from failsift.operators.layout import InputError, Layout
+from failsift.operators.partitions import shuffle_partitions
 from failsift.sources.csv_splitting import LINES_PER_CHUNK, pieces_from_lines
 from failsift.sources.files import Files
 
@@ -21,8 +22,10 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 # Compressed files count as large, since their size says little about their text.
 _COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
+# Spark lists folders in parallel only if there are more than 32.
+_MIN_SHARDS = 64
 # Where Spark writes an export, with its stand-in for an empty name.
-_UNPACKED_EXPORT = r"\Afile_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/part-[^/]*\z"
+_UNPACKED_EXPORT = r"\Ashard=\d+/file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/part-[^/]*\z"
 
 
 def read_csv_exports(
@@ -69,10 +72,14 @@ def watch_csv_exports(spark: SparkSession, folder: str, layout: Layout = Layout(
 
 
 def unpack_exports(exports: DataFrame, folder: str) -> None:
-    """Write each export's content to a file of its own, where ``read_csv_exports`` finds it."""
-    contents = exports.where(F.col("content").isNotNull()).select("file_name", "content")
-    tasks = exports.sparkSession.sparkContext.defaultParallelism
-    contents.repartition(tasks, "file_name").write.partitionBy("file_name").text(folder)
+    """Write each export's content to a file of its own, where ``read_csv_exports`` finds it.
+
+    The files are spread over subfolders, so that a task lists many of them rather than one.
+    """
+    tasks = shuffle_partitions(exports)
+    shard = F.pmod(F.xxhash64("file_name"), F.lit(max(tasks, _MIN_SHARDS))).alias("shard")
+    contents = exports.where(F.col("content").isNotNull()).select(shard, "file_name", "content")
+    contents.repartition(tasks, "shard").write.partitionBy("shard", "file_name").text(folder)
 
 
 def _as_text(name: str) -> Column:

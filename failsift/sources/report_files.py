@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from failsift.functions import csv_text
 from failsift.operators.counts import COUNTS
+from failsift.operators.partitions import shuffle_partitions
 from failsift.operators.report import (
     BLOCK_HEADERS,
     display_headers,
@@ -64,7 +65,7 @@ def write_file_reports(reports: DataFrame, file_names: DataFrame, folder: str) -
     (
         reports.withColumns({"section": F.lit(1), "cells": cells})
         .unionByName(header_rows, allowMissingColumns=True)
-        .repartition(reports.sparkSession.sparkContext.defaultParallelism, "file_name")
+        .repartition(shuffle_partitions(reports), "file_name")
         .sortWithinPartitions("file_name", "section", *report_order(reports))
         .select("file_name", *(F.get("cells", i).alias(name) for i, name in enumerate(headers)))
         .write.partitionBy("file_name")

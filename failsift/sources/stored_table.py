@@ -1,8 +1,8 @@
 """A Parquet table that takes named batches of changes exactly once.
 
 Each batch goes to a new folder and counts only once a marker file is in it, so a job can die at
-any point and simply be run again. Nothing is rewritten or removed in place, and a batch costs
-what it changes rather than the size of the table. A table has one writer at a time.
+any point and simply be run again. Nothing is rewritten or removed in place, and a batch writes
+only the rows that it changes. A table has one writer at a time.
 """
 
 import re
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from failsift.operators.joins import lookup
+from failsift.operators.joins import salted_lookup
 from failsift.sources.files import Files
 
 _MARKER = "_COMMITTED"
@@ -74,8 +74,12 @@ class StoredTable:
     def read_matching(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The current rows that agree with one of ``rows`` in all, or the given, key columns."""
         keys = list(keys or self.keys)
-        live = _since_full(self._commits())
-        versions = lookup(self._scan(live), rows.select(*keys), keys, "left_semi")
+        versions, wanted = self._scan(_since_full(self._commits())), rows.select(*keys)
+        if keys == self.keys:
+            versions = versions.join(wanted, keys, "left_semi")
+        else:
+            wanted = wanted.distinct()
+            versions = salted_lookup(versions, wanted, keys, "left_semi", identity=self.keys)
         return self._latest(versions).select(*self.columns)
 
     def read_batch(self, batch: str | int) -> DataFrame:

@@ -11,7 +11,7 @@ from failsift.functions.signatures import signatures
 from failsift.functions.text import is_filled
 from failsift.operators.counts import TEST
 from failsift.operators.events import messages_of
-from failsift.operators.joins import lookup
+from failsift.operators.joins import salted_lookup
 from failsift.sources.workspace import materialize
 from failsift.streaming.job import StreamJob, each_batch
 
@@ -45,10 +45,9 @@ class BrokenTests(StreamJob):
 
     def _update(self, arrivals: DataFrame, batch: int) -> None:
         self._remember(arrivals, batch)
-        touched = self.recent.read_batch(batch).select(*TEST).distinct()
         failing = F.col("is_failing")
         streaks = (
-            self.recent.read_matching(touched, TEST)
+            self.recent.read_matching(self.recent.read_batch(batch), TEST)
             .groupBy(*TEST)
             .agg(
                 F.count_if(failing).alias("streak"),
@@ -66,18 +65,11 @@ class BrokenTests(StreamJob):
         """Add the verdicts from each test's last pass on, and forget those before it."""
         place = F.struct(*VERDICT_ORDER)
         last_pass = F.max(F.when(~F.col("is_failing"), place)).alias("last_pass")
-        arrived = materialize(arrivals.groupBy(*TEST).agg(last_pass))
-        stored = self.recent.read_matching(arrived, TEST)
-        passes = (
-            stored.groupBy(*TEST)
-            .agg(last_pass)
-            .unionByName(arrived)
-            .groupBy(*TEST)
-            .agg(F.max("last_pass").alias("last_pass"))
-        )
+        stored = materialize(self.recent.read_matching(arrivals, TEST))
         both = arrivals.withColumn("is_stored", F.lit(False)).unionByName(
             stored.withColumn("is_stored", F.lit(True))
         )
+        passes = materialize(both.groupBy(*TEST).agg(last_pass))
         is_outdated = (place < F.col("last_pass")).eqNullSafe(True)
-        changes = lookup(both, passes, TEST).where(F.col("is_stored") == is_outdated)
-        self.recent.apply(batch, changes, F.col("is_stored"))
+        changes = salted_lookup(both, passes, TEST).where(F.col("is_stored") == is_outdated)
+        self.recent.apply(batch, changes, delete_if=F.col("is_stored"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from failsift.analytics.builds import BUILD, SUITE_RUN
 from failsift.functions.status import is_failing
 from failsift.operators.counts import sums
-from failsift.operators.joins import lookup
+from failsift.operators.joins import lookup, salted_lookup
 from failsift.streaming.job import StreamJob, each_batch
 
 
@@ -53,10 +53,10 @@ class BuildFeedback(StreamJob):
 
         self.builds.apply(batch, notices.join(self.builds.read(), "build_id", "left_anti"))
         known = self.builds.read()
-        self.waiting.apply(batch, lookup(failures, known, BUILD, "left_anti"))
+        self.waiting.apply(batch, salted_lookup(failures, known, BUILD, "left_anti"))
         # A build is new in exactly one batch, so a waiting failure is matched exactly once.
-        released = lookup(self.waiting.read(), self.builds.read_batch(batch), BUILD)
-        matched = lookup(failures, known, BUILD).unionByName(released)
+        released = salted_lookup(self.waiting.read(), self.builds.read_batch(batch), BUILD)
+        matched = salted_lookup(failures, known, BUILD).unionByName(released)
         self.matches.apply(batch, self._count_early(matched))
 
         touched = self.matches.read_batch(batch).select("build_id").distinct()

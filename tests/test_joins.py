@@ -1,10 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from failsift.operators.joins import lookup, tiled_join
+from failsift.operators.joins import lookup, salted_lookup, tiled_join
 from tests.support.frames import frame, physical_plan, rows_of
 
 
+def largest_task_share(rows):
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(per_task) / sum(per_task)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_gives_the_rows_of_a_plain_join(spark, how):
     rows = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, own string")
@@ -31,11 +36,22 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure):
     assert not is_split(rows.join(totals, "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_keys_without_adaptive_execution(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    row_id = F.col("id")
+    key = F.when(row_id % 10 < 3, -1).when(row_id % 10 < 6, -2).when(row_id % 10 == 6, row_id)
+    rows = spark.range(20_000).select(key.alias("key"), row_id.alias("row_id"))
+    table = spark.range(-1, 5000).select(row_id.alias("key"), (row_id * 2).alias("other"))
+    joined = salted_lookup(rows, table, ["key"], how, salt_rows=100)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    assert largest_task_share(joined) < 0.25
+
+
 def test_tiled_join_spreads_a_crowded_key_and_loses_nothing(spark):
     keys = ["crowded"] * 200 + ["rare", None]
     left = frame(spark, [*enumerate(keys), (0, "crowded"), (0, "left only")], "a int, key string")
     right = frame(spark, list(enumerate(keys)), "b int, key string")
     joined = tiled_join(left, right, ["key"], tile_rows=20)
     assert rows_of(joined, "key", "a", "b") == rows_of(left.join(right, "key"))
-    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(per_task) < sum(per_task) / 3
+    assert largest_task_share(joined) < 1 / 3

@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from failsift import failure_report
+from failsift import failure_report, with_signatures
 from failsift.functions.signatures import IP_ADDRESS
 from failsift.operators.partitions import fill_cores
 from failsift.plans import audits, builds, errors, exports, suites, trends, verdicts, wording
 from failsift.plans.catalog import all_queries
 from failsift.sources.tables import read_log
-from tests.support.frames import physical_plan
+from failsift.sources.workspace import materialize
+from tests.support.frames import physical_plan, rows_of
 
 MODULES = {m.__name__ for m in (audits, builds, errors, exports, suites, trends, verdicts, wording)}
 BATCH_QUERIES = [name for name, query in all_queries().items() if query.__module__ in MODULES]
@@ -43,6 +44,14 @@ def test_queries_mask_once_in_the_jvm_without_a_cross_join(spark, small_dir, mon
     assert text.count(IP_MASKING) <= 1 + (name in ALSO_MASK_ISSUES)
 
 
+def test_a_log_stored_with_its_signatures_is_not_masked_again(spark, odd_dir):
+    log = read_log(spark, odd_dir)
+    report = failure_report(materialize(with_signatures(log)))
+    assert IP_MASKING in physical_plan(failure_report(log))
+    assert IP_MASKING not in physical_plan(report)
+    assert rows_of(report) == rows_of(failure_report(log))
+
+
 def test_only_small_inputs_are_spread_over_the_cores(spark):
     assert "Exchange" in physical_plan(fill_cores(spark.range(100_000)))
     assert "Exchange" not in physical_plan(fill_cores(spark.range(10**12)))
