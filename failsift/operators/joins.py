@@ -47,13 +47,12 @@ def salted_lookup(
     condition: Column | None = None,
     *,
     identity: Sequence[str] = ("row_id",),
-    salt_rows: int = SALT_ROWS,
 ) -> DataFrame:
     """``lookup`` for joins in which a hot key is to be expected and ``rows`` are cheap to sample.
 
     Rows that are much alike compress so well that Spark sees their skew late or never. So, unless
     ``table`` can be broadcast, the hottest keys are found in a sample that ``identity`` fixes.
-    Their rows are dealt out in lots of ``salt_rows``, and only their table entries are copied.
+    Their rows are dealt out in lots of ``SALT_ROWS``, and only their table entries are copied.
     """
     if is_broadcast_sized(table):
         return lookup(rows, table, keys, how, condition)
@@ -61,7 +60,7 @@ def salted_lookup(
     hot = (
         rows.where(lot % _SAMPLE_ONE_IN == 0)
         .groupBy(_hash(keys).alias("_hot"))
-        .agg(F.ceil(F.count("*") * _SAMPLE_ONE_IN / salt_rows).alias("_lots"))
+        .agg(F.ceil(F.count("*") * _SAMPLE_ONE_IN / SALT_ROWS).alias("_lots"))
         .where(F.col("_lots") > 1)
         .orderBy(F.desc("_lots"), "_hot")
         .limit(_MAX_SALTED_KEYS)
@@ -77,13 +76,11 @@ def salted_lookup(
     return lookup(dealt, copies, [*keys, "_salt"], how, condition).drop("_salt")
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys that repeat on both sides, with the work of a large key spread evenly.
 
     A few kilobytes under one key can mean millions of comparisons, which no size-based skew rule
-    notices. So each key's rows are dealt into tiles of about ``tile_rows`` per side, and every
+    notices. So each key's rows are dealt into tiles of about ``TILE_ROWS`` per side, and every
     left tile meets every right tile in a task of its own. Both inputs are read twice.
     """
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
@@ -92,8 +89,8 @@ def tiled_join(
     tiles = (
         sides.groupBy(*keys)
         .agg(
-            F.ceil(F.count_if("_is_left") / tile_rows).alias("_left_tiles"),
-            F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_right_tiles"),
+            F.ceil(F.count_if("_is_left") / TILE_ROWS).alias("_left_tiles"),
+            F.ceil(F.count_if(~F.col("_is_left")) / TILE_ROWS).alias("_right_tiles"),
         )
         .where((F.col("_left_tiles") > 0) & (F.col("_right_tiles") > 0))
     )

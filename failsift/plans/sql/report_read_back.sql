@@ -1,9 +1,9 @@
 WITH results AS (
-    SELECT 'failure_report' AS scope, row_id * 2 AS row_id, test_suite, execution_result,
+    SELECT 'failure_report' AS scope, row_id, test_suite, execution_result,
            [failure_message_1, failure_message_2] AS messages
     FROM test_executions
     UNION ALL
-    SELECT 'custom_columns_report', row_number() OVER (ORDER BY result_id) * 2 + 1, test_group, verdict,
+    SELECT 'custom_columns_report', row_number() OVER (ORDER BY result_id), test_group, verdict,
            [step_error, setup_error, teardown_error, exit_code::VARCHAR]
     FROM rig_results
 ), blocks AS (

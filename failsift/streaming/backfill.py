@@ -1,9 +1,13 @@
 """Running stored history through a streaming job, to fill its tables or to try it out."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failsift.functions.times import epoch_seconds
+from failsift.operators.partitions import estimated_bytes
 from failsift.sources.files import Files
 from failsift.sources.workspace import new_folder
 from failsift.streaming.job import StreamJob
@@ -11,6 +15,7 @@ from failsift.streaming.job import StreamJob
 DEFAULT_BATCHES = 3
 
 _MIN_FILE_ROWS = 16_384
+_BYTES_PER_PARTITION = 1024 * 1024
 
 
 class Replay:
@@ -51,8 +56,25 @@ def backfill(
     The job stops after every delivery and resumes from its checkpoint for the next.
     """
     replays = [Replay(rows, arrival, batches) for rows, arrival in inputs]
-    for batch in range(batches):
-        for replay in replays:
-            replay.deliver(batch)
-        job.catch_up(*(replay.stream for replay in replays))
+    with _partitions_for(job.spark, sum(estimated_bytes(rows) for rows, _ in inputs)):
+        for batch in range(batches):
+            for replay in replays:
+                replay.deliver(batch)
+            job.catch_up(*(replay.stream for replay in replays))
     return job.read()
+
+
+@contextmanager
+def _partitions_for(spark: SparkSession, size: int) -> Iterator[None]:
+    """Use no more shuffle partitions than the cores or ``size`` bytes of input call for.
+
+    Spark never merges the partitions of a state store, and each writes files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    needed = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
+    spark.conf.set(setting, min(int(configured), needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

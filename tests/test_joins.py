@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from failsift.operators import joins
 from failsift.operators.joins import lookup, salted_lookup, tiled_join
 from tests.support.frames import frame, physical_plan, rows_of
 
@@ -37,21 +38,23 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_spreads_hot_keys_without_adaptive_execution(spark, configure, how):
+def test_salting_spreads_hot_keys_without_adaptive_execution(spark, configure, monkeypatch, how):
+    monkeypatch.setattr(joins, "SALT_ROWS", 100)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     row_id = F.col("id")
     key = F.when(row_id % 10 < 3, -1).when(row_id % 10 < 6, -2).when(row_id % 10 == 6, row_id)
     rows = spark.range(20_000).select(key.alias("key"), row_id.alias("row_id"))
     table = spark.range(-1, 5000).select(row_id.alias("key"), (row_id * 2).alias("other"))
-    joined = salted_lookup(rows, table, ["key"], how, salt_rows=100)
+    joined = salted_lookup(rows, table, ["key"], how)
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
     assert largest_task_share(joined) < 0.25
 
 
-def test_tiled_join_spreads_a_crowded_key_and_loses_nothing(spark):
+def test_tiled_join_spreads_a_crowded_key_and_loses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 20)
     keys = ["crowded"] * 200 + ["rare", None]
     left = frame(spark, [*enumerate(keys), (0, "crowded"), (0, "left only")], "a int, key string")
     right = frame(spark, list(enumerate(keys)), "b int, key string")
-    joined = tiled_join(left, right, ["key"], tile_rows=20)
+    joined = tiled_join(left, right, ["key"])
     assert rows_of(joined, "key", "a", "b") == rows_of(left.join(right, "key"))
     assert largest_task_share(joined) < 1 / 3

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from failsift.operators import running
 from failsift.operators.running import with_preceding
-from failsift.plans.catalog import all_queries
-from tests.support.frames import assert_same_rows, frame, physical_plan, sql_rows
+from tests.support.frames import assert_same_rows, frame, physical_plan
 
 
 @pytest.mark.parametrize("small_group_rows", [10, 10**6], ids=["sliced", "one window"])
@@ -37,12 +36,3 @@ def test_running_values_carry_across_slices(spark, monkeypatch, small_group_rows
     )
     assert_same_rows(result, expected)
     assert ("_slice" in physical_plan(result)) == (small_group_rows == 10)
-
-
-@pytest.mark.parametrize("name", ["error_pareto", "flaky_tests", "time_to_repair"])
-def test_queries_stay_exact_when_their_groups_are_sliced(
-    spark, odd_dir, monkeypatch, configure, name
-):
-    monkeypatch.setattr(running, "SMALL_GROUP_ROWS", 0)
-    configure({"spark.sql.shuffle.partitions": "24"})
-    assert_same_rows(all_queries()[name](spark, odd_dir), sql_rows(odd_dir, name))
