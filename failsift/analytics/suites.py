@@ -165,9 +165,10 @@ def owner_rollup(executions: DataFrame, owners: DataFrame) -> DataFrame:
 
     Suites without a known team or division count as ``unowned``.
     """
+    owner = ["division", "team"]
     failures = with_signatures(executions.where(is_reportable()))
-    failures = salted_lookup(failures, owners, SUITE, "left")
-    owned = tally(failures.fillna("unowned", ["division", "team"]), ["division", "team", *SUITE])
+    with_owners = salted_lookup(failures, owners, SUITE, "left").fillna("unowned", owner)
+    owned = tally(with_owners, [*owner, *SUITE])
     levels = [["division", "team", "signature"], ["division", "signature"], ["signature"]]
     is_total = F.col("signature").isNull()
     level = (

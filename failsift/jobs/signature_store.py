@@ -7,7 +7,7 @@ from failsift.functions.times import week_start
 from failsift.operators.counts import COUNTS, ERROR, count_events, first_example, status_split, sums
 from failsift.operators.events import error_events
 from failsift.sources.stored_table import StoredTable
-from failsift.sources.workspace import new_folder
+from failsift.sources.workspace import materialize, new_folder
 
 _SCHEMA = """
     test_suite string, signature string, events bigint, failed_tests bigint, unstable_tests bigint,
@@ -28,7 +28,8 @@ class SignatureStore:
 
     def merge(self, batch: str, executions: DataFrame) -> None:
         """Add one batch of executions, unless a batch of this name has been added before."""
-        self._merge_counts(batch, _counts(executions))
+        if not self.table.has(batch):
+            self._merge_counts(batch, materialize(_counts(executions)))
 
     def catch_up(self, executions: DataFrame) -> list[str]:
         """Merge, oldest first, the weeks of ``received_at`` that are not in the store yet.

@@ -89,11 +89,12 @@ def error_events(
     position = F.col("message_pos")
     slots = F.array_prepend("signatures", F.lit(None).cast("string"))
     is_event = F.array_position("signatures", F.col("signature")) == position
+    is_wanted = (is_event | (position == 0)) if with_executions else is_event
     return (
         with_signatures(executions.where(is_reportable()), extra_masks)
-        # The inner variant would make the optimizer mask a second time to test for emptiness.
+        # A plain explode invites an inferred emptiness filter, which would repeat the masking.
         .select("*", F.posexplode_outer(slots).alias("message_pos", "signature"))
-        .where((position == 0) | is_event if with_executions else is_event)
+        .where(is_wanted)
         .withColumns({
             "message_raw": F.get(messages_of(executions), position - 1),
             "is_failed": has_status(FAILED).cast("int"),

@@ -11,7 +11,9 @@ TILE_ROWS = 1024
 SALT_ROWS = 20_000
 
 _SAMPLE_ONE_IN = 64
+# Bounds the broadcast list of hot keys. Any further key is joined too, just without salt.
 _MAX_SALTED_KEYS = 10_000
+_MAX_SALTS_PER_TASK = 8
 
 
 def lookup(
@@ -65,7 +67,8 @@ def salted_lookup(
         .orderBy(F.desc("_lots"), "_hot")
         .limit(_MAX_SALTED_KEYS)
     )
-    salts = F.least(F.coalesce("_lots", F.lit(1)), F.lit(8 * shuffle_partitions(rows)))
+    max_salts = _MAX_SALTS_PER_TASK * shuffle_partitions(rows)
+    salts = F.least(F.coalesce("_lots", F.lit(1)), F.lit(max_salts))
 
     def salt(side: DataFrame, value: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), _hash(keys) == F.col("_hot"), "left")
@@ -81,7 +84,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
     A few kilobytes under one key can mean millions of comparisons, which no size-based skew rule
     notices. So each key's rows are dealt into tiles of about ``TILE_ROWS`` per side, and every
-    left tile meets every right tile in a task of its own. Both inputs are read twice.
+    left tile meets every right tile under a key of its own. Both inputs are read twice.
     """
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_is_left"))

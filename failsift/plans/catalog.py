@@ -21,8 +21,18 @@ from failsift.plans import (
 )
 
 _MODULES = (
-    *(reports, exports, audits, suites, trends, builds),
-    *(errors, verdicts, wording, estimates, stores, streams),
+    reports,
+    exports,
+    audits,
+    suites,
+    trends,
+    builds,
+    errors,
+    verdicts,
+    wording,
+    estimates,
+    stores,
+    streams,
 )
 
 

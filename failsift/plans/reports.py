@@ -78,9 +78,9 @@ def failure_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct error of each failing execution, once. Most other queries count these."""
+    flags = ("is_failed", "is_unstable")
     return events.error_events(read_log(spark, data_dir)).select(
-        *("row_id", "signature", "test_suite", "message_pos", "message_raw"),
-        *("is_failed", "is_unstable"),
+        "row_id", "signature", "test_suite", "message_pos", "message_raw", *flags
     )
 
 

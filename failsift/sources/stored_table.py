@@ -120,7 +120,7 @@ class StoredTable:
         self.apply(batch, rows, F.col("_gone"))
 
     def combine(self, batch: str | int, rows: DataFrame, *aggregates: Column) -> None:
-        """Fold ``rows`` into the stored rows with the same keys, with an aggregate per column."""
+        """Fold ``rows``, which are read twice, into the stored rows with the same keys."""
         both = self.read_matching(rows).unionByName(rows.select(*self.columns))
         self.apply(batch, both.groupBy(*self.keys).agg(*aggregates))
 

@@ -64,6 +64,15 @@ def test_files_read_the_same_however_they_are_split(spark, tmp_path, configure,
     assert_same_rows(scan_exports(pieces), records)
 
 
+@pytest.mark.parametrize("whole_bytes", [0, 10**6], ids=["split", "whole"])
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, tmp_path, whole_bytes):
+    # Corrupted on purpose for the test.
+    (tmp_path / "a.csv").write_bytes(b'h\n"x\n\xe4\n\xf0"\nlast\n')
+    pieces = read_csv_pieces(spark, str(tmp_path), whole_bytes, chunk_lines=1)
+    records = pieces.select(F.explode(csv_text.split_records(F.col("content")))).distinct()
+    assert rows_of(records) == [('"x\n\ufffd\n\ufffd"',), ("h",), ("last",)]
+
+
 def test_files_are_named_by_their_path_below_the_input(spark, tmp_path):
     names = ["one/a b+%41.csv", "one/same.csv", "two/same.csv"]
     for name in names:

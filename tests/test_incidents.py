@@ -1,4 +1,6 @@
-from failsift.analytics.incidents import root_cause_incidents
+from collections import Counter
+
+from failsift.analytics.incidents import INCIDENT, root_cause_incidents
 from failsift.plans import builds as plans
 from failsift.sources.tables import SCHEMAS
 from tests.support.frames import assert_same_rows, at, execution, frame, log_of, rows_of, sql_rows
@@ -39,3 +41,9 @@ def test_planted_causes_are_told_apart(spark):
 def test_every_event_is_in_exactly_one_incident(spark, odd_dir):
     assigned = plans.incident_events(spark, odd_dir).select("row_id", "signature")
     assert_same_rows(assigned, sql_rows(odd_dir, "error_events", "row_id", "signature"))
+
+
+def test_incidents_sum_up_their_events(spark, odd_dir):
+    sizes = Counter(rows_of(plans.incident_events(spark, odd_dir), *INCIDENT))
+    incidents = plans.root_cause_incidents(spark, odd_dir).select(*INCIDENT, "events")
+    assert_same_rows(incidents, [(*incident, events) for incident, events in sizes.items()])

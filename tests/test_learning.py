@@ -157,3 +157,15 @@ def test_suggested_masks_have_the_effect_that_they_promise(spark):
 
     for pattern, merged in rows_of(suggestions, "pattern", "signatures_merged"):
         assert distinct() - distinct(Mask("suggested", pattern, "<new>")) == merged
+
+
+def test_every_suggestion_counts_what_its_pattern_does(spark, data_dir):
+    totals = signature_totals(data_dir)
+    suggestions = rows_of(mask_rule_suggestions(read_log(spark, data_dir)))
+    assert suggestions
+    for pattern, example, events, signatures, left, merged in suggestions:
+        matched = {text: count for text, count in totals if re.search(pattern, text)}
+        masked = {re.sub(pattern, "<new>", text) for text in matched}
+        assert re.fullmatch(pattern, example)
+        assert (events, signatures) == (sum(matched.values()), len(matched))
+        assert (left, merged) == (len(masked), len(matched) - len(masked))

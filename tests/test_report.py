@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from failsift import InputError, Layout, bind_layout, display_headers, failure_report, sort_report
 from failsift.operators.exports import run_counts
 from failsift.operators.report import report_schema
+from failsift.plans.reports import display_report
 from tests.support import plain
-from tests.support.frames import assert_same_rows, frame, rows_of
+from tests.support.frames import assert_same_rows, frame, rows_of, sql_rows
 
 SCHEMA = """
     row_id bigint, test_suite string, execution_result string, failure_message_1 string,
@@ -83,6 +84,11 @@ def test_display_headers(spark):
     ]
 
 
+def test_the_display_report_is_the_report_in_published_order(spark, odd_dir):
+    expected = sorted(sql_rows(odd_dir, "failure_report"), key=lambda row: (-row[2], row[0]))
+    assert [tuple(row) for row in display_report(spark, odd_dir).collect()] == expected
+
+
 def test_run_counts_include_rows_without_a_suite(spark):
     assert rows_of(run_counts(frame(spark, ROWS, SCHEMA))) == [(12, 10, 12)]
 

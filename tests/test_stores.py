@@ -35,7 +35,8 @@ def test_signature_store_resumes_and_ignores_replays(spark, odd_dir, tmp_path):
     first_run = SignatureStore(spark, str(tmp_path)).catch_up(early)
 
     store = SignatureStore(spark, str(tmp_path))
-    assert store.catch_up(log)[0] == "2025-03-17"
+    store.merge("2025-03-24", log.where(week_start("received_at") == F.lit(date(2025, 3, 24))))
+    assert store.catch_up(log)[:2] == ["2025-03-17", "2025-03-31"]
     assert store.catch_up(log) == []
     store.merge(first_run[-1], early)
     assert_agrees(store.read(), odd_dir, "incremental_signature_store")
