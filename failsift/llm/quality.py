@@ -1,9 +1,12 @@
 """Quality filtering by weak supervision.
 
 Each rule votes good or bad, or abstains. Expectation-maximisation learns from their agreement,
-over all documents and without labels, how often each rule is right about good and about bad
-documents (Dawid and Skene, 1979). A document is judged by its posterior probability of being good,
-so one unreliable rule cannot veto it.
+over all documents and without labels, how often each rule is right (Dawid and Skene, 1979). A
+document is judged by its posterior probability of being good, so one unreliable rule cannot veto
+it.
+
+Junk comes in kinds, and each trips rules of its own. A model with a single bad class can learn
+the most conspicuous kind and count the others as good, so the bad class is a mixture of kinds.
 """
 
 from collections.abc import Sequence
@@ -25,9 +28,9 @@ MIN_PROBABILITY = 0.5
 # The model is fitted to one count per pattern of votes, and there are at most 3**12 of those.
 MAX_RULES = 12
 
-# Before any data, a rule counts as having been right in 7 of 10 votes on each kind of document.
-_PRIOR_RIGHT, _PRIOR_VOTES = 7, 10
-_TOLERANCE = 1e-9
+# Before any data, a rule counts as having cast one vote on each class, this likely for good.
+_PRIOR_SAYS_GOOD = 0.9
+_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -65,49 +68,67 @@ RULES = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and each rule's accuracy when it votes on a good or bad one."""
+    """Classes of documents: first the good ones, then the kinds of junk.
+
+    Each has its share of the corpus, and for every rule the chance that a vote on it says good.
+    """
 
-    good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_bad: np.ndarray
+    shares: np.ndarray
+    says_good: np.ndarray
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
-        """Run EM to convergence on rows of ``votes`` that occur ``counts`` times each.
+        """Fit to rows of ``votes`` that occur ``counts`` times each.
 
-        It starts from the belief that each bad vote halves the chance of being good. A rule that
-        does no better than chance loses its say; it is never read the other way round.
+        The first kind of junk starts from the documents that at least two rules call bad. Those of
+        them that the fitted model takes for good start a further kind, for as long as that
+        improves the Bayesian information criterion.
         """
-        says_good, says_bad, speaks = votes == GOOD, votes == BAD, votes != ABSTAIN
-        belief = 0.5 ** says_bad.sum(axis=1)
+        is_suspect = (votes == BAD).sum(axis=1, keepdims=True) > 1
+        model, criterion = cls._converge(votes, counts, np.ones((len(votes), 1))), -np.inf
         while True:
-            good, bad = counts * belief, counts * (1 - belief)
-            on_good = (good @ says_good + _PRIOR_RIGHT) / (good @ speaks + _PRIOR_VOTES)
-            on_bad = (bad @ says_bad + _PRIOR_RIGHT) / (bad @ speaks + _PRIOR_VOTES)
-            good_share = (good.sum() + _PRIOR_RIGHT) / (counts.sum() + _PRIOR_VOTES)
-            model = cls(good_share, on_good, np.maximum(on_bad, 1 - on_good))
-            prior, if_good, if_bad = model.log_odds()
-            updated = 1 / (1 + np.exp(-(prior + says_good @ if_good + says_bad @ if_bad)))
-            if np.abs(updated - belief).max(initial=0) < _TOLERANCE:
+            belief = _scaled_to_one(model.chances(votes))
+            if not (seeds := is_suspect & (belief[:, :1] > 0.5)).any():
+                return model
+            wider = cls._converge(votes, counts, np.hstack([belief * ~seeds, seeds]))
+            penalty = np.log(counts.sum()) * (wider.says_good.size + wider.shares.size) / 2
+            reached = counts @ np.log(wider.chances(votes).sum(axis=1)) - penalty
+            if reached <= criterion:
+                return model
+            model, criterion = wider, reached
+
+    @classmethod
+    def _converge(cls, votes: np.ndarray, counts: np.ndarray, belief: np.ndarray) -> "LabelModel":
+        """Expectation-maximisation from each row's ``belief`` in each class."""
+        is_good, speaks = votes == GOOD, votes != ABSTAIN
+        while True:
+            members = counts * belief.T
+            says_good = (members @ is_good + _PRIOR_SAYS_GOOD) / (members @ speaks + 1)
+            model = cls(_scaled_to_one(members.sum(axis=1) + 1), says_good)
+            earlier, belief = belief, _scaled_to_one(model.chances(votes))
+            if np.abs(belief - earlier).max(initial=0) < _TOLERANCE:
                 return model
-            belief = updated
-
-    def log_odds(self) -> tuple[float, np.ndarray, np.ndarray]:
-        """The log odds of being good before any vote, and what a good and a bad vote add."""
-        return (
-            float(np.log(self.good_share / (1 - self.good_share))),
-            np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad)),
-            np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad),
-        )
+
+    def chances(self, votes: np.ndarray) -> np.ndarray:
+        """The joint probability of each row of votes with each class. Abstaining says nothing."""
+        if_good, if_bad = np.log(self.says_good.T), np.log1p(-self.says_good.T)
+        return self.shares * np.exp((votes == GOOD) @ if_good + (votes == BAD) @ if_bad)
+
+    def accuracies(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each rule is right when it votes on a good document, and on a bad one."""
+        return self.says_good[0], _scaled_to_one(self.shares[1:]) @ (1 - self.says_good[1:])
 
     def probability(self, votes: Column) -> Column:
         """The posterior probability that a document with this array of votes is good."""
-        prior, if_good, if_bad = self.log_odds()
-        evidence = (
-            F.when(votes[i] == GOOD, gain).when(votes[i] == BAD, loss).otherwise(0.0)
-            for i, (gain, loss) in enumerate(zip(if_good.tolist(), if_bad.tolist()))
+
+        def chance_of(vote: Column, says_good: Column) -> Column:
+            return F.when(vote == GOOD, says_good).when(vote == BAD, 1 - says_good).otherwise(1.0)
+
+        good, *junk = (
+            F.aggregate(F.zip_with(votes, F.lit(says_good), chance_of), F.lit(share), _multiply)
+            for share, says_good in zip(self.shares.tolist(), self.says_good.tolist())
         )
-        return 1 / (1 + F.exp(-sum(evidence, F.lit(prior))))
+        return good / sum(junk, good)
 
 
 def judge_quality(
@@ -163,3 +184,11 @@ def _ballots(docs: DataFrame, rules: Sequence[Rule], *carried: Column) -> DataFr
 
 def _passes(quality: Column, min_probability: float) -> Column:
     return ~F.col("base_failed") & (quality >= min_probability)
+
+
+def _scaled_to_one(amounts: np.ndarray) -> np.ndarray:
+    return amounts / amounts.sum(axis=-1, keepdims=True)
+
+
+def _multiply(product: Column, factor: Column) -> Column:
+    return product * factor
