@@ -19,7 +19,6 @@ from failsift.llm.linking import TileSize, jaccard_reaches, linked_components
 from failsift.llm.ragged import Ragged, code_points, shingle_hashes
 from failsift.llm.storage import stage
 from failsift.llm.tasks import map_text, whole_text
-from failsift.operators.joins import lookup
 
 # Small enough for a chunk's hashes to stay in the processor's cache through all permutations.
 _SIGNATURE_CHUNK_BYTES = 1 << 17

@@ -59,8 +59,8 @@ def assert_base_columns(scored, rows, is_training):
 
     def expected(doc_id, own):
         chances = ((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1)) for token in own)
-        known = sum(token in counts for token in own)
-        return doc_id, not is_training(doc_id), len(own), known, total, sum(map(math.log10, chances))
+        known, score = sum(token in counts for token in own), sum(map(math.log10, chances))
+        return doc_id, not is_training(doc_id), len(own), known, total, score
 
     wanted, found = bag(expected(*row) for row in tokens), bag(scored)
     assert [row[:5] for row in found] == [row[:5] for row in wanted]
