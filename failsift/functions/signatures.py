@@ -42,7 +42,7 @@ def _contains(part: str, times: int = 1) -> Callable[[Column], Column]:
 MASKS = (
     Mask(
         "project_label",
-        rf"""(?i)\bproject{SPACE}*[:=]?{SPACE}*("[^"]+"|'[^']+'|[a-z0-9][\w.-]{{2,}})""",
+        rf"""(?i)\bproject{SPACE}*+[:=]?{SPACE}*+("[^"]+"|'[^']+'|[a-z0-9][\w.-]{{2,}})""",
         "project <project>",
         _contains("project"),
     ),

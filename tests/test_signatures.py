@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,6 +73,14 @@ def test_long_messages_are_masked_to_the_end(spark):
     assert evaluate(spark, signature, [message]) == [plain.signature(message)]
 
 
+def test_a_long_gap_after_the_word_project_is_masked_at_once(spark):
+    evaluate(spark, signature, ["project x"])
+    start = time.monotonic()
+    assert evaluate(spark, signature, ["project" + " " * 60_000 + "!"]) == ["project !"]
+    # Backtracking over the spaces would take minutes.
+    assert time.monotonic() - start < 10
+
+
 def test_extra_masks_follow_the_built_in_ones(spark):
     def with_durations(message):
         return signature(message, [Mask("duration", r"\b\d+ms\b", "<ms>")])
