@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +11,22 @@ from failsift.analytics.wording import signature_totals
 from failsift.functions.text import word_set
 from failsift.sources.workspace import materialize
 
-# Rarer words than these barely move a theme's centre, but make outliers that attract k-means.
-_VOCABULARY = 512
+DIMENSIONS = 4096
+
 _CLUSTERS_PER_THEME = 3
+# K-means runs until no centre moves farther than this. Points have length 1.
+_TOLERANCE = 0.01
+_NO_LIMIT = 2**31 - 1
 
 
-def error_clusters(executions: DataFrame, themes: int = 20, seed: int = 0) -> DataFrame:
+def error_clusters(
+    executions: DataFrame, themes: int = 20, seed: int = 0, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """Give each signature a ``cluster_id`` below ``themes``, or null if it has no words.
 
-    Each signature is one unit-length word vector, however often it occurs. K-means cannot recover
-    from an unlucky start, so it is asked for several times as many clusters as there are themes,
-    and the closest of those are then merged.
+    Each signature is one unit-length vector, however often it occurs. All its words are hashed into
+    ``dimensions``, so no vocabulary is kept. K-means cannot recover from an unlucky start, so it
+    is asked for several times as many clusters as there are themes, and the closest are merged.
     """
     words = word_set("signature")
     signatures = materialize(signature_totals(executions).withColumn("words", words))
@@ -29,11 +34,12 @@ def error_clusters(executions: DataFrame, themes: int = 20, seed: int = 0) -> Da
     if signatures.where(has_words).isEmpty():
         return signatures.select("signature", "events", F.lit(None).cast("int").alias("cluster_id"))
 
+    clusters = themes * _CLUSTERS_PER_THEME
     stages = [
-        CountVectorizer(inputCol="words", outputCol="present", vocabSize=_VOCABULARY),
+        HashingTF(inputCol="words", outputCol="present", numFeatures=dimensions),
         Normalizer(inputCol="present", outputCol="features"),
         # The block solver fails when there are fewer distinct points than clusters.
-        KMeans(k=themes * _CLUSTERS_PER_THEME, seed=seed, maxIter=3, solver="row"),
+        KMeans(k=clusters, seed=seed, maxIter=_NO_LIMIT, tol=_TOLERANCE, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(signatures.where(has_words))
     k_means = model.stages[-1]
@@ -48,7 +54,8 @@ def _merge(centres: list[np.ndarray], sizes: list[int], themes: int) -> list[int
     weights = np.maximum(sizes[: len(means)], 1).astype(float)
     theme_of = np.arange(len(means))
     while len(means) > themes:
-        distances = np.square(means[:, None] - means).sum(axis=2)
+        products = means @ means.T
+        distances = np.add.outer(products.diagonal(), products.diagonal()) - 2 * products
         costs = distances * np.outer(weights, weights) / np.add.outer(weights, weights)
         np.fill_diagonal(costs, np.inf)
         kept, gone = pair = sorted(np.unravel_index(costs.argmin(), costs.shape))

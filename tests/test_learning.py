@@ -1,3 +1,4 @@
+import itertools
 import json
 import re
 import statistics
@@ -124,6 +125,16 @@ def test_themes_are_tight_and_follow_the_words(spark, data_dir):
     assert sum(map(scatter, themes.values())) <= 0.6 * scatter(sum(themes.values(), []))
 
 
+def test_themes_are_found_among_thousands_of_words(spark):
+    names = map("".join, itertools.product("ghijklmnopqrstuvwxyz", repeat=3))
+    vocabularies = [" ".join(itertools.islice(names, 150)) for _ in range(20)]
+    texts = [f"{own} {next(names)}" for i, own in enumerate(vocabularies) for _ in range(41 + i)]
+    themes = defaultdict(list)
+    for signature, _, theme in rows_of(error_clusters(log_of(spark, map(execution, texts)))):
+        themes[theme].append(plain.words(signature))
+    assert sum(map(scatter, themes.values())) <= 0.05 * scatter(sum(themes.values(), []))
+
+
 def test_templates_hide_only_what_differs(spark, data_dir):
     rows = rows_of(error_templates(read_log(spark, data_dir)))
     assert [row[:2] for row in rows] == signature_totals(data_dir)
