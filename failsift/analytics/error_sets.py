@@ -18,6 +18,8 @@ def frequent_error_sets(executions: DataFrame, min_runs: int = 5) -> DataFrame:
     pairs that share their rarest signature are extended. The widest runs, where the combinations
     would be most numerous, are never expanded. There are fewer than ``min_runs`` of them, so every
     frequent set also shows in another run, and their part of the count is added from a bit mask.
+    Of the other runs, those with the same frequent signatures are expanded once, with a weight.
+    Pairs are counted as they are formed, and only the frequent ones are ever stored.
     """
     events = error_events(executions.where(F.col("build_id").isNotNull()))
     held = materialize(events.select(*SUITE_RUN, "signature").distinct())
@@ -30,14 +32,10 @@ def frequent_error_sets(executions: DataFrame, min_runs: int = 5) -> DataFrame:
         .where(F.col("runs") >= min_runs)
         .withColumn("id", F.monotonically_increasing_id())
     )
-    items = materialize(
-        lookup(held.where(F.col("wide_bit") == 0), frequent, ["signature"]).select(
-            *SUITE_RUN, "id", "runs", "wide_runs"
-        )
-    )
-    in_runs = materialize(_extend(items, "a"))
-    pairs = materialize(_frequent(in_runs, ["a"], min_runs))
-    in_runs = materialize(lookup(in_runs, pairs, ["a", "id"], "left_semi"))
+    narrow = lookup(held.where(F.col("wide_bit") == 0), frequent, ["signature"])
+    items = materialize(_merge_equal_runs(narrow.select(*SUITE_RUN, "id", "runs", "wide_runs")))
+    pairs = materialize(_frequent(_extend(items, "a"), ["a"], min_runs))
+    in_runs = materialize(_occurrences(pairs, items))
     triples = _frequent(_extend(in_runs, "b"), ["a", "b"], min_runs)
 
     sets = pairs.withColumnRenamed("id", "b").unionByName(triples, allowMissingColumns=True)
@@ -62,6 +60,28 @@ def _wide_run_bit(held: DataFrame, count: int) -> Column:
     return bit
 
 
+def _merge_equal_runs(items: DataFrame) -> DataFrame:
+    """Keep one of the runs that hold the same two or more ids, with their number as ``weight``."""
+    content = (F.bit_xor(F.xxhash64(F.lit(half), "id")).alias(half) for half in ("high", "low"))
+    distinct_runs = (
+        items.groupBy(*SUITE_RUN)
+        .agg(F.count("*").alias("width"), *content)
+        .where(F.col("width") > 1)
+        .groupBy("width", "high", "low")
+        .agg(F.min(F.struct(*SUITE_RUN)).alias("run"), F.count("*").alias("weight"))
+        .select("run.*", "weight")
+    )
+    return lookup(items, distinct_runs, SUITE_RUN)
+
+
+def _occurrences(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each pair in each run that holds it, found among the runs of its rarer member ``a``."""
+    holders = items.select(*SUITE_RUN, "id", "wide_runs").toDF(*SUITE_RUN, "a", "a_wide_runs")
+    both = lookup(lookup(holders, pairs.select("a", "id"), ["a"]), items, [*SUITE_RUN, "id"])
+    wide_runs = F.col("wide_runs").bitwiseAND(F.col("a_wide_runs"))
+    return both.withColumn("wide_runs", wide_runs).drop("a_wide_runs")
+
+
 def _extend(sets: DataFrame, fixed: str) -> DataFrame:
     """Grow each run's sets by one signature.
 
@@ -81,6 +101,6 @@ def _extend(sets: DataFrame, fixed: str) -> DataFrame:
 
 
 def _frequent(sets: DataFrame, fixed: list[str], min_runs: int) -> DataFrame:
-    suite_runs = F.count("*") + F.bit_count(F.max("wide_runs"))
+    suite_runs = F.sum("weight") + F.bit_count(F.max("wide_runs"))
     counts = sets.groupBy(*fixed, "id").agg(suite_runs.alias("suite_runs"))
     return counts.where(F.col("suite_runs") >= min_runs)

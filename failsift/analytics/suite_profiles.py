@@ -2,70 +2,43 @@
 
 A suite's profile is its events per signature, and similarity is the cosine of two profiles. A few
 errors occur in most suites, so joining profiles on signatures would compare nearly all pairs.
-Close profiles, however, agree on some of their heaviest errors. Each suite therefore files its
-heaviest errors, singly and in pairs, and is compared with the suites that put the most weight on
-the same ones. That work grows with the number of suites, not with its square.
 
-The shortcut is never taken on trust. A sample of suites is searched exactly, and if the shortcut
-misses too many of their best partners it is widened, and finally replaced by the exact search.
+Instead every suite draws some of its errors, each with the chance of its squared weight. All
+suites use the same random numbers, so the closer two profiles are, the more often they draw alike
+(consistent sampling; Moulton and Jiang, 2018). Many light errors count as much as a few heavy ones
+of the same total. Suites are sorted by their draws in several ways, and only neighbours are scored.
+That is the same method, with the same number of comparisons per suite, at every size.
 """
 
-import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+import random
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from failsift.operators.counts import ERROR, SUITE, count_events
 from failsift.operators.events import error_events
-from failsift.operators.joins import lookup, salted_lookup, tiled_join
+from failsift.operators.joins import lookup, salted_lookup
+from failsift.operators.partitions import fill_cores
+from failsift.operators.running import latest, with_preceding
 from failsift.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
+ORDERINGS = 32
 
-# A partner is good if it is within TOLERANCE of the best. Of the sampled suites whose best partner
-# has a cosine of at least CLOSE, the shortcut must find a good one for REQUIRED_SHARE.
-CLOSE = 0.5
-TOLERANCE = 0.05
-REQUIRED_SHARE = 0.96
-
-
-@dataclass(frozen=True)
-class Shortcut:
-    """How many of its heaviest errors a suite files, and how many suites answer under each key."""
-
-    heaviest: int
-    champions: int
-
-
-SHORTCUTS = (Shortcut(heaviest=8, champions=4), Shortcut(heaviest=16, champions=16))
+_DRAWS_PER_ORDERING = 12
+_UNIFORM_STEPS = 1 << 52
 
 
 def similar_suites(
-    executions: DataFrame,
-    min_events: int = 10,
-    sample_size: int = 128,
-    shortcuts: Sequence[Shortcut] = SHORTCUTS,
+    executions: DataFrame, min_events: int = 10, orderings: int = ORDERINGS
 ) -> DataFrame:
-    """A close ``similar_suite`` with its exact ``similarity``, for suites with ``min_events``."""
+    """A close ``similar_suite`` with its exact ``similarity``, for suites with ``min_events``.
+
+    More ``orderings`` find the very closest suite more often, at a cost that grows in step.
+    """
     entries = _profiles(executions, min_events)
-    shuffled = entries.select("test_suite").distinct().orderBy(F.xxhash64("test_suite"))
-    sample = [suite for (suite,) in shuffled.take(sample_size)]
-    exact = materialize(_search(entries.where(F.col("test_suite").isin(sample)), entries))
-    if len(sample) < sample_size:
-        return exact
-
-    best = exact.select("test_suite", F.col("similarity").alias("best"))
-    for shortcut in shortcuts:
-        found = materialize(_closest(_scores(_candidates(entries, shortcut), entries)))
-        is_good = F.col("similarity") >= F.col("best") - TOLERANCE
-        checked = best.where(F.col("best") >= CLOSE).join(found, "test_suite", "left")
-        good, total = checked.agg(F.count_if(is_good), F.count("*")).first()
-        log.info("%s found a good partner for %d of %d sampled suites", shortcut, good, total)
-        if good >= REQUIRED_SHARE * total:
-            return found
-    return _search(entries, entries)
+    scores = _scores(_neighbours(_draws(entries, orderings), orderings), entries)
+    both_ways = F.stack(F.lit(2), "narrow", "wide", "wide", "narrow")
+    return _closest(scores.select(both_ways.alias("test_suite", "similar_suite"), "similarity"))
 
 
 def _profiles(executions: DataFrame, min_events: int) -> DataFrame:
@@ -86,65 +59,51 @@ def _profiles(executions: DataFrame, min_events: int) -> DataFrame:
     return materialize(lookup(entries, shared, ["signature"], "left_semi"))
 
 
-def _candidates(entries: DataFrame, shortcut: Shortcut) -> DataFrame:
-    # Equal weights are ranked by one hash for all suites, so that flat profiles still agree.
-    by_weight = Window.partitionBy("test_suite").orderBy(F.desc("weight"), "id")
-
-    def keys_ending_in(last: Column, place: Column) -> Column:
-        return F.transform(
-            F.slice("heaviest", 1, place + 1),
-            lambda first: F.struct(
-                F.xxhash64(first["id"], last["id"]).alias("key"),
-                (first["weight"] + last["weight"]).alias("weight"),
-            ),
-        )
-
-    filed = (
-        entries.withColumn("id", F.xxhash64("signature"))
-        .withColumn("place", F.row_number().over(by_weight))
-        .where(F.col("place") <= shortcut.heaviest)
+def _draws(entries: DataFrame, count: int) -> DataFrame:
+    """Each suite's ``draws``: the winners of races in which an error runs at its squared weight."""
+    lot = F.xxhash64("error", "draw")
+    uniform = (F.pmod(lot, F.lit(_UNIFORM_STEPS)) + 0.5) / _UNIFORM_STEPS
+    return (
+        fill_cores(entries)
+        .withColumn("error", F.xxhash64("signature"))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .groupBy("test_suite", "width", "draw")
+        .agg(F.min_by(lot, -F.log(uniform) / F.col("weight") ** 2).alias("winner"))
         .groupBy("test_suite", "width")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "weight"))).alias("heaviest"))
-        .select("test_suite", "width", F.inline(F.flatten(F.transform("heaviest", keys_ending_in))))
+        .agg(F.sort_array(F.collect_list(F.struct("draw", "winner")))["winner"].alias("draws"))
     )
-    under_key = Window.partitionBy("key").orderBy(F.desc("weight"), "test_suite")
-    champions = (
-        filed.withColumn("place", F.row_number().over(under_key))
-        .where(F.col("place") <= shortcut.champions)
-        .select("key", "test_suite", "width")
-        .toDF("key", "similar_suite", "similar_width")
+
+
+def _neighbours(suites: DataFrame, orderings: int) -> DataFrame:
+    """The pairs of a ``narrow`` and a ``wide`` suite that some ordering puts side by side."""
+    dice = random.Random(0)
+    later_draws = min(_DRAWS_PER_ORDERING, orderings)
+    plans = [[first, *dice.sample(range(orderings), later_draws)] for first in range(orderings)]
+    placed = materialize(
+        suites.select("*", F.explode(F.from_json(F.lit(str(plans)), "array<array<int>>")))
+        .withColumn("key", F.transform("col", lambda draw: F.get("draws", draw)))
+        .select(F.struct("width", "test_suite").alias("own"), F.get("key", 0).alias("lead"), "key")
+        # Suites that draw alike meet in a different order each time.
+        .withColumn("lot", F.xxhash64("lead", "own"))
     )
+    paired = with_preceding(placed, ["lead"], ["key", "lot", "own"], other=latest(F.col("own")))
     return (
-        lookup(filed, champions, ["key"])
-        .where(F.col("test_suite") != F.col("similar_suite"))
-        .selectExpr("test_suite", "similar_suite", "width <= similar_width AS is_narrower")
+        paired.where(F.col("other").isNotNull())
+        .select(
+            F.least("own", "other")["test_suite"].alias("narrow"),
+            F.greatest("own", "other")["test_suite"].alias("wide"),
+        )
         .distinct()
     )
 
 
-def _scores(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+def _scores(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """Each pair's cosine. The narrower profile is walked, so a huge one is only ever probed."""
-    own, other = F.col("test_suite"), F.col("similar_suite")
-    pairs = candidates.withColumns({
-        "narrow": F.when(F.col("is_narrower"), own).otherwise(other),
-        "wide": F.when(F.col("is_narrower"), other).otherwise(own),
-    })
     weights = entries.select(*ERROR, "weight")
-    pairs = lookup(pairs, weights.toDF("narrow", "signature", "weight"), ["narrow"])
-    wide = weights.toDF("wide", "signature", "other_weight")
-    return _dot_products(lookup(pairs, wide, ["wide", "signature"]))
-
-
-def _search(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    """The truly closest suite for each of the profiles in ``probes``."""
-    others = entries.select(*ERROR, "weight").toDF("similar_suite", "signature", "other_weight")
-    terms = tiled_join(probes.select(*ERROR, "weight"), others, ["signature"])
-    return _closest(_dot_products(terms.where(F.col("test_suite") != F.col("similar_suite"))))
-
-
-def _dot_products(terms: DataFrame) -> DataFrame:
+    terms = lookup(pairs, weights.toDF("narrow", "signature", "weight"), ["narrow"])
+    terms = lookup(terms, weights.toDF("wide", "signature", "other_weight"), ["wide", "signature"])
     cosine = F.least(F.sum(F.col("weight") * F.col("other_weight")), F.lit(1.0))
-    return terms.groupBy("test_suite", "similar_suite").agg(cosine.alias("similarity"))
+    return terms.groupBy("narrow", "wide").agg(cosine.alias("similarity"))
 
 
 def _closest(scores: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from failsift.analytics import error_sets
 from failsift.analytics.error_sets import frequent_error_sets
 from failsift.analytics.fix_order import greedy_fix_order
-from failsift.analytics.suite_profiles import Shortcut, similar_suites
+from failsift.analytics.suite_profiles import similar_suites
 from failsift.analytics.suites import triage_sample
 from failsift.sources.tables import read_log
+from failsift.sources.workspace import materialize
 from tests.support.frames import assert_same_rows, execution, log_of, rows_of, run_sql, sql_rows
 
 
@@ -69,6 +71,25 @@ def test_frequent_sets_count_the_widest_runs_too(spark, min_runs):
     assert_same_rows(frequent_error_sets(log_of(spark, rows), min_runs), expected)
 
 
+def test_equal_wide_runs_are_expanded_once_and_rare_pairs_are_never_stored(spark, monkeypatch):
+    sizes = []
+
+    def counting_materialize(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(error_sets, "materialize", counting_materialize)
+    runs = [[f"same{i}x" for i in range(40)]] * 10
+    # The lines of five directions through a grid: a point is on five, and two share at most one.
+    grid = list(itertools.product(range(13), repeat=2))
+    for slope, offset in itertools.product(range(5), range(13)):
+        runs.append([f"x{x}y{y}" for x, y in grid if (y + slope * x) % 13 == offset])
+    rows = [execution(text, build_id=build) for build, run in enumerate(runs) for text in run]
+    found = frequent_error_sets(log_of(spark, rows)).groupBy("suite_runs").count()
+    assert rows_of(found) == [(10, math.comb(40, 2) + math.comb(40, 3))]
+    assert max(sizes) <= len(rows)
+
+
 def test_sample_draws_three_real_events_of_each_top_error(spark, data_dir):
     log = read_log(spark, data_dir)
     drawn = rows_of(triage_sample(log))
@@ -91,7 +112,7 @@ def test_sample_favours_neither_early_nor_late_rows(spark, sample_dir):
 
 def test_similar_suites_are_nearly_always_the_closest(spark, data_dir):
     exact = cosines(run_sql(data_dir, "signature_counts"))
-    rows = rows_of(similar_suites(read_log(spark, data_dir), sample_size=1))
+    rows = rows_of(similar_suites(read_log(spark, data_dir)))
     found = {suite: similarity for suite, _, similarity in rows}
     assert len(found) == len(rows)
     for suite, other, similarity in rows:
@@ -101,9 +122,24 @@ def test_similar_suites_are_nearly_always_the_closest(spark, data_dir):
     assert statistics.mean(is_good) >= 0.95
 
 
-def test_a_shortcut_that_misses_partners_gives_way_to_the_exact_search(spark):
-    # Each suite's heaviest error is its own, so filing only that one finds no partner.
+@pytest.mark.parametrize("naming", ["suite {}", "{} checks", "S{:05}"])
+def test_twins_that_share_only_light_errors_are_found_among_thousands(spark, naming):
+    profiles = [[f"common{i % 7}x"] * 9 + ["everywhere"] for i in range(3000)]
+    twins = range(len(profiles), len(profiles) + 6)
+    heavy = {twin: [f"heavy{twin}x{i}" for i in range(8)] for twin in twins}
+    for twin in twins:
+        light = [f"light{twin // 2}x{len(naming)}x{i}" for i in range(60)]
+        profiles.append([*heavy[twin] * 2, *light, "everywhere"])
+    profiles += [[error] * 10 for errors in heavy.values() for error in errors]
+    suites = {naming.format(number): texts for number, texts in enumerate(profiles)}
+    rows = [execution(text, test_suite=suite) for suite, texts in suites.items() for text in texts]
+    found = {row[0]: row[1:] for row in rows_of(similar_suites(log_of(spark, rows)))}
+    for twin in twins:
+        assert found[naming.format(twin)] == (naming.format(twin ^ 1), pytest.approx(61 / 93))
+
+
+def test_two_suites_meet_although_each_has_a_heaviest_error_of_its_own(spark):
     messages = {suite: [suite] * 4 + ["b", "c", "d"] * 3 for suite in ("x", "y")}
     rows = [execution(text, test_suite=s) for s, texts in messages.items() for text in texts]
-    found = similar_suites(log_of(spark, rows), shortcuts=[Shortcut(heaviest=1, champions=1)])
+    found = similar_suites(log_of(spark, rows))
     assert_same_rows(found, [("x", "y", 27 / 43), ("y", "x", 27 / 43)])
