@@ -10,6 +10,8 @@ A *sets* frame has a ``words`` array without repeats and any other columns. Resu
 other columns as the structs ``left`` and ``right``.
 """
 
+import functools
+import itertools
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,11 @@ from failsift.sources.workspace import materialize
 # Larger sets would have too many pairs of leading words, and use single words as keys.
 _PAIRED_SIZE = 40
 
+# A bucket gets another pivot if this many sets are left, and the last pivot settled this share.
+_CROWD_SETS = 256
+_WORTHWHILE_SHARE = 1 / 16
+_ROUNDING = 1e-9
+
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every two rows whose ``similarity`` reaches the threshold, once and in either order."""
@@ -59,33 +66,64 @@ def similarity_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Add a ``group_id`` that is equal for rows joined by a chain of similar pairs.
 
     Only connections matter here, not every pair. So each bucket first compares its sets with one
-    pivot, and those that match it are not compared with each other. A crowd of a million variants
-    of one text then costs a million comparisons rather than their square.
+    pivot. Those that match it are not compared with each other, nor with any set that is too far
+    from the pivot to match one of them, since the Jaccard distance obeys the triangle inequality.
+    A bucket that is still crowded gets another pivot. Crowds of a million variants of a few texts
+    then cost some million comparisons rather than their square.
     """
     numbered = _number(sets)
     ordered = _order_words(numbered, F.count("*") > 1)
     keys = _keys_within(ordered, threshold)
 
+    def seat(rows: DataFrame, probes_at: int, indexed_at: int) -> DataFrame:
+        places = F.lit(probes_at).alias("probes_at"), F.lit(indexed_at).alias("indexed_at")
+        return rows.select(*keys.columns, *places)
+
+    spokes, seats, unsettled = [], [], keys
+    for turn in itertools.count(1):
+        members = materialize(_meet_pivots(unsettled, ordered, threshold))
+        matched, others = members.where("matches"), members.where(~F.col("matches"))
+        spokes.append(matched.select("a", "b"))
+        seats += [seat(matched, turn, -turn), seat(others.where("is_in_reach"), -turn, turn)]
+        seats.append(seat(others.where(~F.col("stays_crowded")), 0, 0))
+        unsettled = others.where("stays_crowded").select(*keys.columns)
+        if unsettled.isEmpty():
+            break
+
+    seated = functools.reduce(DataFrame.unionByName, seats)
+    probes = seated.withColumnRenamed("probes_at", "place")
+    index = seated.where("is_indexed").withColumnRenamed("indexed_at", "place")
+    candidates = _candidates(probes, index, ["key", "place"], threshold, _is_larger())
+    verified = _verify(candidates, ordered, threshold).select("a", "b")
+    groups = connected_components(functools.reduce(DataFrame.unionByName, spokes, verified))
+    return numbered.join(groups, F.col("set_id") == F.col("node"), "left").select(
+        *sets.columns, F.coalesce("component", "set_id").alias("group_id")
+    )
+
+
+def _meet_pivots(keys: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare each set ``a`` with the pivot ``b`` of its bucket.
+
+    Tells whether it ``matches``, whether it ``is_in_reach`` of another set that does, and whether
+    its bucket ``stays_crowded``.
+    """
     pivot = F.min_by("set_id", F.xxhash64("set_id")).alias("b")
     pivots = keys.where("is_indexed").groupBy("key").agg(pivot)
     members = salted_lookup(keys.withColumn("a", F.col("set_id")), pivots, ["key"], identity=["a"])
     is_pivot = F.col("a") == F.col("b")
-    spokes = members.where(~is_pivot).select("a", "b").distinct()
-    spokes = materialize(_verify(spokes, ordered, threshold))
+    compared = _compare(members.where(~is_pivot).select("a", "b").distinct(), ordered, threshold)
     members = materialize(
-        lookup(members, spokes, ["a", "b"], "left").select(
-            *keys.columns, (is_pivot | F.col("similarity").isNotNull()).alias("at_pivot")
-        )
-    )
-
-    sides_to_visit = F.when(F.col("at_pivot"), F.lit([False])).otherwise(F.lit([False, True]))
-    probes = members.withColumn("at_pivot", F.explode(sides_to_visit))
-    index = members.where("is_indexed")
-    candidates = _candidates(probes, index, ["key", "at_pivot"], threshold, _is_larger())
-    groups = connected_components(spokes.unionByName(_verify(candidates, ordered, threshold)))
-    return numbered.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        *sets.columns, F.coalesce("component", "set_id").alias("group_id")
+        lookup(members, materialize(compared), ["a", "b"], "left").withColumns({
+            "matches": is_pivot | F.col("matches"),
+            "distance": F.zeroifnull(1 - F.col("similarity")),
+        })
     )
+    settled, size = F.count_if("matches"), F.count("*")
+    stays_crowded = (size - settled > _CROWD_SETS) & (settled >= _WORTHWHILE_SHARE * size)
+    radius = F.max(F.when(F.col("matches"), F.col("distance"))).alias("radius")
+    buckets = members.groupBy("key").agg(radius, stays_crowded.alias("stays_crowded"))
+    reach = F.col("radius") + float(1 - threshold) + _ROUNDING
+    return lookup(members, buckets, ["key"]).withColumn("is_in_reach", F.col("distance") <= reach)
 
 
 def _number(sets: DataFrame) -> DataFrame:
@@ -182,12 +220,16 @@ def _candidates(
 
 
 def _verify(pairs: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    return _compare(pairs, ordered, threshold).where("matches").drop("matches")
+
+
+def _compare(pairs: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
     for name in ("a", "b"):
         sets = ordered.select("set_id", "size", "words").toDF(name, f"size_{name}", f"words_{name}")
         pairs = lookup(pairs, sets, [name])
     overlap = F.size(F.array_intersect("words_a", "words_b"))
     similarity = (overlap / (F.col("size_a") + F.col("size_b") - overlap)).alias("similarity")
-    return pairs.where(_reaches(overlap, threshold)).select("a", "b", similarity)
+    return pairs.select("a", "b", similarity, _reaches(overlap, threshold).alias("matches"))
 
 
 def _describe(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:

@@ -64,21 +64,40 @@ def test_groups_follow_chains_of_pairs(spark):
     assert plain.groups_of(labels) == plain.components(range(len(sets)), links)
 
 
-def test_a_crowd_of_variants_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared = []
-    join = similarity.tiled_join
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of pairs that each join of buckets forms."""
+    counts, join = [], similarity.tiled_join
 
     def counting_join(*arguments):
-        compared.append(join(*arguments).count())
+        counts.append(join(*arguments).count())
         return join(*arguments)
 
     monkeypatch.setattr(similarity, "tiled_join", counting_join)
+    return counts
+
+
+def test_a_crowd_of_variants_is_not_compared_pair_by_pair(spark, compared):
     crowd = [{*"abcdefghijkl", f"own{number}"} for number in range(3000)]
     groups = similarity_groups(as_frame(spark, crowd), Fraction(4, 5))
     assert groups.select("group_id").distinct().count() == 1
     assert sum(compared) < 10 * len(crowd)
 
 
+def test_two_unlinked_crowds_in_one_bucket_are_not_compared_pair_by_pair(spark, compared):
+    # The words 1 and 2 are the rarest that the first two crowds have, so they share that bucket.
+    cores = ["12abcdefghij", "12klmnopqrst", *["abcdefghijklmnopqrst"] * 2]
+    crowds = [{*core, f"own{i}x{number}"} for i, core in enumerate(cores) for number in range(800)]
+    groups = similarity_groups(as_frame(spark, crowds), Fraction(4, 5))
+    assert rows_of(groups.groupBy("group_id").count(), "count") == [(800,), (800,), (1600,)]
+    assert sum(compared) < 10 * len(crowds)
+
+
+def test_further_pivots_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_CROWD_SETS", 6)
+    test_groups_follow_chains_of_pairs(spark)
+
+
 def test_error_families(spark, data_dir):
     events = Counter(event["signature"] for event in run_sql(data_dir, "error_events"))
     sets = [(signature, plain.words(signature)) for signature in events]
