@@ -13,6 +13,7 @@ from failsift.sources.workspace import materialize
 LOG_COLUMNS = ("row_id", "test_suite", "execution_result", "failure_message_1", "failure_message_2")
 
 _FIRST_BATCH = "initial"
+_ROWS_PER_PART = 1_000_000
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ class CorrectedLog:
             row_id bigint, test_suite string, execution_result string, failure_message_1 string,
             failure_message_2 string, correction_id bigint, corrected_at timestamp_ntz,
             withdrawn boolean"""
-        self.table = StoredTable(spark, path, schema, ["row_id"])
+        part = F.floor(F.col("row_id") / _ROWS_PER_PART)
+        self.table = StoredTable(spark, path, schema, ["row_id"], part=part)
 
     def load(self, executions: DataFrame) -> None:
         """Store the uncorrected log, unless that has been done."""
@@ -46,7 +48,7 @@ class CorrectedLog:
         """Write the corrections that are newer than what is stored. The log is not rewritten."""
         version = F.struct("corrected_at", "correction_id")
         winners = winning_corrections(corrections)
-        stored = self.table.read_matching(winners).select("row_id", version.alias("stored"))
+        stored = self.table.read_matching(corrections).select("row_id", version.alias("stored"))
         is_newer = F.col("stored.correction_id").isNull() | (version > F.col("stored"))
         self.table.apply(batch, winners.join(stored, "row_id", "left").where(is_newer))
 

@@ -17,24 +17,45 @@ from pyspark.sql.types import StructType
 from failsift.operators.joins import salted_lookup
 from failsift.sources.files import Files
 
+# A read that wants more parts than this scans them all.
+MAX_LISTED_PARTS = 1024
+
 _MARKER = "_COMMITTED"
 _BATCH_NAME = r"[\w.-]+"
-_FOLDER = re.compile(rf".*/(\d+)-(full|changes)-({_BATCH_NAME})-[0-9a-f]+")
+_FOLDER = re.compile(rf".*/(\d+)-(full|changes|since\d+)-({_BATCH_NAME})-[0-9a-f]+")
+# A merge takes in an older folder only if that is at most this many times as large as the rest.
+_MERGE_RATIO = 2
 
 
 @dataclass(frozen=True)
 class _Commit:
     folder: str
     number: int
-    is_full: bool
+    kind: str
     batch: str
 
+    @property
+    def first(self) -> int:
+        """The oldest commit whose changes this folder holds."""
+        if self.kind == "changes":
+            return self.number
+        return 0 if self.kind == "full" else int(self.kind.removeprefix("since"))
+
+
+def hash_part(*columns: str) -> Column:
+    """A ``part`` for tables whose keys have no useful order."""
+    return F.pmod(F.xxhash64(*columns), F.lit(4 * MAX_LISTED_PARTS))
+
 
 class StoredTable:
     """A table at ``path``. With non-null ``keys`` it takes upserts; without, it only grows.
 
-    After ``compact_after`` batches of changes, the next batch writes the table in full, which
-    bounds the number of folders that a read has to reconcile.
+    Once more than ``compact_after`` folders are in use, the next batch merges the newest ones into
+    its own. A large old folder is left alone until the changes after it are of a similar size.
+
+    ``part`` is a non-null integer that is computed from a row, and that is equal for equal keys.
+    Merged folders are clustered by it, so that ``read_near`` and ``read_matching`` skip the row
+    groups of all parts that a batch does not touch.
     """
 
     def __init__(
@@ -44,13 +65,15 @@ class StoredTable:
         schema: str,
         keys: Sequence[str] = (),
         compact_after: int = 24,
+        part: Column | None = None,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._schema = StructType.fromDDL(schema)
-        self._file_schema = f"{schema}, _commit bigint, _deleted boolean"
+        self._file_schema = f"{schema}, _commit bigint, _deleted boolean, _part bigint"
         self._compact_after = compact_after
+        self._part = part
         self._files = Files(spark)
         self._known_commits: list[_Commit] = []
 
@@ -69,18 +92,23 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._reconcile(self._commits())
+        return self._reconcile(F.lit(True))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of at least those parts in which ``rows`` lie."""
+        return self._reconcile(self._in_parts_of(rows))
 
     def read_matching(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The current rows that agree with one of ``rows`` in all, or the given, key columns."""
         keys = list(keys or self.keys)
-        versions, wanted = self._scan(_since_full(self._commits())), rows.select(*keys)
+        versions = self._scan(_in_use(self._commits())).where(self._in_parts_of(rows))
+        wanted = rows.select(*keys)
         if keys == self.keys:
             versions = versions.join(wanted, keys, "left_semi")
         else:
             wanted = wanted.distinct()
             versions = salted_lookup(versions, wanted, keys, "left_semi", identity=self.keys)
-        return self._latest(versions).select(*self.columns)
+        return self._latest(versions).where(~F.col("_deleted")).select(*self.columns)
 
     def read_batch(self, batch: str | int) -> DataFrame:
         """The rows that one batch inserted or updated."""
@@ -94,24 +122,24 @@ class StoredTable:
         Rows for which ``delete_if`` is true remove their key instead. A batch whose name has been
         applied before changes nothing.
         """
-        if not re.fullmatch(_BATCH_NAME, str(batch)):
-            raise ValueError(f"batch names hold only letters, digits, '_', '.' and '-': {batch!r}")
-        commits = self._commits()
-        if any(commit.batch == str(batch) for commit in commits):
+        if self.has(batch):
             return
-        number = commits[-1].number + 1 if commits else 0
-        changes = rows.select(
-            *(rows[field.name].cast(field.dataType) for field in self._schema),
-            F.lit(number).cast("bigint").alias("_commit"),
-            (F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)).alias("_deleted"),
-        )
-        compacts = bool(self.keys) and len(_since_full(commits)) > self._compact_after
-        if compacts:
-            changes = self._latest(self._scan(_since_full(commits)).unionByName(changes))
-        kind = "full" if compacts or not commits else "changes"
-        folder = f"{self.path}/{number:09d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}"
-        changes.write.parquet(folder)
-        self._files.create(f"{folder}/{_MARKER}")
+        changes, in_use = self._as_changes(rows, delete_if), _in_use(self._commits())
+        if not (merged := self._due_for_merge(in_use)):
+            self._commit(batch, "changes" if in_use else "full", changes)
+            return
+        kind = "full" if merged == in_use else f"since{merged[0].first}"
+        changes = self._latest(self._scan(merged).unionByName(changes))
+        if kind == "full":
+            changes = changes.where(~F.col("_deleted"))
+        if self._part is not None:
+            changes = changes.hint("rebalance", "_part").sortWithinPartitions("_part")
+        self._commit(batch, kind, changes)
+
+    def overwrite(self, batch: str | int, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of all stored ones, unless this batch has been applied."""
+        if not self.has(batch):
+            self._commit(batch, "full", self._as_changes(rows))
 
     def replace(self, batch: str | int, old: DataFrame, new: DataFrame) -> None:
         """Store ``new``, and remove the keys of ``old`` that it no longer has."""
@@ -127,7 +155,30 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """The folders whose Parquet files are no longer read. Their marker files must stay."""
         commits = self._commits()
-        return [commit.folder for commit in commits[: len(commits) - len(_since_full(commits))]]
+        in_use = _in_use(commits)
+        return [commit.folder for commit in commits if commit not in in_use]
+
+    def _as_changes(self, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
+        return rows.select(
+            *(rows[field.name].cast(field.dataType) for field in self._schema),
+            F.lit(len(self._commits())).cast("bigint").alias("_commit"),
+            (F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)).alias("_deleted"),
+        ).withColumn("_part", F.lit(self._part).cast("bigint"))
+
+    def _commit(self, batch: str | int, kind: str, changes: DataFrame) -> None:
+        if not re.fullmatch(_BATCH_NAME, str(batch)):
+            raise ValueError(f"batch names hold only letters, digits, '_', '.' and '-': {batch!r}")
+        folder = f"{self.path}/{len(self._commits()):09d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}"
+        changes.write.parquet(folder)
+        self._files.create(f"{folder}/{_MARKER}")
+
+    def _due_for_merge(self, in_use: list[_Commit]) -> list[_Commit]:
+        if len(in_use) <= self._compact_after:
+            return []
+        sizes, start = [self._files.size(commit.folder) for commit in in_use], len(in_use) - 1
+        while start and sizes[start - 1] <= _MERGE_RATIO * sum(sizes[start:]):
+            start -= 1
+        return in_use[start:]
 
     def _commits(self) -> list[_Commit]:
         """All commits. Past ones never change, so after the first call only new ones are sought."""
@@ -140,30 +191,43 @@ class StoredTable:
     def _find(self, pattern: str) -> list[_Commit]:
         markers = self._files.glob(f"{self.path}/{pattern}/{_MARKER}")
         folders = (_FOLDER.fullmatch(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
-        return [_Commit(name[0], int(name[1]), name[2] == "full", name[3]) for name in folders]
+        return [_Commit(name[0], int(name[1]), name[2], name[3]) for name in folders]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         folders = [commit.folder for commit in commits]
         rows = self.spark.read.schema(self._file_schema).parquet(*folders)
         return rows if folders else rows.limit(0)
 
-    def _reconcile(self, commits: Sequence[_Commit]) -> DataFrame:
-        live = _since_full(commits)
-        if not self.keys or len(live) <= 1:
-            return self._scan(live).where(~F.col("_deleted")).select(*self.columns)
-        full, changes = self._scan(live[:1]).where(~F.col("_deleted")), self._scan(live[1:])
-        untouched = full.join(changes, self.keys, "left_anti")
-        return untouched.unionByName(self._latest(changes)).select(*self.columns)
+    def _in_parts_of(self, rows: DataFrame) -> Column:
+        if self._part is None or not self._commits():
+            return F.lit(True)
+        parts = [part for (part,) in rows.select(self._part).distinct().take(MAX_LISTED_PARTS + 1)]
+        if len(parts) > MAX_LISTED_PARTS:
+            return F.lit(True)
+        # Rows that were stored before the table was given a part have none.
+        return F.col("_part").isin(parts) | F.col("_part").isNull()
+
+    def _reconcile(self, is_wanted: Column) -> DataFrame:
+        in_use = _in_use(self._commits())
+        if not self.keys or len(in_use) <= 1:
+            rows = self._scan(in_use).where(is_wanted)
+        else:
+            full, changes = (self._scan(some).where(is_wanted) for some in (in_use[:1], in_use[1:]))
+            rows = full.join(changes, self.keys, "left_anti").unionByName(self._latest(changes))
+        return rows.where(~F.col("_deleted")).select(*self.columns)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
-        return (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where((F.col("_age") == 1) & ~F.col("_deleted"))
-            .drop("_age")
-        )
-
-
-def _since_full(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-    """The latest full copy and the changes after it."""
-    return commits[max((i for i, commit in enumerate(commits) if commit.is_full), default=0) :]
+        """The newest version of each key, also if that is its removal."""
+        if not self.keys:
+            return changes
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _in_use(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits that no later one has taken in, oldest first."""
+    in_use, uncovered = [], len(commits)
+    while uncovered:
+        in_use.insert(0, commits[uncovered - 1])
+        uncovered = in_use[0].first
+    return in_use

@@ -1,17 +1,21 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-What is kept there survives the loss of any executor. Nothing in it is removed by this library,
-because returned DataFrames may still read it: give the folder a retention rule.
+What is kept there survives the loss of any executor. Only ``scratch_tables`` are removed again.
+Returned DataFrames may still read everything else, so give the folder a retention rule.
 """
 
 import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from failsift.sources.files import Files
+
 # Some rows hold long texts, and a reader decodes up to a whole row group at a time.
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
 
@@ -56,6 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, new_folder(rows.sparkSession, "work"))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables last only until the block ends, as suits a micro-batch."""
+    with Files(spark).staging_folder(f"{shared_folder(spark)}/failsift") as folder:
+        yield lambda rows: save_table(rows, f"{folder}/{new_run_id()}")
+
+
 @functools.cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="failsift-")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from failsift.sources.stored_table import StoredTable
 from failsift.sources.workspace import materialize, shared_folder
-from tests.support.frames import frame, rows_of
+from tests.support.frames import frame, physical_plan, rows_of
 
 SCHEMA = "key string, value bigint"
 
@@ -25,6 +25,44 @@ def test_upserts_and_deletions_across_compactions(spark, tmp_path):
     assert len(table.superseded_folders()) == 6
 
 
+def test_fifty_batches_leave_few_folders_and_spare_the_large_first_one(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, compact_after=5)
+    table.apply("load", spark.range(200_000).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    loaded = set(table.read().inputFiles())
+    for batch in range(1, 51):
+        table.apply(batch, frame(spark, [("a", batch)], SCHEMA))
+        assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 6
+    assert loaded <= set(table.read().inputFiles())
+    assert rows_of(table.read().where("value > 0"), "value") == [(n,) for n in range(1, 51)]
+    assert rows_of(table.read_batch(50)) == [("a", 50)]
+
+
+def test_a_removal_outlasts_merges_that_leave_the_removed_row_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    table.apply("load", spark.range(50_000).selectExpr("string(id) AS key", "id AS value"))
+    for batch in range(6):
+        table.apply(batch, frame(spark, [(str(batch), 0)], SCHEMA), delete_if=F.lit(True))
+    assert len(table.superseded_folders()) >= 4
+    assert rows_of(table.read().where("value < 7")) == [("6", 6)]
+
+
+def test_a_read_asks_the_scan_for_the_touched_parts_only(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    table = StoredTable(spark, str(tmp_path), SCHEMA, compact_after=1, part=F.col("value") % 10)
+    for batch in range(3):
+        table.apply(batch, frame(spark, [(str(batch), value) for value in range(20)], SCHEMA))
+    near = table.read_near(frame(spark, [("x", 103), ("y", 7)], SCHEMA))
+    assert rows_of(near) == [(key, value) for key in "012" for value in (3, 7, 13, 17)]
+    assert "In(_part, [3,7])" in physical_plan(near)
+
+
+def test_overwriting_replaces_all_rows_once(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    for batch, key in enumerate("abc"):
+        table.overwrite(min(batch, 1), frame(spark, [(key, 1)], SCHEMA))
+    assert rows_of(table.read()) == [("b", 1)]
+
+
 def test_a_batch_counts_once_even_after_reopening(spark, tmp_path):
     rows, total = frame(spark, [("a", 1)], SCHEMA), F.sum("value").alias("value")
     for batch in ("2025-03-10", "2025-03-03", "2025-03-10"):
