@@ -1,6 +1,6 @@
 """Checks on the log and on the masking, which tell how far a report can be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from failsift.functions.signatures import masking_steps
@@ -16,11 +16,18 @@ from failsift.operators.events import (
     with_signatures,
 )
 from failsift.operators.partitions import fill_cores
+from failsift.sources.workspace import materialize
 
 # A re-sent execution differs from its original in these columns only.
 DELIVERY_COLUMNS = ("row_id", "received_at")
 
 
+def fingerprint(*columns: str) -> Column:
+    """A SHA-256 digest of the columns, in which null differs from empty text."""
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_times), 256))
+
+
 def status_value_audit(executions: DataFrame) -> DataFrame:
     """Every status value in the log. A ``near_miss`` is a misspelt failure that reports ignore."""
     is_near = F.upper(strip_space(F.col("execution_result"))).isin(*FAILING)
@@ -37,26 +44,33 @@ def status_value_audit(executions: DataFrame) -> DataFrame:
 
 
 def resent_execution_audit(executions: DataFrame) -> DataFrame:
-    """Executions that were logged more than once, and the events that their copies add."""
-    copies = (
-        executions.groupBy(*executions.drop(*DELIVERY_COLUMNS).columns)
+    """Executions that were logged more than once, and the events that their copies add.
+
+    Copies are found by their fingerprint, and only the first row of each group is masked.
+    """
+    identity = fingerprint(*executions.drop(*DELIVERY_COLUMNS).columns)
+    copies = materialize(
+        executions.groupBy(identity.alias("identity"), "build_id", "test_suite")
         .agg(
-            F.min("row_id").alias("first_row_id"),
+            F.min("row_id").alias("row_id"),
             F.count("*").alias("copies"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
         .where(F.col("copies") > 1)
+        .drop("identity")
     )
-    events_each = F.when(is_reportable(), F.size(distinct_signatures())).otherwise(0)
-    return with_signatures(copies).select(
-        "first_row_id",
+    originals = executions.where(is_reportable()).join(copies, "row_id", "left_semi")
+    each = F.size(distinct_signatures()).alias("each")
+    events = with_signatures(originals).select("row_id", each)
+    return copies.join(events, "row_id", "left").select(
+        F.col("row_id").alias("first_row_id"),
         "build_id",
         "test_suite",
         "copies",
         "first_received",
         "last_received",
-        ((F.col("copies") - 1) * events_each).alias("surplus_events"),
+        ((F.col("copies") - 1) * F.zeroifnull("each")).alias("surplus_events"),
     )
 
 

@@ -8,12 +8,17 @@ from failsift.operators.counts import (
     COUNTS,
     TEST,
     count_events,
-    first_example,
     most_frequent,
     status_split,
     sums,
 )
-from failsift.operators.events import error_events, failure_messages, is_reportable, with_signatures
+from failsift.operators.events import (
+    error_events,
+    failure_messages,
+    is_reportable,
+    messages_of,
+    with_signatures,
+)
 from failsift.operators.joins import lookup
 from failsift.operators.partitions import fill_cores
 from failsift.sources.workspace import materialize
@@ -25,16 +30,15 @@ _FRAME = r"\(([^\s():]+\.[A-Za-z]+):([0-9]{1,9})(?::[0-9]+)?\)"
 def cross_suite_top_errors(executions: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent errors overall, with the suites, tests, builds and time they affect.
 
-    The exact distinct counts are costly, so they are taken only for the errors that make the list.
+    Exact distinct counts and raw texts are costly, so only the errors that make the list get them.
     """
     columns = (*TEST, "signature", "build_id", "duration_ms", "is_failed", "is_unstable")
-    events = materialize(
-        error_events(executions).select(*columns, "message_pos", "row_id", "message_raw")
-    )
+    events = materialize(error_events(executions).select(*columns, "message_pos", "row_id"))
+    first = F.min(F.struct("message_pos", "row_id")).alias("first")
     lost = F.sum(F.greatest("duration_ms", F.lit(0))).alias("lost_ms")
     order = (F.desc("events"), "signature")
     top = materialize(
-        count_events(events, ["signature"], *status_split(), lost, first_example().alias("example"))
+        count_events(events, ["signature"], *status_split(), lost, first)
         .orderBy(*order)
         .limit(n)
         .withColumn("error_rank", F.row_number().over(Window.orderBy(*order)))
@@ -49,8 +53,10 @@ def cross_suite_top_errors(executions: DataFrame, n: int = 100) -> DataFrame:
             F.count_distinct("build_id").alias("builds"),
         )
     )
-    example = F.col("example.message_raw").alias("example_message")
-    return top.join(reach, "signature").select(
+    texts = executions.where(is_reportable()).select("row_id", messages_of(executions).alias("raw"))
+    shown = texts.join(F.broadcast(top), F.col("row_id") == F.col("first.row_id"))
+    example = F.get("raw", F.col("first.message_pos") - 1).alias("example_message")
+    return shown.dropDuplicates(["signature"]).join(reach, "signature").select(
         "error_rank", "signature", *COUNTS, "suites", "tests", "builds", "lost_ms", example
     )
 
