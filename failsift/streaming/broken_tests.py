@@ -12,7 +12,8 @@ from failsift.functions.text import is_filled
 from failsift.operators.counts import TEST
 from failsift.operators.events import messages_of
 from failsift.operators.joins import salted_lookup
-from failsift.sources.workspace import materialize
+from failsift.sources.stored_table import hash_part
+from failsift.sources.workspace import scratch_tables
 from failsift.streaming.job import StreamJob, each_batch
 
 
@@ -22,54 +23,57 @@ class BrokenTests(StreamJob):
     Verdicts count by when they finished, so a late pass can cut a streak short at any point. The
     job therefore remembers each test's last pass and all failures since, as rows of ``recent``
     rather than as one value per test, which would grow without bound for a test that never passes.
+    They hold no messages: a test's last verdict is either new or already on the list.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         recent = """
             test_suite string, test_name string, row_id bigint, finished_at timestamp_ntz,
-            is_failing boolean, message string"""
+            is_failing boolean"""
         broken = """
             test_suite string, test_name string, streak bigint, broken_since timestamp_ntz,
             last_row_id bigint, last_signature string"""
-        self.recent = self.table("recent", recent, [*TEST, "row_id"])
-        self.broken = self.table("broken", broken, TEST)
+        self.recent = self.table("recent", recent, [*TEST, "row_id"], hash_part(*TEST))
+        self.broken = self.table("broken", broken, TEST, hash_part(*TEST))
 
     def sinks(self, results: DataFrame) -> Mapping[str, DataStreamWriter]:
         message = F.when(F.col("is_failing"), F.get(F.filter(messages_of(results), is_filled), 0))
-        arrivals = verdicts(results).withColumn("message", message).select(*self.recent.columns)
+        arrivals = verdicts(results).select(*self.recent.columns, message.alias("message"))
         return {"broken": each_batch(arrivals, self._update)}
 
     def read(self) -> DataFrame:
         return self.broken.read()
 
     def _update(self, arrivals: DataFrame, batch: int) -> None:
-        self._remember(arrivals, batch)
-        failing = F.col("is_failing")
+        self._remember(arrivals.drop("message"), batch)
+        failing, added = F.col("is_failing"), self.recent.read_batch(batch)
         streaks = (
-            self.recent.read_matching(self.recent.read_batch(batch), TEST)
+            self.recent.read_matching(added, TEST)
             .groupBy(*TEST)
             .agg(
                 F.count_if(failing).alias("streak"),
                 F.min(F.when(failing, F.col("finished_at"))).alias("broken_since"),
-                F.max(F.struct(*VERDICT_ORDER, "message")).alias("last"),
+                F.max(F.struct(*VERDICT_ORDER))["row_id"].alias("last_row_id"),
             )
-            .withColumns({
-                "last_row_id": F.col("last.row_id"),
-                "last_signature": signatures(F.array("last.message"))[0],
-            })
         )
+        listed = self.broken.read_matching(added).select("last_row_id", "last_signature")
+        arrived = arrivals.where(failing).select(F.col("row_id").alias("last_row_id"), "message")
+        signature = F.coalesce("last_signature", signatures(F.array("message"))[0])
+        streaks = streaks.join(listed, "last_row_id", "left").join(arrived, "last_row_id", "left")
+        streaks = streaks.withColumn("last_signature", signature)
         self.broken.apply(batch, streaks, F.col("streak") == 0)
 
     def _remember(self, arrivals: DataFrame, batch: int) -> None:
         """Add the verdicts from each test's last pass on, and forget those before it."""
         place = F.struct(*VERDICT_ORDER)
         last_pass = F.max(F.when(~F.col("is_failing"), place)).alias("last_pass")
-        stored = materialize(self.recent.read_matching(arrivals, TEST))
-        both = arrivals.withColumn("is_stored", F.lit(False)).unionByName(
-            stored.withColumn("is_stored", F.lit(True))
-        )
-        passes = materialize(both.groupBy(*TEST).agg(last_pass))
         is_outdated = (place < F.col("last_pass")).eqNullSafe(True)
-        changes = salted_lookup(both, passes, TEST).where(F.col("is_stored") == is_outdated)
-        self.recent.apply(batch, changes, delete_if=F.col("is_stored"))
+        with scratch_tables(self.spark) as keep:
+            stored = keep(self.recent.read_matching(arrivals, TEST))
+            both = arrivals.withColumn("is_stored", F.lit(False)).unionByName(
+                stored.withColumn("is_stored", F.lit(True))
+            )
+            passes = keep(both.groupBy(*TEST).agg(last_pass))
+            changes = salted_lookup(both, passes, TEST).where(F.col("is_stored") == is_outdated)
+            self.recent.apply(batch, changes, delete_if=F.col("is_stored"))

@@ -12,13 +12,15 @@ from failsift.operators.counts import sums
 from failsift.operators.joins import lookup, salted_lookup
 from failsift.streaming.job import StreamJob, each_batch
 
+_BUILDS_PER_PART = 10_000
+
 
 class BuildFeedback(StreamJob):
     """The failures in each build's ``early`` period, whichever side arrives first and however late.
 
     Without a bound on lateness, a stream-stream join would keep every failure in its state for
     ever. Here a failure whose build is known is counted and forgotten, and only those that come
-    before their build are kept, in ``waiting``.
+    before their build are kept, in ``waiting``, until it is announced.
     """
 
     def __init__(self, spark: SparkSession, folder: str, early: str = "30 minutes"):
@@ -32,9 +34,10 @@ class BuildFeedback(StreamJob):
             first_row_id bigint, first_failure_at timestamp_ntz"""
         builds = "build_id bigint, ci_job string, started_at timestamp_ntz"
         waiting = "build_id bigint, row_id bigint, test_suite string, finished_at timestamp_ntz"
-        self.builds = self.table("builds", builds)
-        self.waiting = self.table("waiting", waiting)
-        self.matches = self.table("matches", matches)
+        part = F.floor(F.col("build_id") / _BUILDS_PER_PART)
+        self.builds = self.table("builds", builds, part=part)
+        self.waiting = self.table("waiting", waiting, ["build_id", "row_id"], part)
+        self.matches = self.table("matches", matches, part=part)
         self.feedback = self.table("feedback", feedback, BUILD)
 
     def sinks(self, builds: DataFrame, results: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -51,17 +54,18 @@ class BuildFeedback(StreamJob):
         notices = arrivals.where(is_notice).select(*self.builds.columns).distinct()
         failures = arrivals.where(~is_notice).select(*self.waiting.columns)
 
-        self.builds.apply(batch, notices.join(self.builds.read(), "build_id", "left_anti"))
-        known = self.builds.read()
-        self.waiting.apply(batch, salted_lookup(failures, known, BUILD, "left_anti"))
+        announced = self.builds.read_near(notices)
+        self.builds.apply(batch, notices.join(announced, "build_id", "left_anti"))
+        known, new = self.builds.read_near(failures), self.builds.read_batch(batch)
         # A build is new in exactly one batch, so a waiting failure is matched exactly once.
-        released = salted_lookup(self.waiting.read(), self.builds.read_batch(batch), BUILD)
+        released = salted_lookup(self.waiting.read_near(new), new, BUILD)
         matched = salted_lookup(failures, known, BUILD).unionByName(released)
         self.matches.apply(batch, self._count_early(matched))
+        self.waiting.replace(batch, released, salted_lookup(failures, known, BUILD, "left_anti"))
 
         touched = self.matches.read_batch(batch).select("build_id").distinct()
         feedback = (
-            lookup(self.matches.read(), touched, BUILD, "left_semi")
+            lookup(self.matches.read_near(touched), touched, BUILD, "left_semi")
             .groupBy("build_id", "ci_job")
             .agg(
                 *sums("early_failures"),

@@ -10,7 +10,7 @@ from failsift.functions.times import is_on_time
 from failsift.operators.counts import ERROR, count_events, sums
 from failsift.operators.events import error_events
 from failsift.operators.joins import lookup
-from failsift.sources.workspace import materialize
+from failsift.sources.workspace import scratch_tables
 from failsift.streaming.job import StreamJob, each_batch, earliest
 
 _BURST = ("signature", "burst_start", "burst_end")
@@ -52,19 +52,19 @@ class ErrorBursts(StreamJob):
     def _update(self, events: DataFrame, batch: int) -> None:
         slot = F.window("finished_at", self.gap)["start"].alias("span")
         extent = (F.min("finished_at").alias("first"), F.max("finished_at").alias("last"))
-        slots = materialize(count_events(events.select("*", slot), ["span", *ERROR], *extent))
-
-        reach = earliest(slots, F.col("first")) - F.expr(f"interval {self.gap}")
-        recent = self.parts.read().where(F.col("burst_end") >= reach)
-        touched = slots.select("signature").distinct()
-        reopened = materialize(lookup(recent, touched, ["signature"], "left_semi"))
         start, end = F.col("burst_start"), F.col("burst_end")
-        spans = reopened.withColumns({"span": start, "first": start, "last": end})
-        merged = materialize(self._chain(slots.unionByName(spans.select(*slots.columns))))
+        with scratch_tables(self.spark) as keep:
+            slots = keep(count_events(events.select("*", slot), ["span", *ERROR], *extent))
+            reach = earliest(slots, F.col("first")) - F.expr(f"interval {self.gap}")
+            recent = self.parts.read().where(end >= reach)
+            touched = slots.select("signature").distinct()
+            reopened = keep(lookup(recent, touched, ["signature"], "left_semi"))
+            spans = reopened.withColumns({"span": start, "first": start, "last": end})
+            merged = keep(self._chain(slots.unionByName(spans.select(*slots.columns))))
 
-        # The parts come last, so a batch that is cut short starts again from the same ones.
-        self.bursts.replace(batch, self._reportable(reopened), self._reportable(merged))
-        self.parts.replace(batch, reopened, merged)
+            # The parts come last, so a batch that is cut short starts again from the same ones.
+            self.bursts.replace(batch, self._reportable(reopened), self._reportable(merged))
+            self.parts.replace(batch, reopened, merged)
 
     def _chain(self, spans: DataFrame) -> DataFrame:
         """Merge the spans of each signature that lie within the gap of each other."""

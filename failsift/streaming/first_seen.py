@@ -7,35 +7,34 @@ does not pile up in one task as it would under a streaming ``dropDuplicates``.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from failsift.analytics.audits import DELIVERY_COLUMNS
+from failsift.analytics.audits import DELIVERY_COLUMNS, fingerprint
 from failsift.functions.status import FAILED, UNSTABLE, has_status
+from failsift.functions.times import epoch_seconds
 from failsift.operators.counts import COUNTS, ERROR, SUITE, count_events, status_split, sums
 from failsift.operators.events import error_events
 from failsift.operators.exports import SETTINGS, scan_exports, validate_exports
+from failsift.sources.stored_table import StoredTable, hash_part
 from failsift.sources.tables import SCHEMAS
-from failsift.sources.workspace import materialize
-from failsift.streaming.job import StreamJob, each_batch, earliest, into_table
+from failsift.sources.workspace import scratch_tables
+from failsift.streaming.job import StreamJob, each_batch, into_table
 
 ARRIVAL_ORDER = ("received_at", "row_id")
 
 
-def first_arrivals(
-    rows: DataFrame, seen: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """For each key that is not in ``seen``, the first of ``rows`` by ``order``."""
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the first of ``rows`` by ``order``."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    firsts = rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-    return firsts.join(seen, list(keys), "left_anti")
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def fingerprint(*columns: str) -> Column:
-    """A SHA-256 digest of the columns, in which null differs from empty text."""
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_times), 256))
+def unseen(rows: DataFrame, seen: StoredTable, order: Sequence[str]) -> DataFrame:
+    """For each ``fingerprint`` that is not in ``seen``, the first of ``rows`` by ``order``."""
+    firsts = first_per_key(rows, ["fingerprint"], order)
+    return firsts.join(seen.read_near(rows), "fingerprint", "left_anti")
 
 
 class NewErrorAlerts(StreamJob):
@@ -46,7 +45,7 @@ class NewErrorAlerts(StreamJob):
         schema = """
             test_suite string, signature string, row_id bigint, build_id bigint,
             received_at timestamp_ntz, execution_result string, message_raw string"""
-        self.alerts = self.table("alerts", schema)
+        self.alerts = self.table("alerts", schema, part=hash_part(*ERROR))
 
     def sinks(self, results: DataFrame) -> Mapping[str, DataStreamWriter]:
         events = error_events(results).select(*self.alerts.columns)
@@ -56,7 +55,10 @@ class NewErrorAlerts(StreamJob):
         return self.alerts.read()
 
     def _raise_alerts(self, events: DataFrame, batch: int) -> None:
-        self.alerts.apply(batch, first_arrivals(events, self.alerts.read(), ERROR, ARRIVAL_ORDER))
+        with scratch_tables(self.spark) as keep:
+            firsts = keep(first_per_key(events, ERROR, ARRIVAL_ORDER))
+            raised = self.alerts.read_near(firsts)
+            self.alerts.apply(batch, firsts.join(raised, list(ERROR), "left_anti"))
 
 
 class DistinctTotals(StreamJob):
@@ -67,7 +69,10 @@ class DistinctTotals(StreamJob):
         totals = """
             test_suite string, executions bigint, failed_tests_total bigint,
             unstable_tests_total bigint"""
-        self.cleaned = self.table("cleaned", f"{SCHEMAS['test_executions']}, fingerprint binary")
+        cleaned = f"{SCHEMAS['test_executions']}, fingerprint binary"
+        # Copies share their finish time, so a batch need only look at the hours that it has.
+        hour = F.zeroifnull(F.floor(epoch_seconds(F.col("finished_at")) / 3600))
+        self.cleaned = self.table("cleaned", cleaned, part=hour)
         self.totals = self.table("totals", totals, SUITE)
 
     def sinks(self, results: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -78,10 +83,7 @@ class DistinctTotals(StreamJob):
         return self.totals.read()
 
     def _update(self, results: DataFrame, batch: int) -> None:
-        # Copies share their finish time, so the scan can skip all that finished before this batch.
-        time = F.col("finished_at")
-        seen = self.cleaned.read().where(time.isNull() | (time >= earliest(results, time)))
-        self.cleaned.apply(batch, first_arrivals(results, seen, ["fingerprint"], ARRIVAL_ORDER))
+        self.cleaned.apply(batch, unseen(results, self.cleaned, ARRIVAL_ORDER))
         added = (
             self.cleaned.read_batch(batch)
             .where(F.col("test_suite").isNotNull())
@@ -108,8 +110,9 @@ class ExportIngest(StreamJob):
         counts = """
             test_suite string, signature string, events bigint, failed_tests bigint,
             unstable_tests bigint, uploads bigint"""
+        uploads = f"{SCHEMAS['export_files']}, fingerprint binary"
         self.quarantine = self.table("quarantine", f"{SCHEMAS['export_files']}, {reasons}")
-        self.uploads = self.table("uploads", f"{SCHEMAS['export_files']}, fingerprint binary")
+        self.uploads = self.table("uploads", uploads, part=hash_part("fingerprint"))
         self.counts = self.table("counts", counts, ERROR)
 
     def sinks(self, exports: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -124,10 +127,9 @@ class ExportIngest(StreamJob):
         return self.counts.read()
 
     def _update(self, exports: DataFrame, batch: int) -> None:
-        order = ("uploaded_at", "file_name")
-        fresh = first_arrivals(exports, self.uploads.read(), ["fingerprint"], order)
-        self.uploads.apply(batch, fresh)
+        self.uploads.apply(batch, unseen(exports, self.uploads, ("uploaded_at", "file_name")))
         events = error_events(scan_exports(self.uploads.read_batch(batch)))
         uploads = F.count_distinct("file_name").alias("uploads")
-        added = materialize(count_events(events, ERROR, *status_split(), uploads))
-        self.counts.combine(batch, added, *sums(*COUNTS, "uploads"))
+        with scratch_tables(self.spark) as keep:
+            added = keep(count_events(events, ERROR, *status_split(), uploads))
+            self.counts.combine(batch, added, *sums(*COUNTS, "uploads"))

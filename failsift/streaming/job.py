@@ -1,14 +1,18 @@
 """What all streaming jobs share."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from failsift.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints in ``folder``.
@@ -32,25 +36,63 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is as in ``DataStreamWriter.trigger``."""
-        queries = []
-        for name, sink in self.sinks(*streams).items():
-            sink = sink.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            queries.append((sink.trigger(**trigger) if trigger else sink).start())
+        listener = _DroppedRowListener(self.spark)
+        self.spark.streams.addListener(listener)
+        queries = self._start(streams, trigger)
+        listener.running.update(str(query.runId) for query in queries)
         return queries
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived so far, then stop."""
-        queries = self.start(*streams, availableNow=True)
+        queries = self._start(streams, {"availableNow": True})
         try:
             for query in queries:
                 query.awaitTermination()
+                for progress in query.recentProgress:
+                    _warn_of_dropped_rows(progress)
         finally:
             for query in queries:
                 query.stop()
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, schema: str, keys: Sequence[str] = (), part: Column | None = None
+    ) -> StoredTable:
         """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, part=part)
+
+    def _start(self, streams: Sequence[DataFrame], trigger: Mapping) -> list[StreamingQuery]:
+        queries = []
+        for name, sink in self.sinks(*streams).items():
+            sink = sink.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+            queries.append((sink.trigger(**trigger) if trigger else sink).start())
+        return queries
+
+
+class _DroppedRowListener(StreamingQueryListener):
+    """Watches the queries whose run ids are in ``running``, until the last of them has ended."""
+
+    def __init__(self, spark: SparkSession):
+        self._streams = spark.streams
+        self.running: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        """Nothing is dropped before the first batch."""
+
+    def onQueryProgress(self, event) -> None:
+        if str(event.progress.runId) in self.running:
+            _warn_of_dropped_rows(event.progress)
+
+    def onQueryTerminated(self, event) -> None:
+        if self.running == {str(event.runId)}:
+            self._streams.removeListener(self)
+        self.running.discard(str(event.runId))
+
+
+def _warn_of_dropped_rows(progress: StreamingQueryProgress) -> None:
+    """Spark counts dropped rows after partial aggregation, so their number is a lower bound."""
+    if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+        message = "batch %d left out %d or more rows that came out of order, behind the watermark"
+        log.warning(message, progress.batchId, dropped)
 
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

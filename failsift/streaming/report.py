@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from failsift.operators.counts import COUNTS, DEFAULT_TOP_N, ERROR, SUITE, leaders, tally
 from failsift.operators.report import report_schema, widen
-from failsift.sources.workspace import materialize
+from failsift.sources.workspace import scratch_tables
 from failsift.streaming.job import StreamJob, each_batch
 
 _LEADERS = """
@@ -36,7 +36,11 @@ class LiveReport(StreamJob):
         return self.report.read().drop("leaders")
 
     def _refresh(self, changed: DataFrame, batch: int) -> None:
-        risers = materialize(leaders(changed, self.n).drop("error_rank"))
+        with scratch_tables(self.spark) as keep:
+            risers = keep(leaders(changed, self.n).drop("error_rank"))
+            self.report.apply(batch, self._rerank(risers))
+
+    def _rerank(self, risers: DataFrame) -> DataFrame:
         holders = self.report.read_matching(risers).select("test_suite", F.inline("leaders"))
         contenders = (
             risers.unionByName(holders)
@@ -45,4 +49,4 @@ class LiveReport(StreamJob):
             .agg(*(F.max(name).alias(name) for name in COUNTS), F.min("example").alias("example"))
         )
         kept = F.collect_list(F.struct("signature", *COUNTS, "example")).alias("leaders")
-        self.report.apply(batch, widen(leaders(contenders, self.n), self.n, extra=[kept]))
+        return widen(leaders(contenders, self.n), self.n, extra=[kept])

@@ -2,7 +2,8 @@
 
 They expect results in the order of ``received_at``. Whether a row is too late is decided from the
 row alone, so results do not depend on batch boundaries. The watermark only serves to free state,
-and trails far enough that it never drops a row that is on time.
+and trails far enough that it never drops a row that is on time. Should a source break that order
+by more than a day, the rows that fall behind the watermark are reported in a warning.
 """
 
 from collections.abc import Mapping

@@ -1,6 +1,7 @@
 """What the streaming jobs show between batches, and how they recover from a crash."""
 
 import itertools
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -83,12 +84,15 @@ def test_a_crash_after_every_write_loses_and_repeats_nothing(
             return False
         return True
 
+    workspace = Path(spark.conf.get("spark.checkpoint.dir"), "failsift")
+    before = set(workspace.iterdir())
     monkeypatch.setattr(Files, "create", create_and_crash)
     for batch in range(3):
         for replay in replays:
             replay.deliver(batch)
         assert any(succeeds() for _ in range(6))
     assert crashes
+    assert set(workspace.iterdir()) == before
     assert_same_rows(job(spark, folder).read(), expected)
 
 
@@ -115,6 +119,22 @@ def test_a_clock_that_runs_ahead_makes_nobody_late(spark, feed, folder):
     assert rows_of(job.set_aside.read(), "row_id") == [(-2,), (-1,)]
 
 
+@pytest.mark.parametrize("is_live", [False, True])
+def test_a_row_that_falls_behind_the_watermark_is_reported(spark, feed, folder, caplog, is_live):
+    job = HourlyErrors(spark, folder)
+    for day in (5, 6):
+        job.catch_up(feed.add(execution("Crash", finished_at=at(days=day))))
+    assert "watermark" not in caplog.text
+    out_of_order = feed.add(execution("Crash"))
+    if is_live:
+        for query in job.start(out_of_order, availableNow=True):
+            query.awaitTermination()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    else:
+        job.catch_up(out_of_order)
+    assert "left out 1 or more rows" in caplog.text
+
+
 def test_hours_that_can_no_longer_change_leave_the_state(spark, feed, folder):
     job = HourlyErrors(spark, folder)
     stream = feed.add(*(execution("Crash", finished_at=at(days=day)) for day in range(10)))
@@ -163,6 +183,7 @@ def test_failures_wait_for_their_build(spark, feed, folder, tmp_path):
     assert rows_of(job.read()) == []
     job.catch_up(builds.add(notice), feed.stream)
     assert rows_of(job.read()) == [(1, "web", 1, 1, 0, at(minutes=30))]
+    assert job.waiting.read().isEmpty()
     job.catch_up(builds.add(notice), feed.add(execution("Crash", test_suite=None)))
     assert rows_of(job.read()) == [(1, "web", 2, 1, 1, at())]
 
