@@ -7,40 +7,40 @@ a ``run=<id>`` folder of its own.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failsift.jobs.reports import ReportRun, log_problems, publish_report
+from failsift.jobs.reports import ReportRun, publish_report, record_problems
 from failsift.operators.counts import DEFAULT_TOP_N
 from failsift.operators.exports import (
     bad_records,
-    export_executions,
     run_log,
     scan_exports,
+    validate_and_scan,
     validate_exports,
 )
 from failsift.operators.report import failure_report
-from failsift.sources.report_files import write_file_reports
+from failsift.sources.report_files import withdraw_file_reports, write_file_reports
 from failsift.sources.workspace import materialize, save_run
 
 
 def publish_file_reports(exports: DataFrame, output: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Write each accepted export's own report under ``<output>/reports``, and return them all.
 
-    All files go through one plan, keyed by file and suite, rather than through a job each.
+    All files go through one plan, keyed by file and suite, rather than through a job each. The
+    earlier report of a file that is now rejected is withdrawn.
     """
-    validation = materialize(validate_exports(exports))
-    log_problems(validation)
-    executions = materialize(scan_exports(exports).withColumnRenamed("record_no", "row_id"))
-    reports = materialize(failure_report(executions, n, ["file_name", "test_suite"]))
+    validation, executions = validate_and_scan(exports)
+    record_problems(validation, output)
+    in_file = executions.withColumn("row_id", F.col("record_no"))
+    reports = materialize(failure_report(in_file, n, ["file_name", "test_suite"]))
+    withdraw_file_reports(validation.where(~F.col("accepted")), f"{output}/reports")
     write_file_reports(reports, validation.where("accepted"), f"{output}/reports")
     save_run(run_log(validation, executions), output, "run_log")
     return reports
 
 
 def publish_folder_report(exports: DataFrame, output: str, n: int = DEFAULT_TOP_N) -> ReportRun:
-    """Write one report over all accepted exports, and list the others in ``<output>/rejected``."""
-    validation = materialize(validate_exports(exports))
-    log_problems(validation)
-    save_run(validation.where(~F.col("accepted")), output, "rejected")
-    executions = materialize(export_executions(exports).drop("file_name", "record_no"))
+    """Write one report over all accepted exports, and list every rejected or warned one."""
+    validation, executions = validate_and_scan(exports)
+    record_problems(validation, output)
     return publish_report(executions, output, n)
 
 

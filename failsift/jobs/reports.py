@@ -4,18 +4,18 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from failsift.functions.signatures import Mask
 from failsift.operators.counts import DEFAULT_TOP_N
-from failsift.operators.exports import export_executions, run_counts, validate_exports
+from failsift.operators.exports import RUN_COUNTS, run_counters, run_counts, validate_and_scan
 from failsift.operators.layout import InputError, Layout, bind_layout
 from failsift.operators.report import failure_report
 from failsift.sources.csv_files import read_csv_exports
 from failsift.sources.files import Files
 from failsift.sources.report_files import write_report_file, write_report_parts
-from failsift.sources.workspace import materialize, new_run_id
+from failsift.sources.workspace import materialize, new_folder, new_run_id, save_run
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,7 @@ def run_report(
 
     ``source`` is a DataFrame, a path ending in ``.parquet``, or a CSV file, folder or glob. An
     ``InputError`` says if any of it is unreadable or lacks the columns that ``layout`` requires.
+    Lesser problems with CSV files are listed in ``output``, as by ``record_problems``.
     Without ``single_file``, the report goes to a new folder of ordered parts instead.
     """
     if isinstance(source, DataFrame):
@@ -57,7 +58,7 @@ def run_report(
     elif source.rstrip("/").endswith(".parquet"):
         executions = bind_layout(spark.read.parquet(source), layout)
     else:
-        executions = read_csv_executions(spark, source, layout)
+        executions = read_csv_executions(spark, source, layout, output)
     return publish_report(
         executions, output, n, name=name, extra_masks=extra_masks, single_file=single_file
     )
@@ -74,35 +75,49 @@ def publish_report(
 ) -> ReportRun:
     """Write the report of an executions frame, and this run's counts to ``<output>/logs``."""
     run = f"{name}-{new_run_id()}"
-    report = materialize(failure_report(executions, n, extra_masks=extra_masks))
+    counted = Observation()
+    observed = executions.observe(counted, *run_counters(executions))
+    report = materialize(failure_report(observed, n, extra_masks=extra_masks))
     if single_file:
         path = write_report_file(report, output, name)
     else:
         path = write_report_parts(report, f"{output}/{run}")
 
-    rows_read, failing_rows, messages = run_counts(executions).first()
+    # When nothing has failed, Spark discards the scan from the plan, and its counts with it.
+    counts = run_counts(executions).first() if report.isEmpty() else counted.get
+    rows_read, failing_rows, messages = (counts[name] for name in RUN_COUNTS)
     summary = f"{rows_read} rows read, {failing_rows} failing, {messages} messages; wrote {path}"
     log.info(summary)
     Files(executions.sparkSession).create(f"{output}/logs/{run}.log", f"{summary}\n")
     return ReportRun(report, path, rows_read, failing_rows, messages)
 
 
-def read_csv_executions(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:
-    """The executions in the CSV files at ``path``. Raises ``InputError`` if one is unusable."""
-    exports = read_csv_exports(spark, path, layout)
-    validation = materialize(validate_exports(exports))
-    if validation.isEmpty():
-        raise InputError(f"there are no files at {path}")
-    if rejected := describe_files(validation.where(~F.col("accepted"))):
+def read_csv_executions(
+    spark: SparkSession, path: str, layout: Layout = Layout(), output: str | None = None
+) -> DataFrame:
+    """The executions in the CSV files at ``path``. Raises ``InputError`` if one is unusable.
+
+    Hidden files and missing message columns are only warned about, and listed in ``output``.
+    """
+    validation, executions = validate_and_scan(read_csv_exports(spark, path, layout), whole=True)
+    visible = validation.where(F.col("outcome") != "hidden")
+    if visible.isEmpty():
+        raise InputError(f"there are no files at {path}, or only hidden ones")
+    if rejected := describe_files(visible.where(~F.col("accepted"))):
         raise InputError(f"cannot report on {rejected}")
-    log_problems(validation)
-    return materialize(export_executions(exports).drop("file_name", "record_no"))
+    record_problems(validation, output or new_folder(spark, "problems"))
+    return executions.drop("file_name", "record_no")
 
 
-def log_problems(validation: DataFrame) -> None:
-    """Warn about the files that were rejected or lack some of their message columns."""
-    if problems := describe_files(validation.where(F.col("outcome") != "ok")):
-        log.warning("problems with %s", problems)
+def record_problems(validation: DataFrame, output: str) -> None:
+    """List every file that is not ``ok`` in ``<output>/rejected`` or ``<output>/warned``.
+
+    The log gets their number, the place of the list, and the first few names.
+    """
+    for table, applies in (("rejected", ~F.col("accepted")), ("warned", "outcome = 'warned'")):
+        files = save_run(validation.where(applies), output, table)
+        if named := describe_files(files):
+            log.warning("%d files are listed in %s/%s: %s", files.count(), output, table, named)
 
 
 def describe_files(validation: DataFrame) -> str:

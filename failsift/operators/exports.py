@@ -18,6 +18,7 @@ from failsift.operators.counts import sums
 from failsift.operators.events import count_messages
 from failsift.operators.layout import Layout
 from failsift.operators.partitions import fill_cores
+from failsift.sources.workspace import materialize
 
 SETTINGS = ("suite_column", "status_column", "message_columns")
 RUN_COUNTS = ("rows_read", "failing_rows", "messages")
@@ -69,22 +70,13 @@ def cut_into_pieces(
 def validate_exports(exports: DataFrame, *carry: str) -> DataFrame:
     """One row per file that says whether it can be reported on, and why not.
 
-    ``outcome`` is the first that applies of ``not_found``, ``empty``, ``unreadable``,
+    ``outcome`` is the first that applies of ``hidden``, ``not_found``, ``empty``, ``unreadable``,
     ``missing_required``, ``no_message_columns``, ``warned`` and ``ok``; the last two are
     ``accepted``. The three lists of column names are null if there is no header to check.
     The columns in ``carry`` are kept beside the file's name.
     """
     pieces = exports if "records_before" in exports.columns else as_single_piece(exports)
-    return _inspect(pieces.where("is_first")).select(
-        "file_name",
-        *carry,
-        "outcome",
-        "accepted",
-        *(
-            F.when(F.col("fault").isNull(), F.array_join(name, ", ")).alias(name)
-            for name in ("missing_required", "missing_messages", "used_messages")
-        ),
-    )
+    return _inspect(pieces.where("is_first")).select("file_name", *carry, *_findings())
 
 
 def scan_exports(exports: DataFrame) -> DataFrame:
@@ -93,25 +85,29 @@ def scan_exports(exports: DataFrame) -> DataFrame:
     Every cell is text, and null tokens become null. Records with more fields than the header are
     dropped but keep their ``record_no``; shorter ones are padded with null.
     """
-    fields = F.transform("positions", lambda position: F.get("fields", position - 1))
-    cells = F.transform(F.transform(fields, csv_text.unquote), csv_text.null_if_token)
-    return (
-        _records(exports)
-        .where(F.size("fields") <= F.col("header_fields"))
-        .select("file_name", "record_no", cells.alias("cells"))
-        .select(
-            "file_name",
-            "record_no",
-            F.get("cells", 0).alias("test_suite"),
-            F.get("cells", 1).alias("execution_result"),
-            F.slice("cells", 3, F.size("cells")).alias("messages"),
-        )
-    )
+    return _with_cells(_records(exports)).select("file_name", "record_no", *_execution())
 
 
-def export_executions(exports: DataFrame) -> DataFrame:
-    """``scan_exports`` with a ``row_id`` that orders records by file name, then place in file."""
-    return scan_exports(exports).withColumn("row_id", F.struct("file_name", "record_no"))
+def validate_and_scan(exports: DataFrame, whole: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``validate_exports`` and ``scan_exports`` from one pass over the text.
+
+    A ``row_id`` orders executions by file name, then place in the file. Reports only count those
+    that did not fail, so unless ``whole`` is set they keep nothing but their ``file_name``.
+    """
+    is_header = F.col("place") == 0
+    rows = (
+        _with_cells(_lines(exports).where(~is_header | F.col("is_first")))
+        .withColumn("findings", F.when(is_header, F.struct(*_findings())))
+        .select("file_name", "findings", "record_no", *_execution())
+    )
+    record = F.when(is_failing() | whole, F.struct(*rows.drop("file_name", "findings").columns))
+    rows = materialize(rows.select("file_name", "findings", record.alias("record")))
+    is_file = F.col("findings").isNotNull()
+    executions = rows.where(~is_file).select("file_name", "record.*")
+    return (
+        rows.where(is_file).select("file_name", "findings.*"),
+        executions.withColumn("row_id", F.struct("file_name", "record_no")),
+    )
 
 
 def bad_records(exports: DataFrame) -> DataFrame:
@@ -133,12 +129,17 @@ def bad_records(exports: DataFrame) -> DataFrame:
 
 def run_counts(executions: DataFrame, *keys: str) -> DataFrame:
     """The rows read, the failing rows and their non-blank messages, with or without a suite."""
+    return executions.groupBy(*keys).agg(*run_counters(executions))
+
+
+def run_counters(executions: DataFrame) -> list[Column]:
+    """The aggregates behind ``run_counts``."""
     messages = F.sum(F.when(is_failing(), count_messages(executions)))
-    return executions.groupBy(*keys).agg(
+    return [
         F.count("*").alias("rows_read"),
         F.count_if(is_failing()).alias("failing_rows"),
         F.coalesce(messages, F.lit(0)).alias("messages"),
-    )
+    ]
 
 
 def run_log(validation: DataFrame, executions: DataFrame) -> DataFrame:
@@ -169,7 +170,8 @@ def _inspect(pieces: DataFrame) -> DataFrame:
     content = F.col("content")
     listed = F.split(F.coalesce("message_columns", F.lit(default.messages)), ",")
     fault = (
-        F.when(content.isNull(), "not_found")
+        F.when(F.col("is_hidden") if "is_hidden" in pieces.columns else F.lit(False), "hidden")
+        .when(content.isNull(), "not_found")
         .when(F.col("cut_off"), "unreadable")
         .when(csv_text.is_blank_lines(content), "empty")
     )
@@ -204,8 +206,17 @@ def _inspect(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _records(exports: DataFrame) -> DataFrame:
-    """The data records of accepted exports, with the header ``positions`` of the wanted cells."""
+def _findings() -> list[Column]:
+    """What ``_inspect`` found out about a file."""
+    lists = (
+        F.when(F.col("fault").isNull(), F.array_join(name, ", ")).alias(name)
+        for name in ("missing_required", "missing_messages", "used_messages")
+    )
+    return [F.col("outcome"), F.col("accepted"), *lists]
+
+
+def _lines(exports: DataFrame) -> DataFrame:
+    """A row at ``place`` 0 for each inspected piece, and then its records if it is accepted."""
     wanted = F.concat("required", "used_messages")
     positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
     records = F.when(F.col("accepted"), csv_text.split_records(F.col("content")))
@@ -214,14 +225,28 @@ def _records(exports: DataFrame) -> DataFrame:
     return (
         _inspect(cut_into_pieces(exports))
         .withColumns({"positions": positions, "header_fields": F.zeroifnull(F.size("header"))})
-        .select("*", F.posexplode(records).alias("place", "record_text"))
-        .where(F.col("place") > 0)
-        .select(
-            "file_name",
-            (F.col("records_before") + F.col("place")).alias("record_no"),
-            "record_text",
-            "header_fields",
-            "positions",
-            fields.alias("fields"),
-        )
+        .select("*", F.posexplode_outer(records).alias("place", "record_text"))
+        .withColumn("place", F.zeroifnull("place"))
+        .withColumns({"record_no": F.col("records_before") + F.col("place"), "fields": fields})
     )
+
+
+def _records(exports: DataFrame) -> DataFrame:
+    """The data records of accepted exports, with the header ``positions`` of the wanted cells."""
+    return _lines(exports).where(F.col("place") > 0)
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    """Drop overlong records, and give the others their wanted ``cells``."""
+    fields = F.transform("positions", lambda position: F.get("fields", position - 1))
+    cells = F.transform(F.transform(fields, csv_text.unquote), csv_text.null_if_token)
+    fitting = records.where(F.zeroifnull(F.size("fields")) <= F.col("header_fields"))
+    return fitting.withColumn("cells", cells)
+
+
+def _execution() -> list[Column]:
+    return [
+        F.get("cells", 0).alias("test_suite"),
+        F.get("cells", 1).alias("execution_result"),
+        F.slice("cells", 3, F.size("cells")).alias("messages"),
+    ]

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from failsift.jobs import exports
 from failsift.operators.exports import RUN_COUNTS, validate_exports
-from failsift.sources.csv_files import read_csv_exports, unpack_exports
+from failsift.sources.csv_files import read_csv_exports
+from failsift.sources.drop_folder import unpack_exports, upload_name
 from failsift.sources.tables import read_exports
 from failsift.sources.workspace import new_folder
 
@@ -42,7 +43,7 @@ def export_folder_report(
     uploads = read_exports(spark, data_dir)
     drop_folder = new_folder(spark, "drop-folder")
     unpack_exports(uploads, drop_folder)
-    files = read_csv_exports(spark, drop_folder, settings=uploads)
+    files = read_csv_exports(spark, drop_folder, settings=uploads, rename=upload_name)
     return exports.publish_folder_report(files, _folder(spark, output)).report
 
 

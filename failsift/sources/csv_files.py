@@ -5,8 +5,8 @@ Small files are read whole, one row each, and are never shuffled. Large ones are
 
 import posixpath
 import re
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +14,6 @@ from failsift.functions.times import as_wall_clock
 from failsift.operators.exports import SETTINGS, as_single_piece
 from failsift.operators.joins import lookup
 from failsift.operators.layout import InputError, Layout
-from failsift.operators.partitions import shuffle_partitions
 from failsift.sources.csv_splitting import LINES_PER_CHUNK, pieces_from_lines
 from failsift.sources.files import Files
 
@@ -22,30 +21,40 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 # Compressed files count as large, since their size says little about their text.
 _COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
-# Spark lists folders in parallel only if there are more than 32.
-_MIN_SHARDS = 64
-# Where Spark writes an export, with its stand-in for an empty name.
-_UNPACKED_EXPORT = r"\Ashard=\d+/file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/part-[^/]*\z"
+# The names that Spark's readers pass over, and those of them that Spark and Hadoop write.
+_HIDDEN_NAME = r"(?:\.[^/]*|_[^/=]*)"
+_BOOKKEEPING = r"(?:\A|/)(?:_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)\z"
 
 
 def read_csv_exports(
-    spark: SparkSession, path: str, layout: Layout = Layout(), settings: DataFrame | None = None
+    spark: SparkSession,
+    path: str,
+    layout: Layout = Layout(),
+    settings: DataFrame | None = None,
+    rename: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """The file, folder or glob at ``path`` as an exports frame.
 
-    ``layout`` names the columns to use. ``settings`` overrides it per ``file_name``; a file that
-    is announced there but absent gets null content.
+    A file is named by its path below ``path``, or by what ``rename`` makes of that. ``layout``
+    names the columns to use. ``settings`` overrides it per ``file_name``; a file that is announced
+    there but absent gets null content. Spark cannot read a file or folder whose name starts with
+    ``_`` or ``.``, so each of those gets a row that ``is_hidden``.
     """
     files = _list_files(spark, path)
-    exports = _read_pieces(files, path, WHOLE_FILE_BYTES, LINES_PER_CHUNK)
+    hidden = _hidden_names(spark, path)
     no_text = F.lit(None).cast("string")
+    unread = as_single_piece(hidden.withColumns({"content": no_text, "is_hidden": F.lit(True)}))
+    exports = _read_pieces(files, path, WHOLE_FILE_BYTES, LINES_PER_CHUNK)
+    renamed = {"file_name": rename(F.col("file_name"))} if rename else {}
+    exports = exports.unionByName(unread, allowMissingColumns=True).withColumns(renamed)
     if settings is None:
         exports = exports.withColumns(dict.fromkeys(SETTINGS, no_text))
     else:
         settings = settings.select("file_name", *SETTINGS)
-        absent = settings.join(_names(files, path), "file_name", "left_anti")
-        absent = as_single_piece(absent.withColumn("content", no_text))
-        exports = lookup(exports, settings, ["file_name"], "left").unionByName(absent)
+        present = _names(files, path).union(hidden).withColumns(renamed)
+        absent = settings.join(present, "file_name", "left_anti").withColumn("content", no_text)
+        exports = lookup(exports, settings, ["file_name"], "left")
+        exports = exports.unionByName(as_single_piece(absent), allowMissingColumns=True)
     return exports.fillna(_settings_of(layout))
 
 
@@ -71,15 +80,9 @@ def watch_csv_exports(spark: SparkSession, folder: str, layout: Layout = Layout(
     )
 
 
-def unpack_exports(exports: DataFrame, folder: str) -> None:
-    """Write each export's content to a file of its own, where ``read_csv_exports`` finds it.
-
-    The files are spread over subfolders, so that a task lists many of them rather than one.
-    """
-    tasks = shuffle_partitions(exports)
-    shard = F.pmod(F.xxhash64("file_name"), F.lit(max(tasks, _MIN_SHARDS))).alias("shard")
-    contents = exports.where(F.col("content").isNotNull()).select(shard, "file_name", "content")
-    contents.repartition(tasks, "shard").write.partitionBy("shard", "file_name").text(folder)
+def percent_decode(text: Column) -> Column:
+    """Undo the escapes of a URI path or a partition folder, in which ``+`` is not a space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _as_text(name: str) -> Column:
@@ -100,8 +103,16 @@ def _list_files(spark: SparkSession, path: str) -> DataFrame:
 def _names(files: DataFrame, path: str) -> DataFrame:
     """All listed files, including those of zero bytes, for which a scan gives no row."""
     spark = files.sparkSession
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    return listing.select(_file_name(spark, path, F.col("uri")).alias("file_name"))
+    listing = Files(spark).scanned_by(files)
+    return listing.select(_file_name(spark, path, F.col("path")).alias("file_name"))
+
+
+def _hidden_names(spark: SparkSession, path: str) -> DataFrame:
+    """The outermost hidden files and folders, other than Spark's own markers and checksums."""
+    name = F.col("file_name")
+    entries = Files(spark).walk(path).select(_below(spark, path, F.col("path")).alias("file_name"))
+    is_hidden, is_inside_hidden = (name.rlike(rf"(?:\A|/){_HIDDEN_NAME}{end}") for end in "$/")
+    return entries.where(is_hidden & ~is_inside_hidden & ~name.rlike(_BOOKKEEPING))
 
 
 def _read_pieces(files: DataFrame, path: str, whole_bytes: int, chunk_lines: int) -> DataFrame:
@@ -127,15 +138,13 @@ def _read_pieces(files: DataFrame, path: str, whole_bytes: int, chunk_lines: int
 
 
 def _file_name(spark: SparkSession, path: str, uri: Column) -> Column:
-    """A file's path below the folder that ``path`` names or lies in."""
+    return percent_decode(_below(spark, path, uri))
+
+
+def _below(spark: SparkSession, path: str, location: Column) -> Column:
+    """The part of a full location below the folder that ``path`` names or lies in."""
     files = Files(spark)
     fixed, *wildcards = re.split(r"[*?\[{]", path, maxsplit=1)
     root = posixpath.dirname(fixed) if wildcards or files.is_file(path) else path
-    above = rf"\A[^/]*(?://[^/]*)?+/(?:[^/]*/){{{files.depth(root or '.')}}}"
-    name = _percent_decode(F.regexp_replace(uri, above, ""))
-    unpacked = _percent_decode(F.regexp_extract(name, _UNPACKED_EXPORT, 1))
-    return F.when(name.rlike(_UNPACKED_EXPORT), unpacked).otherwise(name)
-
-
-def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    above = rf"(?s)\A[^/]*(?://[^/]*)?+/(?:[^/]*/){{{files.depth(root or '.')}}}(.*)"
+    return F.regexp_extract(location, above, 1)

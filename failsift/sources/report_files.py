@@ -74,6 +74,19 @@ def write_file_reports(reports: DataFrame, file_names: DataFrame, folder: str) -
     )
 
 
+def withdraw_file_reports(rejected: DataFrame, folder: str) -> None:
+    """Replace the earlier report of each rejected file, if it has one, by a note of its outcome."""
+    spark = rejected.sparkSession
+    if not Files(spark).glob(folder):
+        return
+    lines = spark.read.schema("value string, file_name string").text(folder)
+    published = lines.select(F.coalesce("file_name", F.lit("")).alias("file_name"))
+    note = F.concat(F.lit("The report is withdrawn. The file is now rejected as "), "outcome")
+    notes = rejected.join(published, "file_name", "left_semi").select("file_name", note)
+    writer = notes.write.partitionBy("file_name").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").text(folder)
+
+
 def read_report_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the report files at ``path`` as written, with the header as record 0."""
     content, place = F.col("content"), F.col("place")

@@ -82,6 +82,36 @@ def test_a_missing_message_column_is_only_a_warning(spark, tmp_path, caplog):
     assert "in.csv (warned, lacks NOTES)" in caplog.text
 
 
+@pytest.mark.parametrize("command", ["report", "exports"])
+def test_no_hidden_or_warned_file_goes_unrecorded(spark, tmp_path, caplog, command):
+    (tmp_path / "in" / "_old").mkdir(parents=True)
+    warned = [f"{number:02}.csv" for number in range(30)]
+    for name in [*warned, "_b.csv", ".c.csv", "_old/_d.csv", "_old/e.csv", "_SUCCESS"]:
+        write(tmp_path / "in" / name, "TEST_SUITE,EXECUTION RESULT,FAILURE MESSAGE 1\na,FAILED,x")
+    assert main([command, f"{tmp_path}/in", f"{tmp_path}/out"]) == 0
+
+    def listed(table):
+        return rows_of(spark.read.parquet(f"{tmp_path}/out/{table}"), "file_name", "outcome")
+
+    assert listed("warned") == [(name, "warned") for name in warned]
+    assert listed("rejected") == [(name, "hidden") for name in (".c.csv", "_b.csv", "_old")]
+    assert f"30 files are listed in {tmp_path}/out/warned" in caplog.text
+
+
+def test_the_input_is_read_once_for_the_report_and_its_counts(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    log = log_of(spark, [execution("Crash"), execution("Leak", test_suite=None), execution()])
+    run = publish_report(log.mapInArrow(counting, log.schema), str(tmp_path))
+    assert (run.rows_read, run.failing_rows, run.messages, reads.value) == (3, 2, 2, 3)
+    assert publish_report(log.where("row_id > 0"), str(tmp_path)).rows_read == 2
+
+
 def test_parts_follow_the_published_order(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [execution("Crash", test_suite=f"s{i:02}") for i in range(20) for _ in range(i % 3 + 1)]
