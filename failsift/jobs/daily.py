@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from failsift.analytics.trends import daily_top_errors
 from failsift.operators.counts import DEFAULT_TOP_N
 from failsift.operators.partitions import shuffle_partitions
+from failsift.sources.files import Files
+from failsift.sources.workspace import materialize
 
 
 def publish_daily_top_errors(
@@ -16,10 +18,15 @@ def publish_daily_top_errors(
     """Write ``<output>/daily_top_errors`` and return the whole table.
 
     The days in ``executions``, or just ``day`` if it is given, are replaced and all others kept.
+    A replaced day that has no errors any more is emptied.
     """
-    table = f"{output}/daily_top_errors"
+    spark, table = executions.sparkSession, f"{output}/daily_top_errors"
     if day is None:
         daily = daily_top_errors(executions, n)
+        if published := Files(spark).glob(f"{table}/run_day=*"):
+            daily = materialize(daily)
+            for emptied in _days_without_errors(executions, daily, published):
+                _replace_day(daily.limit(0), table, emptied)
         by_day = daily.repartitionByRange(shuffle_partitions(daily), "run_day", "test_suite")
         writer = by_day.write.partitionBy("run_day").option("partitionOverwriteMode", "dynamic")
         writer.parquet(table, mode="overwrite")
@@ -27,6 +34,17 @@ def publish_daily_top_errors(
         start, end = (F.lit(d).cast("timestamp_ntz") for d in (day, day + timedelta(days=1)))
         time = F.col("finished_at")
         daily = daily_top_errors(executions.where((time >= start) & (time < end)), n)
-        # Addressed directly, so that a day that has lost all its errors is emptied too.
-        daily.drop("run_day").write.parquet(f"{table}/run_day={day}", mode="overwrite")
-    return executions.sparkSession.read.schema(daily.schema).parquet(table).select(*daily.columns)
+        _replace_day(daily, table, str(day))
+    return spark.read.schema(daily.schema).parquet(table).select(*daily.columns)
+
+
+def _replace_day(rows: DataFrame, table: str, day: str) -> None:
+    """Address the day directly, since a partitioned write passes over days without rows."""
+    rows.drop("run_day").write.parquet(f"{table}/run_day={day}", mode="overwrite")
+
+
+def _days_without_errors(executions: DataFrame, daily: DataFrame, folders: list[str]) -> list[str]:
+    run_days = executions.select(F.to_date("finished_at").alias("run_day"))
+    quiet = run_days.subtract(daily.select("run_day")).select(F.col("run_day").cast("string"))
+    published = {folder.rpartition("=")[2] for folder in folders}
+    return [day for (day,) in quiet.collect() if day in published]

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from failsift.analytics.trends import SUITE_WEEK, weekly_errors
 from failsift.operators.counts import SUITE, sums, top_errors
 from failsift.sources.stored_table import StoredTable
+from failsift.sources.workspace import scratch_tables
 
 _SCHEMA = """
     test_suite string, valid_from date, valid_to date, signature string, weeks bigint,
-    events bigint, last_week date"""
+    events bigint"""
+_WEEK_SCHEMA = "test_suite string, week_start date, signature string, events bigint"
 
 
 def weekly_leaders(executions: DataFrame) -> DataFrame:
@@ -22,36 +24,40 @@ class LeaderHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, _SCHEMA, ["test_suite", "valid_from"])
+        self.weeks = StoredTable(spark, f"{path}/weeks", _WEEK_SCHEMA, SUITE_WEEK)
 
     def merge(self, batch: str, leaders: DataFrame) -> None:
-        """Extend or close the current periods by the complete weeks in ``weekly_leaders``.
+        """Take in ``weekly_leaders``, each computed from all rows so far of its suite and week.
 
-        Weeks that a suite's history already covers are ignored, and weeks without events
-        interrupt nothing. Closed periods are never rewritten.
+        A week may come again, because it was still open or got late rows. Only the suites whose
+        weeks have changed are rebuilt, and only the periods that differ are written. Weeks without
+        events interrupt nothing.
         """
-        current = self.table.read_matching(leaders, SUITE).where(F.col("valid_to").isNull())
-        week = F.col("week_start")
-        weeks = (
-            leaders.join(current.select("test_suite", "last_week"), "test_suite", "left")
-            .where(F.col("last_week").isNull() | (week > F.col("last_week")))
-            .withColumns({"valid_from": week, "last_week": week, "weeks": F.lit(1)})
-        )
-        in_order = Window.partitionBy("test_suite").orderBy("valid_from")
-        is_new_leader = ~F.lag("signature").over(in_order).eqNullSafe(F.col("signature"))
-        periods = (
-            current.unionByName(weeks, allowMissingColumns=True)
-            .withColumn("is_new_leader", is_new_leader)
-            .withColumn("period", F.count_if("is_new_leader").over(in_order))
-            .groupBy("test_suite", "period", "signature")
-            .agg(
-                F.min("valid_from").alias("valid_from"),
-                F.max("last_week").alias("last_week"),
-                *sums("weeks", "events"),
-            )
-            .withColumn("valid_to", F.lead("valid_from").over(in_order))
-        )
-        self.table.apply(batch, periods)
+        with scratch_tables(self.table.spark) as keep:
+            given = keep(leaders.select(*self.weeks.columns))
+            stored = self.weeks.read_matching(given, SUITE)
+            changed = keep(given.join(stored, self.weeks.columns, "left_anti"))
+            of_touched = stored.join(changed, "test_suite", "left_semi")
+            weeks = of_touched.join(changed, self.weeks.keys, "left_anti").unionByName(changed)
+            old, new = self.table.read_matching(changed, SUITE), keep(_periods(weeks))
+            # The weeks come last, so a merge that is cut short finds the same changes again.
+            self.table.replace(batch, old.subtract(new), new.subtract(old))
+            self.weeks.apply(batch, changed)
 
     def read(self) -> DataFrame:
         """All periods, with the weeks that had events and the leader's events in them."""
-        return self.table.read().drop("last_week")
+        return self.table.read()
+
+
+def _periods(weeks: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("test_suite").orderBy("valid_from")
+    is_new_leader = ~F.lag("signature").over(in_order).eqNullSafe(F.col("signature"))
+    valid_to = F.lead("valid_from").over(in_order).alias("valid_to")
+    return (
+        weeks.withColumnRenamed("week_start", "valid_from")
+        .withColumn("is_new_leader", is_new_leader)
+        .withColumn("period", F.count_if("is_new_leader").over(in_order))
+        .groupBy("test_suite", "period", "signature")
+        .agg(F.min("valid_from").alias("valid_from"), F.count("*").alias("weeks"), *sums("events"))
+        .select("test_suite", "valid_from", valid_to, "signature", "weeks", "events")
+    )

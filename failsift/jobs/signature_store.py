@@ -1,63 +1,83 @@
 """A stored table of error counts per suite, kept current one batch of arrivals at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failsift.functions.times import week_start
 from failsift.operators.counts import COUNTS, ERROR, count_events, first_example, status_split, sums
 from failsift.operators.events import error_events
 from failsift.sources.stored_table import StoredTable
-from failsift.sources.workspace import materialize, new_folder
+from failsift.sources.workspace import materialize, new_folder, new_run_id
 
 _SCHEMA = """
     test_suite string, signature string, events bigint, failed_tests bigint, unstable_tests bigint,
     example struct<message_pos: int, row_id: bigint, message_raw: string>,
     first_seen timestamp_ntz, last_seen timestamp_ntz"""
+_WEEKLY_SCHEMA = f"{_SCHEMA}, batch string"
 
 
 class SignatureStore:
-    """The store at ``path``. Everything in it can be combined, so no batch is ever read again."""
+    """The store at ``path``. Everything in it can be combined, so no batch is ever read again.
+
+    A week to which rows may still be added is not merged into ``table``. Its counts wait in
+    ``open_week``, where each run replaces them, and are added when the store is read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, _SCHEMA, ERROR)
+        self.open_week = StoredTable(spark, f"{path}/open_week", _WEEKLY_SCHEMA)
 
     def read(self) -> DataFrame:
         """Per suite and signature: its counts, an example, and when it was first and last seen."""
+        stored = self.table.read().unionByName(self._unmerged(self.open_week.read()).drop("batch"))
+        combined = stored.groupBy(*ERROR).agg(*_combined())
         example = F.col("example.message_raw").alias("example_message")
-        return self.table.read().select(*ERROR, *COUNTS, example, "first_seen", "last_seen")
+        return combined.select(*ERROR, *COUNTS, example, "first_seen", "last_seen")
 
     def merge(self, batch: str, executions: DataFrame) -> None:
-        """Add one batch of executions, unless a batch of this name has been added before."""
+        """Add one complete batch of executions, unless one of this name has been added before."""
         if not self.table.has(batch):
-            self._merge_counts(batch, materialize(_counts(executions)))
+            self.table.combine(batch, materialize(_counts(executions)), *_combined())
 
-    def catch_up(self, executions: DataFrame) -> list[str]:
+    def catch_up(self, executions: DataFrame, ends_complete: bool = False) -> list[str]:
         """Merge, oldest first, the weeks of ``received_at`` that are not in the store yet.
 
-        Pass only weeks that are complete. Returns the names of the batches that were merged.
+        ``executions`` holds all rows so far of each week that it has. The newest week stays open
+        until a later one arrives, unless ``ends_complete``. Returns the weeks that were merged.
         """
-        spark = executions.sparkSession
+        spark, week = executions.sparkSession, F.col("batch")
         arrivals = executions.withColumn("batch", week_start("received_at").cast("string"))
-        pending = arrivals.where(~F.col("batch").isin(self.table.batches()))
-        batches = sorted(batch for (batch,) in pending.select("batch").distinct().collect())
-        if batches:
-            # One pass counts all pending weeks, where a filter per week would rescan the log.
-            folder = new_folder(spark, "weekly-counts")
-            _counts(pending, "batch").write.partitionBy("batch").parquet(folder)
-            weekly = spark.read.schema(f"{_SCHEMA}, batch string").parquet(folder)
-            for batch in batches:
-                self._merge_counts(batch, weekly.where(F.col("batch") == batch))
-        return batches
-
-    def _merge_counts(self, batch: str, counts: DataFrame) -> None:
-        self.table.combine(
-            batch,
-            counts,
-            *sums(*COUNTS),
-            F.min("example").alias("example"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        pending = self._unmerged(arrivals)
+        given = _weeks(pending)
+        held = self._unmerged(self.open_week.read()).where(~week.isin(given))
+        if not (weeks := sorted(given + _weeks(held))):
+            return []
+
+        # One pass counts all pending weeks, where a filter per week would rescan the log.
+        folder = new_folder(spark, "weekly-counts")
+        _counts(pending, "batch").unionByName(held).write.partitionBy("batch").parquet(folder)
+        weekly = spark.read.schema(_WEEKLY_SCHEMA).parquet(folder)
+        complete = weeks if ends_complete else weeks[:-1]
+        for batch in complete:
+            self.table.combine(batch, weekly.where(week == batch), *_combined())
+        self.open_week.overwrite(new_run_id(), self._unmerged(weekly))
+        return complete
+
+    def _unmerged(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("batch").isin(self.table.batches()))
+
+
+def _weeks(rows: DataFrame) -> list[str]:
+    return [batch for (batch,) in rows.select("batch").distinct().collect()]
+
+
+def _combined() -> list[Column]:
+    return [
+        *sums(*COUNTS),
+        F.min("example").alias("example"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
 
 
 def _counts(executions: DataFrame, *keys: str) -> DataFrame:

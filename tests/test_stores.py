@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from failsift.functions.times import week_start
@@ -9,8 +10,10 @@ from failsift.jobs.corrections import CorrectedLog, StoredReport
 from failsift.jobs.daily import publish_daily_top_errors
 from failsift.jobs.leader_history import LeaderHistory, weekly_leaders
 from failsift.jobs.signature_store import SignatureStore
+from failsift.plans import stores
 from failsift.sources.tables import SCHEMAS, read_log, read_table
 from tests.support.frames import assert_same_rows, at, execution, frame, log_of, rows_of, sql_rows
+from tests.support.odd_tables import write_tables
 
 
 def assert_agrees(result, data_dir, statement):
@@ -27,12 +30,14 @@ def test_rerunning_a_day_replaces_it_and_keeps_the_others(spark, tmp_path):
     assert publish({0: "x"}) == {3: "x", 4: "b", 5: "c"}
     assert publish({0: "ignored", 1: "y"}, date(2025, 3, 4)) == {3: "x", 4: "y", 5: "c"}
     assert publish({2: None}, date(2025, 3, 5)) == {3: "x", 4: "y"}
+    assert publish({0: None, 3: "z"}) == {4: "y", 6: "z"}
+    assert publish({1: None}) == {6: "z"}
 
 
 def test_signature_store_resumes_and_ignores_replays(spark, odd_dir, tmp_path):
     log = read_log(spark, odd_dir)
     early = log.where(week_start("received_at") < F.lit(date(2025, 3, 17)))
-    first_run = SignatureStore(spark, str(tmp_path)).catch_up(early)
+    first_run = SignatureStore(spark, str(tmp_path)).catch_up(early, ends_complete=True)
 
     store = SignatureStore(spark, str(tmp_path))
     store.merge("2025-03-24", log.where(week_start("received_at") == F.lit(date(2025, 3, 24))))
@@ -42,6 +47,31 @@ def test_signature_store_resumes_and_ignores_replays(spark, odd_dir, tmp_path):
     assert_agrees(store.read(), odd_dir, "incremental_signature_store")
 
 
+@pytest.mark.parametrize("name", ["incremental_signature_store", "top_error_history"])
+def test_a_store_that_resumes_in_mid_week_equals_a_fresh_one(spark, tmp_path, name):
+    deliveries = [
+        [execution("Crash", finished_at=at(days=day)) for day in (-14, -7, 0)],
+        [execution("Leak", finished_at=at(days=2))] * 3,
+        [execution("Leak", finished_at=at(days=-6), received_at=at(days=8))] * 2,
+        [],
+    ]
+    rows = []
+    for step, delivery in enumerate(deliveries):
+        rows += delivery
+        (folder := tmp_path / f"tables-{step}").mkdir()
+        log = [row | {"row_id": place} for place, row in enumerate(rows)]
+        data_dir = write_tables(folder, {"test_executions": log})
+        assert_agrees(getattr(stores, name)(spark, data_dir, f"{tmp_path}/out"), data_dir, name)
+
+
+def test_an_open_week_is_not_lost_when_only_later_weeks_are_given(spark, tmp_path):
+    store = SignatureStore(spark, str(tmp_path))
+    assert store.catch_up(log_of(spark, [execution("Crash")])) == []
+    later = log_of(spark, [execution("Crash", finished_at=at(days=7))])
+    assert store.catch_up(later) == ["2025-03-03"]
+    assert rows_of(store.read(), "events", "first_seen", "last_seen") == [(2, at(), at(days=7))]
+
+
 def test_corrections_may_arrive_in_any_order_and_twice(spark, odd_dir, tmp_path):
     corrections = read_table(spark, odd_dir, "result_corrections")
     log = CorrectedLog(spark, str(tmp_path))
