@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failsift.jobs.corrections import CorrectedLog, StoredReport
+from failsift.jobs.error_catalog import ErrorCatalog
 from failsift.jobs.leader_history import LeaderHistory, weekly_leaders
 from failsift.jobs.signature_store import SignatureStore
-from failsift.sources.tables import read_log, read_table
+from failsift.operators.layout import bind_layout
+from failsift.plans.reports import RIG_LAYOUT
+from failsift.sources.tables import read_exports, read_log, read_table
 from failsift.sources.workspace import materialize, new_folder, new_run_id
 
 
@@ -49,5 +52,15 @@ def top_error_history(spark: SparkSession, data_dir: str, output: str | None = N
     return history.read()
 
 
+def cross_source_error_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the events of the log, the exports and the benches, and where each error occurs."""
+    catalog = ErrorCatalog(spark, _table(spark, output, "error_catalog"))
+    rig_results = bind_layout(read_table(spark, data_dir, "rig_results"), RIG_LAYOUT)
+    catalog.load(read_log(spark, data_dir), read_exports(spark, data_dir), rig_results)
+    return catalog.read()
+
+
 def _table(spark: SparkSession, output: str | None, name: str) -> str:
     return f"{output or new_folder(spark, 'stores')}/{name}"

@@ -6,13 +6,15 @@ from urllib.parse import unquote
 
 import pytest
 
+from failsift.jobs.error_catalog import ErrorCatalog
 from failsift.jobs.exports import publish_file_reports
 from failsift.operators.exports import SETTINGS, cut_into_pieces, scan_exports, validate_exports
 from failsift.plans import exports as plans
+from failsift.plans.stores import cross_source_error_catalog
 from failsift.plans.streams import stream_export_ingest
 from failsift.sources.tables import SCHEMAS, read_exports
 from tests.support import plain
-from tests.support.frames import assert_same_rows, frame, rows_of, table_rows
+from tests.support.frames import assert_same_rows, execution, frame, log_of, rows_of, table_rows
 
 
 @pytest.fixture
@@ -24,7 +26,7 @@ def exports(data_dir):
 def written_reports(output):
     reports = {}
     for folder in (output / "reports").glob("file_name=*"):
-        (part,) = folder.glob("*.csv")
+        (part,) = folder.glob("part-*")
         with part.open(newline="", encoding="utf-8") as file:
             reports[unquote(folder.name.removeprefix("file_name="))] = list(csv.reader(file))
     return reports
@@ -89,6 +91,11 @@ def test_a_rerun_replaces_the_reports_of_its_own_files(spark, tmp_path):
     written = {name: records[1:] for name, records in written_reports(tmp_path).items()}
     assert written == {"first": [], "second": [["ui", "1", "1", "0"]]}
 
+    publish(first='api,FAILED,"cut off', never_accepted='"')
+    written = written_reports(tmp_path)
+    assert written.keys() == {"first", "second"} and len(written["second"]) == 2
+    assert written["first"] == [["The report is withdrawn. The file is now rejected as unreadable"]]
+
 
 def test_folder_report(spark, data_dir, exports, tmp_path):
     records = [((name, row[0]), *row[1:]) for name, e in exports.items() for row in e.kept]
@@ -98,6 +105,39 @@ def test_folder_report(spark, data_dir, exports, tmp_path):
     assert_same_rows(listed, rejected(exports))
 
 
+def test_error_catalog_counts_all_sources_and_is_replaced(spark, data_dir, exports, tmp_path):
+    def executions(table, order, suite, status, *messages):
+        for row in table_rows(data_dir, table):
+            texts = [None if row[name] is None else str(row[name]) for name in messages]
+            yield row[order], row[suite], row[status], texts
+
+    log = "row_id", "test_suite", "execution_result", "failure_message_1", "failure_message_2"
+    rigs = "result_id test_group verdict step_error setup_error teardown_error exit_code".split()
+    sources = {
+        "log": executions("test_executions", *log),
+        "exports": [((name, row[0]), *row[1:]) for name, e in exports.items() for row in e.kept],
+        "rigs": executions("rig_results", *rigs),
+    }
+    errors = defaultdict(list)
+    for rank, (source, rows) in enumerate(sources.items()):
+        for suite, signature, status, example in plain.events(rows):
+            errors[signature].append((rank, example, source, status, suite))
+
+    def entry(signature, events):
+        _, examples, origins, statuses, suites = zip(*sorted(events))
+        counts = *map(origins.count, sources), *map(statuses.count, ("FAILED", "UNSTABLE"))
+        return signature, *counts, len(set(suites)), origins[0], examples[0][2]
+
+    catalog = ErrorCatalog(spark, f"{tmp_path}/error_catalog")
+    stale = log_of(spark, [execution("Gone after the next load")])
+    catalog.load(stale, frame(spark, [], SCHEMAS["export_files"]), stale)
+    found = cross_source_error_catalog(spark, data_dir, str(tmp_path))
+    assert_same_rows(found, [entry(*error) for error in errors.items()])
+    assert catalog.events.read().count() == sum(map(len, errors.values()))
+    listed = spark.read.parquet(f"{catalog.folder}/rejected").select("file_name", "outcome")
+    assert_same_rows(listed, rejected(exports))
+
+
 def test_streamed_uploads_count_once(spark, data_dir, exports, tmp_path):
     distinct = {
         tuple(upload[column] for column in ("content", *SETTINGS)): upload["file_name"]
