@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from failsift.analytics import trends
+from failsift.analytics import shifts, trends
 from failsift.jobs.daily import publish_daily_top_errors
 from failsift.sources.tables import read_log
 from failsift.sources.workspace import new_folder
@@ -41,3 +41,8 @@ def weekly_suite_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which errors are growing or fading in each suite, allowing for how much the suite ran."""
     return trends.error_trend_slopes(read_log(spark, data_dir))
+
+
+def failure_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods between which each suite's failure rate moved to a lasting new level."""
+    return shifts.failure_rate_shifts(read_log(spark, data_dir))
