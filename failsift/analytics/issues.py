@@ -44,7 +44,6 @@ def untracked_top_errors(
     """Each suite's top ``n`` errors by the events that no open issue covered at their time."""
     periods = materialize(_open_periods(_signed(issues)))
     time = F.col("finished_at")
-    during = (time >= F.col("opened_at")) & ~(time >= F.col("closed_at")).eqNullSafe(True)
     is_general = F.col("issue_suite").isNull()
     general = periods.where(is_general).drop("issue_suite")
     limited = periods.where(~is_general).withColumnRenamed("issue_suite", "test_suite")
@@ -52,7 +51,7 @@ def untracked_top_errors(
     events = error_events(executions).withColumn("is_covered", F.lit(False))
     for scope, keys in ((general, ["signature"]), (limited, ERROR)):
         is_covered = F.col("is_covered") | F.col("opened_at").isNotNull()
-        matched = salted_lookup(events, scope, keys, "left", during)
+        matched = salted_lookup(events, scope, keys, "left", _is_open())
         events = matched.select("row_id", *ERROR, time, is_covered.alias("is_covered"))
     counts = events.groupBy(*ERROR).agg(
         F.count_if(~F.col("is_covered")).alias("untracked_events"),
@@ -64,6 +63,11 @@ def untracked_top_errors(
     )
 
 
+def covering_issues(events: DataFrame, issues: DataFrame) -> DataFrame:
+    """Each event with the ``issue_id`` of every matching issue that was open when it finished."""
+    return salted_lookup(events, _signed(issues), ["signature"], condition=_in_scope() & _is_open())
+
+
 def known_issue_suggestions(
     executions: DataFrame, issues: DataFrame, threshold: Fraction = Fraction(7, 10)
 ) -> DataFrame:
@@ -107,6 +111,11 @@ def _in_scope() -> Column:
     return F.col("issue_suite").isNull() | (F.col("issue_suite") == F.col("test_suite"))
 
 
+def _is_open() -> Column:
+    time = F.col("finished_at")
+    return (time >= F.col("opened_at")) & ~(time >= F.col("closed_at")).eqNullSafe(True)
+
+
 def _open_periods(issues: DataFrame) -> DataFrame:
     """Merge overlapping issues per signature and scope, so an event lies in at most one period."""
     scope = ("signature", "issue_suite")

@@ -157,17 +157,19 @@ def retry_outcomes(executions: DataFrame) -> DataFrame:
     )
 
 
+def final_failures(executions: DataFrame) -> DataFrame:
+    """The ``row_id`` of each test's last attempt in a build, if it failed. No message is shuffled.
+
+    A null attempt is the lowest, and of equal attempts the later row counts.
+    """
+    last = F.max(F.struct("attempt", "row_id", is_failing().alias("is_failing"))).alias("last")
+    tests = executions.dropna(subset=list(TEST_IN_BUILD)).groupBy(*TEST_IN_BUILD)
+    return tests.agg(last).where("last.is_failing").select("last.row_id")
+
+
 def final_attempt_top_errors(executions: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Each suite's top ``n`` errors when only a test's last attempt in a build counts."""
-    # Only ids take part in finding the last attempts, so no message is shuffled for it.
-    last = F.max(F.struct("attempt", "row_id", is_failing().alias("is_failing"))).alias("last")
-    finals = (
-        executions.dropna(subset=list(TEST_IN_BUILD))
-        .groupBy(*TEST_IN_BUILD)
-        .agg(last)
-        .where("last.is_failing")
-        .select("last.row_id", F.lit(True).alias("is_last"))
-    )
+    finals = final_failures(executions).withColumn("is_last", F.lit(True))
     is_final = F.col("is_last") | F.col("build_id").isNull() | F.col("test_name").isNull()
     counts = (
         error_events(executions)

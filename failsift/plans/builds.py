@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from failsift.analytics import builds, incidents
+from failsift.analytics import builds, incidents, triage
 from failsift.sources.tables import read_log, read_table
 
 
@@ -18,6 +18,12 @@ def culprit_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     return builds.culprit_builds(read_log(spark, data_dir), notices)
 
 
+def build_failure_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each build's finally failing tests, sorted into tracked, inherited, flaky and new."""
+    notices, issues = (read_table(spark, data_dir, name) for name in ("builds", "known_issues"))
+    return triage.build_failure_triage(read_log(spark, data_dir), notices, issues)
+
+
 def branch_only_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors seen on a topic branch but never on the main branch of the same CI job."""
     notices = read_table(spark, data_dir, "builds")

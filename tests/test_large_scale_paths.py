@@ -9,10 +9,12 @@ from tests.support.frames import assert_same_rows, rows_of, sql_rows
 WITH_STATEMENT = [
     *("error_pareto", "flaky_tests", "time_to_repair", "other_errors_reconciliation"),
     *("owner_rollup", "known_issue_impact", "untracked_top_errors", "reordered_signatures"),
-    *("frequent_error_sets", "corrected_report_refresh"),
+    *("frequent_error_sets", "corrected_report_refresh", "build_failure_triage"),
     *("stream_broken_tests", "stream_build_feedback"),
 ]
-WITHOUT_STATEMENT = ["triage_sample", "error_families", "error_templates", "next_failure_risk"]
+WITHOUT_STATEMENT = [
+    *("triage_sample", "error_families", "error_templates", "next_failure_risk", "similar_suites")
+]
 
 
 @pytest.fixture

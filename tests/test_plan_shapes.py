@@ -17,7 +17,12 @@ from tests.support.frames import physical_plan, rows_of
 MODULES = {m.__name__ for m in (audits, builds, errors, exports, suites, trends, verdicts, wording)}
 BATCH_QUERIES = [name for name, query in all_queries().items() if query.__module__ in MODULES]
 IP_MASKING = f"{IP_ADDRESS}, <ip>"
-ALSO_MASK_ISSUES = {"known_issue_impact", "untracked_top_errors", "known_issue_suggestions"}
+ALSO_MASK_ISSUES = {
+    "build_failure_triage",
+    "known_issue_impact",
+    "known_issue_suggestions",
+    "untracked_top_errors",
+}
 
 
 def test_the_report_is_one_pruned_scan_and_two_shuffles(spark, small_dir, configure):
