@@ -150,9 +150,11 @@ def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     An inverted list is named after its first node. So the many lists that the same few documents
     share become one neighbourhood.
     """
-    ratio = 1 - as_fraction(resemblance.threshold)
+    # A sketch value is missing from a partner's sketch if the partner lacks it, or has a smaller
+    # one of its own in its place. A linked partner has at most this many of either kind.
+    ratio = 1 / as_fraction(resemblance.threshold) - 1
     may_differ = F.floor(F.col("n_shingles") * ratio.numerator / ratio.denominator)
-    # A linked set lacks few of a sketch's values, so this many common ones need not be looked at.
+    # One of the values before them must be shared, so this many common ones can be passed over.
     spare = F.size("sketch") - F.least(may_differ, F.lit(resemblance.tolerance)) - 1
     postings = nodes.select("node", spare.alias("spare"), F.explode("sketch").alias("value"))
     lists = stage(

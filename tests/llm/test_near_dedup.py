@@ -67,6 +67,16 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert [row[2] for row in marked if row[0] in range(200, 206)] == [200, 200, 202, 202, 204, 205]
 
 
+def test_a_superset_that_pushes_shared_values_out_of_its_sketch_is_found(spark):
+    rows = []
+    for pair in range(200):
+        size = 51 + 17 * (pair % 4)
+        for n_shingles in (size, size * 20 // 17):
+            rows.append((len(rows), " ".join(f"{pair}x{i}" for i in range(n_shingles + 2))))
+    marked = mark_near_duplicates(documents(spark, rows), Resemblance(3, 0.85))
+    assert bag(marked.select("doc_id", "component_id")) == bag((i, i - i % 2) for i in range(400))
+
+
 def test_exactly_one_whole_row_of_each_component_stays(spark):
     text, other = prose(0, 200), prose(1, 200)
     rows = [(3, text), (3, text), (3, edited(text, 1, 0)), (4, text), (None, text), (None, other)]
