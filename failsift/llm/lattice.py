@@ -10,9 +10,9 @@ it separate. Just one path obeys that everywhere, and it is the one that BPE its
 """
 
 import math
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 from functools import partial
-from typing import Generic, NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,6 @@ TRIE_CHUNK_BYTES = 4 << 20
 _UNKNOWN_PENALTY = 10.0
 _MEMO_ENTRIES = 500_000
 
-Label = TypeVar("Label", int, bytes)
-
 
 class Vocabulary:
     """The pieces of a unigram or BPE model file, and the way it marks words."""
@@ -85,11 +83,12 @@ class Vocabulary:
 
 
 class Trie(NamedTuple):
-    """A trie's nodes in depth-first order, and the node at which each of its words ends."""
+    """A trie's nodes in depth-first order. ``ranks`` gives each word's place in that order."""
 
     characters: str
     depths: np.ndarray
-    terminals: np.ndarray
+    is_terminal: np.ndarray
+    ranks: np.ndarray
 
 
 def build_trie(words: pa.Array) -> Trie:
@@ -106,41 +105,54 @@ def build_trie(words: pa.Array) -> Trie:
     differs = (depth > length_before) | (spelt.values != spelt.values[position - length_before])
     differences = offsets_of(differs)
     is_new = differences[1:] > differences[spelt.offsets][word]
-
-    terminals = np.empty(len(words), np.int64)
-    terminals[order] = np.cumsum(spelt.sum_rows(is_new)) - 1
-    return Trie(str(spelt.values[is_new], "utf-32-le"), depth[is_new], terminals)
+    is_terminal = (depth == spelt.lengths[word])[is_new]
+    characters = str(spelt.values[is_new], "utf-32-le")
+    return Trie(characters, depth[is_new], is_terminal, np.argsort(order))
 
 
-class Lattice(Generic[Label]):
-    """Finds best paths, and adds up the ``label`` of the ids of each piece along them.
-
-    With ``len`` as the label a path becomes its token count, and with packed ids its encoding.
-    """
+class Lattice:
+    """Finds the best path through each word of a trie."""
 
-    def __init__(self, vocabulary: Vocabulary, label: Callable[[list[int]], Label]):
-        self._vocabulary, self._label = vocabulary, label
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
         self._prefixes = {piece[:end] for piece in vocabulary.ids for end in range(len(piece) + 1)}
         self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
         self._steps = _Memo(self._step)
         self._endings = _Memo(self._pieces_ending)
         self._arcs = _Memo(self._arc)
 
-    def best_paths(self, trie: Trie) -> list[Label]:
-        """The label of the best path through each word of the trie."""
-        steps, paths, worst = self._steps, [], -math.inf
-        # Per depth of the current branch: matcher state, forward score, last piece and path.
-        branch = [("", 0.0, "", self._label([]))] * (trie.depths.max(initial=0) + 1)
-        for character, depth in zip(trie.characters, trie.depths.tolist()):
+    def token_counts(self, trie: Trie) -> Iterator[int]:
+        """The number of ids of each word, in sorted order. No path has to be walked back."""
+        return (count for _, _, _, count, _, _ in self._forward(trie))
+
+    def encodings(self, trie: Trie) -> Iterator[bytes]:
+        """The ids of each word as 32-bit little-endian numbers, in sorted order."""
+        for node in self._forward(trie):
+            backwards = []
+            while node:
+                _, _, _, _, ids, node = node
+                backwards.append(ids)
+            yield b"".join(reversed(backwards))
+
+    def _forward(self, trie: Trie) -> Iterator[tuple]:
+        """Visit the nodes depth-first, and yield those at which a word ends.
+
+        A node is the matcher's state, then the best path's score, last piece and number of ids,
+        that piece's ids, and the node before it. Only the current branch is kept.
+        """
+        steps, worst = self._steps, -math.inf
+        branch = [("", 0.0, "", 0, b"", None)] * (trie.depths.max(initial=0) + 1)
+        visits = zip(trie.characters, trie.depths.data, trie.is_terminal.data)
+        for character, depth, is_terminal in visits:
             state, endings = steps[branch[depth - 1][0] + character]
             best = worst
-            for piece, length, gain, label, may_follow in endings:
-                _, score, earlier, path = branch[depth - length]
-                if score + gain > best and may_follow[earlier]:
-                    best = score + gain
-                    branch[depth] = state, best, piece, path + label
-            paths.append(branch[depth][3])
-        return [paths[node] for node in trie.terminals.tolist()]
+            for piece, length, gain, n_ids, ids, may_follow in endings:
+                before = branch[depth - length]
+                if before[1] + gain > best and may_follow[before[2]]:
+                    best = before[1] + gain
+                    branch[depth] = state, best, piece, before[3] + n_ids, ids, before
+            if is_terminal:
+                yield branch[depth]
 
     def _step(self, text: str) -> tuple[str, list]:
         """Shorten ``text`` to its longest end that starts a piece, or to its last character."""
@@ -153,11 +165,11 @@ class Lattice(Generic[Label]):
         pieces = [*(end for end in ends if end in self._vocabulary.ids), state[-1]]
         return state, [self._arcs[piece] for piece in pieces]
 
-    def _arc(self, piece: str) -> tuple[str, int, float, Label, dict[str, bool]]:
-        vocabulary = self._vocabulary
-        gain = vocabulary.scores.get(piece, self._unknown_score)
-        label = self._label(vocabulary.ids_of(piece))
-        return piece, len(piece), gain, label, _Memo(partial(vocabulary.may_follow, piece))
+    def _arc(self, piece: str) -> tuple[str, int, float, int, bytes, dict[str, bool]]:
+        ids = self._vocabulary.ids_of(piece)
+        gain = self._vocabulary.scores.get(piece, self._unknown_score)
+        may_follow = _Memo(partial(self._vocabulary.may_follow, piece))
+        return piece, len(piece), gain, len(ids), np.array(ids, "<i4").tobytes(), may_follow
 
 
 class _Memo(dict):

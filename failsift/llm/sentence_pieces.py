@@ -5,7 +5,6 @@ without user-defined symbols. Without byte fallback, every unknown character is
 The model file is read where the plan is built, and travels with the tasks.
 """
 
-import struct
 from os import PathLike
 from pathlib import Path
 
@@ -71,7 +70,7 @@ class Encoder:
 
     def __init__(self, model: bytes):
         self._vocabulary = Vocabulary(model)
-        self._lattice = Lattice(self._vocabulary, lambda ids: struct.pack(f"<{len(ids)}i", *ids))
+        self._lattice = Lattice(self._vocabulary)
         self._cache = WordCache(self._segment)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -80,7 +79,8 @@ class Encoder:
         return Ragged(packed.view("<i4"), word_starts[words.offsets] // _ID_BYTES).to_arrow()
 
     def _segment(self, words: pa.Array) -> pa.Array:
-        return pa.array(self._lattice.best_paths(build_trie(words)), pa.binary())
+        trie = build_trie(words)
+        return pa.array(self._lattice.encodings(trie), pa.binary()).take(trie.ranks)
 
 
 class Decoder:

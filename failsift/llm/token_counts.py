@@ -42,7 +42,7 @@ class TokenCounter:
 
     def __init__(self, model: bytes):
         self._vocabulary = Vocabulary(model)
-        self._lattice = Lattice(self._vocabulary, len)
+        self._lattice = Lattice(self._vocabulary)
         self._cache = WordCache(self._terminal_counts)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -50,4 +50,5 @@ class TokenCounter:
         return pa.array(pre_tokens.sum_rows(self._cache(distinct).to_numpy()[pre_tokens.values]))
 
     def _terminal_counts(self, pre_tokens: pa.Array) -> pa.Array:
-        return pa.array(self._lattice.best_paths(build_trie(pre_tokens)), pa.int64())
+        trie = build_trie(pre_tokens)
+        return pa.array(self._lattice.token_counts(trie), pa.int64()).take(trie.ranks)

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -21,7 +23,8 @@ def test_words_share_the_nodes_of_their_prefixes():
     trie = build_trie(pa.array(["tea", "a", "ten", "té", "t"]))
     assert trie.characters == "ateané"
     assert trie.depths.tolist() == [1, 1, 2, 3, 3, 2]
-    assert trie.terminals.tolist() == [3, 0, 4, 5, 1]
+    assert trie.is_terminal.tolist() == [True, True, False, True, True, True]
+    assert trie.ranks.tolist() == [2, 0, 3, 4, 1]
 
 
 @settings(deadline=None, max_examples=300)
@@ -34,6 +37,16 @@ def test_ids_counts_and_texts_equal_the_librarys(texts):
     assert DECODER(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+def test_memory_is_linear_in_the_length_of_a_word():
+    word = "".join(prose(0, 10_000).split())
+    tracemalloc.start()
+    ids = ENCODER(pa.array([word]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.to_pylist() == [LIBRARY.encode(word)]
+    assert peak < 500 * len(word)
+
+
 def test_a_unigram_model_gets_its_best_segmentation():
     # An appended field overrides the model type, which turns the same pieces into a unigram model.
     model = MODEL + b"\x12\x02\x18\x01"
