@@ -80,7 +80,7 @@ def _flakiness(failures: DataFrame, executions: DataFrame, days: int) -> DataFra
         return rows.select(*TEST_IN_BUILD, "row_id", F.inline(F.array(*moments)))
 
     expiry = opposite + F.make_dt_interval(F.lit(days))
-    evidence = timeline(history.where(opposite.isNotNull()), moment(time, 1), moment(expiry, -1))
+    evidence = timeline(history.where(expiry > time), moment(time, 1), moment(expiry, -1))
     questions = timeline(failures.where(time.isNotNull()), moment(time, 0))
     moments = materialize(evidence.unionByName(questions).withColumn("weight", F.abs("change")))
 

@@ -193,7 +193,8 @@ def test_copies_tell_null_from_empty_text(spark):
 
 def test_flakiness_counts_from_just_after_the_evidence_until_fourteen_days(spark):
     moments = {2: at(days=1), 3: at(days=1) + TICK, 4: at(days=14), 5: at(days=14) + TICK, 6: None}
-    rows = [on(0), on(1, "a", attempt=2), on(2, "a", attempt=3)]
+    too_far_apart = [on(-30, "a", build_id=0), on(30, build_id=0)]
+    rows = [on(0), on(1, "a", attempt=2), on(2, "a", attempt=3), *too_far_apart]
     rows += [execution("a", build_id=build, finished_at=time) for build, time in moments.items()]
     found = triage.build_failure_triage(log_of(spark, rows), notices(spark), tracker(spark))
     labels = [label for _, label in rows_of(found, "build_id", "triage")]
