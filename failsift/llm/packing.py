@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from failsift.llm.storage import stage
-from failsift.llm.tasks import built_per_worker, text_chunks, whole_text
+from failsift.llm.tasks import built_per_worker, prefer_small_batches, text_chunks, whole_text
 from failsift.llm.tokenizing import CachingTokenizer
 
 # The leftovers of this many partitions meet in one group, which ends with one short sequence.
@@ -117,6 +117,7 @@ def pack_documents(
         batches = _to_batches(windows, iter(leftovers["sequence_id"].to_pylist()))
         return pa.Table.from_batches(batches, _SEQUENCE)
 
+    prefer_small_batches()
     schema = from_arrow_schema(_SEQUENCE)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     windows = stage(texts.mapInArrow(pack_partition, schema))

@@ -16,6 +16,10 @@ CHUNK_BYTES = 1 << 20
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A little below the largest chunk that any kernel takes, so that a batch leaves no tiny rest.
+_BATCH_BYTES = 7 << 19
+
 TextKernel = Callable[[pa.Array], pa.Array]
 
 
@@ -38,6 +42,17 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return chunks(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)
 
 
+def prefer_small_batches() -> None:
+    """Have the session send Python a few megabytes at a time, unless it has a limit of its own.
+
+    Both sides hold several copies of a batch outside the heap. At Spark's default of 64 MB, those
+    are most of the memory that an executor needs beyond its heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_text(
     text: Column | str, kernel: TextKernel, result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
@@ -46,6 +61,7 @@ def map_text(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
 
+    prefer_small_batches()
     return F.arrow_udf(apply, result_type)(whole_text(text))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from failsift.llm.ragged import intern, offsets_of
 from failsift.llm.storage import stage
-from failsift.llm.tasks import map_text, struct_array, text_chunks, whole_text
+from failsift.llm.tasks import map_text, prefer_small_batches, struct_array, text_chunks, whole_text
 
 BROADCAST_TOKENS = 1 << 19
 
@@ -46,6 +46,7 @@ def count_corpus(docs: DataFrame, tokenizer: Tokenizer, is_training: Column) ->
                 counts = np.bincount(tokens.values), np.bincount(learned, minlength=len(distinct))
                 yield pa.record_batch([distinct, *counts], ["token", "occurrences", "count"])
 
+    prefer_small_batches()
     schema = f"token {tokenizer.token_type}, occurrences bigint, count bigint"
     return stage(
         docs.select(whole_text().alias("text"), is_training.alias("trains"))
