@@ -109,11 +109,9 @@ def drop_near_duplicates(
 
     Equal ids are decided by the digest of the text. Of rows that tie in both, any one stays.
     """
-    firsts = stage(_group(docs, resemblance, tile).where(_name() == F.col("first")).select("first"))
-    rows = docs.select("doc_id", text_digest().alias("digest"), F.struct("*").alias("row"))
-    kept = rows.select(_name().alias("first"), "row").join(firsts, "first", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("first").orderBy("first"))
-    return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    firsts = _group(docs, resemblance, tile).where(_name() == F.col("first"))
+    rows = _by_key(docs, F.struct("*").alias("row"))
+    return rows.join(stage(firsts.select(_key())), "key", "left_semi").select("row.*")
 
 
 def _group(docs: DataFrame, resemblance: Resemblance, tile: TileSize) -> DataFrame:
@@ -144,6 +142,20 @@ def _name() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
 
 
+def _key() -> Column:
+    """The ``_name`` as one value to join on."""
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    return F.concat("digest", doc_id.cast("binary")).alias("key")
+
+
+def _by_key(docs: DataFrame, value: Column) -> DataFrame:
+    """One ``value`` per ``key``. Repeats go before the shuffle, which a join on the key reuses."""
+    rows = docs.select("doc_id", text_digest().alias("digest"), value)
+    keyed = rows.select(_key(), rows.columns[-1])
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return keyed.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+
+
 def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """For each ``node`` that may have a link, the ``neighbourhoods`` of its rarest sketch values.
 
@@ -154,7 +166,7 @@ def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     # one of its own in its place. A linked partner has at most this many of either kind.
     ratio = 1 / as_fraction(resemblance.threshold) - 1
     may_differ = F.floor(F.col("n_shingles") * ratio.numerator / ratio.denominator)
-    # One of the values before them must be shared, so this many common ones can be passed over.
+    # So a partner shares one of the rarest values, and this many common ones can be passed over.
     spare = F.size("sketch") - F.least(may_differ, F.lit(resemblance.tolerance)) - 1
     postings = nodes.select("node", spare.alias("spare"), F.explode("sketch").alias("value"))
     lists = stage(
@@ -176,10 +188,9 @@ def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _with_texts(candidates: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """One row per candidate and neighbourhood, with the candidate's sketch and whole text."""
-    wanted = nodes.join(candidates, "node").withColumn("name", _name())
-    texts = docs.select("doc_id", text_digest().alias("digest"), whole_text().alias("text"))
-    found = texts.select(_name().alias("name"), "text").join(wanted, "name")
-    return found.dropDuplicates(["node"]).select(
+    wanted = nodes.join(candidates, "node").select("*", _key())
+    found = _by_key(docs, whole_text().alias("text")).join(wanted, "key")
+    return found.select(
         F.explode("neighbourhoods").alias("neighbourhood"),
         "node",
         F.greatest("n_shingles", F.ceil(F.octet_length("text") / _BYTES_PER_SHINGLE)).alias("size"),
