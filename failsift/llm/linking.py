@@ -3,10 +3,10 @@
 A *neighbourhood* is a group of nodes that may be similar. Each is compared in *tiles* of bounded
 size, as matrices inside a task, and a tile returns fewer links than it has members.
 
-A neighbourhood that is too large for one tile is a *crowd*. Its tiles all get a few common
-anchors, so a crowd of near copies joins up in one linear pass. Only the members that end up
-outside its main component are then compared with all the other tiles. No link is skipped unless
-its ends are already connected.
+A neighbourhood that is too large for one tile is a *crowd*. Its tiles overlap at random, so a
+crowd of near copies joins up in one linear pass. Only the members that end up outside its main
+component are then compared with all the other tiles. No link is skipped unless its ends are
+already connected.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,7 +27,8 @@ from failsift.operators.joins import lookup
 # Takes the ``content`` of some nodes, and tells in a square matrix which of them are linked.
 LinkTest = Callable[[pa.Array], np.ndarray]
 
-_ANCHORS_PER_CROWD = 8
+# One member of a crowd in this many is put in a second tile, which ties the two together.
+_BRIDGE_ONE_IN = 4
 # Small tiles are compared side by side, in matrices that hold this part of a full one.
 _SMALL_TILE_SHARE = 16
 _INCIDENCE_CELLS = 1 << 21
@@ -35,10 +36,15 @@ _INCIDENCE_CELLS = 1 << 21
 
 @dataclass(frozen=True)
 class TileSize:
-    """What a tile holds at most, on average. It affects memory and speed, never the result."""
+    """What a tile holds at most, on average. It affects memory and speed, never the result.
+
+    Work grows with the square of the members, so the first pass takes few. Only pairs of tiles
+    gain from being large, as fewer rows have to be copied.
+    """
 
     members: int = 512
     shingles: int = 1 << 19
+    first_pass_members: int = 64
 
 
 def linked_components(
@@ -51,10 +57,10 @@ def linked_components(
     """
     weight = F.greatest("size", F.lit(tile.shingles // tile.members)).cast("bigint")
     members = stage(members.select("neighbourhood", "node", weight.alias("weight"), "content"))
+    total, nodes = F.sum("weight") / tile.shingles, F.count("*")
+    tiles = F.ceil(F.greatest(total, nodes / tile.first_pass_members))
     crowds = stage(
-        members.groupBy("neighbourhood")
-        .agg(F.ceil(F.sum("weight") / tile.shingles).alias("tiles"), F.count("*").alias("nodes"))
-        .where(F.col("tiles") > 1)
+        members.groupBy("neighbourhood").agg(tiles.alias("tiles")).where(F.col("tiles") > 1)
     )
     roots = union_find(_compare(_own_tiles(members, crowds), are_linked, tile))
     if crowds.isEmpty():
@@ -98,13 +104,11 @@ def as_fraction(threshold: float) -> Fraction:
 
 
 def _own_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Put each member in one tile of its neighbourhood, and the anchors of a crowd in all."""
+    """Put each member in one tile of its neighbourhood, and some members of a crowd in two."""
     tiles = F.coalesce("tiles", F.lit(1))
-    # Anchors add at most a quarter to a tile, however few members it holds.
-    one_in = F.greatest(F.ceil(F.col("nodes") / _ANCHORS_PER_CROWD), 4 * tiles)
-    is_anchor = F.pmod(F.xxhash64("node", "neighbourhood"), one_in) == 0
-    own = F.array(F.pmod(F.xxhash64("node"), tiles))
-    places = F.when(is_anchor, F.sequence(F.lit(0), tiles - 1)).otherwise(own)
+    own, second, draw = (F.xxhash64("node", F.lit(seed)) for seed in range(3))
+    other = F.when(draw % _BRIDGE_ONE_IN == 0, second).otherwise(own)
+    places = F.array_distinct(F.array(F.pmod(own, tiles), F.pmod(other, tiles)))
     placed = lookup(members, crowds, ["neighbourhood"], "left").withColumn("at", F.explode(places))
     name = F.xxhash64("neighbourhood", "at")
     return placed.select(name.alias("tile"), "node", "weight", "content")
