@@ -8,6 +8,7 @@ Lines end at LF and are compared as they stand. They are told apart by a 64-bit
 10**11 distinct lines about one in 400 million is taken for a copy of another.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,28 +80,32 @@ def remove_duplicate_lines(
     """
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     texts = docs.select(doc.alias("doc"), whole_text().alias("text"))
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    has_word = F.col("line").rlike(r"[^\x20\x09-\x0D]")
-    signed = F.when(has_word, F.col("line")).otherwise(" ")
-    buckets = map_text(signed, resemblance.buckets, "array<bigint>", _SIGNATURE_CHUNK_BYTES)
-    lines = stage(
-        lines.select(
-            F.struct("doc", "number").alias("place"),
-            F.when(has_word, F.xxhash64("line")).alias("node"),
-            F.when(has_word, buckets).alias("buckets"),
-        )
-    )
-    worded = lines.where(F.col("node").isNotNull())
-    first_copy = F.min("place").alias("place"), F.first("buckets").alias("buckets")
-    nodes = stage(worded.groupBy("node").agg(*first_copy))
+    nodes = stage(_distinct_lines(texts, resemblance))
     members = _with_lines(stage(_neighbourhoods(nodes)), nodes, texts)
     roots = linked_components(members, resemblance.are_linked, tile)
 
     components = nodes.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
     firsts = components.agg(F.min("place").alias("place")).select("place.*")
-    blanks = lines.where(F.col("node").isNull()).select("place.*")
-    kept = firsts.unionByName(blanks).groupBy("doc")
-    return _rewrite(texts, stage(kept.agg(F.sort_array(F.collect_list("number")).alias("kept"))))
+    kept = firsts.groupBy("doc").agg(F.sort_array(F.collect_list("number")).alias("kept"))
+    return _rewrite(texts, stage(kept))
+
+
+def _distinct_lines(texts: DataFrame, resemblance: LineResemblance) -> DataFrame:
+    """A ``node`` for each distinct line, with its ``buckets`` and the ``place`` of its first copy.
+
+    Each line without a word is a node of its own that is in no bucket, and so always stays.
+    """
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    has_word = F.ltrim("line", F.lit(string.whitespace)) != ""
+    signed = F.when(has_word, F.col("line")).otherwise(" ")
+    buckets = map_text(signed, resemblance.buckets, "array<bigint>", _SIGNATURE_CHUNK_BYTES)
+    copies = lines.select(
+        F.when(has_word, F.xxhash64("line")).otherwise(F.xxhash64("doc", "number")).alias("node"),
+        F.struct("doc", "number").alias("place"),
+        F.when(has_word, buckets).alias("buckets"),
+    )
+    first_copy = F.min("place").alias("place"), F.first("buckets").alias("buckets")
+    return copies.groupBy("node").agg(*first_copy)
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
