@@ -92,6 +92,20 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_documents(spark, data_dir), tokenizer_path(SENTENCE_PIECE_MODEL))
 
 
+QUERIES = (
+    sentence_piece_encoding,
+    exact_duplicates,
+    quality_verdicts,
+    language_predictions,
+    deduplicated_lines,
+    language_model_scores,
+    near_duplicates,
+    url_verdicts,
+    packed_pieces,
+    token_counts,
+)
+
+
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Fit to the corpus's own labels, except those of the held-out quarter."""
     return fit_language_model(docs.where(~_tests_languages()))

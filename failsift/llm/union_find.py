@@ -17,11 +17,11 @@ LINKS_PER_SHARD = 250_000
 def union_find(links: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
     """Turn ``node``-``root`` links into one link from each node to the smallest of its component.
 
-    That smallest node, like any without links, has no row. A round deals the links into shards by
+    That smallest node, like any without links, has no row. A pass deals the links into shards by
     their larger end, and unites each shard in memory. A node then has at most one link per shard,
-    so no hub overloads a task. Between rounds a join, whose hot keys Spark can split, halves all
-    paths. The rounds alternate like the star operations of Kiveris et al. (2014), and their number
-    grows with the logarithm of the longest path. ``links`` is read twice.
+    so no hub overloads a task. Between passes a join, whose hot keys Spark can split, halves all
+    paths. The two alternate like the star operations of Kiveris et al. (2014), and the number of
+    passes grows with the logarithm of the longest path. ``links`` is read twice.
     """
     shards = max(1, math.ceil(links.count() / links_per_shard))
     links = links.select(F.greatest("node", "root"), F.least("node", "root")).toDF("node", "root")

@@ -1,27 +1,18 @@
 """The ready-made queries and the pipeline, from stored tables to results."""
 
+import re
+
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from failsift.llm import queries, statements
+from failsift.llm.__main__ import main
 from failsift.llm.storage import stage
 from tests.llm.support import ODD_ROWS, bag, documents, edited, prose, words
-
-QUERIES = [
-    queries.sentence_piece_encoding,
-    queries.exact_duplicates,
-    queries.quality_verdicts,
-    queries.language_predictions,
-    queries.deduplicated_lines,
-    queries.language_model_scores,
-    queries.near_duplicates,
-    queries.url_verdicts,
-    queries.packed_pieces,
-    queries.token_counts,
-    corpus_pipeline.run,
-]
+from tests.support.frames import physical_plan
 
 
 @pytest.mark.parametrize(
@@ -38,13 +29,32 @@ def test_a_query_equals_its_statement(spark, sample_dir, query, statement):
     assert bag(query(spark, sample_dir)) == bag(database.execute(statement).fetchall())
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, small_dir, tmp_path, query):
     for name in ("documents.parquet", "pages.parquet"):
         pq.write_table(pq.read_schema(f"{small_dir}/{name}").empty_table(), tmp_path / name)
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", queries.QUERIES)
+def test_no_plan_has_a_cross_join_or_row_wise_python(spark, small_dir, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(physical_plan(query(spark, small_dir)))
+    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", "\n".join(plans))
+
+
+def test_command_line(spark, small_dir, tmp_path):
+    main(["token_counts", small_dir, f"{tmp_path}/counts"])
+    stored = pq.read_metadata(f"{small_dir}/documents.parquet")
+    assert spark.read.parquet(f"{tmp_path}/counts").count() == stored.num_rows
+
+
 def test_each_stage_drops_its_own_cases(spark):
     rows = [(i, prose(i, 200), "aa") for i in range(60)]
     rows += [(100, prose(0, 200, "cc"), None), (101, "1234 " * 80, "aa"), (102, None, "aa")]

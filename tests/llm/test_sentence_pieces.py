@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from failsift.llm import queries
 from failsift.llm.lattice import build_trie
-from failsift.llm.sentence_pieces import Decoder, Encoder, decode, encode_documents
+from failsift.llm.sentence_pieces import Decoder, Encoder, decode, encode, encode_documents
 from failsift.llm.storage import tokenizer_path
 from failsift.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import ODD_ROWS, bag, documents, prose, stored_rows
@@ -67,6 +67,8 @@ def test_odd_rows_are_encoded_and_counted(spark):
     assert bag(encode_documents(docs, MODEL_PATH)) == bag(
         (doc_id, ids, len(ids), "▁" not in text) for doc_id, text, ids in encoded
     )
+    decoded = docs.select(decode(encode("text", MODEL_PATH), MODEL_PATH))
+    assert bag(decoded) == bag((text.replace("▁", " "),) for _, text, _ in encoded)
     assert bag(count_tokens(docs, MODEL_PATH)) == bag(
         (doc_id, len(ids), size := len(text.encode()), size / len(ids) if ids else None)
         for doc_id, text, ids in encoded
