@@ -5,6 +5,7 @@ without user-defined symbols. Without byte fallback, every unknown character is
 The model file is read where the plan is built, and travels with the tasks.
 """
 
+from functools import partial
 from os import PathLike
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from failsift.llm.lattice import TRIE_CHUNK_BYTES, WORD_MARK, Lattice, Vocabulary, build_trie
 from failsift.llm.ragged import Ragged, bytes_of, intern, offsets_of
-from failsift.llm.tasks import built_per_worker, chunks, map_text
+from failsift.llm.tasks import built_per_worker, chunks, map_text, struct_array
 from failsift.llm.word_cache import WordCache
 
 _ID_BYTES = 4
@@ -39,8 +40,7 @@ def decode(ids: Column | str, model_path: str | PathLike) -> Column:
     decoder = built_per_worker(lambda: Decoder(model))
 
     def apply(lists: pa.Array) -> pa.Array:
-        parts = chunks(lists.value_lengths().fill_null(0).to_numpy(), _DECODE_CHUNK_IDS)
-        return pa.concat_arrays([decoder(lists[rows]) for rows in parts])
+        return decoder(lists)
 
     return F.arrow_udf(apply, "string")(ids)
 
@@ -52,17 +52,11 @@ def encode_documents(docs: DataFrame, model_path: str | PathLike) -> DataFrame:
     something away; the word mark U+2581, for one, comes back as a space. Each row is encoded on
     its own, so null ids and repeated rows pass through.
     """
-    encoded = docs.select(
-        "doc_id",
-        encode("text", model_path).alias("ids"),
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
-    )
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (F.xxhash64(decode("ids", model_path)) == F.col("text_hash")).alias("round_trips"),
-    )
+    model = Path(model_path).read_bytes()
+    kernel = built_per_worker(lambda: partial(_encode_and_check, Encoder(model), Decoder(model)))
+    result_type = "struct<ids: array<int>, n_tokens: bigint, round_trips: boolean>"
+    encoded = map_text("text", kernel, result_type, TRIE_CHUNK_BYTES).alias("encoded")
+    return docs.select("doc_id", encoded).select("doc_id", "encoded.*")
 
 
 class Encoder:
@@ -84,7 +78,7 @@ class Encoder:
 
 
 class Decoder:
-    """Decodes a chunk of id lists by joining the bytes that each id stands for."""
+    """Decodes lists of ids by joining the bytes that each id stands for."""
 
     def __init__(self, model: bytes):
         processor = SentencePieceProcessor(model_proto=model)
@@ -101,6 +95,10 @@ class Decoder:
         self._size, self._unknown = len(pieces), processor.unk_id()
 
     def __call__(self, lists: pa.ListArray) -> pa.Array:
+        parts = chunks(lists.value_lengths().fill_null(0).to_numpy(), _DECODE_CHUNK_IDS)
+        return pa.concat_arrays([self._decode(lists[rows]) for rows in parts])
+
+    def _decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(self._unknown).to_numpy().copy()
         ids[(ids < 0) | (ids >= self._size)] = self._unknown
         rows = Ragged(ids, offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
@@ -113,6 +111,12 @@ class Decoder:
         return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
 
 
+def _encode_and_check(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> pa.StructArray:
+    ids = encoder(texts)
+    n_tokens = ids.value_lengths().cast(pa.int64())
+    return struct_array(ids=ids, n_tokens=n_tokens, round_trips=pc.equal(decoder(ids), texts))
+
+
 def _surface(processor: SentencePieceProcessor, number: int, piece: str) -> bytes:
     if processor.is_byte(number):
         return bytes([int(piece.strip("<>"), 16)])
