@@ -24,6 +24,7 @@ from failsift.operators.events import (
     distinct_signatures,
     error_events,
     is_reportable,
+    messages_of,
     with_signatures,
 )
 from failsift.operators.joins import salted_lookup
@@ -201,10 +202,14 @@ def triage_sample(
 
     The draw takes the lowest hashes of ``row_id``, so it is uniform and yet the same for any
     order of the rows. Each task keeps only its lowest few, so a hot error is never gathered.
+    Raw texts are fetched for the drawn events alone.
     """
-    events = materialize(error_events(executions).select(*ERROR, "row_id", "message_raw"))
+    events = materialize(error_events(executions).select(*ERROR, "row_id", "message_pos"))
     top = materialize(top_errors(count_events(events, ERROR), n).drop("error_rank"))
     lot = F.xxhash64(F.lit(seed), "signature", "row_id")
     draw = F.row_number().over(Window.partitionBy(*ERROR).orderBy(lot, "row_id"))
     drawn = salted_lookup(events, top, ERROR).withColumn("draw", draw)
-    return drawn.where(F.col("draw") <= size).drop("draw")
+    drawn = materialize(drawn.where(F.col("draw") <= size))
+    texts = executions.where(is_reportable()).select("row_id", messages_of(executions).alias("raw"))
+    message = F.get("raw", F.col("message_pos") - 1).alias("message_raw")
+    return drawn.join(texts, "row_id").select(*ERROR, "row_id", message, "events")
