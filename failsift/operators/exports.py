@@ -1,7 +1,8 @@
 """Validating and reading CSV exports, each by its own header and column settings.
 
 An *exports* frame has ``file_name``, ``content`` and the settings ``suite_column``,
-``status_column`` and ``message_columns``, where null means the default of ``Layout``.
+``status_column`` and ``message_columns``, where null means the default of ``Layout``. If a file
+exists but has no content here, an optional column ``unread`` gives the reason as its outcome.
 
 A large export travels as several *pieces*. Each piece is a small CSV text that repeats the
 header. ``is_first`` and ``records_before`` give its place in the file, and ``cut_off`` tells
@@ -70,7 +71,7 @@ def cut_into_pieces(
 def validate_exports(exports: DataFrame, *carry: str) -> DataFrame:
     """One row per file that says whether it can be reported on, and why not.
 
-    ``outcome`` is the first that applies of ``hidden``, ``not_found``, ``empty``, ``unreadable``,
+    ``outcome`` is the first that applies of ``not_found``, ``empty``, ``unreadable``,
     ``missing_required``, ``no_message_columns``, ``warned`` and ``ok``; the last two are
     ``accepted``. The three lists of column names are null if there is no header to check.
     The columns in ``carry`` are kept beside the file's name.
@@ -169,9 +170,9 @@ def _inspect(pieces: DataFrame) -> DataFrame:
     default = Layout()
     content = F.col("content")
     listed = F.split(F.coalesce("message_columns", F.lit(default.messages)), ",")
+    unread = F.col("unread") if "unread" in pieces.columns else F.lit(None)
     fault = (
-        F.when(F.col("is_hidden") if "is_hidden" in pieces.columns else F.lit(False), "hidden")
-        .when(content.isNull(), "not_found")
+        F.when(content.isNull(), F.coalesce(unread, F.lit("not_found")))
         .when(F.col("cut_off"), "unreadable")
         .when(csv_text.is_blank_lines(content), "empty")
     )

@@ -38,12 +38,12 @@ def read_csv_exports(
     A file is named by its path below ``path``, or by what ``rename`` makes of that. ``layout``
     names the columns to use. ``settings`` overrides it per ``file_name``; a file that is announced
     there but absent gets null content. Spark cannot read a file or folder whose name starts with
-    ``_`` or ``.``, so each of those gets a row that ``is_hidden``.
+    ``_`` or ``.``, so each of those is listed as ``hidden``.
     """
     files = _list_files(spark, path)
     hidden = _hidden_names(spark, path)
     no_text = F.lit(None).cast("string")
-    unread = as_single_piece(hidden.withColumns({"content": no_text, "is_hidden": F.lit(True)}))
+    unread = as_single_piece(hidden.withColumns({"content": no_text, "unread": F.lit("hidden")}))
     exports = _read_pieces(files, path, WHOLE_FILE_BYTES, LINES_PER_CHUNK)
     renamed = {"file_name": rename(F.col("file_name"))} if rename else {}
     exports = exports.unionByName(unread, allowMissingColumns=True).withColumns(renamed)
@@ -69,15 +69,22 @@ def read_csv_pieces(
 
 
 def watch_csv_exports(spark: SparkSession, folder: str, layout: Layout = Layout()) -> DataFrame:
-    """The uncompressed CSV files that arrive in ``folder`` as a stream of exports, a row each."""
+    """The uncompressed CSV files that arrive in ``folder`` as a stream of exports, a row each.
+
+    A row holds up to 2 GB. A larger file does not stop the stream: it is listed as ``too_large``,
+    and is a case for ``read_csv_exports``, which splits it.
+    """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True)
-    return files.select(
+    fits = F.col("length") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    upload = (
         _file_name(spark, folder, F.col("_metadata.file_path")).alias("file_name"),
         as_wall_clock(F.col("modificationTime")).alias("uploaded_at"),
         *(F.lit(value).alias(name) for name, value in _settings_of(layout).items()),
-        _as_text("content"),
     )
+    too_large = files.where(~fits).select(*upload, F.lit("too_large").alias("unread"))
+    whole = files.where(fits).select(*upload, _as_text("content"))
+    return whole.unionByName(too_large, allowMissingColumns=True)
 
 
 def percent_decode(text: Column) -> Column:

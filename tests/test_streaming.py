@@ -199,3 +199,15 @@ def test_a_watched_folder_of_csv_files(spark, folder, tmp_path):
         job.catch_up(watch_csv_exports(spark, str(drop)))
     assert rows_of(job.read()) == [("api", "crash <num>", 3, 3, 0, 2)]
     assert rows_of(job.quarantine.read(), "file_name") == [("bad.csv",)]
+
+
+def test_a_file_too_large_for_one_row_does_not_stop_the_stream(spark, folder, tmp_path, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": "100"})
+    (drop := tmp_path / "drop").mkdir()
+    text = "TEST_SUITE,EXECUTION RESULT,FAILURE MESSAGE 1\napi,FAILED,Crash\n"
+    (drop / "small.csv").write_text(text)
+    (drop / "large.csv").write_text(text * 2)
+    job = ExportIngest(spark, folder)
+    job.catch_up(watch_csv_exports(spark, str(drop)))
+    assert rows_of(job.read(), "events") == [(1,)]
+    assert rows_of(job.quarantine.read(), "file_name", "outcome") == [("large.csv", "too_large")]
