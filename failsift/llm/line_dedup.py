@@ -47,14 +47,10 @@ class LineResemblance:
         """The chance that two lines this similar share a band: 0.998 at the default threshold."""
         return 1 - (1 - similarity**self.band_rows) ** self.bands
 
-    def shingles(self, lines: pa.Array) -> Ragged:
-        """The hash of every shingle of each line, repeats included."""
-        return shingle_hashes(code_points(lines), self.shingle_chars)
-
     def buckets(self, lines: pa.Array) -> pa.ListArray:
         """For each non-empty line, one hash per band of its MinHash signature."""
-        hashes, offsets = self.shingles(lines)
-        odd_hashes = hashes.astype(np.uint32) | np.uint32(1)
+        hashes, offsets = shingle_hashes(code_points(lines), self.shingle_chars, np.uint32)
+        odd_hashes = hashes | 1
         draws = np.random.PCG64(_PERMUTATION_SEED).random_raw((self.bands, self.band_rows)) | 1
         buckets = np.zeros((self.bands, len(lines)), np.uint64)
         permuted = np.empty_like(odd_hashes)
@@ -67,7 +63,8 @@ class LineResemblance:
 
     def are_linked(self, lines: pa.Array) -> np.ndarray:
         """Whether each two lines reach the threshold on their full sets."""
-        return jaccard_reaches(self.shingles(lines), self.threshold)
+        shingles = shingle_hashes(code_points(lines), self.shingle_chars)
+        return jaccard_reaches(shingles, self.threshold)
 
 
 def remove_duplicate_lines(
@@ -140,7 +137,7 @@ def _with_lines(candidates: DataFrame, nodes: DataFrame, texts: DataFrame) -> Da
         .agg(F.collect_list(F.struct("place.number", "node", "neighbourhoods")).alias("wanted"))
     )
     content = _lines_at(F.col("wanted.number")).alias("content")
-    found = texts.join(wanted, "doc").select("wanted", content)
+    found = texts.join(_hashed(wanted), "doc").select("wanted", content)
     return found.select(F.inline(F.arrays_zip("wanted", "content"))).select(
         F.explode("wanted.neighbourhoods").alias("neighbourhood"),
         "wanted.node",
@@ -152,14 +149,21 @@ def _with_lines(candidates: DataFrame, nodes: DataFrame, texts: DataFrame) -> Da
 def _rewrite(texts: DataFrame, kept_lines: DataFrame) -> DataFrame:
     kept = F.coalesce("kept", F.array().cast("array<int>"))
     n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
-    return texts.join(kept_lines, "doc", "left").select(
+    n_removed, rest = F.col("n_lines") - F.size(kept), F.array_join(_lines_at(kept), "\n")
+    texts = texts.withColumn("n_lines", n_lines.cast("bigint"))
+    return texts.join(_hashed(kept_lines), "doc", "left").select(
         "doc.doc_id",
-        F.array_join(_lines_at(kept), "\n").alias("text"),
-        n_lines.cast("bigint").alias("n_lines"),
-        (n_lines - F.size(kept)).cast("bigint").alias("n_removed"),
+        F.when(n_removed == 0, F.col("text")).otherwise(rest).alias("text"),
+        "n_lines",
+        n_removed.alias("n_removed"),
     )
 
 
+def _hashed(line_lists: DataFrame) -> DataFrame:
+    """Have a join hash each partition of this narrow side, rather than sort the texts."""
+    return line_lists.hint("shuffle_hash")
+
+
 def _lines_at(numbers: Column) -> Column:
     """The lines of ``text`` with these numbers. The outer lambda has the text split only once."""
     split_once = F.array(F.split("text", "\n"))

@@ -74,5 +74,5 @@ def byte_grams(texts: pa.Array, context_bytes: int) -> pa.ListArray:
     """For every byte of a text's joined tokens, an integer of that byte and the ones before it."""
     joined = pc.binary_join(word_tokens(texts), " ")
     padded = pc.binary_join_element_wise(START * context_bytes, joined, "")
-    grams = windows(bytes_of(padded), context_bytes + 1, base=256)
+    grams = windows(bytes_of(padded), context_bytes + 1, base=np.uint64(256))
     return grams.with_values(grams.values.view(np.int64)).to_arrow()

@@ -103,19 +103,19 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def windows(rows: Ragged, width: int, base: int) -> Ragged:
-    """Each run of ``width`` values within a row, read as digits to ``base``, modulo 2**64.
+def windows(rows: Ragged, width: int, base: np.unsignedinteger) -> Ragged:
+    """Each run of ``width`` values within a row, read as digits to ``base`` and in its type.
 
     A shorter row gives one window, filled up with zeros. An empty row gives none.
     """
     lengths = rows.lengths
     missing = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
-    digits = rows.values.astype(np.uint64)
+    digits = rows.values.astype(base.dtype)
     if missing.any():
         digits = np.insert(digits, np.repeat(rows.offsets[1:], missing), 0)
     numbers = digits.copy()
     for shift in range(1, width):
-        numbers *= np.uint64(base)
+        numbers *= base
         numbers[:-shift] += digits[shift:]
 
     ends = np.cumsum(lengths + missing)[lengths > 0]
@@ -124,10 +124,11 @@ def windows(rows: Ragged, width: int, base: int) -> Ragged:
     return Ragged(numbers[inside], offsets_of(np.maximum(lengths + missing - width + 1, 0)))
 
 
-def shingle_hashes(rows: Ragged, width: int) -> Ragged:
-    """A 64-bit hash of each of the ``windows``."""
-    hashes, offsets = windows(rows, width, _GOLDEN_RATIO)
+def shingle_hashes(rows: Ragged, width: int, dtype: type = np.uint64) -> Ragged:
+    """An unsigned hash of each of the ``windows``."""
+    base, mixer = np.array([_GOLDEN_RATIO, _MIXER], np.uint64).astype(dtype)
+    hashes, offsets = windows(rows, width, base)
     for _ in range(2):
-        hashes *= np.uint64(_MIXER)
-        hashes ^= hashes >> np.uint64(32)
+        hashes *= mixer
+        hashes ^= hashes >> np.iinfo(dtype).bits // 2
     return Ragged(hashes, offsets)

@@ -38,7 +38,8 @@ def test_windows_stay_within_their_rows(rows, width):
         digits = "".join(map(str, row)).ljust(width if row else 0, "0")
         return [int(digits[start : start + width]) for start in range(len(digits) - width + 1)]
 
-    assert windows(ragged(rows), width, 10).to_arrow().to_pylist() == list(map(expected, rows))
+    numbers = windows(ragged(rows), width, np.uint64(10))
+    assert numbers.to_arrow().to_pylist() == list(map(expected, rows))
 
 
 @patient
