@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 CACHE_BYTES = 48 << 20
 
+# New words are appended without copying the old ones, until there are this many separate parts.
+_MAX_CHUNKS = 256
+
 
 class WordCache:
     """Gives ``compute``'s value for each of some distinct words, and computes only new ones.
@@ -17,21 +20,20 @@ class WordCache:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = CACHE_BYTES):
         self._compute, self._max_bytes = compute, max_bytes
-        self._words = pa.array([], pa.string())
-        self._values = compute(self._words)
+        no_words = pa.array([], pa.string())
+        self._known = pa.table({"word": no_words, "value": compute(no_words)})
 
     def __call__(self, words: pa.Array) -> pa.Array:
         words = words.cast(pa.string())
         # Arrow hashes the second argument anew in every call, so that must be the small one.
-        places = pc.index_in(self._words, words)
-        known = places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(words)), known)
-        new_words = words.take(new)
-        new_values = self._compute(new_words)
-        values = pa.concat_arrays([self._values.filter(places.is_valid()), new_values])
-
-        stored = self._words, self._values, new_words, new_values
-        if sum(part.nbytes for part in stored) <= self._max_bytes:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._values = pa.concat_arrays([self._values, new_values])
-        return values.take(np.argsort(np.concatenate([known, new])))
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), found)
+        learned = pa.table({"word": words.take(new), "value": self._compute(words.take(new))})
+        values = [*self._known["value"].filter(places.is_valid()).chunks, *learned["value"].chunks]
+
+        if len(new) and self._known.nbytes + learned.nbytes <= self._max_bytes:
+            self._known = pa.concat_tables([self._known, learned])
+            if self._known["word"].num_chunks > _MAX_CHUNKS:
+                self._known = self._known.combine_chunks()
+        return pa.concat_arrays(values).take(np.argsort(np.concatenate([found, new])))
