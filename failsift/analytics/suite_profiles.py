@@ -10,8 +10,6 @@ of the same total. Suites are sorted by their draws in several ways, and only ne
 That is the same method, with the same number of comparisons per suite, at every size.
 """
 
-import random
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from failsift.sources.workspace import materialize
 
 ORDERINGS = 32
 
-_DRAWS_PER_ORDERING = 12
+_DRAWS_PER_ORDERING = 16
 _UNIFORM_STEPS = 1 << 52
 
 
@@ -76,12 +74,16 @@ def _draws(entries: DataFrame, count: int) -> DataFrame:
 
 def _neighbours(suites: DataFrame, orderings: int) -> DataFrame:
     """The pairs of a ``narrow`` and a ``wide`` suite that some ordering puts side by side."""
-    dice = random.Random(0)
-    later_draws = min(_DRAWS_PER_ORDERING, orderings)
-    plans = [[first, *dice.sample(range(orderings), later_draws)] for first in range(orderings)]
+    ordering = F.col("ordering")
+
+    def draw_at(step: Column) -> Column:
+        """Each ordering starts with a draw of its own, and goes on with random ones."""
+        later = F.pmod(F.hash(ordering, step), F.lit(orderings))
+        return F.get("draws", F.when(step == 1, ordering).otherwise(later))
+
     placed = materialize(
-        suites.select("*", F.explode(F.from_json(F.lit(str(plans)), "array<array<int>>")))
-        .withColumn("key", F.transform("col", lambda draw: F.get("draws", draw)))
+        suites.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
+        .withColumn("key", F.transform(F.sequence(F.lit(1), F.lit(_DRAWS_PER_ORDERING)), draw_at))
         .select(F.struct("width", "test_suite").alias("own"), F.get("key", 0).alias("lead"), "key")
         # Suites that draw alike meet in a different order each time.
         .withColumn("lot", F.xxhash64("lead", "own"))
