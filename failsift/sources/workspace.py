@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_folder()
+    return _local_folder().name
 
 
 def new_run_id() -> str:
@@ -68,5 +68,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 
 @functools.cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="failsift-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A local session's stand-in for the shared folder, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="failsift-", ignore_cleanup_errors=True)
