@@ -7,7 +7,7 @@ a ``run=<id>`` folder of its own.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failsift.jobs.reports import ReportRun, publish_report, record_problems
+from failsift.jobs.reports import ReportRun, log_problems, publish_report, record_problems
 from failsift.operators.counts import DEFAULT_TOP_N
 from failsift.operators.exports import (
     bad_records,
@@ -28,7 +28,7 @@ def publish_file_reports(exports: DataFrame, output: str, n: int = DEFAULT_TOP_N
     earlier report of a file that is now rejected is withdrawn.
     """
     validation, executions = validate_and_scan(exports)
-    record_problems(validation, output)
+    log_problems(validation, f"{output}/run_log")
     in_file = executions.withColumn("row_id", F.col("record_no"))
     reports = materialize(failure_report(in_file, n, ["file_name", "test_suite"]))
     withdraw_file_reports(validation.where(~F.col("accepted")), f"{output}/reports")

@@ -110,14 +110,17 @@ def read_csv_executions(
 
 
 def record_problems(validation: DataFrame, output: str) -> None:
-    """List every file that is not ``ok`` in ``<output>/rejected`` or ``<output>/warned``.
+    """List every file that is not ``ok`` in ``<output>/rejected`` or ``<output>/warned``."""
+    save_run(validation.where(~F.col("accepted")), output, "rejected")
+    save_run(validation.where(F.col("outcome") == "warned"), output, "warned")
+    log_problems(validation, f"{output}/rejected and {output}/warned")
 
-    The log gets their number, the place of the list, and the first few names.
-    """
-    for table, applies in (("rejected", ~F.col("accepted")), ("warned", "outcome = 'warned'")):
-        files = save_run(validation.where(applies), output, table)
-        if named := describe_files(files):
-            log.warning("%d files are listed in %s/%s: %s", files.count(), output, table, named)
+
+def log_problems(validation: DataFrame, listed_in: str) -> None:
+    """Warn of the files that are not ``ok``: their number, where they are listed, and the first."""
+    problems = validation.where(F.col("outcome") != "ok")
+    if named := describe_files(problems):
+        log.warning("problems with %d files, listed in %s: %s", problems.count(), listed_in, named)
 
 
 def describe_files(validation: DataFrame) -> str:

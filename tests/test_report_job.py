@@ -95,7 +95,7 @@ def test_no_hidden_or_warned_file_goes_unrecorded(spark, tmp_path, caplog, comma
 
     assert listed("warned") == [(name, "warned") for name in warned]
     assert listed("rejected") == [(name, "hidden") for name in (".c.csv", "_b.csv", "_old")]
-    assert f"30 files are listed in {tmp_path}/out/warned" in caplog.text
+    assert f"33 files, listed in {tmp_path}/out/rejected and {tmp_path}/out/warned" in caplog.text
 
 
 def test_the_input_is_read_once_for_the_report_and_its_counts(spark, tmp_path):
