@@ -25,7 +25,8 @@ from failsift.sources.workspace import materialize
 _PAIRED_SIZE = 40
 
 # A bucket gets another pivot if this many sets are left, and the last pivot settled this share.
-_CROWD_SETS = 256
+# Fewer sets are compared pair by pair sooner than another turn can be run.
+_CROWD_SETS = 2048
 _WORTHWHILE_SHARE = 1 / 16
 _ROUNDING = 1e-9
 
@@ -113,7 +114,7 @@ def _meet_pivots(keys: DataFrame, ordered: DataFrame, threshold: Fraction) -> Da
     is_pivot = F.col("a") == F.col("b")
     compared = _compare(members.where(~is_pivot).select("a", "b").distinct(), ordered, threshold)
     members = materialize(
-        lookup(members, materialize(compared), ["a", "b"], "left").withColumns({
+        lookup(members, compared, ["a", "b"], "left").withColumns({
             "matches": is_pivot | F.col("matches"),
             "distance": F.zeroifnull(1 - F.col("similarity")),
         })

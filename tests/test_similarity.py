@@ -87,9 +87,9 @@ def test_a_crowd_of_variants_is_not_compared_pair_by_pair(spark, compared):
 def test_two_unlinked_crowds_in_one_bucket_are_not_compared_pair_by_pair(spark, compared):
     # The words 1 and 2 are the rarest that the first two crowds have, so they share that bucket.
     cores = ["12abcdefghij", "12klmnopqrst", *["abcdefghijklmnopqrst"] * 2]
-    crowds = [{*core, f"own{i}x{number}"} for i, core in enumerate(cores) for number in range(800)]
+    crowds = [{*core, f"own{i}x{n}"} for i, core in enumerate(cores) for n in range(2500)]
     groups = similarity_groups(as_frame(spark, crowds), Fraction(4, 5))
-    assert rows_of(groups.groupBy("group_id").count(), "count") == [(800,), (800,), (1600,)]
+    assert rows_of(groups.groupBy("group_id").count(), "count") == [(2500,), (2500,), (5000,)]
     assert sum(compared) < 10 * len(crowds)
 
 
