@@ -32,17 +32,21 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     rows each count in ``group_size``, and exactly one row of every group is ``kept``.
     ``counters`` bounds the summaries and the broadcast. It has no effect on the result.
     """
-    digests = stage(docs.select("doc_id", text_digest().alias("digest")))
-    beaten, contenders = _split(digests, heavy_hitters(digests, counters))
+    # A serial number tells repeated rows apart. It is safe because the table is written at once.
+    serial = F.monotonically_increasing_id().alias("serial")
+    digests = stage(docs.select("doc_id", text_digest().alias("digest"), serial))
+    winner = F.max(F.struct("doc_id", "serial"))["serial"].alias("winner")
+    winners = F.broadcast(heavy_hitters(digests, counters, winner))
+    settled = digests.join(winners, "digest").withColumn("kept", F.col("serial") == F.col("winner"))
     group = _by_rank().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shuffled = contenders.select(
+    shuffled = digests.join(winners, "digest", "left_anti").select(
         "doc_id",
         F.max("doc_id").over(group).alias("keep_id"),
-        F.coalesce("group_size", F.count("*").over(group)).alias("group_size"),
+        F.count("*").over(group).alias("group_size"),
         (F.row_number().over(_by_rank()) == 1).alias("kept"),
         "digest",
     )
-    return shuffled.unionByName(beaten.withColumn("kept", F.lit(False)))
+    return shuffled.unionByName(settled.select(shuffled.columns))
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -51,15 +55,16 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     Of rows that tie in both id and text, any one stays.
     """
     rows = docs.select("doc_id", text_digest().alias("digest"), F.struct("*").alias("row"))
-    _, contenders = _split(rows, heavy_hitters(stage(rows.drop("row")), counters))
+    contenders = _unbeaten(rows, heavy_hitters(stage(rows.drop("row")), counters))
     ranked = contenders.withColumn("rank", F.row_number().over(_by_rank()))
     return ranked.where(F.col("rank") == 1).select("row.*")
 
 
-def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
+def heavy_hitters(digests: DataFrame, counters: int, *extra: Column) -> DataFrame:
     """The repeated digests with over ``1 / (counters + 1)`` of the rows: ``counters`` at most.
 
-    Each comes with its exact ``group_size`` and its ``keep_id``. ``digests`` is read three times.
+    Each comes with its ``keep_id``, its exact ``group_size`` and the ``extra`` aggregates.
+    ``digests`` is read three times.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +83,7 @@ def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
     return stage(
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), *extra)
         .where(F.col("group_size") > max(1, digests.count() // (counters + 1)))
     )
 
@@ -99,11 +104,11 @@ def misra_gries(batches: Iterable[pa.RecordBatch], counters: int) -> pa.Table:
     return summary
 
 
-def _split(rows: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that lose to a broadcast winner, and those that still have to be shuffled."""
+def _unbeaten(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Remove the rows that lose to a broadcast winner, where they are read."""
     marked = rows.join(F.broadcast(winners), "digest", "left")
     loses = F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return marked.where(loses), marked.where(~loses)
+    return marked.where(~loses)
 
 
 def _by_rank() -> WindowSpec:

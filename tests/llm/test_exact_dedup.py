@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from failsift.llm.exact_dedup import (
     drop_exact_duplicates,
@@ -49,6 +50,13 @@ def test_one_whole_row_of_each_text_stays(spark, counters):
     assert bag((row.doc_id, row.text or "") for row in kept.collect()) == bag(expected)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_hot_row_that_repeats_its_id_is_not_gathered_in_one_task(spark, doc_id):
+    marked = mark_exact_duplicates(documents(spark, [(doc_id, "hot")] * 900))
+    assert bag(marked.groupBy("kept", "group_size").count()) == [(False, 900, 899), (True, 900, 1)]
+    assert all(rows < 450 for _, rows in marked.groupBy(F.spark_partition_id()).count().collect())
+
+
 def test_only_frequent_digests_are_broadcast(spark):
     digests = documents(spark, ROWS).select("doc_id", text_digest().alias("digest"))
     assert bag(heavy_hitters(digests, 8).drop("digest")) == [(1299, 302)]
