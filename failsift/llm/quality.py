@@ -155,9 +155,14 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps. Texts are read twice, so that none is shuffled."""
-    quality = fit_label_model(_ballots(docs, rules), rules).probability(F.col("votes"))
-    voted = _ballots(docs, rules, F.struct("*").alias("row"))
+    """The rows that ``judge_quality`` keeps, with all their columns.
+
+    Rows wait for the model in a table beside their votes, so no text is counted twice or shuffled.
+    """
+    ballots = _ballots(docs, rules, F.struct("*").alias("row"))
+    eligible = F.when(~F.col("base_failed"), F.col("row")).alias("row")
+    voted = stage(ballots.select("text_hash", "votes", "base_failed", eligible))
+    quality = fit_label_model(voted, rules).probability(F.col("votes"))
     return voted.where(_passes(quality, min_probability)).select("row.*")
 
 
