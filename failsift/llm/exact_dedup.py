@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from failsift.llm.screening import screen
 from failsift.llm.storage import stage
 
 COUNTERS = 4096
@@ -52,12 +53,18 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The one row of each text that ``mark_exact_duplicates`` keeps, with all its columns.
 
-    Of rows that tie in both id and text, any one stays.
+    Of rows that tie in both id and text, any one stays. Texts without a copy skip the shuffle, as
+    far as ``screen`` can clear them.
     """
     rows = docs.select("doc_id", text_digest().alias("digest"), F.struct("*").alias("row"))
-    contenders = _unbeaten(rows, heavy_hitters(stage(rows.drop("row")), counters))
-    ranked = contenders.withColumn("rank", F.row_number().over(_by_rank()))
-    return ranked.where(F.col("rank") == 1).select("row.*")
+    digests = stage(rows.drop("row"))
+    winners = heavy_hitters(digests, counters)
+    copies = _unbeaten(digests, winners).groupBy("digest").count()
+    repeated = stage(copies.where(F.col("count") > 1))
+    suspects, cleared = screen(_unbeaten(rows, winners), repeated, "digest")
+    ranked = suspects.withColumn("rank", F.row_number().over(_by_rank()))
+    survivors = ranked.where(F.col("rank") == 1)
+    return survivors.select("row").union(cleared.select("row")).select("row.*")
 
 
 def heavy_hitters(digests: DataFrame, counters: int, *extra: Column) -> DataFrame:
