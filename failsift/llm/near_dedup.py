@@ -29,6 +29,7 @@ from failsift.llm.linking import (
     linked_components,
 )
 from failsift.llm.ragged import Ragged, intern, offsets_of, shingle_hashes, sorted_set, split_words
+from failsift.llm.screening import screen
 from failsift.llm.storage import stage
 from failsift.llm.tasks import map_text, struct_array, whole_text
 from failsift.operators.joins import lookup
@@ -107,11 +108,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns: the one with the smallest id.
 
-    Equal ids are decided by the digest of the text. Of rows that tie in both, any one stays.
+    Equal ids are decided by the digest of the text. Of rows that tie in both, any one stays. Rows
+    that are neither beaten nor repeated skip the shuffle, as far as ``screen`` can clear them.
     """
-    firsts = _group(docs, resemblance, tile).where(_name() == F.col("first"))
-    rows = _by_key(docs, F.struct("*").alias("row"))
-    return rows.join(stage(firsts.select(_key())), "key", "left_semi").select("row.*")
+    contested = stage(
+        _group(docs, resemblance, tile)
+        .groupBy("doc_id", "digest", (_name() != F.col("first")).alias("beaten"))
+        .count()
+        .where(F.col("beaten") | (F.col("count") > 1))
+    )
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    suspects, cleared = screen(rows, contested, "doc_id")
+    beaten = contested.where("beaten").select(_key())
+    survivors = _by_key(suspects, F.col("row")).join(beaten, "key", "left_anti")
+    return survivors.select("row").union(cleared.select("row")).select("row.*")
 
 
 def _group(docs: DataFrame, resemblance: Resemblance, tile: TileSize) -> DataFrame:
@@ -127,8 +137,8 @@ def _group(docs: DataFrame, resemblance: Resemblance, tile: TileSize) -> DataFra
         .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = _with_texts(stage(_neighbourhoods(nodes, resemblance)), nodes, docs)
-    roots = linked_components(members, _link_test(resemblance), tile)
+    candidates = stage(nodes.join(_neighbourhoods(nodes, resemblance), "node"))
+    roots = linked_components(_with_texts(candidates, docs), _link_test(resemblance), tile)
 
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = rooted.groupBy("root").agg(F.min(_name()).alias("first"))
@@ -186,10 +196,11 @@ def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     )
 
 
-def _with_texts(candidates: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """One row per candidate and neighbourhood, with the candidate's sketch and whole text."""
-    wanted = nodes.join(candidates, "node").select("*", _key())
-    found = _by_key(docs, whole_text().alias("text")).join(wanted, "key")
+    suspects, _ = screen(docs.select("doc_id", "text"), candidates, "doc_id")
+    texts = _by_key(suspects, whole_text().alias("text"))
+    found = texts.join(candidates.select("*", _key()), "key")
     return found.select(
         F.explode("neighbourhoods").alias("neighbourhood"),
         "node",
