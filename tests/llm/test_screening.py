@@ -1,7 +1,12 @@
+from functools import partial
+
+import pytest
 from pyspark.sql import functions as F
 
+from failsift.llm.exact_dedup import drop_exact_duplicates
+from failsift.llm.near_dedup import drop_near_duplicates
 from failsift.llm.screening import screen
-from tests.llm.support import bag
+from tests.llm.support import ODD_ROWS, bag, documents
 
 
 def numbers(spark):
@@ -28,3 +33,12 @@ def test_a_list_beyond_the_bound_is_not_broadcast(spark):
     suspects, cleared = screen(rows, rows.limit(11), "id", max_keys=10)
     assert suspects is rows
     assert cleared.isEmpty()
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_the_same_rows_stay_beyond_the_bound(spark, monkeypatch, drop):
+    docs = documents(spark, ODD_ROWS)
+    screened = bag(drop(docs))
+    monkeypatch.setattr(f"{drop.__module__}.screen", partial(screen, max_keys=0))
+    assert bag(drop(docs)) == screened
+    assert len(screened) < len(ODD_ROWS)
