@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failsift.llm.linking import TileSize, jaccard_reaches, linked_components
+from failsift.llm.prefix_filter import PrefixFilter
 from failsift.llm.ragged import Ragged, code_points, shingle_hashes
 from failsift.llm.storage import stage
 from failsift.llm.tasks import map_text, whole_text
@@ -61,10 +62,13 @@ class LineResemblance:
         starts = np.arange(len(lines) + 1) * self.bands
         return Ragged(buckets.T.ravel().view(np.int64), starts).to_arrow()
 
+    def shingles(self, lines: pa.Array) -> Ragged:
+        """The hash of every shingle of each line, repeats included."""
+        return shingle_hashes(code_points(lines), self.shingle_chars)
+
     def are_linked(self, lines: pa.Array) -> np.ndarray:
         """Whether each two lines reach the threshold on their full sets."""
-        shingles = shingle_hashes(code_points(lines), self.shingle_chars)
-        return jaccard_reaches(shingles, self.threshold)
+        return jaccard_reaches(self.shingles(lines), self.threshold)
 
 
 def remove_duplicate_lines(
@@ -79,7 +83,8 @@ def remove_duplicate_lines(
     texts = docs.select(doc.alias("doc"), whole_text().alias("text"))
     nodes = stage(_distinct_lines(texts, resemblance))
     members = _with_lines(stage(_neighbourhoods(nodes)), nodes, texts)
-    roots = linked_components(members, resemblance.are_linked, tile)
+    prefixes = PrefixFilter("content", resemblance.shingles, resemblance.threshold)
+    roots = linked_components(members, resemblance.are_linked, tile, prefixes.regroup)
 
     components = nodes.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
     firsts = components.agg(F.min("place").alias("place")).select("place.*")

@@ -4,9 +4,10 @@ A *neighbourhood* is a group of nodes that may be similar. Each is compared in *
 size, as matrices inside a task, and a tile returns fewer links than it has members.
 
 A neighbourhood that is too large for one tile is a *crowd*. Its tiles overlap at random, so a
-crowd of near copies joins up in one linear pass. Only the members that end up outside its main
-component are then compared with all the other tiles. No link is skipped unless its ends are
-already connected.
+crowd of near copies joins up in one linear pass. Only its *strays*, the members that end up outside
+its main component, are then compared with all the other tiles. Where they are many, the crowd is
+first broken up into smaller neighbourhoods. No link is skipped unless its ends are already
+connected.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,6 +27,9 @@ from failsift.operators.joins import lookup
 
 # Takes the ``content`` of some nodes, and tells in a square matrix which of them are linked.
 LinkTest = Callable[[pa.Array], np.ndarray]
+# Takes one row per ``node``, with its ``root`` so far, and puts it in any number of new
+# neighbourhoods, such that linked nodes with different roots share one.
+Regrouping = Callable[[DataFrame], DataFrame]
 
 # One member of a crowd in this many is put in a second tile, which ties the two together.
 _BRIDGE_ONE_IN = 4
@@ -36,24 +40,31 @@ _INCIDENCE_CELLS = 1 << 21
 
 @dataclass(frozen=True)
 class TileSize:
-    """What a tile holds at most, on average. It affects memory and speed, never the result.
+    """What a tile holds at most, on average. It affects memory and speed, and never loses a link.
 
     Work grows with the square of the members, so the first pass takes few. Only pairs of tiles
-    gain from being large, as fewer rows have to be copied.
+    gain from being large, as fewer rows have to be copied. A crowd whose strays fill more than
+    ``stray_tiles`` is worth an attempt to break it up.
     """
 
     members: int = 512
     shingles: int = 1 << 19
     first_pass_members: int = 64
+    stray_tiles: int = 8
 
 
 def linked_components(
-    members: DataFrame, are_linked: LinkTest, tile: TileSize = TileSize()
+    members: DataFrame,
+    are_linked: LinkTest,
+    tile: TileSize = TileSize(),
+    regroup: Regrouping | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """The ``root`` of every ``node`` that is linked with a smaller one, directly or not.
 
     ``members`` has one row per ``neighbourhood`` and ``node``, with the node's ``content`` and its
-    ``size`` in shingles. Two nodes can be linked only if they share a neighbourhood.
+    ``size`` in shingles. Every link within a neighbourhood is found, and any ``known`` links count
+    too. ``regroup`` pools the crowds that it breaks up, so links between those are found as well.
     """
     weight = F.greatest("size", F.lit(tile.shingles // tile.members)).cast("bigint")
     members = stage(members.select("neighbourhood", "node", weight.alias("weight"), "content"))
@@ -62,12 +73,25 @@ def linked_components(
     crowds = stage(
         members.groupBy("neighbourhood").agg(tiles.alias("tiles")).where(F.col("tiles") > 1)
     )
-    roots = union_find(_compare(_own_tiles(members, crowds), are_linked, tile))
+    links = _compare(_own_tiles(members, crowds), are_linked, tile)
+    roots = union_find(links if known is None else links.unionByName(known))
     if crowds.isEmpty():
         return roots
+
     crowded = lookup(members, crowds.select("neighbourhood"), ["neighbourhood"], "left_semi")
-    across = _compare(_tile_pairs(crowded, roots, tile), are_linked, tile)
-    return union_find(roots.unionByName(across))
+    rooted = lookup(crowded, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = stage(rooted)
+    layout = stage(_layout(rooted, tile))
+
+    def with_strays_of(some_crowds: DataFrame) -> DataFrame:
+        return roots.unionByName(_compare(_tile_pairs(rooted, some_crowds), are_linked, tile))
+
+    is_divided = F.col("stray_tiles") > tile.stray_tiles
+    smaller = _broken_up(rooted, layout.where(is_divided), regroup) if regroup else None
+    if smaller is None:
+        return union_find(with_strays_of(layout))
+    settled = with_strays_of(layout.where(~is_divided))
+    return linked_components(smaller, are_linked, tile, known=settled)
 
 
 def intersection_sizes(sets: Ragged) -> np.ndarray:
@@ -114,24 +138,42 @@ def _own_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:
     return placed.select(name.alias("tile"), "node", "weight", "content")
 
 
-def _tile_pairs(crowded: DataFrame, roots: DataFrame, tile: TileSize) -> DataFrame:
-    """Pair each tile of a crowd's strays with all of its tiles. Roots stand in for nodes."""
-    rooted = lookup(crowded, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = stage(rooted)
-    layout = (
+def _layout(rooted: DataFrame, tile: TileSize) -> DataFrame:
+    """For each crowd with strays: its ``main_root``, its tiles, and the weight that pairs copy."""
+    main, strays = F.col("main.weight"), F.col("total") - F.col("main.weight")
+    main_tiles, stray_tiles = F.ceil(main / tile.shingles), F.ceil(strays / tile.shingles)
+    copied = strays * (stray_tiles + main_tiles - 1.0) + main.cast("double") * stray_tiles
+    return (
         rooted.groupBy("neighbourhood", "root")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("neighbourhood")
         .agg(F.max(F.struct("weight", "root")).alias("main"), F.sum("weight").alias("total"))
+        .where(strays > 0)
+        .select("neighbourhood", "main.root", main_tiles, stray_tiles, copied)
+        .toDF("neighbourhood", "main_root", "main_tiles", "stray_tiles", "copied")
     )
-    stray_tiles = F.ceil((F.col("total") - F.col("main.weight")) / tile.shingles)
-    main_tiles = F.ceil(F.col("main.weight") / tile.shingles)
-    is_stray, lot = F.col("root") != F.col("main.root"), F.xxhash64("node")
+
+
+def _broken_up(rooted: DataFrame, layout: DataFrame, regroup: Regrouping) -> DataFrame | None:
+    """The members of these crowds in new neighbourhoods, unless pairing tiles would copy less."""
+    (copied,) = layout.agg(F.sum("copied")).first()
+    if copied is None:
+        return None
+    members = lookup(rooted, layout.select("neighbourhood"), ["neighbourhood"], "left_semi")
+    nodes = members.select("node", "root", F.col("weight").alias("size"), "content")
+    regrouped = regroup(stage(nodes.dropDuplicates(["node"])))
+    return regrouped if regrouped.agg(F.zeroifnull(F.sum("size"))).first()[0] < copied else None
+
+
+def _tile_pairs(rooted: DataFrame, layout: DataFrame) -> DataFrame:
+    """Pair each tile of a crowd's strays with all its other tiles. Roots stand in for nodes."""
+    stray_tiles, main_tiles = F.col("stray_tiles"), F.col("main_tiles")
+    is_stray, lot = F.col("root") != F.col("main_root"), F.xxhash64("node")
     among_main = stray_tiles + F.pmod(lot, main_tiles)
     own = F.when(is_stray, F.pmod(lot, stray_tiles)).otherwise(among_main)
     partners = F.sequence(F.lit(0), stray_tiles + F.when(is_stray, main_tiles).otherwise(0) - 1)
-    paired = lookup(rooted, layout.where(stray_tiles > 0), ["neighbourhood"]).select(
-        "*", own.alias("own"), F.explode(partners).alias("other")
+    paired = lookup(rooted, layout, ["neighbourhood"]).select(
+        "*", own.alias("own"), F.explode(F.array_remove(partners, own)).alias("other")
     )
     pair = F.xxhash64("neighbourhood", F.least("own", "other"), F.greatest("own", "other"))
     return paired.select(pair.alias("tile"), F.col("root").alias("node"), "weight", "content")

@@ -28,6 +28,7 @@ from failsift.llm.linking import (
     jaccard_reaches,
     linked_components,
 )
+from failsift.llm.prefix_filter import PrefixFilter
 from failsift.llm.ragged import Ragged, intern, offsets_of, shingle_hashes, sorted_set, split_words
 from failsift.llm.screening import screen
 from failsift.llm.storage import stage
@@ -138,7 +139,9 @@ def _group(docs: DataFrame, resemblance: Resemblance, tile: TileSize) -> DataFra
         .withColumn("node", F.monotonically_increasing_id())
     )
     candidates = stage(nodes.join(_neighbourhoods(nodes, resemblance), "node"))
-    roots = linked_components(_with_texts(candidates, docs), _link_test(resemblance), tile)
+    members = _with_texts(candidates, docs)
+    prefixes = PrefixFilter("content.text", resemblance.shingles, resemblance.threshold)
+    roots = linked_components(members, _link_test(resemblance), tile, prefixes.regroup)
 
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = rooted.groupBy("root").agg(F.min(_name()).alias("first"))
