@@ -6,8 +6,10 @@ errors occur in most suites, so joining profiles on signatures would compare nea
 Instead every suite draws some of its errors, each with the chance of its squared weight. All
 suites use the same random numbers, so the closer two profiles are, the more often they draw alike
 (consistent sampling; Moulton and Jiang, 2018). Many light errors count as much as a few heavy ones
-of the same total. Suites are sorted by their draws in several ways, and only neighbours are scored.
-That is the same method, with the same number of comparisons per suite, at every size.
+of the same total. Suites are sorted by their draws in several ways, and neighbours are scored.
+
+That gives each suite a similarity to beat. An exact search then scores every pair whose weights
+still allow a higher one, so the draws decide only how much work is left, never the similarity.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,32 +17,36 @@ from pyspark.sql import functions as F
 
 from failsift.operators.counts import ERROR, SUITE, count_events
 from failsift.operators.events import error_events
-from failsift.operators.joins import lookup, salted_lookup
+from failsift.operators.joins import lookup, salted_lookup, tiled_join
 from failsift.operators.partitions import fill_cores
-from failsift.operators.running import latest, with_preceding
+from failsift.operators.running import latest, total, with_preceding
 from failsift.sources.workspace import materialize
 
 ORDERINGS = 32
 
 _DRAWS_PER_ORDERING = 16
 _UNIFORM_STEPS = 1 << 52
+_REACH_LEVELS = 16
+# Cosines that differ by less than this are tied.
+_ROUNDING = 1e-12
 
 
 def similar_suites(
     executions: DataFrame, min_events: int = 10, orderings: int = ORDERINGS
 ) -> DataFrame:
-    """A close ``similar_suite`` with its exact ``similarity``, for suites with ``min_events``.
+    """The closest ``similar_suite`` with its exact ``similarity``, for suites with ``min_events``.
 
-    More ``orderings`` find the very closest suite more often, at a cost that grows in step.
+    A suite that shares no error has no row. More ``orderings`` leave less to the exact search.
     """
     entries = _profiles(executions, min_events)
-    scores = _scores(_neighbours(_draws(entries, orderings), orderings), entries)
-    both_ways = F.stack(F.lit(2), "narrow", "wide", "wide", "narrow")
-    return _closest(scores.select(both_ways.alias("test_suite", "similar_suite"), "similarity"))
+    shared = entries.where(F.col("holders") > 1)
+    likely = _neighbours(_draws(entries, orderings), orderings).union(_heaviest_holders(shared))
+    found = materialize(_closest(_scores(likely, shared)))
+    return _closest(found.union(_scores(_contenders(shared, found), shared)))
 
 
 def _profiles(executions: DataFrame, min_events: int) -> DataFrame:
-    """Unit-length profiles as rows, less the signatures that only one suite has."""
+    """Unit-length profiles as rows, with each signature's count of ``holders`` and ``heaviest``."""
     counts = materialize(count_events(error_events(executions), ERROR))
     suites = (
         counts.groupBy("test_suite")
@@ -52,9 +58,18 @@ def _profiles(executions: DataFrame, min_events: int) -> DataFrame:
         .where(F.col("total") >= min_events)
     )
     weight = (F.col("events") / F.col("length")).alias("weight")
-    entries = salted_lookup(counts, suites, SUITE, identity=ERROR).select(*ERROR, "width", weight)
-    shared = entries.groupBy("signature").count().where(F.col("count") > 1)
-    return materialize(lookup(entries, shared, ["signature"], "left_semi"))
+    entries = salted_lookup(counts, suites, SUITE, identity=ERROR)
+    entries = entries.select(*ERROR, "width", "events", "length", weight)
+    signatures = entries.groupBy("signature").agg(
+        F.count("*").alias("holders"),
+        F.max(F.struct("weight", _suite().alias("suite"))).alias("heaviest"),
+    )
+    return materialize(lookup(entries, signatures, ["signature"]))
+
+
+def _suite() -> Column:
+    """A suite's name in a form that sorts narrow profiles first."""
+    return F.struct("width", "test_suite")
 
 
 def _draws(entries: DataFrame, count: int) -> DataFrame:
@@ -73,7 +88,7 @@ def _draws(entries: DataFrame, count: int) -> DataFrame:
 
 
 def _neighbours(suites: DataFrame, orderings: int) -> DataFrame:
-    """The pairs of a ``narrow`` and a ``wide`` suite that some ordering puts side by side."""
+    """The pairs of an ``own`` and an ``other`` suite that some ordering puts side by side."""
     ordering = F.col("ordering")
 
     def draw_at(step: Column) -> Column:
@@ -84,28 +99,96 @@ def _neighbours(suites: DataFrame, orderings: int) -> DataFrame:
     placed = materialize(
         suites.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
         .withColumn("key", F.transform(F.sequence(F.lit(1), F.lit(_DRAWS_PER_ORDERING)), draw_at))
-        .select(F.struct("width", "test_suite").alias("own"), F.get("key", 0).alias("lead"), "key")
+        .select(_suite().alias("own"), F.get("key", 0).alias("lead"), "key")
         # Suites that draw alike meet in a different order each time.
         .withColumn("lot", F.xxhash64("lead", "own"))
     )
     paired = with_preceding(placed, ["lead"], ["key", "lot", "own"], other=latest(F.col("own")))
+    return paired.where(F.col("other").isNotNull()).select("own", "other")
+
+
+def _heaviest_holders(shared: DataFrame) -> DataFrame:
+    """Each suite with the heaviest holder of one of its errors, the one that adds most to a cosine.
+
+    That settles the crowd of suites which share nothing but one widespread error.
+    """
+    offer = F.struct(F.col("weight") * F.col("heaviest.weight"), "heaviest.suite")
+    offers = shared.withColumn("own", _suite()).where(F.col("own") != F.col("heaviest.suite"))
+    return offers.groupBy("own").agg(F.max(offer)["suite"].alias("other"))
+
+
+def _contenders(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Every pair in which ``other`` may be closer to ``own`` than the suite ``found`` for it.
+
+    A pair's cosine comes from the rarest error that both have and from commoner ones, so the
+    bounds at that error cap it. Holders are filed by their ``reach``, and a suite visits only the
+    levels that could beat its partner. It never meets the many light holders of a hot error then.
+    """
+    bounds = _bounds(shared)
+    weight, reach, to_beat = F.col("weight"), F.col("reach"), F.col("to_beat")
+
+    def level(length: Column) -> Column:
+        return F.floor(length * _REACH_LEVELS)
+
+    seekers = materialize(
+        salted_lookup(bounds, found.drop("similar_suite"), SUITE, "left", identity=ERROR)
+        .withColumn("to_beat", F.zeroifnull("similarity") + _ROUNDING)
+        .where(F.least(reach, weight * F.col("heaviest") + F.col("ceiling")) > to_beat)
+        .withColumn("level", F.explode(F.sequence(level(to_beat / reach), level(F.lit(1.0)))))
+        .select("signature", "level", _suite().alias("own"), "weight", "rest", "ceiling", "to_beat")
+    )
+    holders = bounds.select(
+        "signature",
+        level(reach).alias("level"),
+        _suite().alias("other"),
+        *(F.col(name).alias(f"other_{name}") for name in ("weight", "rest", "ceiling")),
+    )
+    commoner = F.least(F.col("rest") * F.col("other_rest"), "ceiling", "other_ceiling")
     return (
-        paired.where(F.col("other").isNotNull())
-        .select(
-            F.least("own", "other")["test_suite"].alias("narrow"),
-            F.greatest("own", "other")["test_suite"].alias("wide"),
-        )
-        .distinct()
+        tiled_join(seekers, holders, ["signature", "level"])
+        .where(weight * F.col("other_weight") + commoner > to_beat)
+        .where(F.col("own") != F.col("other"))
+        .select("own", "other")
+    )
+
+
+def _bounds(shared: DataFrame) -> DataFrame:
+    """Each entry with what its suite's commoner errors can add to a cosine.
+
+    ``rest`` is their length, and ``reach`` their length together with the entry. ``ceiling`` is
+    what they would add against the heaviest holder of each.
+    """
+    weight = F.col("weight")
+    summed = with_preceding(
+        shared.withColumns({"rarity": -F.col("holders"), "heaviest": F.col("heaviest.weight")}),
+        SUITE,
+        ["rarity", "signature"],
+        squares=total(weight**2),
+        ceiling=total(weight * F.col("heaviest")),
     )
+    rest, reach = F.sqrt("squares"), F.sqrt(F.col("squares") + weight**2)
+    lengths = rest.alias("rest"), reach.alias("reach")
+    return materialize(summed.select(*ERROR, "width", "weight", "heaviest", "ceiling", *lengths))
 
 
 def _scores(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each pair's cosine. The narrower profile is walked, so a huge one is only ever probed."""
-    weights = entries.select(*ERROR, "weight")
-    terms = lookup(pairs, weights.toDF("narrow", "signature", "weight"), ["narrow"])
-    terms = lookup(terms, weights.toDF("wide", "signature", "other_weight"), ["wide", "signature"])
-    cosine = F.least(F.sum(F.col("weight") * F.col("other_weight")), F.lit(1.0))
-    return terms.groupBy("narrow", "wide").agg(cosine.alias("similarity"))
+    """Each pair's cosine, both ways. The narrower profile is walked, so a huge one is only probed.
+
+    Whole numbers are summed, so the order of the terms cannot tip a tie.
+    """
+    pairs = pairs.select(
+        F.least("own", "other")["test_suite"].alias("narrow"),
+        F.greatest("own", "other")["test_suite"].alias("wide"),
+    ).distinct()
+    counts = entries.select(*ERROR, F.col("events").cast("double"), "length")
+    narrow = counts.toDF("narrow", "signature", "events", "length")
+    wide = counts.toDF("wide", "signature", "other_events", "other_length")
+    terms = lookup(lookup(pairs, narrow, ["narrow"]), wide, ["wide", "signature"])
+    product = F.sum(F.col("events") * F.col("other_events"))
+    cosine = F.least(product / F.first(F.col("length") * F.col("other_length")), F.lit(1.0))
+    scores = terms.groupBy("narrow", "wide").agg(cosine.alias("similarity"))
+    both_ways = F.stack(F.lit(2), "narrow", "wide", "wide", "narrow")
+    return scores.select(both_ways.alias("test_suite", "similar_suite"), "similarity")
 
 
 def _closest(scores: DataFrame) -> DataFrame:

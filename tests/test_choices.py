@@ -6,6 +6,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from failsift.analytics import error_sets
@@ -143,3 +144,37 @@ def test_two_suites_meet_although_each_has_a_heaviest_error_of_its_own(spark):
     rows = [execution(text, test_suite=s) for s, texts in messages.items() for text in texts]
     found = similar_suites(log_of(spark, rows))
     assert_same_rows(found, [("x", "y", 27 / 43), ("y", "x", 27 / 43)])
+
+
+def assert_closest_by_brute_force(spark, profiles, **options):
+    rows = [execution(text, test_suite=s) for s, texts in profiles.items() for text in texts]
+    found = rows_of(similar_suites(log_of(spark, rows), **options))
+    places = {suite: place for place, suite in enumerate(profiles)}
+    errors = {text: place for place, text in enumerate(set().union(*profiles.values()))}
+    vectors = np.zeros((len(places), len(errors)))
+    for vector, texts in zip(vectors, profiles.values()):
+        np.add.at(vector, [errors[text] for text in texts], 1)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = vectors @ vectors.T
+    np.fill_diagonal(exact, 0)
+    best = {suite: top for suite, top in zip(profiles, exact.max(axis=1)) if top > 0}
+    reached = {suite: similarity for suite, _, similarity in found}
+    missed = sum(reached.get(suite) != pytest.approx(top) for suite, top in best.items())
+    assert (missed, len(found)) == (0, len(best))
+    for suite, other, similarity in found:
+        assert similarity == pytest.approx(exact[places[suite], places[other]])
+
+
+def test_twins_meet_under_an_error_that_every_suite_has(spark):
+    crowd = {f"suite {i}": ["timeout", *[f"own{i}x"] * 9] for i in range(3000)}
+    assert_closest_by_brute_force(spark, crowd | {"x": ["timeout"] * 10, "y": ["timeout"] * 10})
+
+
+def test_the_closest_suite_is_found_however_little_the_draws_tell(spark):
+    dice = random.Random(5)
+    errors, chances = zip(*((f"error{i}x", 1 / (i + 1)) for i in range(400)))
+    profiles = {
+        f"suite {i}": dice.choices(errors, chances, k=dice.randint(10, 30)) + [f"own{i}x"] * (i % 9)
+        for i in range(300)
+    }
+    assert_closest_by_brute_force(spark, profiles | {"apart": ["unique"] * 10}, orderings=1)
