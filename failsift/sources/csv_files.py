@@ -16,6 +16,7 @@ from failsift.operators.joins import lookup
 from failsift.operators.layout import InputError, Layout
 from failsift.sources.csv_splitting import LINES_PER_CHUNK, pieces_from_lines
 from failsift.sources.files import Files
+from failsift.sources.listing import list_tree
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
@@ -24,6 +25,8 @@ _COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
 # The names that Spark's readers pass over, and those of them that Spark and Hadoop write.
 _HIDDEN_NAME = r"(?:\.[^/]*|_[^/=]*)"
 _BOOKKEEPING = r"(?:\A|/)(?:_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)\z"
+# They also pass over whatever Hadoop is still copying.
+_PASSED_OVER = rf"(?:/{_HIDDEN_NAME}|\._COPYING_)\z"
 
 
 def read_csv_exports(
@@ -40,18 +43,18 @@ def read_csv_exports(
     there but absent gets null content. Spark cannot read a file or folder whose name starts with
     ``_`` or ``.``, so each of those is listed as ``hidden``.
     """
-    files = _list_files(spark, path)
-    hidden = _hidden_names(spark, path)
+    listing = _list_entries(spark, path)
+    hidden = _hidden_names(listing)
     no_text = F.lit(None).cast("string")
     unread = as_single_piece(hidden.withColumns({"content": no_text, "unread": F.lit("hidden")}))
-    exports = _read_pieces(files, path, WHOLE_FILE_BYTES, LINES_PER_CHUNK)
+    exports = _read_pieces(listing, path, WHOLE_FILE_BYTES, LINES_PER_CHUNK)
     renamed = {"file_name": rename(F.col("file_name"))} if rename else {}
     exports = exports.unionByName(unread, allowMissingColumns=True).withColumns(renamed)
     if settings is None:
         exports = exports.withColumns(dict.fromkeys(SETTINGS, no_text))
     else:
         settings = settings.select("file_name", *SETTINGS)
-        present = _names(files, path).union(hidden).withColumns(renamed)
+        present = _names(listing).union(hidden).withColumns(renamed)
         absent = settings.join(present, "file_name", "left_anti").withColumn("content", no_text)
         exports = lookup(exports, settings, ["file_name"], "left")
         exports = exports.unionByName(as_single_piece(absent), allowMissingColumns=True)
@@ -65,7 +68,7 @@ def read_csv_pieces(
     chunk_lines: int = LINES_PER_CHUNK,
 ) -> DataFrame:
     """The text of all files at ``path`` as pieces, each file named by its path below ``path``."""
-    return _read_pieces(_list_files(spark, path), path, whole_bytes, chunk_lines)
+    return _read_pieces(_list_entries(spark, path), path, whole_bytes, chunk_lines)
 
 
 def watch_csv_exports(spark: SparkSession, folder: str, layout: Layout = Layout()) -> DataFrame:
@@ -101,35 +104,36 @@ def _settings_of(layout: Layout) -> dict[str, str]:
     return dict(zip(SETTINGS, (layout.suite, layout.status, ",".join(layout.message_names))))
 
 
-def _list_files(spark: SparkSession, path: str) -> DataFrame:
-    if not Files(spark).glob(path):
+def _list_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's and folder's ``file_name`` and ``size``, and whether Spark's readers see it."""
+    if not Files(spark).matches(path):
         raise InputError(f"there is no input at {path}")
-    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    is_seen = ~F.col("path").rlike(_PASSED_OVER)
+    name = _file_name(spark, path, F.col("path")).alias("file_name")
+    return list_tree(spark, path, enter=is_seen).select(name, "size", is_seen.alias("is_seen"))
 
 
-def _names(files: DataFrame, path: str) -> DataFrame:
-    """All listed files, including those of zero bytes, for which a scan gives no row."""
-    spark = files.sparkSession
-    listing = Files(spark).scanned_by(files)
-    return listing.select(_file_name(spark, path, F.col("path")).alias("file_name"))
+def _names(listing: DataFrame) -> DataFrame:
+    """All readable files, including those of zero bytes, for which a scan gives no row."""
+    return listing.where(F.col("is_seen") & F.col("size").isNotNull()).select("file_name")
 
 
-def _hidden_names(spark: SparkSession, path: str) -> DataFrame:
+def _hidden_names(listing: DataFrame) -> DataFrame:
     """The outermost hidden files and folders, other than Spark's own markers and checksums."""
     name = F.col("file_name")
-    entries = Files(spark).walk(path).select(_below(spark, path, F.col("path")).alias("file_name"))
     is_hidden, is_inside_hidden = (name.rlike(rf"(?:\A|/){_HIDDEN_NAME}{end}") for end in "$/")
-    return entries.where(is_hidden & ~is_inside_hidden & ~name.rlike(_BOOKKEEPING))
+    return listing.where(is_hidden & ~is_inside_hidden & ~name.rlike(_BOOKKEEPING)).select(name)
 
 
-def _read_pieces(files: DataFrame, path: str, whole_bytes: int, chunk_lines: int) -> DataFrame:
-    spark = files.sparkSession
+def _read_pieces(listing: DataFrame, path: str, whole_bytes: int, chunk_lines: int) -> DataFrame:
+    spark = listing.sparkSession
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     name = _file_name(spark, path, F.col("_metadata.file_path")).alias("file_name")
     is_large = (F.col("_metadata.file_size") > whole_bytes) | (
         F.col("_metadata.file_name").rlike(_COMPRESSED)
     )
     small = files.where(~is_large).select(name, _as_text("content"))
-    empty = _names(files, path).join(files.select(name), "file_name", "left_anti")
+    empty = _names(listing.where(F.col("size") == 0))
     pieces = as_single_piece(small.unionByName(empty.withColumn("content", F.lit(""))))
     if files.where(is_large).count() == 0:
         return pieces

@@ -5,14 +5,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Files:
     """File operations under a session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
         self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -22,16 +21,10 @@ class Files:
         system, path = self._locate(pattern)
         return sorted(found.getPath().toString() for found in system.globStatus(path) or [])
 
-    def walk(self, pattern: str) -> DataFrame:
-        """The ``path`` of every file and folder at or below a glob pattern, hidden ones too."""
+    def matches(self, pattern: str) -> bool:
+        """Whether any path matches a glob pattern."""
         system, path = self._locate(pattern)
-        found = system.globStatus(path) or self._gateway.new_array(self._hadoop.FileStatus, 0)
-        paths = self._as_frame(self._hadoop.FileUtil.stat2Paths(found))
-        return paths.union(self.walk(f"{pattern}/*")) if found else paths
-
-    def scanned_by(self, rows: DataFrame) -> DataFrame:
-        """The URI, as ``path``, of each file behind a frame, also of those without a byte."""
-        return self._as_frame(rows._jdf.inputFiles())
+        return bool(system.globStatus(path))
 
     def size(self, location: str) -> int:
         """The bytes in a file, or in all files below a folder."""
@@ -87,16 +80,6 @@ class Files:
         finally:
             system.delete(path, True)
 
-    def _as_frame(self, paths: JavaObject) -> DataFrame:
-        """An array of paths goes from Hadoop to Spark within the JVM, and never enters Python."""
-        jvm = self._spark._jvm
-        as_sequence = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
-        text = as_sequence(paths).addString(jvm.scala.collection.mutable.StringBuilder(), "\0")
-        strings = as_sequence(jvm.java.util.regex.Pattern.compile("\0").split(text))
-        encoder = jvm.org.apache.spark.sql.Encoders.STRING()
-        listing = DataFrame(self._spark._jsparkSession.createDataset(strings, encoder), self._spark)
-        return listing.toDF("path").where("path != ''")
-
     def _locate(self, location: str) -> tuple[JavaObject, JavaObject]:
         path = self._hadoop.Path(location)
         return path.getFileSystem(self._settings), path

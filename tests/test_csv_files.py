@@ -11,8 +11,9 @@ from failsift.functions import csv_text
 from failsift.operators.exports import SETTINGS, scan_exports, validate_exports
 from failsift.sources.csv_files import read_csv_exports, read_csv_pieces
 from failsift.sources.tables import SCHEMAS
+from failsift.sources.workspace import materialize
 from tests.support import plain
-from tests.support.frames import assert_same_rows, frame, rows_of
+from tests.support.frames import assert_same_rows, frame, physical_plan, rows_of
 from tests.support.odd_tables import odd_csv
 
 ANY_TEXT = st.lists(st.sampled_from(['"', '"', ",", "\n", "\r\n", " ", "a"])).map("".join)
@@ -98,3 +99,24 @@ def test_settings_override_the_layout_per_file(spark, tmp_path):
         ("api", ["Crash"]),
         ("ui", ["Leak"]),
     ]
+
+
+@pytest.mark.parametrize("mounted", [False, True], ids=["local", "mounted"])
+def test_hidden_empty_and_absent_files_are_found_by_tasks(spark, tmp_path, configure, mounted):
+    contents = {"a b%41/c/full.csv": "x", "a b%41/c/empty.csv": "", "d/_e.csv": "x", "d/.f/g": ""}
+    for name, content in (contents | {"d/_SUCCESS": "", "d/h.csv._COPYING_": ""}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    configure({"fs.viewfs.mounttable.uploads.link./drop": tmp_path.parent.as_uri()})
+    folder = f"viewfs://uploads/drop/{tmp_path.name}" if mounted else str(tmp_path)
+    announced = [{"file_name": name} for name in ("a b%41/c/empty.csv", "d/_e.csv", "absent.csv")]
+    settings = frame(spark, announced, SCHEMAS["export_files"])
+    exports = read_csv_exports(spark, folder, settings=materialize(settings))
+    assert rows_of(exports, "file_name", "content", "unread") == [
+        ("a b%41/c/empty.csv", "", None),
+        ("a b%41/c/full.csv", "x", None),
+        ("absent.csv", None, None),
+        ("d/.f", None, "hidden"),
+        ("d/_e.csv", None, "hidden"),
+    ]
+    assert physical_plan(exports).count("LocalTableScan") == 0
