@@ -72,7 +72,7 @@ def fit_language_model(
     Rows with a null ``lang`` or without a letter teach nothing, and copies count once. The model
     takes 256 KB per centroid, whatever the size of the corpus.
     """
-    examples = labelled.select("doc_id", "lang", "text").toDF("doc_id", "label", "example")
+    examples = labelled.select("lang", "text").toDF("label", "example")
     counts = map_text("example", _count_vectors, VECTOR_TYPE, NGRAM_CHUNK_BYTES)
     drawn = sample_per_label(examples, sample_per_language)
     sample = stage(drawn.select("label", "lot", counts.alias("counts")))

@@ -11,17 +11,18 @@ _DRAWS = 1 << 53
 def sample_per_label(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct values of ``example`` for each non-null ``label``.
 
-    Rows are drawn by a hash of all their columns, so partitioning does not matter. Each label is
-    thinned to about twice the limit before anything is shuffled. ``rows`` is read twice. More than
-    ``MAX_LABELS`` labels are an error, since a model grows with them.
+    Examples are counted and drawn by their hash, so neither copies nor partitioning matter. Each
+    label is thinned to about twice the limit before any example is shuffled. ``rows`` is read
+    twice. More than ``MAX_LABELS`` labels are an error, since a model grows with them.
     """
     labelled = rows.where(F.col("label").isNotNull())
-    sizes = labelled.groupBy("label").count().limit(MAX_LABELS + 1).collect()
+    draw = F.pmod(F.xxhash64("label", "example"), F.lit(_DRAWS))
+    sizes = labelled.groupBy("label").agg(F.count_distinct(draw)).limit(MAX_LABELS + 1).collect()
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"cannot learn more than {MAX_LABELS} labels")
 
     bounds = (F.when(F.col("label") == label, 2 * limit / size * _DRAWS) for label, size in sizes)
-    drawn = labelled.where(F.pmod(F.xxhash64("*"), F.lit(_DRAWS)) < F.coalesce(*bounds, F.lit(0.0)))
+    drawn = labelled.where(draw < F.coalesce(*bounds, F.lit(0.0)))
     by_lot = Window.partitionBy("label").orderBy(F.xxhash64("example"), "example")
     return (
         drawn.select("label", "example")

@@ -81,3 +81,12 @@ def test_a_sample_is_bounded_repeatable_and_has_the_rare_labels(spark):
     assert bag(sample) == bag(sample_per_label(rows.repartition(7), 50))
     with pytest.raises(ValueError, match=str(MAX_LABELS)):
         sample_per_label(rows.withColumn("label", F.col("example")), 50)
+
+
+@pytest.mark.parametrize(("texts", "expected"), [(30, 30), (400, 50)])
+def test_copies_do_not_use_up_the_sample(spark, texts, expected):
+    example = F.least("id", F.lit(texts - 1)).alias("example")
+    rows = spark.range(20_000).select("id", F.lit("aa").alias("label"), example)
+    sample = sample_per_label(rows, 50)
+    assert sample.count() == expected
+    assert bag(sample) == bag(sample_per_label(rows.where(F.col("id") < texts), 50))
