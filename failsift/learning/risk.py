@@ -6,7 +6,7 @@ combinations, so the training rows are counted first and each iteration reads on
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -19,7 +19,7 @@ from failsift.functions.status import FAILED, UNSTABLE, has_status
 from failsift.operators import running
 from failsift.operators.counts import TEST
 from failsift.operators.joins import salted_lookup
-from failsift.sources.workspace import materialize
+from failsift.sources.workspace import materialize, new_folder
 
 _FEATURES = ["last_three", "retry_after", "test_odds", "agent_odds"]
 _MOMENT = (*TEST, "finished_at")
@@ -53,11 +53,7 @@ def next_failure_risk(executions: DataFrame, test_days: int = 14) -> DataFrame:
 
     scored, risk = examples.where(~F.col("is_training")), base_rate
     if share is not None and 0 < share < 1:
-        stages = [
-            FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096),
-            LogisticRegression(weightCol="count", regParam=1e-3, maxIter=15),
-        ]
-        scored = Pipeline(stages=stages).fit(train).transform(scored)
+        scored = _fit(train).transform(scored)
         risk = vector_to_array(F.col("probability"))[1]
     return scored.select(
         "row_id", *TEST, "is_failing", risk.alias("risk"), base_rate.alias("base_rate")
@@ -81,6 +77,20 @@ def risk_quality(risks: DataFrame) -> RiskQuality:
     return RiskQuality(total, evaluator.evaluate(outcomes) if has_both else None, error_ratio)
 
 
+def _fit(train: DataFrame) -> PipelineModel:
+    """The trained model, saved and loaded again to leave its training summary behind.
+
+    The summary holds the session, which cannot be sent to tasks once it has observed any query.
+    """
+    stages = [
+        FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096),
+        LogisticRegression(weightCol="count", regParam=1e-3, maxIter=15),
+    ]
+    folder = new_folder(train.sparkSession, "model")
+    Pipeline(stages=stages).fit(train).save(folder)
+    return PipelineModel.load(folder)
+
+
 def _count_outcomes(rows: DataFrame, *keys: str) -> DataFrame:
     """Rows per ``keys`` and 0/1 ``label``, sorted so that sums over them repeat exactly."""
     label = F.col("is_failing").cast("double").alias("label")

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from failsift import Mask, error_events
@@ -107,6 +108,14 @@ def test_risk_sees_neither_its_own_moment_nor_later_ones(spark):
     assert after_passes[2] != pytest.approx(after_failures[2])
 
 
+def test_risk_is_scored_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    days = [execution("Crash" * (day % 6 < 3), finished_at=at(days=day)) for day in range(30)]
+    risks = rows_of(next_failure_risk(log_of(spark, days)), "row_id", "risk")
+    assert [row_id for row_id, _ in risks] == list(range(16, 30))
+    assert all(0 < risk < 1 for _, risk in risks) and len({risk for _, risk in risks}) > 1
+
+
 def test_risk_without_a_failure_to_learn_from(spark):
     log = log_of(spark, [execution(), execution("Crash", finished_at=at(days=20))])
     assert rows_of(next_failure_risk(log), "row_id", "risk") == [(1, 0.0)]
