@@ -11,13 +11,16 @@ that fits:
     It passes from parent build to child build in the same test. The suspect is the first build.
 ``intermittent``
     None of these: the usual background of flaky errors.
+
+Causes are sought under short keys, so that the texts stay out of all those shuffles.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from failsift.analytics.audits import fingerprint
 from failsift.analytics.builds import BUILD, trace_origins
 from failsift.functions.text import stem
 from failsift.functions.times import hour_start
@@ -29,6 +32,7 @@ from failsift.sources.workspace import materialize
 INCIDENT = ("cause_kind", "suspect", "wording")
 
 _SIGHTING = (*ERROR, "test_name", "build_id", "agent", "hour")
+_KEY_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -50,12 +54,8 @@ def incident_events(
 ) -> DataFrame:
     """Every event with the ``cause_kind``, ``suspect`` and ``wording`` that name its incident."""
     executions = _with_hour(executions)
-    sighting = F.struct(*_SIGHTING).alias("sighting")
-    events = materialize(error_events(executions).select("row_id", *_SIGHTING))
-    blamed = _blame(count_events(events, _SIGHTING), executions, builds, evidence)
-    incidents = materialize(blamed.select(sighting, *INCIDENT))
-    keyed = events.select("row_id", *ERROR, sighting)
-    return salted_lookup(keyed, incidents, ["sighting"]).drop("sighting")
+    events = error_events(executions).select("row_id", *_SIGHTING, F.lit(1).alias("events"))
+    return _blame(events, executions, builds, evidence).select("row_id", *ERROR, *INCIDENT)
 
 
 def root_cause_incidents(
@@ -66,6 +66,7 @@ def root_cause_incidents(
     sightings = count_events(
         error_events(executions),
         _SIGHTING,
+        F.min("row_id").alias("row_id"),
         F.min("finished_at").alias("first_seen"),
         F.max("finished_at").alias("last_seen"),
         first_example().alias("example"),
@@ -88,66 +89,90 @@ def _with_hour(executions: DataFrame) -> DataFrame:
     return executions.withColumn("hour", hour_start(F.col("finished_at")))
 
 
+def _key(*columns: Column | str) -> Column:
+    return F.substring(fingerprint(*columns), 1, _KEY_BYTES)
+
+
 def _blame(
     sightings: DataFrame, executions: DataFrame, builds: DataFrame, evidence: Evidence
 ) -> DataFrame:
-    """Add the ``INCIDENT`` columns to rows that each stand for a number of ``events``."""
-    jobs = builds.select("build_id", "ci_job").distinct()
-    blamed = materialize(
-        lookup(sightings.withColumn("wording", stem("signature")), jobs, BUILD, "left")
-    )
-    blamed = lookup(blamed, _outages(blamed, executions, evidence), ["wording", "hour"], "left")
+    """Add the ``INCIDENT`` columns to rows that each stand for a number of ``events``.
+
+    A row has the ``row_id`` of one of them, by which a hot cause is spread over tasks.
+    """
+
+    def explain(events: DataFrame, causes: DataFrame, *keys: str) -> DataFrame:
+        return salted_lookup(events, causes, keys, "left")
+
+    wording = stem("signature").alias("wording")
+    blamed = materialize(sightings.withColumn("wording_key", _key(wording)))
+    blamed = explain(blamed, _outages(blamed, executions, builds, evidence), "wording_key", "hour")
     machines = _machines(blamed.where(F.col("outage").isNull()), executions, evidence)
-    blamed = lookup(blamed, machines, ["wording", "agent"], "left")
+    blamed = explain(blamed, machines, "wording_key", "agent")
+    blamed = blamed.withColumn("test_error", _key("wording_key", *TEST))
     unexplained = blamed.where(F.col("outage").isNull() & F.col("machine").isNull())
-    changes = _code_changes(unexplained, builds)
-    blamed = lookup(blamed, changes, ["wording", *TEST, "build_id"], "left")
+    blamed = explain(blamed, _code_changes(unexplained, builds), "test_error", "build_id")
 
     kinds = ("outage", "machine", "code_change")
     kind = F.coalesce(*(F.when(F.col(k).isNotNull(), k) for k in kinds), F.lit("intermittent"))
-    return blamed.withColumns({"cause_kind": kind, "suspect": F.coalesce(*kinds)})
+    return blamed.withColumns(dict(zip(INCIDENT, (kind, F.coalesce(*kinds), wording))))
 
 
 def _in_excess(
-    events: DataFrame, executions: DataFrame, place: str, witness: str, evidence: Evidence
+    events: DataFrame, executions: DataFrame, place: str, evidence: Evidence
 ) -> DataFrame:
-    """Wordings and places that go together far more often than the place's workload explains."""
-    witnesses = F.count_distinct(witness).alias("witnesses")
-    cells = events.groupBy("wording", place).agg(*sums("events"), witnesses)
-    totals = events.groupBy("wording").agg(F.sum("events").alias("total"))
+    """Wordings and places that go together far more often than the place's workload explains.
+
+    Each has a row for every build in which it was seen.
+    """
+    cell = ["wording_key", place]
+    cells = events.groupBy(*cell).agg(*sums("events"))
+    totals = events.groupBy("wording_key").agg(F.sum("events").alias("total"))
     workload = executions.groupBy(place).agg(F.count("*").alias("workload"))
     expected = F.col("total") * (F.col("workload") / executions.agg(F.count("*")).scalar())
-    frequent = lookup(cells.where(F.col("events") >= evidence.events), totals, ["wording"])
-    return lookup(frequent, workload, [place]).where(F.col("events") >= expected * evidence.excess)
+    frequent = lookup(cells.where(F.col("events") >= evidence.events), totals, ["wording_key"])
+    suspicious = materialize(
+        lookup(frequent, workload, [place])
+        .where(F.col("events") >= expected * evidence.excess)
+        .select(*cell)
+    )
+    return salted_lookup(events, suspicious, cell, "left_semi").select(*cell, "build_id").distinct()
 
 
-def _outages(events: DataFrame, executions: DataFrame, evidence: Evidence) -> DataFrame:
-    hour = F.col("hour")
-    in_order = Window.partitionBy("wording").orderBy(hour)
+def _outages(
+    events: DataFrame, executions: DataFrame, builds: DataFrame, evidence: Evidence
+) -> DataFrame:
+    hour, jobs = F.col("hour"), builds.select("build_id", "ci_job").distinct()
+    in_order = Window.partitionBy("wording_key").orderBy(hour)
     continues = (F.lag(hour).over(in_order) + F.expr("interval 1 hour")).eqNullSafe(hour)
     first_hour = F.max("start").over(in_order).cast("string")
     return materialize(
-        _in_excess(events, executions, "hour", "ci_job", evidence)
+        lookup(_in_excess(events, executions, "hour", evidence), jobs, BUILD, "left")
+        .groupBy("wording_key", "hour")
+        .agg(F.count_distinct("ci_job").alias("witnesses"))
         .where(F.col("witnesses") >= evidence.ci_jobs)
         .withColumn("start", F.when(~continues, hour))
-        .select("wording", "hour", first_hour.alias("outage"))
+        .select("wording_key", "hour", first_hour.alias("outage"))
     )
 
 
 def _machines(events: DataFrame, executions: DataFrame, evidence: Evidence) -> DataFrame:
     return materialize(
-        _in_excess(events, executions, "agent", "build_id", evidence)
+        _in_excess(events, executions, "agent", evidence)
+        .groupBy("wording_key", "agent")
+        .agg(F.count("build_id").alias("witnesses"))
         .where(F.col("witnesses") >= evidence.builds)
-        .select("wording", "agent", F.col("agent").alias("machine"))
+        .select("wording_key", "agent", F.col("agent").alias("machine"))
     )
 
 
 def _code_changes(events: DataFrame, builds: DataFrame) -> DataFrame:
-    error = ["wording", *TEST]
-    sightings = materialize(events.select("build_id", *error).dropna().distinct())
-    heirs = trace_origins(sightings, builds, error)
-    return heirs.select(
-        *error,
+    located = events.dropna(subset=["build_id", *TEST])
+    sightings = materialize(located.select("build_id", "test_error").distinct())
+    heirs = trace_origins(sightings, builds, ["test_error"])
+    changes = heirs.select(
+        "test_error",
         F.explode(F.array("build_id", "origin_build_id")).alias("build_id"),
         F.concat(F.lit("build "), F.col("origin_build_id")).alias("code_change"),
-    ).distinct()
+    )
+    return materialize(changes.distinct())

@@ -8,16 +8,19 @@ suites use the same random numbers, so the closer two profiles are, the more oft
 (consistent sampling; Moulton and Jiang, 2018). Many light errors count as much as a few heavy ones
 of the same total. Suites are sorted by their draws in several ways, and neighbours are scored.
 
-That gives each suite a similarity to beat. An exact search then scores every pair whose weights
-still allow a higher one, so the draws decide only how much work is left, never the similarity.
+That gives each suite a similarity to beat. For the exact search, suites are dealt into tiles, and a
+suite visits every tile whose weights still allow a higher one. So the draws decide only how much
+work is left, never the similarity. One task multiplies a tile's profiles with those of a party of
+its visitors and keeps each visitor's best, so the many pairs that lose are never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from failsift.operators import joins
 from failsift.operators.counts import ERROR, SUITE, count_events
 from failsift.operators.events import error_events
-from failsift.operators.joins import lookup, salted_lookup, tiled_join
+from failsift.operators.joins import lookup, salted_lookup
 from failsift.operators.partitions import fill_cores
 from failsift.operators.running import latest, total, with_preceding
 from failsift.sources.workspace import materialize
@@ -26,7 +29,7 @@ ORDERINGS = 32
 
 _DRAWS_PER_ORDERING = 16
 _UNIFORM_STEPS = 1 << 52
-_REACH_LEVELS = 16
+_ENTRY = ("suite", "error")
 # Cosines that differ by less than this are tied.
 _ROUNDING = 1e-12
 
@@ -38,17 +41,24 @@ def similar_suites(
 
     A suite that shares no error has no row. More ``orderings`` leave less to the exact search.
     """
-    entries = _profiles(executions, min_events)
+    counts = materialize(count_events(error_events(executions), ERROR))
+    suites = _suites(counts, min_events)
+    entries = _profiles(counts, suites)
     shared = entries.where(F.col("holders") > 1)
     likely = _neighbours(_draws(entries, orderings), orderings).union(_heaviest_holders(shared))
     found = materialize(_closest(_scores(likely, shared)))
-    return _closest(found.union(_scores(_contenders(shared, found), shared)))
 
+    tiles = suites.count() // joins.TILE_ROWS + 1
+    tiled = shared.withColumn("tile", F.pmod(F.xxhash64("test_suite"), F.lit(tiles)))
+    closest = _closest(found.union(_visit_scores(_visits(tiled, found), tiled)))
+    names = suites.select("suite", "test_suite")
+    named = lookup(closest, names.toDF("partner", "similar_suite"), ["partner"])
+    return lookup(named, names, ["suite"]).select("test_suite", "similar_suite", "similarity")
 
-def _profiles(executions: DataFrame, min_events: int) -> DataFrame:
-    """Unit-length profiles as rows, with each signature's count of ``holders`` and ``heaviest``."""
-    counts = materialize(count_events(error_events(executions), ERROR))
-    suites = (
+
+def _suites(counts: DataFrame, min_events: int) -> DataFrame:
+    """The suites with ``min_events``, each with a number ``suite`` that sorts like its name."""
+    return materialize(
         counts.groupBy("test_suite")
         .agg(
             F.sum("events").alias("total"),
@@ -56,33 +66,46 @@ def _profiles(executions: DataFrame, min_events: int) -> DataFrame:
             F.sqrt(F.sum(F.col("events") ** 2)).alias("length"),
         )
         .where(F.col("total") >= min_events)
+        .orderBy("test_suite")
+        .select("test_suite", "width", "length", F.monotonically_increasing_id().alias("suite"))
     )
-    weight = (F.col("events") / F.col("length")).alias("weight")
+
+
+def _profiles(counts: DataFrame, suites: DataFrame) -> DataFrame:
+    """Unit-length profiles as rows, with each signature's count of ``holders`` and ``heaviest``.
+
+    The number ``error`` stands in for the signature, and its hash ``seed`` fixes the draws.
+    """
     entries = salted_lookup(counts, suites, SUITE, identity=ERROR)
-    entries = entries.select(*ERROR, "width", "events", "length", weight)
-    signatures = entries.groupBy("signature").agg(
-        F.count("*").alias("holders"),
-        F.max(F.struct("weight", _suite().alias("suite"))).alias("heaviest"),
+    entries = entries.withColumn("weight", F.col("events") / F.col("length"))
+    signatures = materialize(
+        entries.groupBy("signature")
+        .agg(
+            F.count("*").alias("holders"),
+            F.max(F.struct("weight", _suite().alias("suite"))).alias("heaviest"),
+        )
+        .where(F.col("holders") > 1)
+        .withColumn("error", F.monotonically_increasing_id())
     )
-    return materialize(lookup(entries, signatures, ["signature"]))
+    numbered = lookup(entries, signatures, ["signature"], "left").fillna({"holders": 1})
+    return materialize(numbered.withColumn("seed", F.xxhash64("signature")).drop("signature"))
 
 
 def _suite() -> Column:
-    """A suite's name in a form that sorts narrow profiles first."""
-    return F.struct("width", "test_suite")
+    """A suite's number in a form that sorts narrow profiles first."""
+    return F.struct("width", "suite")
 
 
 def _draws(entries: DataFrame, count: int) -> DataFrame:
     """Each suite's ``draws``: the winners of races in which an error runs at its squared weight."""
-    lot = F.xxhash64("error", "draw")
+    lot = F.xxhash64("seed", "draw")
     uniform = (F.pmod(lot, F.lit(_UNIFORM_STEPS)) + 0.5) / _UNIFORM_STEPS
     return (
         fill_cores(entries)
-        .withColumn("error", F.xxhash64("signature"))
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(count))))
-        .groupBy("test_suite", "width", "draw")
+        .groupBy("suite", "test_suite", "width", "draw")
         .agg(F.min_by(lot, -F.log(uniform) / F.col("weight") ** 2).alias("winner"))
-        .groupBy("test_suite", "width")
+        .groupBy("suite", "test_suite", "width")
         .agg(F.sort_array(F.collect_list(F.struct("draw", "winner")))["winner"].alias("draws"))
     )
 
@@ -99,9 +122,10 @@ def _neighbours(suites: DataFrame, orderings: int) -> DataFrame:
     placed = materialize(
         suites.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
         .withColumn("key", F.transform(F.sequence(F.lit(1), F.lit(_DRAWS_PER_ORDERING)), draw_at))
-        .select(_suite().alias("own"), F.get("key", 0).alias("lead"), "key")
+        .withColumn("lead", F.get("key", 0))
         # Suites that draw alike meet in a different order each time.
-        .withColumn("lot", F.xxhash64("lead", "own"))
+        .withColumn("lot", F.xxhash64("lead", "width", "test_suite"))
+        .select(_suite().alias("own"), "lead", "key", "lot")
     )
     paired = with_preceding(placed, ["lead"], ["key", "lot", "own"], other=latest(F.col("own")))
     return paired.where(F.col("other").isNotNull()).select("own", "other")
@@ -117,38 +141,89 @@ def _heaviest_holders(shared: DataFrame) -> DataFrame:
     return offers.groupBy("own").agg(F.max(offer)["suite"].alias("other"))
 
 
-def _contenders(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """Every pair in which ``other`` may be closer to ``own`` than the suite ``found`` for it.
+def _unsettled(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The suites that may have a closer partner than ``found``, with the cosine ``to_match``."""
+    weight, similarity = F.col("weight"), F.zeroifnull("similarity")
+    limit = F.least(F.sqrt(F.sum(weight**2)), F.sum(weight * F.col("heaviest.weight")))
+    return (
+        shared.groupBy("suite")
+        .agg(limit.alias("limit"))
+        .join(found, "suite", "left")
+        .where(F.col("limit") > similarity + _ROUNDING)
+        .select("suite", (similarity - _ROUNDING).alias("to_match"))
+    )
 
-    A pair's cosine comes from the rarest error that both have and from commoner ones, so the
-    bounds at that error cap it. Holders are filed by their ``reach``, and a suite visits only the
-    levels that could beat its partner. It never meets the many light holders of a hot error then.
-    """
-    bounds = _bounds(shared)
-    weight, reach, to_beat = F.col("weight"), F.col("reach"), F.col("to_beat")
 
-    def level(length: Column) -> Column:
-        return F.floor(length * _REACH_LEVELS)
+def _visits(tiled: DataFrame, found: DataFrame) -> DataFrame:
+    """Each unsettled ``suite`` with every ``tile`` that may hold its closest partner.
 
+    A pair's cosine comes from the rarest error that both have and from commoner ones, so the
+    bounds at that error cap it. A tile is judged by the highest bounds of its holders. A suite
+    never meets the many light holders of a hot error then, unless they share a heavy one's tile.
+    """
+    bounds = _bounds(tiled)
+    weight, to_match = F.col("weight"), F.col("to_match")
     seekers = materialize(
-        salted_lookup(bounds, found.drop("similar_suite"), SUITE, "left", identity=ERROR)
-        .withColumn("to_beat", F.zeroifnull("similarity") + _ROUNDING)
-        .where(F.least(reach, weight * F.col("heaviest") + F.col("ceiling")) > to_beat)
-        .withColumn("level", F.explode(F.sequence(level(to_beat / reach), level(F.lit(1.0)))))
-        .select("signature", "level", _suite().alias("own"), "weight", "rest", "ceiling", "to_beat")
+        salted_lookup(bounds, materialize(_unsettled(tiled, found)), ["suite"], identity=_ENTRY)
+        .where(F.least("reach", weight * F.col("heaviest") + F.col("ceiling")) > to_match)
+        .select(*_ENTRY, "weight", "rest", "ceiling", "to_match")
     )
-    holders = bounds.select(
-        "signature",
-        level(reach).alias("level"),
-        _suite().alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ("weight", "rest", "ceiling")),
+    highest = bounds.groupBy("error", "tile").agg(
+        *(F.max(name).alias(f"other_{name}") for name in ("weight", "rest", "ceiling"))
     )
     commoner = F.least(F.col("rest") * F.col("other_rest"), "ceiling", "other_ceiling")
+    return materialize(
+        salted_lookup(seekers, highest, ["error"], identity=_ENTRY)
+        .where(weight * F.col("other_weight") + commoner > to_match)
+        .select("suite", "tile")
+        .distinct()
+    )
+
+
+def _visit_scores(visits: DataFrame, tiled: DataFrame) -> DataFrame:
+    """The cosine of each visitor with every suite of the visited tile that shares an error."""
+    entry, is_visitor = F.struct("suite", "length", "events"), F.col("is_visitor")
+    return (
+        _meetings(visits, tiled)
+        .groupBy("meeting", "error")
+        .agg(
+            F.collect_list(F.when(is_visitor, entry)).alias("visitors"),
+            F.collect_list(F.when(~is_visitor, entry)).alias("hosts"),
+        )
+        .select("meeting", "hosts", F.inline("visitors"))
+        .select("*", F.inline("hosts").alias("partner", "other_length", "other_events"))
+        .where(F.col("suite") != F.col("partner"))
+        .groupBy("meeting", "suite", "partner")
+        .agg(_cosine().alias("similarity"))
+        .drop("meeting")
+    )
+
+
+def _meetings(visits: DataFrame, tiled: DataFrame) -> DataFrame:
+    """One partition per ``meeting``: the entries of a tile and of one party of its visitors.
+
+    Each side has about ``TILE_ROWS`` suites at most, which bounds the pairs that a task holds.
+    Grouping by ``meeting`` and further keys needs no other shuffle.
+    """
+    parties, last = F.col("parties"), F.col("last_meeting")
+    tiles = materialize(
+        visits.groupBy("tile")
+        .agg(F.ceil(F.count("*") / joins.TILE_ROWS).alias("parties"))
+        .withColumn("last_meeting", F.sum(parties).over(Window.orderBy("tile")) - 1)
+    )
+    (meetings,) = tiles.agg(F.sum(parties)).first()
+    entries = tiled.select(*_ENTRY, "length", "events")
+
+    party = F.pmod(F.xxhash64("suite"), parties)
+    seats = lookup(visits, tiles, ["tile"]).select("suite", (last - party).alias("meeting"))
+    every_party = F.explode(F.sequence(last - parties + 1, last)).alias("meeting")
+    hosts = lookup(tiled, tiles, ["tile"]).select(*entries.columns, every_party)
     return (
-        tiled_join(seekers, holders, ["signature", "level"])
-        .where(weight * F.col("other_weight") + commoner > to_beat)
-        .where(F.col("own") != F.col("other"))
-        .select("own", "other")
+        lookup(entries, seats, ["suite"])
+        .withColumn("is_visitor", F.lit(True))
+        .unionByName(hosts.withColumn("is_visitor", F.lit(False)))
+        .withColumn("meeting", F.col("meeting").cast("int"))
+        .repartitionById(meetings or 1, "meeting")
     )
 
 
@@ -161,38 +236,39 @@ def _bounds(shared: DataFrame) -> DataFrame:
     weight = F.col("weight")
     summed = with_preceding(
         shared.withColumns({"rarity": -F.col("holders"), "heaviest": F.col("heaviest.weight")}),
-        SUITE,
-        ["rarity", "signature"],
+        ["suite"],
+        ["rarity", "error"],
         squares=total(weight**2),
         ceiling=total(weight * F.col("heaviest")),
     )
     rest, reach = F.sqrt("squares"), F.sqrt(F.col("squares") + weight**2)
     lengths = rest.alias("rest"), reach.alias("reach")
-    return materialize(summed.select(*ERROR, "width", "weight", "heaviest", "ceiling", *lengths))
+    return materialize(summed.select(*_ENTRY, "tile", "weight", "heaviest", "ceiling", *lengths))
 
 
 def _scores(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each pair's cosine, both ways. The narrower profile is walked, so a huge one is only probed.
-
-    Whole numbers are summed, so the order of the terms cannot tip a tie.
-    """
+    """Each pair's cosine, both ways. The narrower profile is walked; a huge one is only probed."""
     pairs = pairs.select(
-        F.least("own", "other")["test_suite"].alias("narrow"),
-        F.greatest("own", "other")["test_suite"].alias("wide"),
+        F.least("own", "other")["suite"].alias("narrow"),
+        F.greatest("own", "other")["suite"].alias("wide"),
     ).distinct()
-    counts = entries.select(*ERROR, F.col("events").cast("double"), "length")
-    narrow = counts.toDF("narrow", "signature", "events", "length")
-    wide = counts.toDF("wide", "signature", "other_events", "other_length")
-    terms = lookup(lookup(pairs, narrow, ["narrow"]), wide, ["wide", "signature"])
-    product = F.sum(F.col("events") * F.col("other_events"))
-    cosine = F.least(product / F.first(F.col("length") * F.col("other_length")), F.lit(1.0))
-    scores = terms.groupBy("narrow", "wide").agg(cosine.alias("similarity"))
+    counts = entries.select(*_ENTRY, "events", "length")
+    narrow = counts.toDF("narrow", "error", "events", "length")
+    wide = counts.toDF("wide", "error", "other_events", "other_length")
+    terms = lookup(lookup(pairs, narrow, ["narrow"]), wide, ["wide", "error"])
+    scores = terms.groupBy("narrow", "wide").agg(_cosine().alias("similarity"))
     both_ways = F.stack(F.lit(2), "narrow", "wide", "wide", "narrow")
-    return scores.select(both_ways.alias("test_suite", "similar_suite"), "similarity")
+    return scores.select(both_ways.alias("suite", "partner"), "similarity")
+
+
+def _cosine() -> Column:
+    """The aggregate over a pair's common errors. It sums whole numbers, so order tips no tie."""
+    product = F.sum(F.col("events").cast("double") * F.col("other_events"))
+    return F.least(product / F.max(F.col("length") * F.col("other_length")), F.lit(1.0))
 
 
 def _closest(scores: DataFrame) -> DataFrame:
-    partner = F.min(F.struct(-F.col("similarity"), "similar_suite"))["similar_suite"]
-    return scores.groupBy("test_suite").agg(
-        partner.alias("similar_suite"), F.max("similarity").alias("similarity")
-    )
+    """Each suite's best score, the lowest ``partner`` on a tie. Tasks shuffle only their best."""
+    best_first = Window.partitionBy("suite").orderBy(F.desc("similarity"), "partner")
+    ranked = scores.withColumn("place", F.row_number().over(best_first))
+    return ranked.where(F.col("place") == 1).drop("place")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from failsift.sources.files import Files
 
 # Some rows hold long texts, and a reader decodes up to a whole row group at a time.
-_ROW_GROUP_BYTES = 32 * 1024 * 1024
+ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +42,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return a frame that reads it. Fails if ``path`` exists."""
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,7 @@
 """Running stored history through a streaming job, to fill its tables or to try it out."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from failsift.functions.times import epoch_seconds
 from failsift.operators.partitions import estimated_bytes
 from failsift.sources.files import Files
-from failsift.sources.workspace import new_folder
+from failsift.sources.workspace import ROW_GROUP_BYTES, new_folder
 from failsift.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3
@@ -36,7 +36,10 @@ class Replay:
         # A table in time order would otherwise give each delivery too few files for the cores.
         per_file = max(count // (batches * spark.sparkContext.defaultParallelism), _MIN_FILE_ROWS)
         writer = waiting.write.partitionBy("delivery").option("maxRecordsPerFile", per_file)
-        writer.parquet(f"{self._folder}/waiting")
+        # A task sorts all its rows by delivery unless it may keep more files open than there are
+        # deliveries. This way it holds just one row group for each.
+        with _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", batches + 1):
+            writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{self._folder}/waiting")
 
         inbox = f"{self._folder}/inbox"
         self._files.make_folder(inbox)
@@ -64,17 +67,22 @@ def backfill(
     return job.read()
 
 
-@contextmanager
-def _partitions_for(spark: SparkSession, size: int) -> Iterator[None]:
+def _partitions_for(spark: SparkSession, size: int) -> AbstractContextManager[None]:
     """Use no more shuffle partitions than the cores or ``size`` bytes of input call for.
 
     Spark never merges the partitions of a state store, and each writes files in every batch.
     """
     setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
     needed = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
-    spark.conf.set(setting, min(int(configured), needed))
+    return _setting(spark, setting, min(int(spark.conf.get(setting)), needed))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change one of the session's settings until the block ends."""
+    configured = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, configured)
+        spark.conf.set(name, configured)

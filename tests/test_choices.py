@@ -14,8 +14,10 @@ from failsift.analytics.error_sets import frequent_error_sets
 from failsift.analytics.fix_order import greedy_fix_order
 from failsift.analytics.suite_profiles import similar_suites
 from failsift.analytics.suites import triage_sample
+from failsift.operators import joins
 from failsift.sources.tables import read_log
 from failsift.sources.workspace import materialize
+from tests.support.costs import costs_of
 from tests.support.frames import assert_same_rows, execution, log_of, rows_of, run_sql, sql_rows
 
 
@@ -178,3 +180,24 @@ def test_the_closest_suite_is_found_however_little_the_draws_tell(spark):
         for i in range(300)
     }
     assert_closest_by_brute_force(spark, profiles | {"apart": ["unique"] * 10}, orderings=1)
+
+
+def crowd_of(suites):
+    """Suites that are all heavy in some of the same few errors, so bounds tell little apart."""
+    dice, errors = random.Random(7), [f"error{i}x" for i in range(40)]
+    return {f"suite {i}": dice.choices(errors, k=16) for i in range(suites)}
+
+
+def test_the_closest_suite_is_found_in_whichever_tile_it_lies(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 32)
+    assert_closest_by_brute_force(spark, crowd_of(150), orderings=1)
+
+
+def test_the_shuffle_grows_no_faster_than_a_crowd_of_suites(spark, configure):
+    def shuffled_rows(profiles):
+        rows = [execution(text, test_suite=s) for s, texts in profiles.items() for text in texts]
+        log = log_of(spark, rows)
+        return costs_of(spark, lambda: similar_suites(log, orderings=2).collect()).shuffled_rows
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffled_rows(crowd_of(600)) <= 4.4 * shuffled_rows(crowd_of(150))

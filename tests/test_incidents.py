@@ -1,8 +1,11 @@
+import random
+import string
 from collections import Counter
 
-from failsift.analytics.incidents import INCIDENT, root_cause_incidents
+from failsift.analytics.incidents import INCIDENT, incident_events, root_cause_incidents
 from failsift.plans import builds as plans
 from failsift.sources.tables import SCHEMAS
+from tests.support.costs import costs_of
 from tests.support.frames import assert_same_rows, at, execution, frame, log_of, rows_of, sql_rows
 
 
@@ -47,3 +50,15 @@ def test_incidents_sum_up_their_events(spark, odd_dir):
     sizes = Counter(rows_of(plans.incident_events(spark, odd_dir), *INCIDENT))
     incidents = plans.root_cause_incidents(spark, odd_dir).select(*INCIDENT, "events")
     assert_same_rows(incidents, [(*incident, events) for incident, events in sizes.items()])
+
+
+def test_an_event_takes_its_text_through_no_more_shuffles_than_there_are_causes(spark, configure):
+    # Made-up messages of random letters, which neither masking nor compression can shorten.
+    dice = random.Random(3)
+    messages = ["".join(dice.choices(string.ascii_lowercase, k=4000)) for _ in range(200)]
+    log = log_of(spark, [execution(text, build_id=build) for build, text in enumerate(messages)])
+    chain = [(build, build - 1, "job", "main", "x64", None) for build in range(200)]
+    builds = frame(spark, chain, SCHEMAS["builds"])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    costs = costs_of(spark, lambda: incident_events(log, builds).collect())
+    assert costs.shuffled_bytes < 4 * sum(map(len, messages))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from failsift.plans.streams import stream_export_ingest
 from failsift.sources.csv_files import watch_csv_exports
@@ -17,6 +18,7 @@ from failsift.streaming.bursts import ErrorBursts
 from failsift.streaming.first_seen import DistinctTotals, ExportIngest, NewErrorAlerts
 from failsift.streaming.report import LiveReport
 from failsift.streaming.windows import FailureRateAlerts, HourlyErrors
+from tests.support.costs import costs_of
 from tests.support.frames import assert_same_rows, at, execution, frame, rows_of, sql_rows
 
 LOG = ("test_executions", "received_at")
@@ -96,6 +98,17 @@ def test_a_crash_after_every_write_loses_and_repeats_nothing(
     assert_same_rows(job(spark, folder).read(), expected)
 
 
+def test_a_replay_deals_out_its_rows_without_holding_them_in_a_task(spark):
+    def task_memory(count):
+        arrival = F.timestamp_seconds(F.col("id") % 3).cast("timestamp_ntz").alias("arrival")
+        text = F.lpad(F.col("id").cast("string"), 1000, "x").alias("text")
+        rows = spark.range(count, numPartitions=1).select(arrival, text)
+        return costs_of(spark, lambda: Replay(rows, "arrival")).task_memory
+
+    assert task_memory(200_000) <= task_memory(100)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_an_error_from_the_tail_enters_the_report_with_its_full_count(spark, feed, folder):
     job = LiveReport(spark, folder, n=1)
     shown = ("top1_message", "top1_events", "other_events", "other_failed_tests")
