@@ -14,6 +14,10 @@ work is left, never the similarity. One task multiplies a tile's profiles with t
 its visitors and keeps each visitor's best, so the many pairs that lose are never shuffled.
 """
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,9 +52,10 @@ def similar_suites(
     likely = _neighbours(_draws(entries, orderings), orderings).union(_heaviest_holders(shared))
     found = materialize(_closest(_scores(likely, shared)))
 
-    tiles = suites.count() // joins.TILE_ROWS + 1
+    tiles = _count_tiles(shared)
     tiled = shared.withColumn("tile", F.pmod(F.xxhash64("test_suite"), F.lit(tiles)))
-    closest = _closest(found.union(_visit_scores(_visits(tiled, found), tiled)))
+    meetings = _meetings(_visits(tiled, found), tiled, party_size=suites.count() // tiles + 1)
+    closest = _closest(found.union(_closest_hosts(meetings)))
     names = suites.select("suite", "test_suite")
     named = lookup(closest, names.toDF("partner", "similar_suite"), ["partner"])
     return lookup(named, names, ["suite"]).select("test_suite", "similar_suite", "similarity")
@@ -154,6 +159,15 @@ def _unsettled(shared: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
+def _count_tiles(shared: DataFrame) -> int:
+    """The fewest tiles that fit a task and give each core a meeting.
+
+    A profile is copied up to once per tile, so tiles fill up before there are more of them.
+    """
+    cores = shared.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(max(math.sqrt(cores), shared.count() / joins.TILE_ROWS**2))
+
+
 def _visits(tiled: DataFrame, found: DataFrame) -> DataFrame:
     """Each unsettled ``suite`` with every ``tile`` that may hold its closest partner.
 
@@ -180,35 +194,42 @@ def _visits(tiled: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _visit_scores(visits: DataFrame, tiled: DataFrame) -> DataFrame:
-    """The cosine of each visitor with every suite of the visited tile that shares an error."""
-    entry, is_visitor = F.struct("suite", "length", "events"), F.col("is_visitor")
-    return (
-        _meetings(visits, tiled)
-        .groupBy("meeting", "error")
-        .agg(
-            F.collect_list(F.when(is_visitor, entry)).alias("visitors"),
-            F.collect_list(F.when(~is_visitor, entry)).alias("hosts"),
-        )
-        .select("meeting", "hosts", F.inline("visitors"))
-        .select("*", F.inline("hosts").alias("partner", "other_length", "other_events"))
-        .where(F.col("suite") != F.col("partner"))
-        .groupBy("meeting", "suite", "partner")
-        .agg(_cosine().alias("similarity"))
-        .drop("meeting")
-    )
+def _closest_hosts(meetings: DataFrame) -> DataFrame:
+    """Each visitor's closest suite in the visited tile, the lowest ``partner`` on a tie.
 
+    A task holds the cosines of one visitor at a time. They are sums of whole numbers, as in
+    ``_cosine``, so both give a pair exactly the same value.
+    """
 
-def _meetings(visits: DataFrame, tiled: DataFrame) -> DataFrame:
+    def score(meeting: pd.DataFrame) -> pd.DataFrame:
+        hosts = meeting[~meeting["is_visitor"]].sort_values("error")
+        errors, events = hosts["error"].to_numpy(), hosts["events"].to_numpy(float)
+        partners, first, owner = np.unique(hosts["suite"], return_index=True, return_inverse=True)
+        lengths = hosts["length"].to_numpy()[first]
+        closest = []
+        for (suite, length), own in meeting[meeting["is_visitor"]].groupby(["suite", "length"]):
+            ends = errors.searchsorted(own["error"], "right")
+            holders = ends - errors.searchsorted(own["error"])
+            common = np.repeat(ends - holders.cumsum(), holders) + np.arange(holders.sum())
+            terms = events[common] * np.repeat(own["events"].to_numpy(float), holders)
+            products = np.bincount(owner[common], terms, len(partners))
+            cosines = np.minimum(products / (length * lengths), 1.0) * (partners != suite)
+            closest.append((suite, partners[cosines.argmax()], cosines.max()))
+        return pd.DataFrame(closest, columns=["suite", "partner", "similarity"])
+
+    schema = "suite bigint, partner bigint, similarity double"
+    return meetings.groupBy("meeting").applyInPandas(score, schema).where(F.col("similarity") > 0)
+
+
+def _meetings(visits: DataFrame, tiled: DataFrame, party_size: int) -> DataFrame:
     """One partition per ``meeting``: the entries of a tile and of one party of its visitors.
 
-    Each side has about ``TILE_ROWS`` suites at most, which bounds the pairs that a task holds.
-    Grouping by ``meeting`` and further keys needs no other shuffle.
+    A party has about ``party_size`` suites at most. Grouping by ``meeting`` needs no other shuffle.
     """
     parties, last = F.col("parties"), F.col("last_meeting")
     tiles = materialize(
         visits.groupBy("tile")
-        .agg(F.ceil(F.count("*") / joins.TILE_ROWS).alias("parties"))
+        .agg(F.ceil(F.count("*") / party_size).alias("parties"))
         .withColumn("last_meeting", F.sum(parties).over(Window.orderBy("tile")) - 1)
     )
     (meetings,) = tiles.agg(F.sum(parties)).first()

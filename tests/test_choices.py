@@ -201,3 +201,13 @@ def test_the_shuffle_grows_no_faster_than_a_crowd_of_suites(spark, configure):
 
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert shuffled_rows(crowd_of(600)) <= 4.4 * shuffled_rows(crowd_of(150))
+
+
+def test_profiles_are_not_copied_more_often_among_thousands_of_suites(spark, configure):
+    def shuffled_rows(profiles):
+        rows = [execution(text, test_suite=s) for s, texts in profiles.items() for text in texts]
+        log = materialize(log_of(spark, rows))
+        return costs_of(spark, lambda: similar_suites(log, orderings=1).collect()).shuffled_rows
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffled_rows(crowd_of(8000)) <= 4.2 * shuffled_rows(crowd_of(2000))
