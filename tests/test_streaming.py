@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from failsift.plans.catalog import all_queries
 from failsift.plans.streams import stream_export_ingest
 from failsift.sources.csv_files import watch_csv_exports
 from failsift.sources.files import Files
@@ -19,7 +20,7 @@ from failsift.streaming.first_seen import DistinctTotals, ExportIngest, NewError
 from failsift.streaming.report import LiveReport
 from failsift.streaming.windows import FailureRateAlerts, HourlyErrors
 from tests.support.costs import costs_of
-from tests.support.frames import assert_same_rows, at, execution, frame, rows_of, sql_rows
+from tests.support.frames import assert_same_rows, at, execution, frame, log_of, rows_of, sql_rows
 
 LOG = ("test_executions", "received_at")
 JOBS = {
@@ -109,6 +110,28 @@ def test_a_replay_deals_out_its_rows_without_holding_them_in_a_task(spark):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_build_feedback",
+    ],
+)
+def test_no_task_of_a_backfill_holds_a_whole_input_file(spark, tmp_path, name):
+    count, width = 100_000, 4000
+    # One failure among skipped executions, whose made-up agent name only takes up room.
+    skipped = log_of(spark, [execution(execution_result="SKIPPED", agent="x" * width)])
+    bulk = skipped.withColumn("row_id", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    log = log_of(spark, [execution("Disk full")]).unionByName(bulk)
+    log.coalesce(1).write.parquet(f"{tmp_path}/test_executions.parquet")
+    builds = frame(spark, [(1, None, "job", "main", "x64", at())], SCHEMAS["builds"])
+    builds.write.parquet(f"{tmp_path}/builds.parquet")
+
+    rows = []
+    costs = costs_of(spark, lambda: rows.extend(rows_of(all_queries()[name](spark, str(tmp_path)))))
+    assert len(rows) == 1
+    assert costs.task_memory < count * width
+
+
 def test_an_error_from_the_tail_enters_the_report_with_its_full_count(spark, feed, folder):
     job = LiveReport(spark, folder, n=1)
     shown = ("top1_message", "top1_events", "other_events", "other_failed_tests")
