@@ -115,6 +115,7 @@ def test_a_replay_deals_out_its_rows_without_holding_them_in_a_task(spark):
     [
         "stream_build_feedback",
         "stream_new_error_alerts",
+        "stream_broken_tests",
     ],
 )
 def test_no_task_of_a_backfill_holds_a_whole_input_file(spark, tmp_path, name):
