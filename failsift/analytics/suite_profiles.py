@@ -16,8 +16,6 @@ its visitors and keeps each visitor's best, so the many pairs that lose are neve
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +23,6 @@ from failsift.operators import joins
 from failsift.operators.counts import ERROR, SUITE, count_events
 from failsift.operators.events import error_events
 from failsift.operators.joins import lookup, salted_lookup
-from failsift.operators.partitions import fill_cores
 from failsift.operators.running import latest, total, with_preceding
 from failsift.sources.workspace import materialize
 
@@ -33,6 +30,8 @@ ORDERINGS = 32
 
 _DRAWS_PER_ORDERING = 16
 _UNIFORM_STEPS = 1 << 52
+# Tiles are this many times those of a join. That bounds the pairs which one task holds.
+_TILE_SCALE = 3
 _ENTRY = ("suite", "error")
 # Cosines that differ by less than this are tied.
 _ROUNDING = 1e-12
@@ -52,10 +51,10 @@ def similar_suites(
     likely = _neighbours(_draws(entries, orderings), orderings).union(_heaviest_holders(shared))
     found = materialize(_closest(_scores(likely, shared)))
 
-    tiles = _count_tiles(shared)
+    tiles = _count_tiles(suites)
     tiled = shared.withColumn("tile", F.pmod(F.xxhash64("test_suite"), F.lit(tiles)))
     meetings = _meetings(_visits(tiled, found), tiled, party_size=suites.count() // tiles + 1)
-    closest = _closest(found.union(_closest_hosts(meetings)))
+    closest = _closest(found.union(_visit_scores(meetings)))
     names = suites.select("suite", "test_suite")
     named = lookup(closest, names.toDF("partner", "similar_suite"), ["partner"])
     return lookup(named, names, ["suite"]).select("test_suite", "similar_suite", "similarity")
@@ -106,8 +105,7 @@ def _draws(entries: DataFrame, count: int) -> DataFrame:
     lot = F.xxhash64("seed", "draw")
     uniform = (F.pmod(lot, F.lit(_UNIFORM_STEPS)) + 0.5) / _UNIFORM_STEPS
     return (
-        fill_cores(entries)
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        entries.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(count))))
         .groupBy("suite", "test_suite", "width", "draw")
         .agg(F.min_by(lot, -F.log(uniform) / F.col("weight") ** 2).alias("winner"))
         .groupBy("suite", "test_suite", "width")
@@ -159,13 +157,13 @@ def _unsettled(shared: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _count_tiles(shared: DataFrame) -> int:
+def _count_tiles(suites: DataFrame) -> int:
     """The fewest tiles that fit a task and give each core a meeting.
 
     A profile is copied up to once per tile, so tiles fill up before there are more of them.
     """
-    cores = shared.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(max(math.sqrt(cores), shared.count() / joins.TILE_ROWS**2))
+    cores = suites.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(max(math.sqrt(cores), suites.count() / (_TILE_SCALE * joins.TILE_ROWS)))
 
 
 def _visits(tiled: DataFrame, found: DataFrame) -> DataFrame:
@@ -189,36 +187,28 @@ def _visits(tiled: DataFrame, found: DataFrame) -> DataFrame:
     return materialize(
         salted_lookup(seekers, highest, ["error"], identity=_ENTRY)
         .where(weight * F.col("other_weight") + commoner > to_match)
-        .select("suite", "tile")
+        .select("suite", "tile", "to_match")
         .distinct()
     )
 
 
-def _closest_hosts(meetings: DataFrame) -> DataFrame:
-    """Each visitor's closest suite in the visited tile, the lowest ``partner`` on a tie.
-
-    A task holds the cosines of one visitor at a time. They are sums of whole numbers, as in
-    ``_cosine``, so both give a pair exactly the same value.
-    """
-
-    def score(meeting: pd.DataFrame) -> pd.DataFrame:
-        hosts = meeting[~meeting["is_visitor"]].sort_values("error")
-        errors, events = hosts["error"].to_numpy(), hosts["events"].to_numpy(float)
-        partners, first, owner = np.unique(hosts["suite"], return_index=True, return_inverse=True)
-        lengths = hosts["length"].to_numpy()[first]
-        closest = []
-        for (suite, length), own in meeting[meeting["is_visitor"]].groupby(["suite", "length"]):
-            ends = errors.searchsorted(own["error"], "right")
-            holders = ends - errors.searchsorted(own["error"])
-            common = np.repeat(ends - holders.cumsum(), holders) + np.arange(holders.sum())
-            terms = events[common] * np.repeat(own["events"].to_numpy(float), holders)
-            products = np.bincount(owner[common], terms, len(partners))
-            cosines = np.minimum(products / (length * lengths), 1.0) * (partners != suite)
-            closest.append((suite, partners[cosines.argmax()], cosines.max()))
-        return pd.DataFrame(closest, columns=["suite", "partner", "similarity"])
-
-    schema = "suite bigint, partner bigint, similarity double"
-    return meetings.groupBy("meeting").applyInPandas(score, schema).where(F.col("similarity") > 0)
+def _visit_scores(meetings: DataFrame) -> DataFrame:
+    """Each visitor's cosines with the suites of the visited tile, where they reach ``to_match``."""
+    entry, is_visitor = ("suite", "length", "events"), F.col("to_match").isNotNull()
+    return (
+        meetings.groupBy("meeting", "error")
+        .agg(
+            F.collect_list(F.when(is_visitor, F.struct(*entry, "to_match"))).alias("visitors"),
+            F.collect_list(F.when(~is_visitor, F.struct(*entry))).alias("hosts"),
+        )
+        .select("meeting", "hosts", F.inline("visitors"))
+        .select("*", F.inline("hosts").alias("partner", "other_length", "other_events"))
+        .where(F.col("suite") != F.col("partner"))
+        .groupBy("suite", "partner", "meeting")
+        .agg(_cosine().alias("similarity"), F.max("to_match").alias("to_match"))
+        .where(F.col("similarity") > F.col("to_match"))
+        .drop("meeting", "to_match")
+    )
 
 
 def _meetings(visits: DataFrame, tiled: DataFrame, party_size: int) -> DataFrame:
@@ -235,14 +225,13 @@ def _meetings(visits: DataFrame, tiled: DataFrame, party_size: int) -> DataFrame
     (meetings,) = tiles.agg(F.sum(parties)).first()
     entries = tiled.select(*_ENTRY, "length", "events")
 
-    party = F.pmod(F.xxhash64("suite"), parties)
-    seats = lookup(visits, tiles, ["tile"]).select("suite", (last - party).alias("meeting"))
+    meeting = (last - F.pmod(F.xxhash64("suite"), parties)).alias("meeting")
+    seats = lookup(visits, tiles, ["tile"]).select("suite", meeting, "to_match")
     every_party = F.explode(F.sequence(last - parties + 1, last)).alias("meeting")
     hosts = lookup(tiled, tiles, ["tile"]).select(*entries.columns, every_party)
     return (
         lookup(entries, seats, ["suite"])
-        .withColumn("is_visitor", F.lit(True))
-        .unionByName(hosts.withColumn("is_visitor", F.lit(False)))
+        .unionByName(hosts, allowMissingColumns=True)
         .withColumn("meeting", F.col("meeting").cast("int"))
         .repartitionById(meetings or 1, "meeting")
     )

@@ -33,4 +33,5 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+    is_small = tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(tasks) if is_small and len(rows.inputFiles()) < tasks else rows
