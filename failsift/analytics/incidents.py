@@ -26,7 +26,7 @@ from failsift.functions.text import stem
 from failsift.functions.times import hour_start
 from failsift.operators.counts import ERROR, TEST, count_events, first_example, sums
 from failsift.operators.events import error_events
-from failsift.operators.joins import lookup, salted_lookup
+from failsift.operators.joins import lookup, salted_lookup, sparse_lookup
 from failsift.sources.workspace import materialize
 
 INCIDENT = ("cause_kind", "suspect", "wording")
@@ -111,7 +111,8 @@ def _blame(
     blamed = explain(blamed, machines, "wording_key", "agent")
     blamed = blamed.withColumn("test_error", _key("wording_key", *TEST))
     unexplained = blamed.where(F.col("outage").isNull() & F.col("machine").isNull())
-    blamed = explain(blamed, _code_changes(unexplained, builds), "test_error", "build_id")
+    # Code changes have a row per test and build, so they soon outgrow a broadcast.
+    blamed = sparse_lookup(blamed, _code_changes(unexplained, builds), ["test_error", "build_id"])
 
     kinds = ("outage", "machine", "code_change")
     kind = F.coalesce(*(F.when(F.col(k).isNotNull(), k) for k in kinds), F.lit("intermittent"))
@@ -128,6 +129,7 @@ def _in_excess(
     cell = ["wording_key", place]
     cells = events.groupBy(*cell).agg(*sums("events"))
     totals = events.groupBy("wording_key").agg(F.sum("events").alias("total"))
+    totals = totals.where(F.col("total") >= evidence.events)
     workload = executions.groupBy(place).agg(F.count("*").alias("workload"))
     expected = F.col("total") * (F.col("workload") / executions.agg(F.count("*")).scalar())
     frequent = lookup(cells.where(F.col("events") >= evidence.events), totals, ["wording_key"])

@@ -1,42 +1,5 @@
-"""A Bloom filter in front of a shuffle, so that only the texts it may concern have to move."""
+"""The Bloom filter that keeps unaffected texts out of the shuffles of deduplication."""
 
-from functools import reduce
+from failsift.operators.screening import MAX_SCREENED_KEYS, screen
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-MAX_SCREENED_KEYS = 1 << 23
-
-# A key sets this many bits in one 64-bit word, which lets about 3% of all other keys through.
-_BITS_PER_KEY = 4
-_KEYS_PER_WORD = 8
-_PLACE_BITS = 6
-
-
-def screen(
-    rows: DataFrame, listed: DataFrame, key: str, max_keys: int = MAX_SCREENED_KEYS
-) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into suspects, whose ``key`` may be in ``listed``, and the cleared rest.
-
-    Null is a key like any other. The filter is broadcast as one number per eight keys. With more
-    than ``max_keys`` there is no filter, and every row is a suspect. ``listed`` is read twice, and
-    its key must have the same type as that of ``rows``.
-    """
-    keys = listed.count()
-    if keys > max_keys:
-        return rows, rows.limit(0)
-    *places, rest = (
-        F.shiftright(F.xxhash64(key), part * _PLACE_BITS) for part in range(_BITS_PER_KEY + 1)
-    )
-    word = F.pmod(rest, F.lit(keys // _KEYS_PER_WORD + 1))
-    mask = reduce(lambda bits, place: bits.bitwiseOR(_bit_at(place)), places, F.lit(0))
-    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    is_suspect = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
-    return probed.where(is_suspect)[rows.columns], probed.where(~is_suspect)[rows.columns]
-
-
-def _bit_at(place: Column) -> Column:
-    """The 64-bit number whose only set bit is named by the lowest bits of ``place``."""
-    shift = F.pmod(place, F.lit(1 << _PLACE_BITS)).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), shift)
+__all__ = ["MAX_SCREENED_KEYS", "screen"]

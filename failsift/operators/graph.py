@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from failsift.operators.joins import lookup
+from failsift.operators.joins import lookup, screen_by_keys
+from failsift.operators.partitions import is_broadcast_sized
 from failsift.sources.workspace import materialize
 
 
@@ -47,6 +48,9 @@ def follow_links(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.col("node").alias("target"),
             F.struct("target", "distance", "at_end").alias("onward"),
         )
+        if finished and not is_broadcast_sized(onward):
+            # Most chains are short, so later passes need only a few of the paths.
+            onward, _ = screen_by_keys(onward, open_paths, [*keys, "target"])
         longer = materialize(
             lookup(open_paths, onward, [*keys, "target"], "left").select(
                 *keys,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from failsift.operators.partitions import is_broadcast_sized, shuffle_partitions
+from failsift.operators.screening import screen
 
 TILE_ROWS = 1024
 SALT_ROWS = 20_000
@@ -79,6 +80,27 @@ def salted_lookup(
     return lookup(dealt, copies, [*keys, "_salt"], how, condition).drop("_salt")
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``salted_lookup`` for wide ``rows`` of which few have a match.
+
+    Rows that are known to have none pass by the shuffle. Both inputs are read more than once.
+    """
+    if is_broadcast_sized(table):
+        return lookup(rows, table, keys, "left")
+    suspects, cleared = screen_by_keys(rows, table, keys)
+    joined = salted_lookup(suspects, table, keys, "left")
+    return joined.unionByName(cleared, allowMissingColumns=True)
+
+
+def screen_by_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without moving them, into those that may match ``table`` and the rest."""
+    probe = _hash(keys).alias("_probe")
+    suspects, cleared = screen(rows.select("*", probe), table.select(probe), "_probe")
+    return suspects.drop("_probe"), cleared.drop("_probe")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys that repeat on both sides, with the work of a large key spread evenly.
 

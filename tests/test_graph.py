@@ -2,6 +2,7 @@ import random
 
 from failsift.operators.graph import connected_components, follow_links
 from tests.support import plain
+from tests.support.costs import costs_of
 from tests.support.frames import assert_same_rows, frame, rows_of
 
 
@@ -24,3 +25,14 @@ def test_links_are_followed_to_the_end_within_their_key(spark):
     expected += [("fork", 5, 3, 2), ("fork", 6, 3, 2), ("fork", 4, 3, 1), ("fork", 9, 8, 1)]
     paths = follow_links(frame(spark, links, "key string, node bigint, target bigint"), ["key"])
     assert_same_rows(paths, expected)
+
+
+def test_one_long_chain_does_not_shuffle_the_short_ones_in_every_pass(spark, configure):
+    chain = [(0, node, node - 1) for node in range(1, 17)]
+    short = [(key, 1, 0) for key in range(1, 5001)]
+    links = frame(spark, chain + short, "key bigint, node bigint, target bigint")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = []
+    costs = costs_of(spark, lambda: rows.extend(rows_of(follow_links(links, ["key"]))))
+    assert rows == [(key, node, 0, node) for key, node, _ in chain + short]
+    assert costs.shuffled_rows < 3 * len(short)

@@ -62,3 +62,23 @@ def test_an_event_takes_its_text_through_no_more_shuffles_than_there_are_causes(
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     costs = costs_of(spark, lambda: incident_events(log, builds).collect())
     assert costs.shuffled_bytes < 4 * sum(map(len, messages))
+
+
+def test_texts_without_a_cause_stay_put_when_code_changes_outgrow_a_broadcast(spark, configure):
+    # Made-up messages of random letters, which neither masking nor compression can shorten.
+    dice = random.Random(4)
+    messages = ["".join(dice.choices(string.ascii_lowercase, k=10_000)) for _ in range(300)]
+    broken = [
+        execution("Total is wrong", test_name=f"sum {test}", build_id=build)
+        for test in range(400)
+        for build in (1, 2)
+    ]
+    log = log_of(spark, [*broken, *map(execution, messages)])
+    chain = [(build, build - 1, "job", "main", "x64", None) for build in (1, 2)]
+    builds = frame(spark, chain, SCHEMAS["builds"])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    rows = []
+    costs = costs_of(spark, lambda: rows.extend(incident_events(log, builds).collect()))
+    causes = Counter((row.cause_kind, row.suspect) for row in rows)
+    assert causes == {("code_change", "build 1"): 800, ("intermittent", None): 300}
+    assert costs.shuffled_bytes < sum(map(len, messages)) / 3
